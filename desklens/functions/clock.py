@@ -64,9 +64,9 @@ def utc_hour_start(instant: Column | str) -> Column:
     return F.timestamp_seconds(hour * SECONDS_PER_HOUR)
 
 
-def zone_or_utc(zone: Column) -> Column:
-    """The zone if it is an exactly spelt IANA name, otherwise ``UTC``."""
-    return F.when(zone.isin(_iana_zones()), zone).otherwise("UTC")
+def zone_or_utc(column: str) -> Column:
+    """The column's value if it is an exactly spelt IANA zone name, otherwise ``UTC``."""
+    return F.expr(f"if(`{column}` in ({_iana_zones_sql()}), `{column}`, 'UTC')")
 
 
 def wall_clock(instant: Column | str, zone: Column) -> Column:
@@ -91,6 +91,6 @@ def office_seconds(local_time: Column | str, opens: int, closes: int) -> Column:
 
 
 @cache
-def _iana_zones() -> list[str]:
+def _iana_zones_sql() -> str:
     # Some systems keep a link to the machine's own zone among the zone files.
-    return sorted(available_timezones() - {"localtime"})
+    return ", ".join(f"'{name}'" for name in sorted(available_timezones() - {"localtime"}))

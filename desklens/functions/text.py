@@ -1,5 +1,6 @@
 """Text normalisation for ids, labels and descriptions."""
 
+import json
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,6 +11,11 @@ _ERROR_CODE = r"(?<![A-Za-z0-9])ERR-[0-9]{4}(?![A-Za-z0-9])"
 _WORD = r"\p{L}{2,}"
 
 
+def string_array(values: Sequence[str]) -> Column:
+    """An array literal that reaches the JVM in one call instead of several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def trim_to_null(text: Column | str) -> Column:
     """The text without outer spaces (U+0020 only); null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))
@@ -27,7 +33,7 @@ def regular_label(label: Column, spellings: Sequence[str]) -> Column:
     """The trimmed label, in its regular spelling if it has one up to ASCII case."""
     trimmed = trim_to_null(label)
     by_upper_case = F.map_from_arrays(
-        F.lit([spelling.upper() for spelling in spellings]), F.lit(list(spellings))
+        string_array([spelling.upper() for spelling in spellings]), string_array(spellings)
     )
     repaired = F.coalesce(F.try_element_at(by_upper_case, ascii_upper(trimmed)), trimmed)
     return F.when(label.isin(*spellings), label).otherwise(repaired)

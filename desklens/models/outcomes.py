@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens import schema
-from desklens.functions import clock, sla
+from desklens.functions import clock, sla, text
 from desklens.models.holdout import held_out
 from desklens.operators.accounts import with_support_plan
 from desklens.operators.filters import once_each, present, resolved, with_priority
@@ -23,7 +23,8 @@ from desklens.sources.sized import materialize
 Family = Literal["gaussian", "binomial"]
 
 _FILED = ("customer_id", "issue_category", "priority", "creation_date")
-_MAX_TRAITS = 512
+_TRAIT_SOURCES = ("issue_category", "priority", "creation_date", "resolution_date", "support_plan")
+_MAX_TRAIT_VALUES = 512
 _RIDGE = 1e-4
 # How much evidence a customer needs before half of its apparent effect is believed.
 _CUSTOMER_PRIOR_WEIGHT = 6.0
@@ -101,8 +102,10 @@ def _fit_and_predict(
     tickets: DataFrame, traits: dict[str, Column], outcome: Column, family: Family
 ) -> DataFrame:
     """Add ``held_out`` and a ``prediction``, which is null if there was nothing to learn from."""
+    columns = {f"trait_{name}": trait for name, trait in traits.items()}
+    split = {"held_out": held_out(), "outcome": F.when(~held_out(), outcome)}
     examples = materialize(
-        tickets.withColumns({"held_out": held_out(), "outcome": F.when(~held_out(), outcome)}),
+        tickets.withColumns(columns | split).drop(*_TRAIT_SOURCES),
         least=F.min("outcome"),
         greatest=F.max("outcome"),
     )
@@ -110,28 +113,30 @@ def _fit_and_predict(
         constant = F.lit(examples.metrics["least"]).cast("double")
         return examples.frame.withColumn("prediction", constant)
 
-    labels = [F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()]
-    scored = examples.frame.withColumn("base", _fit_traits(examples.frame, labels, family))
+    scored = examples.frame.withColumn("base", _fit_traits(examples.frame, list(columns), family))
     effects = materialize(_customer_effects(present(scored, "outcome", "customer_id"), family))
     prediction = _expected(F.col("base") + F.zeroifnull("effect"), family)
     return lookup(scored, effects, "customer_id", "left").withColumn("prediction", prediction)
 
 
-def _fit_traits(examples: DataFrame, labels: list[Column], family: Family) -> Column:
+def _fit_traits(examples: DataFrame, traits: list[str], family: Family) -> Column:
     """Fit a weight per trait value, and return the linear predictor as a plain expression."""
+    codes = [F.xxhash64(F.lit(trait), trait) for trait in traits]
     cells = materialize(
         present(examples, "outcome")
-        .groupBy(F.array(*labels).alias("traits"))
+        .groupBy(traits)
         .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
+        .withColumn("codes", F.array(*codes).cast("array<string>"))
     ).frame
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    encoder = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_MAX_TRAIT_VALUES)
     encoding = encoder.fit(cells)
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
     )
     model = regression.fit(encoding.transform(cells))
-    weights = F.map_from_arrays(F.lit(encoding.vocabulary), F.lit(model.coefficients.toArray()))
-    terms = (F.zeroifnull(F.try_element_at(weights, label)) for label in labels)
+    known_codes = text.string_array(encoding.vocabulary).cast("array<long>")
+    weights = F.map_from_arrays(known_codes, F.lit(model.coefficients.toArray()))
+    terms = (F.zeroifnull(F.try_element_at(weights, code)) for code in codes)
     return sum(terms, F.lit(model.intercept))
 
 

@@ -1,112 +1,121 @@
-"""Recurring problem themes in ticket descriptions."""
+"""Recurring problem themes in ticket descriptions.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+Tickets are short, and most of their words are greetings, pleas and sign-offs, so clustering
+whole texts finds manners rather than problems. Themes are grown from *key phrases* instead:
+recurring word pairs that go with some categories and not with others.
+"""
+
+from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.functions import measures, sla, text
 from desklens.operators.filters import once_each, present
-from desklens.operators.joins import join_null_safe
+from desklens.operators.joins import join_null_safe, lookup
 from desklens.operators.ranking import first_per_group
-from desklens.sources.sized import materialize
+from desklens.sources.sized import Sized, materialize
 
-_MIN_WORD_TICKETS = 5
+_MIN_PHRASE_TICKETS = 5
 _MIN_DIVERGENCE = 0.3
+_CHANCE_LOG_ODDS = 10
+# A word is typical of a theme if this share of its tickets use it, this much more than others do.
+_TYPICAL_SHARE = 0.2
+_TYPICAL_LIFT = 3
 
 
 def description_topics(
-    enriched: DataFrame,
-    topics: int = 40,
-    words_per_topic: int = 6,
-    vocabulary_size: int = 2000,
-    seed: int = 0,
+    enriched: DataFrame, max_phrases: int = 2000, words_per_topic: int = 8
 ) -> DataFrame:
-    """Themes with their typical words, main category, volume and breach rate.
+    """Themes with their key phrase, typical words, main category, volume and breach rate.
 
-    Tickets are clustered by the cosine of their topical words. Each described ticket counts in
-    exactly one row; those without any topical word share the row with a null ``topic``.
+    A ticket belongs to the theme of its most common key phrase, so phrases that always occur
+    together give a single theme. Tickets without one share the row whose ``topic`` is null.
     """
     breached = sla.is_breached().alias("breached")
     described = present(enriched, "description")
     described = once_each(described, "issue_category", breached, "description")
-    words = F.array_distinct(text.words("description")).alias("words")
-    worded = materialize(described.select("issue_category", "breached", words)).frame
-    vocabulary = topical_words(worded, vocabulary_size)
-
-    # Tickets with the same topical words are one weighted point to the clustering.
-    topical = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-    wordings = materialize(
-        worded.groupBy(topical.alias("words"), "issue_category").agg(
-            F.count("*").alias("tickets"), F.count_if("breached").alias("breaches")
-        )
+    all_words = described.withColumn("all_words", text.words("description"))
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    worded = materialize(remover.transform(all_words).select("issue_category", "breached", "words"))
+    assigned = _assign_topics(worded.frame, _key_phrases(worded, max_phrases))
+
+    # One pass counts each theme's words and, under a null word, the theme's tickets.
+    word = F.explode(F.array_append(F.array_distinct("words"), None)).alias("word")
+    category = F.when(F.col("word").isNull(), F.col("issue_category")).alias("issue_category")
+    counts = materialize(
+        assigned.select("topic", "issue_category", "breached", word)
+        .groupBy("topic", "word", category)
+        .agg(F.count("*").alias("tickets"), F.count_if("breached").alias("breaches"))
     ).frame
-    return _describe(_cluster(wordings, vocabulary, topics, seed), words_per_topic)
+    themes = _themes(counts.where(F.col("word").isNull()), worded.rows)
+    typical = _typical_words(present(counts, "word"), themes, words_per_topic)
+    return join_null_safe(themes, typical, ["topic"], "left").select(
+        "topic", "typical_words", *themes.columns[1:]
+    )
+
+
+def _with_phrases(worded: DataFrame) -> DataFrame:
+    return NGram(n=2, inputCol="words", outputCol="phrases").transform(worded)
 
 
-def topical_words(worded: DataFrame, count: int) -> list[str]:
-    """The words that say most about what a ticket is about.
+def _key_phrases(worded: Sized, count: int) -> list[str]:
+    """The most common phrases whose tickets spread over the categories unlike all tickets do.
 
-    Greetings, pleas and sign-offs occur alike in every category. A word is topical if its
-    tickets spread over the categories unlike all tickets do (by Kullback-Leibler divergence).
+    Unlikeness is Kullback-Leibler divergence. With a single category, all phrases qualify.
     """
-    labelled = present(worded, "issue_category")
-    uses = labelled.select("issue_category", F.explode("words").alias("word"))
-    counts = uses.groupBy("word", "issue_category").count()
-    sizes = labelled.groupBy("issue_category").agg(F.count("*").alias("size"))
-    shares = sizes.withColumn("expected", F.col("size") / sizes.agg(F.sum("size")).scalar())
-
-    tickets = F.sum("count")
-    # A rare word diverges by chance alone; the last term takes that bias out.
-    divergence = (
-        F.sum(F.col("count") * F.log(F.col("count") / F.col("expected"))) / tickets
-        - F.log(tickets)
-        - F.count("*") / tickets
-    )
+    tickets = worded.frame.withColumn("category", F.struct("issue_category"))
+    share = (F.count("*") / worded.rows).alias("share")
+    shares = materialize(tickets.groupBy("category").agg(share))
+    phrase = F.explode(F.array_distinct("phrases")).alias("phrase")
+    uses = _with_phrases(tickets).select("category", phrase).groupBy("phrase", "category").count()
+
+    own, total = F.col("count"), F.sum("count")
+    # A rare phrase diverges by chance alone, so what chance can explain is taken off.
+    by_chance = (F.count("*") + _CHANCE_LOG_ODDS) / total
+    divergence = F.sum(own * F.log(own / F.col("share"))) / total - F.log(total) - by_chance
     ranked = (
-        counts.join(shares, "issue_category")
-        .groupBy("word")
-        .agg(tickets.alias("tickets"), divergence.alias("divergence"))
-        .where((F.col("tickets") >= _MIN_WORD_TICKETS) & (F.col("divergence") >= _MIN_DIVERGENCE))
-        .orderBy(F.desc("tickets"), "word")
+        lookup(uses, shares, "category")
+        .groupBy("phrase")
+        .agg(total.alias("tickets"), (divergence >= _MIN_DIVERGENCE).alias("telling"))
+        .where((F.col("tickets") >= _MIN_PHRASE_TICKETS) & (F.col("telling") | (shares.rows == 1)))
+        .orderBy(F.desc("tickets"), "phrase")
     )
-    return [row.word for row in ranked.take(count)]
-
-
-def _cluster(wordings: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    has_words = F.size("words") > 0
-    wordless = wordings.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
-    if not vocabulary:
-        return wordless
-    encoding = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    points = encoding.transform(wordings.where(has_words))
-    clustering = KMeans(
-        k=topics,
-        seed=seed,
-        maxIter=10,
-        distanceMeasure="cosine",
-        weightCol="tickets",
-        predictionCol="topic",
+    return [row.phrase for row in ranked.take(count)]
+
+
+def _assign_topics(worded: DataFrame, key_phrases: list[str]) -> DataFrame:
+    """Add ``topic``: the earliest of the key phrases that the ticket has."""
+    if not key_phrases:
+        return worded.withColumn("topic", F.lit(None).cast("string"))
+    finder = CountVectorizerModel.from_vocabulary(key_phrases, "phrases", "found")
+    first_found = F.array_min(F.unwrap_udt("found")["indices"])
+    topic = F.get(text.string_array(key_phrases), first_found)
+    return finder.transform(_with_phrases(worded)).withColumn("topic", topic)
+
+
+def _themes(by_category: DataFrame, all_tickets: int) -> DataFrame:
+    tickets, breaches = F.sum("tickets"), F.sum("breaches")
+    return by_category.groupBy("topic").agg(
+        F.max_by("issue_category", F.struct("tickets", "issue_category")).alias("main_category"),
+        tickets.alias("tickets"),
+        measures.percent(tickets, F.lit(all_tickets)).alias("share_pct"),
+        breaches.alias("sla_breaches"),
+        measures.percent(breaches, tickets).alias("breach_rate"),
     )
-    return clustering.fit(points).transform(points).drop("features").unionByName(wordless)
 
 
-def _describe(assigned: DataFrame, words_per_topic: int) -> DataFrame:
-    volume, breaches = (F.sum(name).alias(name) for name in ("tickets", "breaches"))
-    uses = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").agg(volume)
-    typical = first_per_group(uses, ["topic"], [F.desc("tickets"), "word"], words_per_topic)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    labels = typical.groupBy("topic").agg(F.concat_ws(" ", in_order).alias("typical_words"))
-
-    main = F.max_by("issue_category", F.struct("tickets", "issue_category")).alias("main_category")
-    by_category = assigned.groupBy("topic", "issue_category").agg(volume, breaches)
-    themes = by_category.groupBy("topic").agg(main, volume, breaches)
-    return join_null_safe(themes, labels, ["topic"], "left").select(
-        "topic",
-        "typical_words",
-        "main_category",
-        "tickets",
-        measures.percent("tickets", F.sum("tickets").over(Window.partitionBy())).alias("share_pct"),
-        F.col("breaches").alias("sla_breaches"),
-        measures.breach_rate().alias("breach_rate"),
+def _typical_words(word_counts: DataFrame, themes: DataFrame, count: int) -> DataFrame:
+    """Each theme's typical words as one text, the most exclusive to the theme first."""
+    uses = F.col("uses")
+    # A word has at most one row per theme, and there are no more themes than key phrases.
+    exclusive_pct = measures.percent(uses, F.sum(uses).over(Window.partitionBy("word")))
+    candidates = (
+        word_counts.select("topic", "word", F.col("tickets").alias("uses"))
+        .withColumn("exclusive_pct", exclusive_pct)
+        .join(F.broadcast(themes), "topic")
+        .where(uses >= _TYPICAL_SHARE * F.col("tickets"))
+        .where(F.col("exclusive_pct") >= F.least(_TYPICAL_LIFT * F.col("share_pct"), F.lit(90)))
     )
+    best = first_per_group(candidates, ["topic"], [F.desc("exclusive_pct"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return best.groupBy("topic").agg(F.concat_ws(", ", in_order).alias("typical_words"))

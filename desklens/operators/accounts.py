@@ -1,7 +1,6 @@
 """Account details on tickets."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from desklens.functions import clock
 from desklens.operators.joins import lookup
@@ -16,6 +15,6 @@ def with_support_plan(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_time_zone(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``time_zone`` of each row's customer; ``UTC`` without a usable one."""
-    zone = clock.zone_or_utc(F.col("time_zone")).alias("time_zone")
+    zone = clock.zone_or_utc("time_zone").alias("time_zone")
     zones = measure(accounts.select("customer_id", zone))
     return lookup(tickets, zones, "customer_id", "left").fillna({"time_zone": "UTC"})

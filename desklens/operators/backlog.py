@@ -70,14 +70,14 @@ def daily_backlog(tickets: DataFrame) -> DataFrame:
     )
     events = spans.unpivot("priority", ["opened", "resolved"], "event", "day")
     counts = [F.count_if(F.col("event") == name).alias(name) for name in ("opened", "resolved")]
-    creation_day = F.when(F.col("opened") > 0, F.col("day").cast("string"))
+    creation_day = F.when(F.col("opened") > 0, F.unix_date("day"))
     flows = materialize(
         events.groupBy("priority", "day").agg(*counts),
         first=F.min(creation_day),
         last=F.max(creation_day),
     )
 
-    days = F.sequence(*(F.lit(flows.metrics[end]).cast("date") for end in ("first", "last")))
+    days = F.sequence(*(F.date_from_unix_date(F.lit(day)) for day in flows.metrics.values()))
     calendar = flows.frame.select("priority").distinct().withColumn("day", F.explode(days))
     so_far = Window.partitionBy("priority").orderBy("day")
     return (

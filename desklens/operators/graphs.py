@@ -5,44 +5,68 @@ one row per node or edge, never one per pair. Passes are materialized, and hubs
 salted :func:`~desklens.operators.joins.lookup`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklens.operators.joins import lookup
 from desklens.sources.sized import Sized, materialize
 
+_BATCHES_PER_CHUNK = 100  # a million edges at Spark's default Arrow batch size
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> Sized:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    In every pass each node attaches to its neighbour of least random rank, and the resulting
-    trees collapse into single nodes. That shrinks the graph by a constant factor (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    In every pass each node attaches to the node of least random rank that it is seen to be
+    connected with, and edges move along with their ends. That shrinks the graph by a constant
+    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     levels: list[Sized] = []
     while True:
-        levels.append(_skip_ahead(materialize(_choose_leaders(edges, seed=len(levels)))))
+        levels.append(materialize(_choose_leaders(edges, seed=len(levels))))
         remaining = materialize(_contract(edges, levels[-1]))
         if not remaining.rows:
             break
         edges = remaining.frame
-    labels = reduce(_compose, reversed(levels))
-    return labels.frame.withColumnRenamed("leader", "component")
+    labels = levels[0] if len(levels) == 1 else materialize(reduce(_compose, levels[::-1]).frame)
+    return labels.view(lambda frame: frame.withColumnRenamed("leader", "component"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the least-ranked among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
-
-
-def _skip_ahead(leaders: Sized) -> Sized:
-    """Replace each leader by its own leader, twice. Trees of random ranks are shallow."""
-    return _compose(leaders, _compose(leaders, leaders))
+    """For each node, the least-ranked node that it reaches over the edges of any one task."""
+
+    # Defined here so that it travels with the task, and executors need not have this package.
+    def label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            table = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+            rank = np.empty(len(ends.dictionary), np.int64)
+            rank[ends.indices] = np.concatenate([table["rank_a"], table["rank_b"]])
+            by_rank = np.argsort(rank)
+            a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+
+            leader = np.arange(len(rank))
+            while (leader[a] != leader[b]).any():
+                pair = leader[a], leader[b]
+                np.minimum.at(leader, np.maximum(*pair), np.minimum(*pair))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch(
+                {"node": nodes, "leader": nodes.take(leader), "rank": rank[by_rank][leader]}
+            )
+
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    ranked = edges.select("a", "b").withColumns(ranks)
+    local = ranked.mapInArrow(label_locally, "node string, leader string, rank long")
+    return local.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Sized) -> DataFrame:

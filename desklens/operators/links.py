@@ -17,7 +17,8 @@ def incident_clusters(links: DataFrame, tickets: DataFrame) -> DataFrame:
     Every linked id comes with its incident's size and number of customers affected.
     """
     edges = links.select(F.col("ticket_id").alias("a"), F.col("linked_ticket_id").alias("b"))
-    members = materialize(connected_components(edges).withColumnRenamed("node", "ticket_id"))
+    members = connected_components(edges)
+    members = members.view(lambda frame: frame.withColumnRenamed("node", "ticket_id"))
     incidents = (
         members.frame.join(_values_of(members, tickets, "customer_id"), "ticket_id", "left")
         .groupBy("component")

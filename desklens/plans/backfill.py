@@ -11,7 +11,7 @@ from desklens.functions import clock, sla
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import with_customer
 from desklens.sources import files
-from desklens.sources.parquet import empty_table, read_table, require_apart
+from desklens.sources.parquet import empty_table, read_table, read_tickets, require_apart
 from desklens.sources.sized import materialize
 
 UNDATED = "undated"
@@ -36,14 +36,15 @@ class DailyBackfill:
         self._limits = limits
 
     def run(
-        self, tickets: DataFrame, max_days: int | None = None, days_per_commit: int = 92
+        self, input_path: str, max_days: int | None = None, days_per_commit: int = 92
     ) -> list[str]:
         """Write the missing days, oldest first, and return them.
 
         ``max_days`` ends the run early. Each commit scans the input once, and a stop loses at
         most one commit's work.
         """
-        require_apart(tickets, self._tickets_path)
+        require_apart(self._spark, input_path, self._tickets_path)
+        tickets = read_tickets(self._spark, input_path)
         enriched = enrich(with_customer(tickets), self._limits).withColumn("date", _day_folder())
         days = {day for (day,) in enriched.select("date").distinct().collect()}
         missing = sorted(days - self.complete_days())[:max_days]

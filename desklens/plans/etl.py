@@ -34,7 +34,7 @@ class EtlOutput(NamedTuple):
     category_metrics: DataFrame
 
 
-def load_raw(tickets: DataFrame, raw_path: str) -> DataFrame:
+def store_raw(tickets: DataFrame, raw_path: str) -> DataFrame:
     """Replace the raw data set with ``tickets``, unchanged, and return the stored rows.
 
     Input that breaks the ticket schema is refused before anything is overwritten.
@@ -44,10 +44,15 @@ def load_raw(tickets: DataFrame, raw_path: str) -> DataFrame:
         raise parquet.TableError(f"the input has columns that tickets do not: {surplus}")
     if not tickets.where(F.col("ticket_id").isNull()).isEmpty():
         raise parquet.TableError("the input has rows without a ticket_id")
-    parquet.require_apart(tickets, raw_path)
     return parquet.store(tickets.select(TICKET.names), raw_path)
 
 
+def run_raw_load(spark: SparkSession, input_path: str, raw_path: str) -> DataFrame:
+    """:func:`store_raw` for an export in Parquet."""
+    parquet.require_apart(spark, input_path, raw_path)
+    return store_raw(spark.read.parquet(input_path), raw_path)
+
+
 def write_sample_tickets(
     spark: SparkSession, count: int, seed: int, end: datetime, raw_path: str
 ) -> DataFrame:
@@ -63,6 +68,8 @@ def run_etl(
     The raw tickets are scanned twice, once without their text. Both marts come from one narrow
     scan of the stored table. After a stop, running the job again is all it takes.
     """
+    for name in (DAILY_METRICS, CATEGORY_METRICS):
+        parquet.require_apart(spark, input_path, f"{output_dir}/{name}")
     processed = write_processed_tickets(spark, input_path, output_dir, limits)
     _log.info("Writing the marts to %s", output_dir)
     with cached(summarize(processed, marts.creation_date_key(), "issue_category")) as totals:
@@ -112,8 +119,9 @@ def run_all(
 
     Returns the :func:`reconcile` table of the run.
     """
+    parquet.require_apart(spark, input_path, output_dir)
     raw_path = f"{output_dir}/{RAW}"
-    raw = load_raw(parquet.read_tickets(spark, input_path), raw_path)
+    raw = run_raw_load(spark, input_path, raw_path)
     output = run_etl(spark, raw_path, output_dir, limits)
     report = run_analysis(spark, f"{output_dir}/{PROCESSED_TICKETS}")
     parquet.write_table(report, f"{output_dir}/{ANALYSIS_REPORT}")
@@ -143,6 +151,5 @@ def reconcile(raw: DataFrame, output: EtlOutput) -> DataFrame:
 
 
 def _read_input(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    tickets = parquet.read_tickets(spark, input_path)
-    parquet.require_apart(tickets, output_path)
-    return tickets
+    parquet.require_apart(spark, input_path, output_path)
+    return parquet.read_tickets(spark, input_path)

@@ -1,12 +1,13 @@
 """The stored status history, for point-in-time reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from desklens.operators.changes import status_history
-from desklens.sources.parquet import require_apart, store
+from desklens.schema import TICKET_UPDATE
+from desklens.sources.parquet import read_checked, require_apart, store
 
 
-def write_status_history(feed: DataFrame, history_path: str) -> DataFrame:
-    """Replace the table of status periods with those of ``feed``, and return the stored rows."""
-    require_apart(feed, history_path)
-    return store(status_history(feed), history_path)
+def write_status_history(spark: SparkSession, feed_path: str, history_path: str) -> DataFrame:
+    """Replace the table of status periods with those of the feed, and return the stored rows."""
+    require_apart(spark, feed_path, history_path)
+    return store(status_history(read_checked(spark, feed_path, TICKET_UPDATE)), history_path)

@@ -1,39 +1,43 @@
 """Jobs that stand between incoming data and the ETL. Each replaces its output folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.operators import inbox, quality
-from desklens.schema import TICKET
+from desklens.schema import INBOX_MESSAGE, TICKET
 from desklens.sources.caching import cached
-from desklens.sources.parquet import require_apart, store, write_table
+from desklens.sources.parquet import read_checked, read_tickets, require_apart, store, write_table
 from desklens.sources.sized import materialize
 
 
-def ingest_inbox(messages: DataFrame, raw_path: str, quarantine_path: str) -> DataFrame:
+def ingest_inbox(
+    spark: SparkSession, inbox_path: str, raw_path: str, quarantine_path: str
+) -> DataFrame:
     """Store the well-formed messages as raw tickets and quarantine the others.
 
     Redeliveries count once. Returns each message's id, verdict and ticket columns.
     """
-    require_apart(messages, raw_path, quarantine_path)
+    require_apart(spark, inbox_path, raw_path, quarantine_path)
     accepted = F.col("verdict") == inbox.OK
-    decoded = inbox.decode_messages(messages.distinct())
+    decoded = inbox.decode_messages(read_checked(spark, inbox_path, INBOX_MESSAGE).distinct())
     decoded = materialize(decoded.withColumn("payload", F.when(~accepted, F.col("payload")))).frame
     write_table(decoded.where(accepted).select(TICKET.names), raw_path)
     write_table(decoded.where(~accepted).drop(*TICKET.names), quarantine_path)
     return decoded.select("message_id", "verdict", *TICKET.names)
 
 
-def validate_tickets(tickets: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+def validate_tickets(
+    spark: SparkSession, input_path: str, valid_path: str, quarantine_path: str
+) -> DataFrame:
     """Store valid and quarantined rows apart. Returns the rules that each ticket breaks."""
-    require_apart(tickets, valid_path, quarantine_path)
-    with cached(quality.count_copies(tickets)) as counted:
+    require_apart(spark, input_path, valid_path, quarantine_path)
+    with cached(quality.count_copies(read_tickets(spark, input_path))) as counted:
         valid, quarantined = quality.split_by_rules(counted)
         write_table(valid, valid_path)
         return quality.rule_violations(store(quarantined, quarantine_path))
 
 
-def write_clean_tickets(tickets: DataFrame, clean_path: str) -> DataFrame:
+def write_clean_tickets(spark: SparkSession, input_path: str, clean_path: str) -> DataFrame:
     """Store the repaired tickets in a folder that the ETL can read, and return them."""
-    require_apart(tickets, clean_path)
-    return store(quality.clean_tickets(tickets), clean_path)
+    require_apart(spark, input_path, clean_path)
+    return store(quality.clean_tickets(read_tickets(spark, input_path)), clean_path)

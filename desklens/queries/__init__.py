@@ -4,3 +4,19 @@ Queries that run a job store its output in a scratch folder and return what was
 Where plain SQL can state a result, that statement (in DuckDB's dialect) follows the query,
 and the tests hold the two against each other.
 """
+
+AREAS = (
+    "analysis",
+    "changes",
+    "customers",
+    "dashboard",
+    "estimates",
+    "etl",
+    "intake",
+    "links",
+    "models",
+    "performance",
+    "sla",
+    "streams",
+    "volume",
+)

@@ -6,20 +6,11 @@ from desklens.operators import summaries
 from desklens.plans import etl
 from desklens.queries.inputs import (
     HEADLINE_FIGURES_SQL,
-    TICKETS,
     WITH_TICKETS,
     customer_tickets,
     raw_tickets,
-    table_path,
+    store_processed_tickets,
 )
-from desklens.sources.scratch import scratch_folder
-
-
-def store_processed_tickets(spark: SparkSession, data_dir: str) -> str:
-    """Store the export's processed tickets as the ETL does, and return their path."""
-    output_dir = scratch_folder(spark, "etl")
-    etl.write_processed_tickets(spark, table_path(data_dir, TICKETS), output_dir)
-    return f"{output_dir}/{etl.PROCESSED_TICKETS}"
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from desklens.queries.inputs import (
     WITH_FEED,
     raw_tickets,
     table,
+    table_path,
 )
 from desklens.sources.scratch import scratch_folder
 
@@ -65,8 +66,8 @@ from current_tickets join customers using (customer_id)"""
 
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the periods in which each ticket kept one status and priority."""
-    feed = table(spark, data_dir, FEED)
-    return history.write_status_history(feed, scratch_folder(spark, "history"))
+    feed = table_path(data_dir, FEED)
+    return history.write_status_history(spark, feed, scratch_folder(spark, "history"))
 
 
 STATUS_HISTORY_SQL = f"""{WITH_FEED},

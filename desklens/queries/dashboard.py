@@ -6,9 +6,14 @@ from desklens.operators import summaries
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics
 from desklens.operators.filters import Selection, with_priority
 from desklens.plans.dashboard import Dashboard
-from desklens.queries.analysis import store_processed_tickets
 from desklens.queries.etl import PROCESSED_TICKETS_SQL
-from desklens.queries.inputs import HEADLINE_FIGURES_SQL, WITH_TICKETS, customer_tickets, table
+from desklens.queries.inputs import (
+    HEADLINE_FIGURES_SQL,
+    WITH_TICKETS,
+    customer_tickets,
+    store_processed_tickets,
+    table,
+)
 from desklens.sources.sized import materialize
 
 URGENT_OR_UNTRIAGED = ("Critical", "High", None)

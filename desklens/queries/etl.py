@@ -57,8 +57,8 @@ select issue_category, {MART_FIGURES_SQL} from processed group by all"""
 
 def raw_ticket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and store the export as the raw data set, and count the stored rows."""
-    export = spark.read.parquet(table_path(data_dir, TICKETS))
-    return dataset_statistics(etl.load_raw(export, scratch_folder(spark, "raw")))
+    raw = etl.run_raw_load(spark, table_path(data_dir, TICKETS), scratch_folder(spark, "raw"))
+    return dataset_statistics(raw)
 
 
 DATASET_STATISTICS_SQL = """
@@ -95,10 +95,10 @@ def sample_ticket_generation(spark: SparkSession, data_dir: str, seed: int = 42)
 
 def daily_backfill_restart(spark: SparkSession, data_dir: str, stop_after: int = 30) -> DataFrame:
     """Backfill some days, stop, finish in a second run, and describe each day's folder."""
-    tickets, path = raw_tickets(spark, data_dir), scratch_folder(spark, "backfill")
-    DailyBackfill(spark, path).run(tickets, max_days=stop_after)
+    export, path = table_path(data_dir, TICKETS), scratch_folder(spark, "backfill")
+    DailyBackfill(spark, path).run(export, max_days=stop_after)
     restarted = DailyBackfill(spark, path)
-    restarted.run(tickets)
+    restarted.run(export)
     return restarted.describe()
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from desklens import schema
 from desklens.operators.quality import column_profile
 from desklens.plans import intake
-from desklens.queries.inputs import ascii_upper_sql, raw_tickets, table
+from desklens.queries.inputs import TICKETS, ascii_upper_sql, raw_tickets, table_path
 from desklens.sources.scratch import scratch_folder
 
 
 def inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store well-formed inbox messages as raw tickets, quarantine the rest, and list verdicts."""
     folder = scratch_folder(spark, "inbox")
-    messages = table(spark, data_dir, "ticket_inbox")
-    return intake.ingest_inbox(messages, f"{folder}/raw", f"{folder}/quarantine")
+    inbox = table_path(data_dir, "ticket_inbox")
+    return intake.ingest_inbox(spark, inbox, f"{folder}/raw", f"{folder}/quarantine")
 
 
 def _decoded_sql(name: str) -> str:
@@ -50,8 +50,8 @@ from decoded"""
 def ticket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and quarantined tickets apart, and list the rules that each ticket breaks."""
     folder = scratch_folder(spark, "validation")
-    tickets = raw_tickets(spark, data_dir)
-    return intake.validate_tickets(tickets, f"{folder}/valid", f"{folder}/quarantine")
+    export = table_path(data_dir, TICKETS)
+    return intake.validate_tickets(spark, export, f"{folder}/valid", f"{folder}/quarantine")
 
 
 RULE_VIOLATIONS_SQL = """
@@ -78,7 +78,8 @@ select * from checked where rule is not null"""
 
 def ticket_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ticket once with its ids and labels repaired, and return the stored rows."""
-    return intake.write_clean_tickets(raw_tickets(spark, data_dir), scratch_folder(spark, "clean"))
+    export = table_path(data_dir, TICKETS)
+    return intake.write_clean_tickets(spark, export, scratch_folder(spark, "clean"))
 
 
 def _regular_sql(column: str, spellings: Sequence[str]) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.desklens.broadcastBytes"
 MIN_SLICE_ROWS = "spark.desklens.minSliceRows"
 
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -3,8 +3,6 @@
 They go through Hadoop's file system API, so they work on every store that Spark can read.
 """
 
-from urllib.parse import unquote
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,11 +27,6 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def plain_uri(encoded: str) -> str:
-    """A percent-encoded URI, as Spark lists its input files, in the form of :func:`full_uri`."""
-    return unquote(encoded).replace(":///", ":/", 1)
-
-
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed."""
     file_system, pattern = _resolve(spark, f"{parent}/*/{SUCCESS_MARKER}")

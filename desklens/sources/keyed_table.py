@@ -86,9 +86,10 @@ class KeyedTable:
     def accumulate(self, rows: DataFrame, *merged: Column, remove: Column | bool = False) -> None:
         """Fold ``rows`` into the stored rows of their keys with the aggregates ``merged``.
 
-        This groups the whole table, so it suits tables of days or labels.
+        This groups the whole table, so it suits tables that are keyed by time or by label.
         """
-        stored = self.read().withColumn("_touched", F.lit(False))
+        stored = self._present(self._latest(self._scan(self._live_folders())))
+        stored = stored.withColumn("_touched", F.lit(False))
         groups = stored.unionByName(rows.withColumn("_touched", F.lit(True))).groupBy(self._keys)
         folded = groups.agg(F.bool_or("_touched").alias("_touched"), *merged)
         self.upsert(folded.where("_touched"), remove)

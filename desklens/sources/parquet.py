@@ -1,5 +1,7 @@
 """Parquet tables under declared schemas."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
@@ -90,10 +92,8 @@ def require_columns(actual: StructType, declared: StructType, table: str) -> Non
         raise TableError(f"{table} lacks {', '.join(field.simpleString() for field in lacking)}")
 
 
-def require_apart(source: DataFrame, *output_paths: str) -> None:
-    """Raise :class:`TableError` if replacing an output would destroy files of ``source``."""
-    inputs = [files.plain_uri(name) for name in source.inputFiles()]
-    for path in output_paths:
-        output = files.full_uri(source.sparkSession, path)
-        if any(f"{name}/".startswith(f"{output}/") for name in inputs):
-            raise TableError(f"writing to {path} would overwrite the job's own input")
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise :class:`TableError` if one of a job's paths is, or lies inside, another."""
+    for inner, outer in permutations([files.full_uri(spark, path) for path in paths], 2):
+        if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
+            raise TableError(f"{inner} and {outer} overlap, so one would overwrite the other")

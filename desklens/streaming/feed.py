@@ -14,7 +14,7 @@ from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import write_table
 from desklens.sources.sized import measure
-from desklens.streaming.job import StreamJob, TableJob
+from desklens.streaming.job import StreamJob, TableJob, first_sightings
 
 WORKING_STATUSES = ("In Progress", "Escalated", "Resolved", "Closed")
 
@@ -130,20 +130,27 @@ class FeedFreshness(TableJob):
         self._late_seconds = late_seconds
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        # Each change appears once in full, and each delivery once more as a bare time to count.
-        once = stream.dropDuplicates(["update_id"])
-        return once.unionByName(stream.select("updated_at"), allowMissingColumns=True)
+        # The state holds only ids. A new id joins the batch as a bare row beside its deliveries.
+        new_ids = first_sightings(stream.select("update_id")).withColumn("is_new", F.lit(True))
+        deliveries = stream.select("update_id", F.struct(*stream.columns).alias("change"))
+        return deliveries.unionByName(new_ids, allowMissingColumns=True)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        by_id = batch.groupBy("update_id").agg(
+            F.first("change", ignorenulls=True).alias("change"),
+            F.count("change").alias("deliveries"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         delay = clock.elapsed_seconds("updated_at", "received_at")
-        late = delay > self._late_seconds
-        with cached(batch):
-            write_table(batch.where(~late), f"{self.path}/main/batch={batch_id}")
-            write_table(batch.where(late), f"{self.path}/late/batch={batch_id}")
-            added = batch.groupBy(clock.utc_hour_start("updated_at").alias("hour_start")).agg(
-                F.count_if(F.col("update_id").isNull()).alias("deliveries"),
-                F.count("update_id").alias("changes"),
-                F.count_if(late).alias("late_changes"),
+        is_new, late = F.col("is_new"), delay > self._late_seconds
+        with cached(by_id.select("change.*", "deliveries", "is_new")) as delivered:
+            for lane, belongs in [("main", ~late), ("late", late)]:
+                passed_on = delivered.where(is_new & belongs).drop("deliveries", "is_new")
+                write_table(passed_on, f"{self.path}/{lane}/batch={batch_id}")
+            added = delivered.groupBy(clock.utc_hour_start("updated_at").alias("hour_start")).agg(
+                F.sum("deliveries").alias("deliveries"),
+                F.count_if(is_new).alias("changes"),
+                F.count_if(is_new & late).alias("late_changes"),
                 F.max(delay).alias("max_delay_seconds"),
             )
             self.table.accumulate(

@@ -7,8 +7,10 @@ grows with the number of keys, and is kept on disk in RocksDB rather than on the
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from desklens.sources.keyed_table import KeyedTable
@@ -20,6 +22,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -44,7 +47,7 @@ class StreamJob(ABC):
         """Start the job: a batch ``every`` so often, or else only what has arrived by now."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(stream.sparkSession, _STATE_STORE_DEFAULTS):
+        with _STARTING, _default_settings(stream.sparkSession, _STATE_STORE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -86,6 +89,17 @@ class TableJob(StreamJob):
             raise RuntimeError(f"{self.path}: batch {batch_id} does not follow {commits} commits")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For update mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one
+    row does not land on one task. ``current_timestamp`` is fixed per batch, also in a replay.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session lacks. A query keeps those that it was started with."""

@@ -15,7 +15,7 @@ from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import read_table
 from desklens.sources.sized import measure
-from desklens.streaming.job import StreamJob, TableJob
+from desklens.streaming.job import StreamJob, TableJob, first_sightings
 
 _WINDOW_COUNTS = StructType(
     schema.required(window_start=TimestampType(), window_end=TimestampType())
@@ -86,15 +86,21 @@ class SlidingVolume(TableJob):
         self._window = F.window("creation_date", length, slide)
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        dated = present(stream, "creation_date")
-        return (
-            _first_sightings(dated, "creation_date", "issue_category", "priority")
-            .groupBy(self._window, "issue_category")
-            .agg(
-                F.count("*").alias("tickets"),
-                F.count_if(F.col("priority") == "Critical").alias("critical_tickets"),
-            )
+        critical = (F.col("priority") == "Critical").alias("critical")
+        tickets = stream.select("ticket_id", "creation_date", "issue_category", critical)
+        return first_sightings(present(tickets, "creation_date"))
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        added = (
+            batch.groupBy(self._window, "issue_category")
+            .agg(F.count("*").alias("tickets"), F.count_if("critical").alias("critical_tickets"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .drop("window")
+        )
+        self.table.accumulate(
+            added,
+            F.max("window_end").alias("window_end"),
+            *(F.sum(name).alias(name) for name in ("tickets", "critical_tickets")),
         )
 
 
@@ -114,15 +120,10 @@ class ContactSessions(TableJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         columns = ["customer_id", "creation_date"]
-        return _first_sightings(present(stream, *columns), *columns)
+        return first_sightings(present(stream, *columns).select("ticket_id", *columns))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(contact_bursts(batch, self._gap_minutes)) as bursts:
             stored = self.table.read_matching(measure(bursts.select("customer_id")))
             merged = merge_sessions(bursts.unionByName(stored), self._gap_minutes)
             self.table.replace(stored, merged)
-
-
-def _first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each ticket once, however far apart its copies arrive. Only ids are kept as state."""
-    return stream.select("ticket_id", *columns).dropDuplicates(["ticket_id"])
