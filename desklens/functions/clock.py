@@ -66,7 +66,7 @@ def utc_hour_start(instant: Column | str) -> Column:
 
 def zone_or_utc(column: str) -> Column:
     """The column's value if it is an exactly spelt IANA zone name, otherwise ``UTC``."""
-    return F.expr(f"if(`{column}` in ({_iana_zones_sql()}), `{column}`, 'UTC')")
+    return F.expr(f"if(`{column}` in ({iana_zones_sql()}), `{column}`, 'UTC')")
 
 
 def wall_clock(instant: Column | str, zone: Column) -> Column:
@@ -91,6 +91,7 @@ def office_seconds(local_time: Column | str, opens: int, closes: int) -> Column:
 
 
 @cache
-def _iana_zones_sql() -> str:
+def iana_zones_sql() -> str:
+    """The IANA zone names as a SQL list. Engines know further ones of their own, like ``PST``."""
     # Some systems keep a link to the machine's own zone among the zone files.
     return ", ".join(f"'{name}'" for name in sorted(available_timezones() - {"localtime"}))

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from desklens.functions.clock import iana_zones_sql
 from desklens.operators.enrich import enrich
 from desklens.operators.filters import with_customer
 from desklens.plans import etl
@@ -97,9 +98,8 @@ merged as (
 current_tickets as ({_judged_sql("merged")})"""
 
 # Each account's zone, if it has a usable one.
-ZONES_SQL = """
-    select customer_id, time_zone from customer_accounts
-    where time_zone in (select name from pg_timezone_names())"""
+ZONES_SQL = f"""
+    select customer_id, time_zone from customer_accounts where time_zone in ({iana_zones_sql()})"""
 
 CUSTOMER_FIGURES_SQL = """
     count(*) as total_tickets, avg(satisfaction_score) as avg_satisfaction,
