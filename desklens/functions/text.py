@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Sequence
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"\p{L}{2,}"
+
 _ERROR_CODE = r"(?<![A-Za-z0-9])ERR-[0-9]{4}(?![A-Za-z0-9])"
-_WORD = r"\p{L}{2,}"
 
 
 def string_array(values: Sequence[str]) -> Column:
@@ -16,6 +18,19 @@ def string_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def fill_in(template: str, *values: Column) -> Column:
+    """The template with each ``{}`` replaced in turn. Many times faster than ``format_string``."""
+    head, *rest = template.split("{}")
+    pairs = zip(values, map(F.lit, rest), strict=True)
+    return F.concat(F.lit(head), *chain.from_iterable(pairs))
+
+
+def zero_padded(number: Column, digits: int) -> Column:
+    """A number that is not negative as text of at least so many digits. Nothing is cut off."""
+    plain = number.cast("string")
+    return F.lpad(plain, F.greatest(F.length(plain), F.lit(digits)), "0")
+
+
 def trim_to_null(text: Column | str) -> Column:
     """The text without outer spaces (U+0020 only); null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))
@@ -47,4 +62,4 @@ def error_codes(text: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of two or more letters in a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)

@@ -1,152 +1,142 @@
 """Predicting a ticket's outcome: its risk of a breach, its resolution time and its score.
 
-All three are generalised linear models of a ticket's traits, plus an effect per customer.
-Traits are categorical, so tickets are first summed up per combination of traits; the iterative
-fit then costs the same for any number of tickets, and still learns from every one of them.
+Held-out tickets never take part in a fit, so their predictions show how good a model is.
 """
 
-from typing import Literal
+from abc import ABC, abstractmethod
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens import schema
-from desklens.functions import clock, sla, text
+from desklens.functions import clock, sla
 from desklens.models.holdout import held_out
+from desklens.models.trait_model import Family, TraitModel, with_traits
 from desklens.operators.accounts import with_support_plan
-from desklens.operators.filters import once_each, present, resolved, with_priority
-from desklens.operators.joins import lookup
+from desklens.operators.filters import once_each, resolved, with_priority
+from desklens.schema import MAX_SCORE, MIN_SCORE
 from desklens.sources.sized import materialize
 
-Family = Literal["gaussian", "binomial"]
+_LABELS = ("issue_category", "priority")
 
-_FILED = ("customer_id", "issue_category", "priority", "creation_date")
-_TRAIT_SOURCES = ("issue_category", "priority", "creation_date", "resolution_date", "support_plan")
-_MAX_TRAIT_VALUES = 512
-_RIDGE = 1e-4
-# How much evidence a customer needs before half of its apparent effect is believed.
-_CUSTOMER_PRIOR_WEIGHT = 6.0
 
+class Outcome(ABC):
+    """Something about a ticket that a :class:`TraitModel` can learn."""
 
-def breach_risk(
-    tickets: DataFrame, accounts: DataFrame, limits: sla.Limits = sla.SLA_LIMITS
-) -> DataFrame:
-    """Each ticket under an SLA with its ``risk`` of a breach, from what is known at filing."""
-    breached = sla.sla_status(sla.resolution_hours(), limits) == sla.BREACHED
-    filed = once_each(with_priority(tickets, limits), *_FILED, breached.alias("breached"))
-    predicted = _fit_and_predict(
-        with_support_plan(filed, accounts),
-        _traits_at_filing(),
-        F.col("breached").cast("double"),
-        "binomial",
-    )
-    risk = F.coalesce("prediction", F.lit(0.5)).alias("risk")
-    return predicted.select("ticket_id", "held_out", "breached", risk)
+    family: Family = "gaussian"
+
+    def fit(self, tickets: DataFrame) -> TraitModel:
+        """Learn from the tickets that are not held out."""
+        return self._fit(materialize(self._examples(tickets)).frame)
+
+    def predict(self, tickets: DataFrame, model: TraitModel) -> DataFrame:
+        """One row per ticket with its actual outcome so far and the predicted one."""
+        return self._predict(self._examples(tickets), model)
+
+    def fit_and_predict(self, tickets: DataFrame) -> DataFrame:
+        """:meth:`fit` and :meth:`predict` on the same tickets, which are prepared only once."""
+        examples = materialize(self._examples(tickets)).frame
+        return self._predict(examples, self._fit(examples))
+
+    @abstractmethod
+    def _examples(self, tickets: DataFrame) -> DataFrame:
+        """Each ticket once, with its ids, its traits and its ``actual`` outcome."""
+
+    @abstractmethod
+    def _to_learn(self, actual: Column) -> Column:
+        """The number that the model is fitted to; null where there is nothing to learn."""
+
+    @abstractmethod
+    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
+        """The actual and the predicted outcome, under their names and in their units."""
+
+    def _fit(self, examples: DataFrame) -> TraitModel:
+        outcome = self._to_learn(F.col("actual")).cast("double")
+        training = examples.where(~held_out()).withColumn("outcome", outcome)
+        return TraitModel.fit(training, self.family)
+
+    def _predict(self, examples: DataFrame, model: TraitModel) -> DataFrame:
+        reported = self._reported(F.col("actual"), F.col("prediction"))
+        return model.predict(examples).select("ticket_id", held_out().alias("held_out"), *reported)
+
+
+class BreachRisk(Outcome):
+    """The ``risk`` that a ticket under an SLA breaches it, from what is known at filing."""
+
+    family = "binomial"
+
+    def __init__(self, accounts: DataFrame, limits: sla.Limits = sla.SLA_LIMITS):
+        self._accounts = accounts
+        self._limits = limits
+
+    def _examples(self, tickets: DataFrame) -> DataFrame:
+        breached = sla.sla_status(sla.resolution_hours(), self._limits) == sla.BREACHED
+        return _as_filed(with_priority(tickets, self._limits), self._accounts, breached)
 
+    def _to_learn(self, actual: Column) -> Column:
+        return actual
 
-def resolution_time(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each ticket with its ``predicted_hours`` to resolution, from what is known at filing.
+    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
+        return [actual.alias("breached"), F.coalesce(prediction, F.lit(0.5)).alias("risk")]
+
+
+class ResolutionTime(Outcome):
+    """A ticket's ``predicted_hours`` to resolution, from what is known at filing.
 
     The model fits the logarithm of the hours, so it predicts the typical time rather than a
     mean that a few stragglers would dominate.
     """
-    hours = F.col("resolution_time_hours")
-    filed = once_each(tickets, *_FILED, sla.resolution_hours().alias("resolution_time_hours"))
-    predicted = _fit_and_predict(
+
+    def __init__(self, accounts: DataFrame):
+        self._accounts = accounts
+
+    def _examples(self, tickets: DataFrame) -> DataFrame:
+        return _as_filed(tickets, self._accounts, sla.resolution_hours())
+
+    def _to_learn(self, actual: Column) -> Column:
+        return F.when(actual >= 0, F.log1p(actual))
+
+    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
+        hours = F.when(prediction < 0, 0.0).otherwise(F.expm1(prediction))
+        return [actual.alias("resolution_time_hours"), hours.alias("predicted_hours")]
+
+
+class Satisfaction(Outcome):
+    """The ``predicted_score`` of a resolved ticket, also if its customer gave none."""
+
+    def __init__(self, limits: sla.Limits = sla.SLA_LIMITS):
+        self._limits = limits
+
+    def _examples(self, tickets: DataFrame) -> DataFrame:
+        hours, score = F.col("hours"), F.col("satisfaction_score").alias("actual")
+        timed = resolved(tickets).withColumn("hours", sla.resolution_hours())
+        return with_traits(
+            once_each(timed, "customer_id", *_LABELS, hours, score),
+            category=F.col("issue_category"),
+            priority=F.col("priority"),
+            sla=sla.sla_status(hours, self._limits),
+            delay=F.floor(F.log2(1 + F.greatest(hours, F.lit(0))) * 2),
+        ).drop(*_LABELS, "hours")
+
+    def _to_learn(self, actual: Column) -> Column:
+        return F.when(actual.between(MIN_SCORE, MAX_SCORE), actual)
+
+    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
+        score = (
+            F.when(prediction < MIN_SCORE, MIN_SCORE)
+            .when(prediction > MAX_SCORE, MAX_SCORE)
+            .otherwise(prediction)
+        )
+        return [actual.alias("satisfaction_score"), score.alias("predicted_score")]
+
+
+def _as_filed(tickets: DataFrame, accounts: DataFrame, actual: Column) -> DataFrame:
+    """Examples whose traits are known at the moment of filing."""
+    filed = once_each(tickets, "customer_id", *_LABELS, "creation_date", actual.alias("actual"))
+    return with_traits(
         with_support_plan(filed, accounts),
-        _traits_at_filing(),
-        F.when(hours >= 0, F.log1p(hours)),
-        "gaussian",
-    )
-    estimate = F.when(F.col("prediction") < 0, 0.0).otherwise(F.expm1("prediction"))
-    return predicted.select("ticket_id", "held_out", hours, estimate.alias("predicted_hours"))
-
-
-def satisfaction(tickets: DataFrame, limits: sla.Limits = sla.SLA_LIMITS) -> DataFrame:
-    """Each resolved ticket with the ``predicted_score`` that its customer would give."""
-    score, hours = F.col("satisfaction_score"), sla.resolution_hours()
-    traits = {
-        "category": F.col("issue_category"),
-        "priority": F.col("priority"),
-        "sla": sla.sla_status(hours, limits),
-        "delay": F.floor(F.log2(1 + F.greatest(hours, F.lit(0))) * 2),
-    }
-    predicted = _fit_and_predict(
-        once_each(resolved(tickets), *_FILED, "resolution_date", score),
-        traits,
-        F.when(score.between(schema.MIN_SCORE, schema.MAX_SCORE), score.cast("double")),
-        "gaussian",
-    )
-    estimate = F.col("prediction")
-    estimate = (
-        F.when(estimate < schema.MIN_SCORE, schema.MIN_SCORE)
-        .when(estimate > schema.MAX_SCORE, schema.MAX_SCORE)
-        .otherwise(estimate)
-    )
-    return predicted.select("ticket_id", "held_out", score, estimate.alias("predicted_score"))
-
-
-def _traits_at_filing() -> dict[str, Column]:
-    return {
-        "category": F.col("issue_category"),
-        "priority": F.col("priority"),
-        "plan": F.col("support_plan"),
-        "weekday": clock.utc_weekday("creation_date"),
-        "quarter_of_day": F.floor(clock.utc_hour("creation_date") / 6),
-    }
-
-
-def _fit_and_predict(
-    tickets: DataFrame, traits: dict[str, Column], outcome: Column, family: Family
-) -> DataFrame:
-    """Add ``held_out`` and a ``prediction``, which is null if there was nothing to learn from."""
-    columns = {f"trait_{name}": trait for name, trait in traits.items()}
-    split = {"held_out": held_out(), "outcome": F.when(~held_out(), outcome)}
-    examples = materialize(
-        tickets.withColumns(columns | split).drop(*_TRAIT_SOURCES),
-        least=F.min("outcome"),
-        greatest=F.max("outcome"),
-    )
-    if examples.metrics["least"] == examples.metrics["greatest"]:
-        constant = F.lit(examples.metrics["least"]).cast("double")
-        return examples.frame.withColumn("prediction", constant)
-
-    scored = examples.frame.withColumn("base", _fit_traits(examples.frame, list(columns), family))
-    effects = materialize(_customer_effects(present(scored, "outcome", "customer_id"), family))
-    prediction = _expected(F.col("base") + F.zeroifnull("effect"), family)
-    return lookup(scored, effects, "customer_id", "left").withColumn("prediction", prediction)
-
-
-def _fit_traits(examples: DataFrame, traits: list[str], family: Family) -> Column:
-    """Fit a weight per trait value, and return the linear predictor as a plain expression."""
-    codes = [F.xxhash64(F.lit(trait), trait) for trait in traits]
-    cells = materialize(
-        present(examples, "outcome")
-        .groupBy(traits)
-        .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
-        .withColumn("codes", F.array(*codes).cast("array<string>"))
-    ).frame
-    encoder = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_MAX_TRAIT_VALUES)
-    encoding = encoder.fit(cells)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
-    )
-    model = regression.fit(encoding.transform(cells))
-    known_codes = text.string_array(encoding.vocabulary).cast("array<long>")
-    weights = F.map_from_arrays(known_codes, F.lit(model.coefficients.toArray()))
-    terms = (F.zeroifnull(F.try_element_at(weights, code)) for code in codes)
-    return sum(terms, F.lit(model.intercept))
-
-
-def _customer_effects(training: DataFrame, family: Family) -> DataFrame:
-    """Each customer's offset from the trait model: one Newton step, shrunk toward zero."""
-    expected = _expected(F.col("base"), family)
-    evidence = expected * (1 - expected) if family == "binomial" else F.lit(1.0)
-    effect = F.sum(F.col("outcome") - expected) / (F.sum(evidence) + _CUSTOMER_PRIOR_WEIGHT)
-    return training.groupBy("customer_id").agg(effect.alias("effect"))
-
-
-def _expected(linear: Column, family: Family) -> Column:
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
+        category=F.col("issue_category"),
+        priority=F.col("priority"),
+        plan=F.col("support_plan"),
+        weekday=clock.utc_weekday("creation_date"),
+        quarter_of_day=F.floor(clock.utc_hour("creation_date") / 6),
+    ).drop(*_LABELS, "creation_date", "support_plan")

@@ -1,43 +1,43 @@
-"""Learning the issue category from the description."""
+"""Learning the issue category from the description, by naive Bayes over its words."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.functions.text import words
+from desklens.functions import text
 from desklens.models.holdout import held_out
 from desklens.operators.filters import once_each, present
 from desklens.operators.summaries import value_counts
-from desklens.sources.sized import materialize
 
 _WORD_SLOTS = 2**15
+_NO_ROUTE = "select *, cast(null as string) as predicted_category from __THIS__"
 
 
-def category_routing(tickets: DataFrame, max_routes: int = 100) -> DataFrame:
-    """Each described ticket with a ``predicted_category``, by naive Bayes over its words.
+def fit_router(tickets: DataFrame, max_routes: int = 100) -> PipelineModel:
+    """Learn from the tickets that are not held out. The result is saved like any Spark model.
 
-    Training takes one pass. The model chooses among the ``max_routes`` most frequent categories,
-    which keeps its size fixed however many stray labels the data holds.
+    It chooses among the ``max_routes`` most frequent categories, which keeps its size fixed
+    however many stray labels the data holds.
     """
-    described = once_each(present(tickets, "description"), "issue_category", "description")
-    described = materialize(described.withColumn("held_out", held_out())).frame
-    frequent = value_counts(described.where(~F.col("held_out")), "issue_category")
-    routes = [row.issue_category for row in frequent.take(max_routes)]
-
-    if len(routes) > 1:
-        routed = _route(described, routes)
-    else:
-        only_route = F.lit(routes[0] if routes else None).cast("string")
-        routed = described.withColumn("predicted_category", only_route)
-    return routed.select("ticket_id", "held_out", "issue_category", "predicted_category")
-
-
-def _route(described: DataFrame, routes: list[str]) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
-    encoded = hashing.setBinary(True).transform(described.withColumn("words", words("description")))
-    label = F.array_position(F.lit(routes), F.col("issue_category")) - 1
-    training = encoded.withColumn("label", label).where(~F.col("held_out") & (label >= 0))
-    model = NaiveBayes(smoothing=0.1).fit(training)
-    category = F.get(F.lit(routes), F.col("prediction").cast("int"))
-    return model.transform(encoded).withColumn("predicted_category", category)
+    labelled = present(tickets, "issue_category", "description").where(~held_out())
+    routes = [name for name, _ in value_counts(labelled, "issue_category").take(max_routes)]
+    if not routes:
+        return PipelineModel([SQLTransformer(statement=_NO_ROUTE)])
+
+    label = F.array_position(text.string_array(routes), F.col("issue_category")) - 1
+    training = once_each(labelled.where(label >= 0), label.alias("label"), "description")
+    stages = [
+        RegexTokenizer(inputCol="description", outputCol="words", pattern=text.WORD, gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
+        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=routes),
+    ]
+    return Pipeline(stages=stages).fit(training)
+
+
+def route(tickets: DataFrame, router: PipelineModel) -> DataFrame:
+    """Each ticket that has a description, with the ``predicted_category`` that it suggests."""
+    routed = router.transform(present(tickets, "description"))
+    return once_each(routed, held_out().alias("held_out"), "issue_category", "predicted_category")

@@ -1,7 +1,7 @@
 """Segments of customers that behave alike."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.operators.enrich import customer_metrics
@@ -10,34 +10,38 @@ from desklens.sources.sized import materialize
 
 
 def customer_segments(enriched: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each customer with a k-means ``segment`` by volume, breach share and satisfaction."""
+    """Each customer with a k-means ``segment`` by volume, breach share and satisfaction.
+
+    The three are compared as standard scores, volume on a logarithmic scale so that one very
+    large customer does not take up a segment. Customers who never rated count as average.
+    """
+    axes = {
+        "breaches": F.col("breach_share"),
+        "satisfaction": F.col("avg_satisfaction"),
+        "volume": F.log("total_tickets"),
+    }
     customers = materialize(
         customer_metrics(with_customer(enriched)).select(
             "customer_id",
             "total_tickets",
             (F.col("sla_breaches") / F.col("total_tickets")).alias("breach_share"),
             "avg_satisfaction",
-        )
+        ),
+        **{name: _mean_and_deviation(axis) for name, axis in axes.items()},
     )
-    if not customers.rows:
+    scores = [
+        F.zeroifnull((axes[name] - mean) / deviation)
+        for name, (mean, deviation) in customers.metrics.items()
+        if deviation
+    ]
+    if not scores:
         return customers.frame.withColumn("segment", F.lit(0))
-    points = _with_coordinates(customers.frame)
+    points = customers.frame.withColumn("features", F.array(*scores))
     model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
-def _with_coordinates(customers: DataFrame) -> DataFrame:
-    """Add ``features``: the three measures with gaps filled by the mean, as standard scores."""
-    axes = [F.col("breach_share"), F.col("avg_satisfaction"), F.log("total_tickets")]
-    # Filled gaps lie on the mean, so they add to the count but not to the squared deviations.
-    scales = customers.agg(
-        *(
-            F.array(F.avg(axis), F.sqrt(F.var_pop(axis) * F.count(axis) / F.count("*")))
-            for axis in axes
-        )
-    ).first()
-    scores = (
-        F.zeroifnull((axis - mean) / deviation) if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, scales, strict=True)
-    )
-    return customers.withColumn("features", F.array(*scores))
+def _mean_and_deviation(axis: Column) -> Column:
+    # Gaps are filled by the mean, so they add to the count but not to the squared deviations.
+    deviation = F.sqrt(F.try_divide(F.var_pop(axis) * F.count(axis), F.count("*")))
+    return F.struct(F.avg(axis).alias("mean"), deviation.alias("deviation"))

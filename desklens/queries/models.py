@@ -1,4 +1,8 @@
-"""Models trained and applied in one go. A fifth of the tickets is held out to judge them by."""
+"""Models fitted and applied in one go.
+
+Tickets whose id ends in 0 or 5 are ``held_out``: no model learns from them, so comparing their
+predictions with their outcomes shows how it would do on new tickets.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,35 +11,63 @@ from desklens.queries.inputs import ACCOUNTS, enriched_tickets, raw_tickets, tab
 
 
 def breach_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket's risk of breaching its SLA, from what is known when it is filed."""
-    return outcomes.breach_risk(raw_tickets(spark, data_dir), table(spark, data_dir, ACCOUNTS))
+    """Each ticket's risk of breaching its SLA, so that staff can take risky ones first.
+
+    One row per ticket whose priority has an SLA. The risk rests only on what is known at filing:
+    customer, plan, category, priority and time of the week.
+    """
+    risk = outcomes.BreachRisk(table(spark, data_dir, ACCOUNTS))
+    return risk.fit_and_predict(raw_tickets(spark, data_dir))
 
 
 def resolution_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket's expected resolution time, from what is known when it is filed."""
-    return outcomes.resolution_time(raw_tickets(spark, data_dir), table(spark, data_dir, ACCOUNTS))
+    """Each ticket's expected resolution time, to tell customers how long they will wait.
+
+    One row per ticket, open ones included. The estimate rests only on what is known at filing,
+    and tickets resolved before their creation are not learned from.
+    """
+    hours = outcomes.ResolutionTime(table(spark, data_dir, ACCOUNTS))
+    return hours.fit_and_predict(raw_tickets(spark, data_dir))
 
 
 def satisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely score of each resolved ticket, including those that were not rated."""
-    return outcomes.satisfaction(raw_tickets(spark, data_dir))
+    """The likely score of each resolved ticket, to hear from customers who did not rate.
+
+    One row per ticket with both dates. Only scores from 1 to 5 are learned from.
+    """
+    return outcomes.Satisfaction().fit_and_predict(raw_tickets(spark, data_dir))
 
 
 def category_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that each description suggests, to route tickets and fill in gaps."""
-    return routing.category_routing(raw_tickets(spark, data_dir))
+    """The category that each description suggests, to route tickets and fill in gaps.
+
+    One row per ticket with a description, which is all that the prediction depends on.
+    """
+    tickets = raw_tickets(spark, data_dir)
+    return routing.route(tickets, routing.fit_router(tickets))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in four segments by ticket volume, breach share and satisfaction."""
+    """Customers in four segments by ticket volume, breach share and satisfaction.
+
+    One row per customer. Segments are numbered from 0 in no particular order.
+    """
     return segments.customer_segments(enriched_tickets(spark, data_dir))
 
 
 def ticket_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily tickets per category two weeks ahead, with a backtest on the last two weeks."""
+    """Daily tickets per category two weeks ahead, for staffing.
+
+    The export's last two weeks are there too, as a backtest: forecast from the days before them
+    and shown beside the actual counts.
+    """
     return forecast.volume_forecast(raw_tickets(spark, data_dir))
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring problem themes, with their typical words, volume and breach rate."""
+    """Recurring problem themes, finer than the categories, to show what is worth fixing for good.
+
+    One row per theme with its key phrase, typical words, main category, volume and breach rate.
+    Tickets that fit no theme share the row with a null ``topic``.
+    """
     return topics.description_topics(enriched_tickets(spark, data_dir))

@@ -35,9 +35,8 @@ SIZE_AWARE = [
 
 
 @every_query
-def test_on_sample_data(spark, data_root, query):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_on_sample_data(spark, small_dir, query):
+    assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir)
 
 
 @every_query
