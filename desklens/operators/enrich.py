@@ -1,11 +1,11 @@
 """From raw tickets to *enriched* tickets (own columns) and *processed* ones (customer totals)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from desklens.functions import clock, measures, sla
+from desklens.functions import clock, sla
 from desklens.operators.filters import with_customer
 from desklens.operators.joins import lookup
-from desklens.operators.totals import summarize
 from desklens.sources.sized import Sized, materialize
 
 
@@ -24,7 +24,11 @@ def enrich(tickets: DataFrame, limits: sla.Limits = sla.SLA_LIMITS) -> DataFrame
 
 def customer_metrics(enriched: DataFrame) -> DataFrame:
     """Ticket count, mean satisfaction and SLA breaches per customer. Works on streams."""
-    return summarize(enriched, "customer_id").select("customer_id", *measures.customer_figures())
+    return enriched.groupBy("customer_id").agg(
+        F.count("*").alias("total_tickets"),
+        F.avg("satisfaction_score").alias("avg_satisfaction"),
+        F.count_if(sla.is_breached()).alias("sla_breaches"),
+    )
 
 
 def attach_customer_metrics(enriched: DataFrame, metrics: Sized) -> DataFrame:

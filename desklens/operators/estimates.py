@@ -71,7 +71,8 @@ def heavy_customers(tickets: DataFrame, share: float = 0.01) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "customer_id", tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that gets no sketch would hand on one that Spark cannot read.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("tickets").alias("all_tickets"),
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
     )

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> Sized:
             break
         edges = remaining.frame
     labels = levels[0] if len(levels) == 1 else materialize(reduce(_compose, levels[::-1]).frame)
-    return labels.view(lambda frame: frame.withColumnRenamed("leader", "component"))
+    return labels.select("node", component="leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -76,13 +76,13 @@ def _contract(edges: DataFrame, leaders: Sized) -> DataFrame:
 
 
 def _compose(later: Sized, earlier: Sized) -> Sized:
+    """The nodes of the earlier pass with the leaders that they have after the later one."""
     return earlier.view(lambda leaders: _relabel(leaders, "leader", later))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    table = leaders.view(lambda frame: frame.select("node", "leader").toDF(column, "_leader"))
-    found = lookup(rows, table, column, "left")
+    found = lookup(rows, leaders.select(**{column: "node"}, _leader="leader"), column, "left")
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -108,8 +108,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def _advance(state: Sized) -> DataFrame:
-    names = {"node": "target", "target": "next_target", "hops": "more_hops", "done": "next_done"}
-    onward = state.view(lambda frame: frame.select(*names).toDF(*names.values()))
+    """Move each unfinished pointer on to where its target points."""
+    onward = state.select(target="node", next_target="target", more_hops="hops", next_done="done")
     rows = state.frame.where(~F.col("done"))
     for _ in range(_jumps_per_pass(state)):
         rows = lookup(rows, onward, "target", "left").select(
@@ -164,8 +164,7 @@ def _hand_up(state: Sized, amounts: Sequence[str]) -> DataFrame:
     """
     jumps = _jumps_per_pass(state)
     stops, leasts = ([f"{name}_{jump}" for jump in range(jumps)] for name in ("stop", "least"))
-    names = {"node": "ancestor", "ancestor": "beyond", "least_on_path": "least_above"}
-    upward = state.view(lambda frame: frame.select(*names).toDF(*names.values()))
+    upward = state.select(ancestor="node", beyond="ancestor", least_above="least_on_path")
     rows = state.frame
     for stop, least in zip(stops, leasts, strict=True):
         rows = lookup(rows, upward, "ancestor", "left")

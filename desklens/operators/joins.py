@@ -27,7 +27,7 @@ def lookup(
 
     A small table is broadcast. Beyond that the join shuffles, with each frequent key salted in
     proportion to its share of the rows. Shares are estimated from a sample of ``rows``, unless
-    the table has a column of ``row_counts`` per key.
+    the table has a column of ``row_counts`` per key. The sample only balances the work.
     """
     if table.fits_broadcast:
         return rows.join(table.join_side(), key, how)
@@ -35,22 +35,31 @@ def lookup(
     if row_counts:
         counts = table.frame.select(key, F.col(row_counts).alias("count"))
     else:
-        counts = rows.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = _frequent_keys(counts, key).join_side()
-    salts = F.coalesce("_salts", F.lit(1))
+        sample = rows.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(key).agg((F.count("*") / _KEY_SAMPLE_FRACTION).alias("count"))
+    frequent = _frequent_keys(counts, key)
+    if not frequent.rows:
+        return rows.join(table.join_side(), key, how)
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        found = join_null_safe(frame, F.broadcast(frequent.frame), [key], "left")
+        return found.fillna({"_salts": 1})
 
-    # Salting by input partition also spreads identical rows, and repeats exactly on a retry.
-    salted = join_null_safe(rows, frequent, [key], "left").withColumn(
-        "_salt", F.spark_partition_id() % salts
-    )
-    replicated = join_null_safe(table.frame, frequent, [key], "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(replicated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    # Salting by input partition also parts identical rows, and repeats exactly on a retry.
+    salt = F.spark_partition_id() % F.col("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = with_salts(rows).withColumn("_salt", salt)
+    replicated = table.view(lambda frame: with_salts(frame).withColumn("_salt", every_salt))
+    return salted.join(replicated.join_side(), [key, "_salt"], how).drop("_salt", "_salts")
 
 
 def _frequent_keys(counts: DataFrame, key: str) -> Sized:
-    """The keys with more rows than one shuffle piece; there are fewer of them than pieces."""
-    piece = counts.agg(F.sum("count")).scalar() / settings.shuffle_pieces(counts.sparkSession)
+    """The keys with more rows than one shuffle piece holds, and the pieces that each needs.
+
+    There are fewer such keys than pieces whatever the size of the data, so they can be broadcast.
+    """
+    spark = counts.sparkSession
+    even_piece = counts.agg(F.sum("count")).scalar() / settings.shuffle_pieces(spark)
+    piece = F.greatest(even_piece, F.lit(settings.min_slice_rows(spark)))
     salts = F.ceil(F.col("count") / piece).cast("int")
     return materialize(counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))

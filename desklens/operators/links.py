@@ -17,8 +17,7 @@ def incident_clusters(links: DataFrame, tickets: DataFrame) -> DataFrame:
     Every linked id comes with its incident's size and number of customers affected.
     """
     edges = links.select(F.col("ticket_id").alias("a"), F.col("linked_ticket_id").alias("b"))
-    members = connected_components(edges)
-    members = members.view(lambda frame: frame.withColumnRenamed("node", "ticket_id"))
+    members = connected_components(edges).select("component", ticket_id="node")
     incidents = (
         members.frame.join(_values_of(members, tickets, "customer_id"), "ticket_id", "left")
         .groupBy("component")
@@ -31,7 +30,7 @@ def incident_clusters(links: DataFrame, tickets: DataFrame) -> DataFrame:
     described = lookup(
         members.frame, materialize(incidents), "component", row_counts="incident_tickets"
     )
-    return described.drop("component")
+    return described.select("ticket_id", "incident_id", "incident_tickets", "incident_customers")
 
 
 def duplicate_chain_masters(links: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def duplicate_chain_masters(links: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def _values_of(wanted: Sized, tickets: DataFrame, column: str) -> DataFrame:
     """One row per wanted ``ticket_id`` that has a value in ``column``."""
-    ids = wanted.view(lambda frame: frame.select("ticket_id")).join_side()
+    ids = wanted.select("ticket_id").join_side()
     known = present(tickets, column)
     if wanted.fits_broadcast:
         return once_each(known.join(ids, "ticket_id", "left_semi"), column)

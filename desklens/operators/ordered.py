@@ -4,6 +4,9 @@ A plain window sorts each group in a single task, which fails when one customer
 a third of the table. Here a large group is cut into *slices*: ranges of its sort order, with
 borders taken from a sample. The window runs per slice, and each slice is handed a one-row
 summary of the other slices of its group. The sample only balances the work; results are exact.
+
+Borders and summaries are broadcast. Their number follows from the number of shuffle partitions,
+not from the size of the data.
 """
 
 from __future__ import annotations
@@ -23,7 +26,12 @@ _SAMPLES_PER_SLICE = 50
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function in the four parts that let it run slice by slice."""
+    """A window function in the four parts that let it run slice by slice.
+
+    ``within_slice`` is the function as if the slice were the whole group. ``summarize_slice``
+    aggregates a slice, given a column that sorts its rows. ``across_slices`` turns the summaries
+    into what one slice needs from the others, and ``combine`` applies that to the first part.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summarize_slice: Callable[[Column], Column]
@@ -113,11 +121,14 @@ class OrderedGroups:
         # many copies that they have to be merged before they are brought together.
         if partitioning and not (borders and borders.metrics["heavy_copies"]):
             frame = frame.repartition(*partitioning)
-        return cls(frame.distinct(), keys, order, sliced=borders is not None)
+        # Spark sorts fastest when the first eight bytes differ, and those of ids hardly do.
+        frame = frame.distinct().withColumn("_prefix", F.xxhash64(F.lit(0), *partitioning))
+        return cls(frame, keys, order, sliced=borders is not None)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", "_is_cut")
+        """The rows with the columns added so far."""
+        return self._rows.drop("_prefix", "_slice", "_is_cut")
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows, so that later window functions see only those."""
@@ -126,7 +137,7 @@ class OrderedGroups:
     def with_columns(self, **functions: WindowFunction) -> OrderedGroups:
         """Add one column per window function."""
         partitioning = [*self.keys, "_slice"] if self.sliced else self.keys
-        window = Window.partitionBy(*partitioning).orderBy(*self.order)
+        window = Window.partitionBy("_prefix", *partitioning).orderBy(*self.order)
         rows = self._rows.withColumns({n: f.within_slice(window) for n, f in functions.items()})
         if self.sliced:
             carried = F.broadcast(self._carried(functions))

@@ -33,19 +33,20 @@ def count_copies(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy(schema.TICKET.names).agg(F.count("*").alias("copies"))
 
 
-def split_by_rules(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result of :func:`count_copies` into valid and quarantined rows.
+def valid_tickets(tickets: DataFrame) -> DataFrame:
+    """One row of each ticket that is sound or only repeated, with its number of ``copies``."""
+    return count_copies(tickets.where(~_is_faulty()))
 
-    A ticket that is sound, or only repeated, has one valid row. All other input rows are
-    quarantined with their ``broken_rules``, so the two parts add up to the input.
-    """
-    rules = ticket_rules()
-    faulty = F.greatest(*rules.values())
-    broken = {REPEATED: F.col("copies") > 1} | rules
+
+def quarantined_rows(tickets: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every input row that :func:`valid_tickets` did not keep, with its ``broken_rules``."""
+    copies = F.col("copies")
+    faulty = count_copies(tickets.where(_is_faulty())).withColumn("_times", copies)
+    repeats = valid.where(copies > 1).withColumn("_times", copies - 1)
+    broken = {REPEATED: copies > 1} | ticket_rules()
     names = F.array_compact(F.array(*(F.when(hit, name) for name, hit in broken.items())))
-    surplus = F.col("copies") - F.when(faulty, 0).otherwise(1)
-    rejected = counted.where(surplus > 0).withColumn("broken_rules", names)
-    return counted.where(~faulty).drop("copies"), _repeat_rows(rejected, surplus)
+    rejected = faulty.unionByName(repeats).withColumn("broken_rules", names)
+    return _repeat_rows(rejected, F.col("_times")).drop("_times")
 
 
 def rule_violations(quarantined: DataFrame) -> DataFrame:
@@ -54,6 +55,11 @@ def rule_violations(quarantined: DataFrame) -> DataFrame:
     return quarantined.select("ticket_id", rule, "copies").distinct()
 
 
+def _is_faulty() -> Column:
+    # Unlike ``|``, this skips the rules that a null leaves undecided.
+    return F.greatest(*ticket_rules().values())
+
+
 def _repeat_rows(tickets: DataFrame, times: Column) -> DataFrame:
     """Repeat each row, sharing out the work where a row has very many copies."""
     starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_TASK)))

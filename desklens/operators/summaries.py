@@ -6,7 +6,7 @@ The numbered tables sort their whole result, which has a row per label rather th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from desklens.functions import clock, measures
+from desklens.functions import clock, measures, sla
 from desklens.operators.filters import present, resolved
 from desklens.operators.totals import margins, summarize
 from desklens.schema import FINISHED_STATUSES
@@ -96,6 +96,13 @@ def sla_by_priority(enriched: DataFrame) -> DataFrame:
     return count_by(enriched, "priority", "sla_status").withColumn("position", position)
 
 
+def sla_pivot(enriched: DataFrame) -> DataFrame:
+    """Met and breached tickets as two columns per priority, for a grouped bar chart."""
+    # With the statuses named, Spark needs no extra pass to find them.
+    by_status = enriched.groupBy("priority").pivot("sla_status", [sla.WITHIN, sla.BREACHED])
+    return by_status.count().fillna(0).toDF("priority", "within_sla", "breached_sla")
+
+
 def breach_rate_by_priority(enriched: DataFrame) -> DataFrame:
     """Met and breached tickets side by side for each priority, with the breach rate."""
     return summarize(enriched, "priority").select(

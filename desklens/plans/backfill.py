@@ -40,8 +40,8 @@ class DailyBackfill:
     ) -> list[str]:
         """Write the missing days, oldest first, and return them.
 
-        ``max_days`` ends the run early. Each commit scans the input once, and a stop loses at
-        most one commit's work.
+        ``max_days`` ends the run early. Each commit reads only the parts of the input that may
+        hold its days, and a stop loses at most one commit's work.
         """
         require_apart(self._spark, input_path, self._tickets_path)
         tickets = read_tickets(self._spark, input_path)
@@ -52,7 +52,7 @@ class DailyBackfill:
             metrics = materialize(customer_metrics(enriched))
             for start in range(0, len(missing), days_per_commit):
                 chunk = missing[start : start + days_per_commit]
-                rows = enriched.where(F.col("date").isin(chunk))
+                rows = enriched.where(_created_during(chunk) & F.col("date").isin(chunk))
                 self._write(attach_customer_metrics(rows, metrics))
                 self._record(chunk)
         return missing
@@ -93,3 +93,12 @@ class DailyBackfill:
 
 def _day_folder() -> Column:
     return F.coalesce(clock.utc_date("creation_date").cast("string"), F.lit(UNDATED))
+
+
+def _created_during(days: list[str]) -> Column:
+    """A condition that covers the sorted days and is plain enough for the scan to skip data by."""
+    created = F.col("creation_date")
+    undated = created.isNull() & F.lit(UNDATED in days)
+    if not (dated := [day for day in days if day != UNDATED]):
+        return undated
+    return undated | created.between(f"{dated[0]}T00:00:00Z", f"{dated[-1]}T23:59:59.999999Z")

@@ -50,7 +50,8 @@ def store_raw(tickets: DataFrame, raw_path: str) -> DataFrame:
 def run_raw_load(spark: SparkSession, input_path: str, raw_path: str) -> DataFrame:
     """:func:`store_raw` for an export in Parquet."""
     parquet.require_apart(spark, input_path, raw_path)
-    return store_raw(spark.read.parquet(input_path), raw_path)
+    export = parquet.read_table(spark, input_path, parquet.stored_schema(spark, input_path))
+    return store_raw(export, raw_path)
 
 
 def write_sample_tickets(

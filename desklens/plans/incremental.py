@@ -1,10 +1,12 @@
 """Stored tables that start from an export and then follow the change feed.
 
 All of them take the feed in any number of loads, in any order, with repeats. A load compares
-itself with only a few columns of the stored tickets and writes only what changed.
+itself with only a few columns of the stored tickets and writes only what changed. It becomes
+visible all at once, so a stopped load leaves the table as it was and can simply be run again.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +19,8 @@ from desklens.operators import changes, marts
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import once_each, with_customer
 from desklens.operators.totals import summarize
-from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
+from desklens.sources.parquet import TableError
 from desklens.sources.sized import materialize, measure
 
 # The ticket columns that totals depend on.
@@ -35,6 +37,7 @@ _MEASURED_VERSION = StructType(
     [schema.TICKET["ticket_id"], *_MEASURED_FIELDS, *changes.VERSION_FIELDS]
     + schema.columns(previous=StructType(_MEASURED_FIELDS + schema.columns(deleted=BooleanType())))
 )
+_EXPORT_COMMIT = 0
 
 _log = logging.getLogger(__name__)
 
@@ -52,7 +55,29 @@ def feed_loads(feed: DataFrame, days: int = 1) -> Iterator[DataFrame]:
         yield feed.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
 
 
-class CurrentTickets:
+class FeedTable(ABC):
+    """A stored result that the change feed keeps current."""
+
+    table: KeyedTable
+
+    @abstractmethod
+    def initialize(self, export: DataFrame) -> None:
+        """Start from the export. This comes before any load; later calls do nothing."""
+
+    @abstractmethod
+    def merge(self, feed: DataFrame) -> None:
+        """Apply one load of inserts, updates and deletes."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished load."""
+
+    def compact(self) -> list[str]:
+        """Fold all loads into one folder for faster reads. Returns the folders no longer needed."""
+        return self.table.compact()
+
+
+class CurrentTickets(FeedTable):
     """The current state of every ticket."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,20 +85,18 @@ class CurrentTickets:
         self.table = KeyedTable(spark, path, versions, ["ticket_id"])
 
     def initialize(self, export: DataFrame) -> None:
-        """Store the export, unless the table has been started already."""
         if not self.table.commits:
             self.table.upsert(changes.exported_versions(export))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply inserts, updates and deletes, all or nothing."""
-        self.table.upsert(_newer_versions(self.table, feed, changes.TICKET_COLUMNS, remember=[]))
+        self.table.upsert(_newer_versions(self.table, feed, changes.TICKET_COLUMNS))
 
     def read(self) -> DataFrame:
         """The nine ticket columns of the tickets that exist now."""
         return self.table.read().where(~F.col("deleted")).select(schema.TICKET.names)
 
 
-class CurrentProcessedTickets:
+class CurrentProcessedTickets(FeedTable):
     """Processed tickets whose customer totals stay right as tickets change or move."""
 
     def __init__(self, spark: SparkSession, path: str, limits: sla.Limits = sla.SLA_LIMITS):
@@ -82,38 +105,39 @@ class CurrentProcessedTickets:
         self._limits = limits
 
     def initialize(self, export: DataFrame) -> None:
-        """Process and store each exported ticket once, unless the table has been started."""
         if self.table.commits:
             return
         export = with_customer(export)
-        metrics = customer_metrics(enrich(once_each(export, *_MEASURED), self._limits))
+        outcomes = once_each(
+            enrich(export, self._limits), "customer_id", "satisfaction_score", "sla_status"
+        )
+        metrics = materialize(customer_metrics(outcomes))
         versions = enrich(changes.exported_versions(export), self._limits)
-        self.table.upsert(attach_customer_metrics(versions, materialize(metrics)))
+        self.table.upsert(attach_customer_metrics(versions, metrics))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the feed and refresh all tickets of the customers it affects, in one commit."""
         newer = _newer_versions(self.table, feed, changes.TICKET_COLUMNS, remember=["customer_id"])
-        with cached(enrich(newer, self._limits)) as changed:
-            former = F.col("previous.customer_id").alias("former")
-            touched = measure(changed.select("ticket_id", "customer_id", former))
-            either = F.explode(F.array("customer_id", "former")).alias("customer_id")
-            affected = touched.view(lambda rows: rows.select(either).distinct()).join_side()
-            ids = touched.view(lambda rows: rows.select("ticket_id")).join_side()
-
-            versions = changed.drop("previous")
-            kept = self.table.read().select(versions.columns).join(ids, "ticket_id", "left_anti")
-            current = kept.unionByName(versions).where(_counts())
-            metrics = materialize(customer_metrics(current).join(affected, "customer_id"))
-            refreshed = attach_customer_metrics(current, metrics)
-            dropped = versions.where(~_counts())
-            self.table.upsert(refreshed.unionByName(dropped, allowMissingColumns=True))
+        newer = materialize(newer).frame
+        changed = enrich(newer.drop("previous"), self._limits)
+        changed_ids = measure(changed.select("ticket_id")).join_side()
+        kept = self.table.read().select(changed.columns).join(changed_ids, "ticket_id", "left_anti")
+        current = kept.unionByName(changed).where(_counts())
+
+        # A ticket that moved affects the customer that it left as well.
+        affected = F.explode(F.array("customer_id", "previous.customer_id")).alias("customer_id")
+        affected = newer.select(affected).distinct()
+        metrics = materialize(customer_metrics(current).join(affected, "customer_id"))
+        refreshed = attach_customer_metrics(current, metrics)
+        dropped = changed.where(~_counts())
+        self.table.upsert(refreshed.unionByName(dropped, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The sixteen processed columns of the tickets that exist now and have a customer."""
         return self.table.read().where(_counts()).select(schema.PROCESSED_TICKET.names)
 
 
-class CurrentTotals:
+class CurrentTotals(FeedTable):
     """Totals per ``key`` over the current tickets that have a customer.
 
     A change subtracts its ticket's previous version from one group and adds the new version to
@@ -131,7 +155,6 @@ class CurrentTotals:
         self._key, self._key_name, self._limits = key, group.name, limits
 
     def initialize(self, export: DataFrame) -> None:
-        """Start from the export, unless that has been done already."""
         if not self.versions.commits:
             exported = changes.exported_versions(with_customer(export), _MEASURED)
             nothing = F.lit(None).cast(_MEASURED_VERSION["previous"].dataType)
@@ -139,7 +162,6 @@ class CurrentTotals:
         self._catch_up()
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply one load of the feed."""
         self.versions.upsert(_newer_versions(self.versions, feed, _MEASURED, remember=_MEASURED))
         self._catch_up()
 
@@ -147,20 +169,26 @@ class CurrentTotals:
         """The totals of every group that has a ticket."""
         return self.table.read()
 
+    def compact(self) -> list[str]:
+        self._catch_up()
+        return self.versions.compact() + self.table.compact()
+
     def _catch_up(self) -> None:
         for commit in range(self.table.commits, self.versions.commits):
             _log.info("Applying commit %d to the totals per %s", commit, self._key_name)
-            moves = self._signed_totals(self.versions.read_commit(commit))
-            self.table.accumulate(moves, *measures.added_totals(), remove=F.col("tickets") == 0)
-
-    def _signed_totals(self, versions: DataFrame) -> DataFrame:
-        """The totals that a commit adds to each group, and as negatives those it takes away."""
-        images = F.create_map(F.lit(1), F.struct(*_MEASURED, "deleted"), F.lit(-1), "previous")
-        signed = versions.select(F.explode(images).alias("sign", "ticket"))
-        counted = enrich(signed.select("sign", "ticket.*").where(_counts()), self._limits)
-        return summarize(counted, self._key, "sign").select(
-            self._key_name, *((F.col("sign") * F.col(n)).alias(n) for n in measures.TOTALS.names)
-        )
+            versions = self.versions.read_commit(commit)
+            signed = versions.select(*_MEASURED, "deleted", F.lit(1).alias("sign"))
+            if commit != _EXPORT_COMMIT:
+                signed = signed.unionByName(versions.select("previous.*", F.lit(-1).alias("sign")))
+            self.table.accumulate(
+                self._signed_totals(signed), *measures.added_totals(), remove=F.col("tickets") == 0
+            )
+
+    def _signed_totals(self, signed: DataFrame) -> DataFrame:
+        """The totals that versions add to each group, and as negatives those they take away."""
+        totals = summarize(enrich(signed.where(_counts()), self._limits), self._key, "sign")
+        amounts = ((F.col("sign") * F.col(name)).alias(name) for name in measures.TOTALS.names)
+        return totals.select(self._key_name, *amounts)
 
 
 class CurrentDailyMetrics(CurrentTotals):
@@ -180,7 +208,12 @@ def _counts() -> Column:
 
 
 def _newer_versions(
-    table: KeyedTable, feed: DataFrame, columns: Sequence[str], remember: Sequence[str]
+    table: KeyedTable, feed: DataFrame, columns: Sequence[str], remember: Sequence[str] = ()
 ) -> DataFrame:
-    stored = table.read_matching(measure(feed.select("ticket_id")))
+    """The versions in the feed that outrank those in the table."""
+    if not table.commits:
+        raise TableError("the table must be started from an export before it takes changes")
+    # Every change outranks the export, so that is read only for values to remember.
+    since = _EXPORT_COMMIT if remember else _EXPORT_COMMIT + 1
+    stored = table.read_matching(feed.select("ticket_id"), since)
     return changes.newer_versions(changes.latest_versions(feed, columns), stored, remember)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from desklens.operators import inbox, quality
 from desklens.schema import INBOX_MESSAGE, TICKET
-from desklens.sources.caching import cached
 from desklens.sources.parquet import read_checked, read_tickets, require_apart, store, write_table
 from desklens.sources.sized import materialize
 
@@ -29,12 +28,15 @@ def ingest_inbox(
 def validate_tickets(
     spark: SparkSession, input_path: str, valid_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Store valid and quarantined rows apart. Returns the rules that each ticket breaks."""
+    """Store valid and quarantined rows apart, so that together they are as many as the input.
+
+    The ETL can read the valid folder. Returns the rules that each ticket breaks.
+    """
     require_apart(spark, input_path, valid_path, quarantine_path)
-    with cached(quality.count_copies(read_tickets(spark, input_path))) as counted:
-        valid, quarantined = quality.split_by_rules(counted)
-        write_table(valid, valid_path)
-        return quality.rule_violations(store(quarantined, quarantine_path))
+    tickets = read_tickets(spark, input_path)
+    valid = store(quality.valid_tickets(tickets), valid_path)
+    quarantined = store(quality.quarantined_rows(tickets, valid), quarantine_path)
+    return quality.rule_violations(quarantined)
 
 
 def write_clean_tickets(spark: SparkSession, input_path: str, clean_path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.desklens.broadcastBytes"
+JOIN_TABLE_BYTES = "spark.desklens.joinTableBytes"
 MIN_SLICE_ROWS = "spark.desklens.minSliceRows"
 
 _PIECES_PER_PARTITION = 8
@@ -12,7 +12,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size that is broadcast; negative if broadcasts are turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return _join_table_bytes(spark)
+
+
+def hash_join_bytes(spark: SparkSession) -> int:
+    """The largest measured size that a shuffle cuts into shares which fit in a task's memory."""
+    return _join_table_bytes(spark) * _shuffle_partitions(spark)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -22,4 +27,12 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def shuffle_pieces(spark: SparkSession) -> int:
     """Into how many pieces to cut skewed data, so that hashing loads partitions evenly."""
-    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _PIECES_PER_PARTITION * _shuffle_partitions(spark)
+
+
+def _join_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(JOIN_TABLE_BYTES, str(64 * 1024 * 1024)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ finished, so a stopped job leaves the table as it was. There must be one writer
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -66,10 +66,16 @@ class KeyedTable:
             rows = self._join(rows, changed, "left_anti").unionByName(changes)
         return self._present(rows)
 
-    def read_matching(self, values: Sized) -> DataFrame:
-        """The current rows that match ``values``, a frame of some or all key columns."""
-        folders = self._live_folders()
-        rows = self._join(self._scan(folders), values.view(DataFrame.distinct), "left_semi")
+    def read_matching(self, values: DataFrame, since: int = 0) -> DataFrame:
+        """The current rows that match ``values``, a cheap frame of some or all key columns.
+
+        Rows last written before commit ``since`` may be left out, which saves reading them.
+        """
+        folders = [folder for folder in self._live_folders() if folder.last >= since]
+        if not folders:
+            return self.empty()
+        wanted = measure(values).view(DataFrame.distinct)
+        rows = self._join(self._scan(folders), wanted, "left_semi")
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
     def read_commit(self, commit: int) -> DataFrame:
@@ -87,11 +93,18 @@ class KeyedTable:
         """Fold ``rows`` into the stored rows of their keys with the aggregates ``merged``.
 
         This groups the whole table, so it suits tables that are keyed by time or by label.
+        ``rows`` must be summed up already, to a few per key.
         """
-        stored = self._present(self._latest(self._scan(self._live_folders())))
-        stored = stored.withColumn("_touched", F.lit(False))
-        groups = stored.unionByName(rows.withColumn("_touched", F.lit(True))).groupBy(self._keys)
-        folded = groups.agg(F.bool_or("_touched").alias("_touched"), *merged)
+        stored = self._scan(self._live_folders())
+        latest_commit = F.max("_commit").over(Window.partitionBy(self._keys))
+        is_new = F.col("_commit").isNull()
+        folded = (
+            stored.unionByName(rows, allowMissingColumns=True)
+            .withColumn("_current", (F.col("_commit") == latest_commit) & ~F.col("_removed"))
+            .where(is_new | F.col("_current"))
+            .groupBy(self._keys)
+            .agg(F.bool_or(is_new).alias("_touched"), *merged)
+        )
         self.upsert(folded.where("_touched"), remove)
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
@@ -106,10 +119,11 @@ class KeyedTable:
         )
         self.upsert(differences.select("row.*", "gone"), remove=F.col("gone"))
 
-    def compact(self) -> None:
-        """Rewrite the table as a single folder, which makes reading it a plain scan."""
+    def compact(self) -> list[str]:
+        """Rewrite the table as a single folder, and return the :meth:`obsolete_folders`."""
         if len(folders := self._live_folders()) > 1:
             self._merge(folders)
+        return self.obsolete_folders()
 
     def obsolete_folders(self) -> list[str]:
         """Folders that a merged one has replaced. They are left in place for running readers."""

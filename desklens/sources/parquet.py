@@ -2,6 +2,8 @@
 
 from itertools import permutations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
@@ -31,20 +33,25 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
 
 def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in declared)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(declared).alias("row")).select("row.*").limit(0)
 
 
-def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Scan a table after checking that it has the declared columns.
-
-    Timestamps that were stored without a zone are taken to be UTC.
-    """
-    stored = StructType()
-    for field in spark.read.parquet(path).schema:
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of a table. Timestamps that were stored without a zone are taken to be UTC."""
+    try:
+        found = spark.read.parquet(path).schema
+    except (AnalysisException, Py4JJavaError) as error:
+        raise TableError(f"{path} is missing or cannot be read as Parquet") from error
+    columns = StructType()
+    for field in found:
         zoneless = field.dataType == TimestampNTZType()
-        stored.add(field.name, TimestampType() if zoneless else field.dataType)
-    require_columns(stored, declared, path)
+        columns.add(field.name, TimestampType() if zoneless else field.dataType)
+    return columns
+
+
+def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Scan the declared columns of a table, after checking that it has them."""
+    require_columns(stored_schema(spark, path), declared, path)
     return read_table(spark, path, declared)
 
 

@@ -1,4 +1,4 @@
-"""DataFrames of a measured size, so that a broadcast never rests on a guess."""
+"""DataFrames of a measured size, so that the choice of a join never rests on a guess."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from desklens import settings
 from desklens.sources.parquet import store
@@ -19,7 +19,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with its row count and the bytes that its flat columns take in memory."""
+    """A DataFrame with its row count and the bytes that it takes in memory, arrays aside."""
 
     frame: DataFrame
     rows: int
@@ -28,16 +28,31 @@ class Sized:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor can hold a copy."""
         return self.bytes <= settings.broadcast_bytes(self.frame.sparkSession)
 
     def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast if it is small enough."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """The frame, marked for the cheapest join that its size allows.
+
+        That is a broadcast, or else a hash join if each partition's share fits in memory, which
+        spares the other side a sort. Beyond that Spark sorts both sides and spills as needed.
+        Shares are even only if no join key is frequent in this frame.
+        """
+        if self.fits_broadcast:
+            return F.broadcast(self.frame)
+        if self.bytes <= settings.hash_join_bytes(self.frame.sparkSession):
+            return self.frame.hint("shuffle_hash")
+        return self.frame
 
     def view(self, reshape: Callable[[DataFrame], DataFrame]) -> Sized:
         """Apply a step that does not grow the frame, so that the size still holds."""
         return replace(self, frame=reshape(self.frame))
 
+    def select(self, *columns: Column | str, **renamed: str) -> Sized:
+        """Keep some columns, and others under the new names given as keywords."""
+        aliased = [F.col(old).alias(new) for new, old in renamed.items()]
+        return replace(self, frame=self.frame.select(*columns, *aliased))
+
 
 def measure(frame: DataFrame) -> Sized:
     """Size up a frame that is cheap to compute twice, such as some columns of a table."""
@@ -60,8 +75,15 @@ def materialize(frame: DataFrame, **metrics: Column) -> Sized:
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
-    row_bytes = F.lit(_FIELD_BYTES * (len(frame.columns) + 1)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    fields = (_bytes_of(field.name, field.dataType) for field in frame.schema)
+    row_bytes = F.lit(sum(fields, _FIELD_BYTES))
     return [F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes")]
+
+
+def _bytes_of(column: str, data_type: DataType) -> Column | int:
+    if isinstance(data_type, StructType):
+        fields = (_bytes_of(f"{column}.{field.name}", field.dataType) for field in data_type)
+        return sum(fields, 2 * _FIELD_BYTES)
+    if isinstance(data_type, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(column)) + _FIELD_BYTES
+    return _FIELD_BYTES

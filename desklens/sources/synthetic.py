@@ -1,6 +1,6 @@
 """Sample tickets for demos and load tests."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from desklens import schema
 from desklens.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, plus_hours
+from desklens.functions.text import fill_in, zero_padded
 
 # The ranges and formats of sample tickets.
 CUSTOMERS = 100
 HISTORY_DAYS = 30
 MAX_RESOLUTION_HOURS = 72
-TICKET_ID_FORMAT = "TICK-%05d"
-CUSTOMER_ID_FORMAT = "CUST-%03d"
-DESCRIPTION_FORMAT = "Customer reported %s issue - Priority: %s"
+TICKET_ID, TICKET_DIGITS = "TICK-{}", 5
+CUSTOMER_ID, CUSTOMER_DIGITS = "CUST-{}", 3
+DESCRIPTION = "Customer reported {} issue - Priority: {}"
+
+_TICKETS_PER_TASK = 5_000_000  # about 100 MB of Parquet
+
+
+def tickets_from_rows(spark: SparkSession, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A few hand-written tickets, checked against the ticket schema."""
+    return spark.createDataFrame(list(rows), schema.TICKET)
 
 
 def generate_tickets(spark: SparkSession, count: int, seed: int, end: datetime) -> DataFrame:
@@ -32,11 +40,13 @@ def generate_tickets(spark: SparkSession, count: int, seed: int, end: datetime)
     def choose(purpose: str, options: Sequence[str]) -> Column:
         return F.element_at(F.lit(list(options)), draw(purpose, 1, len(options)).cast("int"))
 
+    tasks = max(spark.sparkContext.defaultParallelism, count // _TICKETS_PER_TASK)
+    customer = draw("customer", 1, CUSTOMERS)
     age = draw("age", 0, HISTORY_DAYS * SECONDS_PER_DAY) * MICROS_PER_SECOND
-    filed = spark.range(count).withColumns(
+    filed = spark.range(0, count, numPartitions=tasks).withColumns(
         {
-            "ticket_id": F.format_string(TICKET_ID_FORMAT, "id"),
-            "customer_id": F.format_string(CUSTOMER_ID_FORMAT, draw("customer", 1, CUSTOMERS)),
+            "ticket_id": fill_in(TICKET_ID, zero_padded(F.col("id"), TICKET_DIGITS)),
+            "customer_id": fill_in(CUSTOMER_ID, zero_padded(customer, CUSTOMER_DIGITS)),
             "issue_category": choose("category", schema.CATEGORIES),
             "priority": choose("priority", schema.PRIORITIES),
             "status": choose("status", schema.STATUSES),
@@ -46,11 +56,10 @@ def generate_tickets(spark: SparkSession, count: int, seed: int, end: datetime)
     finished = F.col("status").isin(*schema.FINISHED_STATUSES)
     resolved_at = plus_hours("creation_date", draw("hours", 1, MAX_RESOLUTION_HOURS))
     score = draw("score", schema.MIN_SCORE, schema.MAX_SCORE).cast("int")
-    description = F.format_string(DESCRIPTION_FORMAT, F.lower("issue_category"), "priority")
     return filed.withColumns(
         {
             "resolution_date": F.when(finished, resolved_at),
             "satisfaction_score": F.when(finished, score),
-            "description": description,
+            "description": fill_in(DESCRIPTION, F.lower("issue_category"), F.col("priority")),
         }
     ).select(schema.TICKET.names)

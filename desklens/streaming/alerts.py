@@ -9,7 +9,6 @@ from desklens.functions import clock, sla
 from desklens.operators import changes
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import read_table, store
-from desklens.sources.sized import measure
 from desklens.streaming.job import TableJob
 
 _DEADLINE = StructType(
@@ -60,11 +59,12 @@ class BreachAlerts(TableJob):
         watched = rows.groupBy("ticket_id").agg(newest).select("ticket.*")
         watched = store(watched, self._watched_path(batch_id))
 
-        standing = self.table.read_matching(measure(watched.select("ticket_id")))
+        standing = self.table.read_matching(watched.select("ticket_id"))
         self.table.replace(standing, watched.where(_overdue(watched)))
 
     def _watched_path(self, batch_id: int) -> str:
-        return f"{self.path}/watched/batch={batch_id}"
+        """Two folders take turns, since a batch or its replay needs only the one before."""
+        return f"{self.path}/watched/{'odd' if batch_id % 2 else 'even'}"
 
 
 def _now(watched: DataFrame) -> Column:

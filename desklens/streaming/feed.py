@@ -100,7 +100,7 @@ class PickupTimes(TableJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self._moments.commits == batch_id:
             self._moments.upsert(batch.distinct())
-        touched = measure(self._moments.read_commit(batch_id).select("ticket_id"))
+        touched = self._moments.read_commit(batch_id).select("ticket_id")
         with cached(self._moments.read_matching(touched)) as moments:
             self.table.upsert(self._pickups(moments))
 

@@ -14,7 +14,6 @@ from desklens.operators.marts import daily_metrics
 from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import read_table
-from desklens.sources.sized import measure
 from desklens.streaming.job import StreamJob, TableJob, first_sightings
 
 _WINDOW_COUNTS = StructType(
@@ -124,6 +123,6 @@ class ContactSessions(TableJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(contact_bursts(batch, self._gap_minutes)) as bursts:
-            stored = self.table.read_matching(measure(bursts.select("customer_id")))
+            stored = self.table.read_matching(bursts.select("customer_id"))
             merged = merge_sessions(bursts.unionByName(stored), self._gap_minutes)
             self.table.replace(stored, merged)
