@@ -1,25 +1,43 @@
 """The command line: one sub-command per job."""
 
 import argparse
-import importlib
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from desklens import queries, schema
+from desklens import schema
+from desklens.functions import sla
+from desklens.models import holdout, outcomes, routing
+from desklens.models.trait_model import TraitModel
 from desklens.operators.summaries import count_by, dataset_statistics
 from desklens.plans import etl, history, incremental, intake
 from desklens.plans.backfill import DailyBackfill
 from desklens.plans.dashboard import Dashboard
+from desklens.queries.catalog import available_queries, purpose
 from desklens.session import get_session
 from desklens.sources import parquet
 from desklens.streaming import alerts, feed, tickets
 
 Arguments = argparse.Namespace
 
+_log = logging.getLogger(__name__)
+
+_PATHS = {
+    "data": "the folder that holds the help desk's tables",
+    "export": "the exported tickets",
+    "feed": "the change feed",
+    "folder": "the model's folder",
+    "inbox": "the inbox messages",
+    "input": "the folder in which files arrive",
+    "output": "the folder to write to",
+    "processed": "the processed tickets that the ETL wrote",
+    "quarantine": "the folder for rejected rows",
+    "raw": "the raw tickets",
+    "valid": "the folder for valid tickets",
+}
 _MERGE_TARGETS = {
     "tickets": incremental.CurrentTickets,
     "processed-tickets": incremental.CurrentProcessedTickets,
@@ -37,6 +55,12 @@ _STREAM_JOBS = {
     "freshness": (feed.FeedFreshness, schema.TICKET_UPDATE),
     "breach-alerts": (alerts.BreachAlerts, schema.TICKET_UPDATE),
 }
+_ROUTING = "routing"
+_OUTCOMES = {
+    "breach-risk": outcomes.BreachRisk,
+    "resolution-time": outcomes.ResolutionTime,
+    "satisfaction": lambda _accounts: outcomes.Satisfaction(),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,17 +75,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"desklens: {error}\n")
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    modules = [importlib.import_module(f"{queries.__name__}.{area}") for area in queries.AREAS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _generate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write sample tickets."""
     stored = etl.write_sample_tickets(spark, args.count, args.seed, args.end, args.raw)
@@ -76,7 +89,7 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _etl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the processed tickets and both marts."""
-    return etl.run_etl(spark, args.raw, args.output).processed_tickets
+    return etl.run_etl(spark, args.raw, args.output, args.limits).processed_tickets
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,7 +104,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run raw load, ETL and analysis, and reconcile their outputs."""
-    return etl.run_all(spark, args.export, args.output)
+    return etl.run_all(spark, args.export, args.output, args.limits)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -112,7 +125,7 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write processed tickets into one folder per day, going on where the last run stopped."""
-    backfill = DailyBackfill(spark, args.output)
+    backfill = DailyBackfill(spark, args.output, args.limits)
     backfill.run(args.raw, args.max_days)
     return count_by(backfill.read(), "date").orderBy("date")
 
@@ -127,6 +140,9 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     target = _MERGE_TARGETS[args.table](spark, args.output)
     target.initialize(parquet.read_tickets(spark, args.export))
     target.merge(parquet.read_checked(spark, args.feed, schema.TICKET_UPDATE))
+    if args.compact:
+        for folder in target.compact():
+            _log.info("%s is no longer needed once running readers have finished", folder)
     return target.read()
 
 
@@ -134,12 +150,40 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder."""
     job_type, declared = _STREAM_JOBS[args.job]
     job = job_type(spark, args.output)
-    if args.export and isinstance(job, feed.DashboardFigures):
+    if isinstance(job, feed.DashboardFigures):
+        if not args.export:
+            raise parquet.TableError("the dashboard job needs the --export that it starts from")
         job.initialize(parquet.read_tickets(spark, args.export))
-    job.start(parquet.read_stream(spark, args.input, declared), args.every).awaitTermination()
+    stream = parquet.read_stream(spark, args.input, declared, args.files_per_batch)
+    job.start(stream, args.every).awaitTermination()
     return job.read()
 
 
+def _train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a model, save it, and print how it does on the held-out tickets."""
+    parquet.require_apart(spark, *filter(None, [args.raw, args.accounts, args.folder]))
+    raw = parquet.read_tickets(spark, args.raw)
+    if args.model == _ROUTING:
+        router = routing.fit_router(raw)
+        router.write().overwrite().save(f"{args.folder}/pipeline")
+        return holdout.accuracy(routing.route(raw, router), "issue_category", "predicted_category")
+    outcome = _outcome(spark, args)
+    model = outcome.fit(raw)
+    model.save(args.folder)
+    return holdout.errors(outcome.predict(raw, model), *outcome.columns)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a saved model to tickets and store its predictions."""
+    parquet.require_apart(spark, *filter(None, [args.raw, args.accounts, args.folder, args.output]))
+    raw = parquet.read_tickets(spark, args.raw)
+    if args.model == _ROUTING:
+        predictions = routing.route(raw, PipelineModel.load(f"{args.folder}/pipeline"))
+    else:
+        predictions = _outcome(spark, args).predict(raw, TraitModel.load(spark, args.folder))
+    return parquet.store(predictions, args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     result = available_queries()[args.name](spark, args.data)
@@ -149,6 +193,19 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return parquet.store(result, args.output)
 
 
+def _outcome(spark: SparkSession, args: Arguments) -> outcomes.Outcome:
+    if args.accounts:
+        accounts = parquet.read_checked(spark, args.accounts, schema.CUSTOMER_ACCOUNT)
+    else:
+        accounts = parquet.empty_table(spark, schema.CUSTOMER_ACCOUNT)
+    return _OUTCOMES[args.model](accounts)
+
+
+def _limits(text: str) -> sla.Limits:
+    pairs = (pair.split("=") for pair in text.split(","))
+    return {priority: int(hours) for priority, hours in pairs}
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -166,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         for name, options in choices.items():
             sub.add_argument(name, choices=options, metavar=name, help=", ".join(options))
         for path in paths:
-            sub.add_argument(path, help="path")
+            sub.add_argument(path, help=_PATHS[path])
         return sub
 
     generate = command(_generate, "raw")
@@ -174,19 +231,37 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--end", type=_instant, default=datetime.now(UTC), help="ISO time")
     command(_load, "export", "raw")
-    command(_etl, "raw", "output")
+    with_limits = [
+        command(_etl, "raw", "output"),
+        command(_run, "export", "output"),
+        backfill := command(_backfill, "raw", "output"),
+    ]
+    for sub in with_limits:
+        sub.add_argument(
+            "--limits", type=_limits, default=sla.SLA_LIMITS, help="SLA hours, as in High=8,Low=48"
+        )
+    backfill.add_argument("--max-days", type=int, help="stop after so many days")
     command(_analyze, "processed")
-    command(_dashboard, "processed").add_argument("--priority", action="append")
-    command(_run, "export", "output")
+    dashboard = command(_dashboard, "processed")
+    dashboard.add_argument("--priority", action="append", help="show only these; may be repeated")
     command(_ingest, "inbox", "raw", "quarantine")
     command(_validate, "raw", "valid", "quarantine")
     command(_clean, "raw", "output")
-    command(_backfill, "raw", "output").add_argument("--max-days", type=int)
     command(_history, "feed", "output")
-    command(_merge, "export", "feed", "output", table=list(_MERGE_TARGETS))
+    merge = command(_merge, "export", "feed", "output", table=list(_MERGE_TARGETS))
+    merge.add_argument("--compact", action="store_true", help="then fold the table into one folder")
     stream = command(_stream, "input", "output", job=list(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running with a batch this often, as in '1 minute'")
     stream.add_argument("--export", help="the tickets that the dashboard job starts from")
-    query = command(_query, "data", name=sorted(available_queries()))
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    models = [*_OUTCOMES, _ROUTING]
+    train = command(_train, "raw", "folder", model=models)
+    for sub in (train, command(_predict, "raw", "folder", "output", model=models)):
+        sub.add_argument("--accounts", help="the customer accounts, for their support plans")
+
+    queries = available_queries()
+    query = command(_query, "data", name=list(queries))
     query.add_argument("--output", help="also store the whole result here")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {purpose(run)}" for name, run in queries.items())
     return parser

@@ -48,6 +48,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_week_start(instant: Column | str) -> Column:
+    """The Monday on which the UTC week began, as a date."""
+    return F.trunc(utc_date(instant), "week")
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")

@@ -1,9 +1,32 @@
-"""The split between tickets to learn from and tickets to test on."""
+"""The split between tickets to learn from and tickets to test on, and the test itself."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def held_out() -> Column:
     """Whether a ticket is kept from training: a fifth of them, the same ones in every run."""
     return F.substring("ticket_id", -1, 1).isin("0", "5")
+
+
+def errors(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """How far predicted numbers are off on the held-out tickets whose outcome is known.
+
+    ``rms_error_of_mean`` is the error of always predicting their mean: the one to beat.
+    """
+    outcome = F.col(actual).cast("double")
+    error = F.col(predicted) - outcome
+    return predictions.where(held_out() & outcome.isNotNull()).agg(
+        F.count("*").alias("tickets"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        F.sqrt(F.avg(error * error)).alias("rms_error"),
+        F.stddev_pop(outcome).alias("rms_error_of_mean"),
+    )
+
+
+def accuracy(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """The share of held-out tickets with a label for which exactly that label is predicted."""
+    right = F.col(actual).eqNullSafe(F.col(predicted)).cast("int")
+    tested = predictions.where(held_out() & F.col(actual).isNotNull())
+    return tested.agg(F.count("*").alias("tickets"), F.avg(right).alias("accuracy"))

@@ -20,8 +20,12 @@ _LABELS = ("issue_category", "priority")
 
 
 class Outcome(ABC):
-    """Something about a ticket that a :class:`TraitModel` can learn."""
+    """Something about a ticket that a :class:`TraitModel` can learn.
 
+    ``columns`` are the names under which the actual and the predicted outcome are reported.
+    """
+
+    columns: tuple[str, str]
     family: Family = "gaussian"
 
     def fit(self, tickets: DataFrame) -> TraitModel:
@@ -46,8 +50,8 @@ class Outcome(ABC):
         """The number that the model is fitted to; null where there is nothing to learn."""
 
     @abstractmethod
-    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
-        """The actual and the predicted outcome, under their names and in their units."""
+    def _from_learned(self, prediction: Column) -> Column:
+        """The model's number in the units and range of the outcome."""
 
     def _fit(self, examples: DataFrame) -> TraitModel:
         outcome = self._to_learn(F.col("actual")).cast("double")
@@ -55,13 +59,15 @@ class Outcome(ABC):
         return TraitModel.fit(training, self.family)
 
     def _predict(self, examples: DataFrame, model: TraitModel) -> DataFrame:
-        reported = self._reported(F.col("actual"), F.col("prediction"))
-        return model.predict(examples).select("ticket_id", held_out().alias("held_out"), *reported)
+        predicted = self._from_learned(F.col("prediction"))
+        rows = model.predict(examples).select("ticket_id", held_out(), "actual", predicted)
+        return rows.toDF("ticket_id", "held_out", *self.columns)
 
 
 class BreachRisk(Outcome):
     """The ``risk`` that a ticket under an SLA breaches it, from what is known at filing."""
 
+    columns = ("breached", "risk")
     family = "binomial"
 
     def __init__(self, accounts: DataFrame, limits: sla.Limits = sla.SLA_LIMITS):
@@ -75,8 +81,8 @@ class BreachRisk(Outcome):
     def _to_learn(self, actual: Column) -> Column:
         return actual
 
-    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
-        return [actual.alias("breached"), F.coalesce(prediction, F.lit(0.5)).alias("risk")]
+    def _from_learned(self, prediction: Column) -> Column:
+        return F.coalesce(prediction, F.lit(0.5))
 
 
 class ResolutionTime(Outcome):
@@ -86,6 +92,8 @@ class ResolutionTime(Outcome):
     mean that a few stragglers would dominate.
     """
 
+    columns = ("resolution_time_hours", "predicted_hours")
+
     def __init__(self, accounts: DataFrame):
         self._accounts = accounts
 
@@ -95,14 +103,15 @@ class ResolutionTime(Outcome):
     def _to_learn(self, actual: Column) -> Column:
         return F.when(actual >= 0, F.log1p(actual))
 
-    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
-        hours = F.when(prediction < 0, 0.0).otherwise(F.expm1(prediction))
-        return [actual.alias("resolution_time_hours"), hours.alias("predicted_hours")]
+    def _from_learned(self, prediction: Column) -> Column:
+        return F.when(prediction < 0, 0.0).otherwise(F.expm1(prediction))
 
 
 class Satisfaction(Outcome):
     """The ``predicted_score`` of a resolved ticket, also if its customer gave none."""
 
+    columns = ("satisfaction_score", "predicted_score")
+
     def __init__(self, limits: sla.Limits = sla.SLA_LIMITS):
         self._limits = limits
 
@@ -120,13 +129,12 @@ class Satisfaction(Outcome):
     def _to_learn(self, actual: Column) -> Column:
         return F.when(actual.between(MIN_SCORE, MAX_SCORE), actual)
 
-    def _reported(self, actual: Column, prediction: Column) -> list[Column]:
-        score = (
+    def _from_learned(self, prediction: Column) -> Column:
+        return (
             F.when(prediction < MIN_SCORE, MIN_SCORE)
             .when(prediction > MAX_SCORE, MAX_SCORE)
             .otherwise(prediction)
         )
-        return [actual.alias("satisfaction_score"), score.alias("predicted_score")]
 
 
 def _as_filed(tickets: DataFrame, accounts: DataFrame, actual: Column) -> DataFrame:

@@ -105,6 +105,24 @@ def status_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def daily_status_counts(history: DataFrame) -> DataFrame:
+    """How many tickets of a :func:`status_history` had each status when each UTC day ended.
+
+    Periods are counted only where they begin and end, so a long one costs no more than a short.
+    """
+    steps = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
+    flows = (
+        present(history.select("status", F.explode(steps).alias("step", "at")), "at")
+        .groupBy("status", clock.utc_date("at").alias("day"))
+        .agg(F.sum("step").alias("net"))
+    )
+    by_day = Window.partitionBy("status").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), flows.agg(F.max("day")).scalar())
+    levels = flows.withColumns({"tickets": F.sum("net").over(by_day), "until": until})
+    every_day = F.explode(F.sequence("day", "until")).alias("day")
+    return levels.where(F.col("tickets") > 0).select(every_day, "status", "tickets")
+
+
 def status_transitions(feed: DataFrame) -> DataFrame:
     """How often tickets move from one status to another, and how long they wait before that."""
     stays = (
@@ -154,6 +172,40 @@ def reopen_escalation_rates(feed: DataFrame) -> DataFrame:
     )
 
 
+def triage_corrections(feed: DataFrame) -> DataFrame:
+    """How often new tickets end up with another category or priority than they were filed with.
+
+    A ticket's first insert is compared with its last change that is not a delete.
+    """
+    fields, moment = ["issue_category", "priority"], F.struct(*CHANGE_ORDER)
+    lives = (
+        feed.where(~is_delete())
+        .groupBy("ticket_id")
+        .agg(
+            F.min_by(F.struct(*fields), F.when(is_insert(), moment)).alias("filed"),
+            F.max_by(F.struct(*fields), moment).alias("last"),
+        )
+    )
+    labels = F.array(
+        *(
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col("filed")[field].alias("filed_as"),
+                F.col("last")[field].alias("corrected_to"),
+            )
+            for field in fields
+        )
+    )
+    pairs = present(lives, "filed").select(F.inline(labels))
+    filed_alike = F.sum("tickets").over(Window.partitionBy("field", "filed_as"))
+    return (
+        pairs.groupBy(pairs.columns)
+        .agg(F.count("*").alias("tickets"))
+        .withColumn("share_pct", measures.percent("tickets", filed_alike))
+        .where(~F.col("filed_as").eqNullSafe(F.col("corrected_to")))
+    )
+
+
 def _timelines(feed: DataFrame, columns: Sequence[str]) -> OrderedGroups:
     """Each ticket's changes in order, redeliveries once."""
     changes = feed.select("ticket_id", *CHANGE_ORDER, *columns)

@@ -40,6 +40,44 @@ def rolling_breach_rate(enriched: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def breach_rate_change(enriched: DataFrame) -> DataFrame:
+    """Split each week's change in the overall breach rate over the categories, in points.
+
+    ``mix_effect`` comes from a category's share of the tickets changing, ``rate_effect`` from
+    its own breach rate changing. Each change is weighted by the two weeks' mean of the other
+    quantity (Kitagawa's decomposition), so a week's effects add up to its overall change.
+    """
+    week = clock.utc_week_start("creation_date").alias("week_start")
+    weekly = summarize(filters.present(enriched, "creation_date"), week, "issue_category")
+    share = F.col("tickets") / F.sum("tickets").over(Window.partitionBy("week_start"))
+    figures = F.struct(share.alias("share"), measures.breach_rate().alias("rate"))
+    later = F.col("days_later")
+    paired = (
+        weekly.withColumn("figures", figures)
+        .withColumn("days_later", F.explode(F.lit([0, 7])))
+        .groupBy(F.date_add("week_start", later).alias("week_start"), "issue_category")
+        .agg(
+            F.max(F.when(later == 0, F.col("figures"))).alias("now"),
+            F.max(F.when(later == 7, F.col("figures"))).alias("before"),
+        )
+    )
+
+    # A category that is missing from one of the two weeks has only changed its share.
+    share_now, share_before = F.zeroifnull("now.share"), F.zeroifnull("before.share")
+    rate_now = F.coalesce("now.rate", "before.rate")
+    rate_before = F.coalesce("before.rate", "now.rate")
+    seen = (F.count(side).over(Window.partitionBy("week_start")) for side in ("now", "before"))
+    comparable = paired.withColumn("both_weeks", F.least(*seen) > 0).where("both_weeks")
+    return comparable.select(
+        "week_start",
+        "issue_category",
+        F.col("now.rate").alias("breach_rate"),
+        F.col("before.rate").alias("previous_breach_rate"),
+        ((share_now - share_before) * (rate_now + rate_before) / 2).alias("mix_effect"),
+        ((rate_now - rate_before) * (share_now + share_before) / 2).alias("rate_effect"),
+    )
+
+
 def attainment_curve(tickets: DataFrame) -> DataFrame:
     """Per priority, how many tickets each limit in whole hours would meet."""
     hours = sla.resolution_hours()

@@ -1,6 +1,6 @@
 """Reports per customer. None of them gathers a large customer's tickets in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.functions import clock, measures, sla
@@ -68,6 +68,20 @@ def customer_concentration(tickets: DataFrame) -> DataFrame:
     return ranked.rows.drop("largest_first").withColumn("running_share_pct", share)
 
 
+def customer_cohorts(tickets: DataFrame) -> DataFrame:
+    """Customers by the week of their first ticket, and how many file tickets in each later week."""
+    week = clock.utc_week_start("creation_date").alias("week")
+    active = present(tickets, "customer_id", "creation_date").select("customer_id", week).distinct()
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    cohort_size = F.max("customers").over(Window.partitionBy("first_week"))
+    return (
+        active.withColumn("first_week", F.min("week").over(Window.partitionBy("customer_id")))
+        .groupBy("first_week", weeks_later)
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share_pct", measures.percent("customers", cohort_size))
+    )
+
+
 def breach_streaks(enriched: DataFrame) -> DataFrame:
     """Each customer's longest and current run of consecutive breached tickets."""
     breached = F.col("breached")

@@ -12,7 +12,7 @@ from desklens.operators.totals import summarize
 
 def weekly_category_trend(tickets: DataFrame) -> DataFrame:
     """Each category's tickets per week (from Monday), its share, and the change on last week."""
-    week_start = F.trunc(clock.utc_date("creation_date"), "week")
+    week_start = clock.utc_week_start("creation_date")
     dated = present(tickets, "creation_date").withColumn("week_start", week_start)
     by_week = Window.partitionBy("issue_category").orderBy(F.unix_date("week_start"))
     previous = F.zeroifnull(F.sum("tickets").over(by_week.rangeBetween(-7, -7)))

@@ -1,22 +1,13 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of help-desk tables.
 
-Queries that run a job store its output in a scratch folder and return what was stored.
+Their documentation tells three populations apart:
+
+* *rows* are all rows of the export, so a ticket that was exported twice counts twice;
+* *processed tickets* are the rows that have a customer, which are the ones that the ETL keeps;
+* *distinct tickets* count once each, with or without a customer.
+
+Labels and ids compare exactly, null is a label of its own, days and hours are UTC, and nothing
+is rounded. Queries that run a job store its output in a scratch folder and return what was stored.
 Where plain SQL can state a result, that statement (in DuckDB's dialect) follows the query,
 and the tests hold the two against each other.
 """
-
-AREAS = (
-    "analysis",
-    "changes",
-    "customers",
-    "dashboard",
-    "estimates",
-    "etl",
-    "intake",
-    "links",
-    "models",
-    "performance",
-    "sla",
-    "streams",
-    "volume",
-)

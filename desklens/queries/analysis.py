@@ -127,6 +127,17 @@ select priority, sla_status, count(*) as tickets,
 from processed group by priority, sla_status"""
 
 
+def sla_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Met and breached processed tickets as two columns per priority, for a grouped bar chart."""
+    return summaries.sla_pivot(customer_tickets(spark, data_dir))
+
+
+SLA_PIVOT_SQL = f"""{WITH_TICKETS}
+select priority, count(*) filter (sla_status = 'Within SLA') as within_sla,
+    count(*) filter (breached) as breached_sla
+from processed group by all"""
+
+
 def breach_rate_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Met and breached tickets side by side for each priority, with the breach rate."""
     return summaries.breach_rate_by_priority(customer_tickets(spark, data_dir))

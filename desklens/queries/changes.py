@@ -87,6 +87,30 @@ select first(update_id order by step) as update_id, ticket_id,
 from numbered where change_type <> 'delete' group by ticket_id, period"""
 
 
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's tickets per status at the end of each day, to show where work piles up.
+
+    This is a point-in-time report on the stored status history. A ticket counts from its first
+    change in the feed until it is deleted. A status without tickets on a day has no row.
+    """
+    return changes.daily_status_counts(ticket_status_history(spark, data_dir))
+
+
+DAILY_STATUS_COUNTS_SQL = f"""
+with periods as (
+    select status, make_timestamp(epoch_us(valid_from))::date as starts,
+        make_timestamp(epoch_us(valid_to))::date as ends
+    from ({STATUS_HISTORY_SQL})
+),
+calendar as (
+    select unnest(generate_series(min(starts), max(greatest(starts, ends)), interval 1 day))::date
+        as day
+    from periods
+)
+select day, status, count(*) as tickets
+from calendar join periods on day >= starts and day < coalesce(ends, 'infinity') group by all"""
+
+
 def sla_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed restates the SLA results that the export reported."""
     return changes.sla_restatement(raw_tickets(spark, data_dir), table(spark, data_dir, FEED))
@@ -144,3 +168,33 @@ select issue_category, count(*) as tickets, count(*) filter (was_escalated) as e
     count(*) filter (was_reopened) as reopened, 100 * avg(was_escalated::int) as escalation_rate,
     100 * avg(was_reopened::int) as reopen_rate
 from lives group by all"""
+
+
+def triage_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories and priorities are corrected after filing, to show where triage goes wrong.
+
+    One row per ``field``, label at filing and different final label. ``share_pct`` is taken of
+    all of the feed's new tickets that were filed with that label.
+    """
+    return changes.triage_corrections(table(spark, data_dir, FEED))
+
+
+TRIAGE_CORRECTIONS_SQL = f"""{WITH_FEED},
+filed as (
+    select * from changes where change_type = 'insert'
+    qualify row_number() over (partition by ticket_id order by updated_at, update_id) = 1
+),
+ended as (
+    select * from changes where change_type <> 'delete'
+    qualify row_number() over (partition by ticket_id order by updated_at desc, update_id desc) = 1
+),
+labels as (
+    select unnest(['issue_category', 'priority']) as field,
+        unnest([filed.issue_category, filed.priority]) as filed_as,
+        unnest([ended.issue_category, ended.priority]) as corrected_to
+    from filed join ended using (ticket_id)
+)
+select field, filed_as, corrected_to, count(*) as tickets,
+    100 * count(*) / sum(count(*)) over (partition by field, filed_as) as share_pct
+from labels group by field, filed_as, corrected_to
+qualify filed_as is distinct from corrected_to"""

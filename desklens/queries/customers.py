@@ -69,6 +69,26 @@ select *, row_number() over ranking as position,
 from counts window ranking as (order by total_tickets desc, customer_id)"""
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers keep needing support after their first ticket, by the week of that ticket.
+
+    One row per first week and number of weeks later in which any of its customers filed a ticket.
+    """
+    return customers.customer_cohorts(raw_tickets(spark, data_dir))
+
+
+CUSTOMER_COHORTS_SQL = f"""{WITH_TICKETS},
+dated as (
+    select customer_id, date_trunc('week', created)::date as week
+    from processed where created is not null
+),
+firsts as (select customer_id, min(week) as first_week from dated group by all),
+sizes as (select first_week, count(*) as size from firsts group by all)
+select first_week, ((week - first_week) // 7)::int as weeks_later,
+    count(distinct customer_id) as customers, 100 * customers / size as share_pct
+from dated join firsts using (customer_id) join sizes using (first_week) group by 1, 2, size"""
+
+
 def customer_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's longest and current run of consecutive breaches, as an early warning."""
     return customers.breach_streaks(enriched_tickets(spark, data_dir))

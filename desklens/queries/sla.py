@@ -90,6 +90,32 @@ from days join judged on days.issue_category is not distinct from judged.issue_c
 group by all"""
 
 
+def breach_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the breach rate moved: a harder mix of tickets, or slower work within a category.
+
+    One row per week that follows a week with tickets, and per category in either of the two,
+    over all dated rows. A week's effects add up to the change in its overall breach rate.
+    """
+    return compliance.breach_rate_change(enriched_tickets(spark, data_dir))
+
+
+BREACH_RATE_CHANGE_SQL = f"""{WITH_TICKETS},
+weeks as (
+    select date_trunc('week', created)::date as starts, issue_category,
+        100 * avg(breached::int) as rate, count(*) / sum(count(*)) over (partition by starts) as part
+    from judged where created is not null group by starts, issue_category
+)
+select coalesce(n.starts, b.starts + 7) as week_start,
+    coalesce(n.issue_category, b.issue_category) as issue_category,
+    n.rate as breach_rate, b.rate as previous_breach_rate,
+    coalesce((n.part - b.part) * (n.rate + b.rate) / 2, n.part * n.rate, -b.part * b.rate)
+        as mix_effect,
+    coalesce((n.rate - b.rate) * (n.part + b.part) / 2, 0) as rate_effect
+from weeks n full join weeks b
+    on n.starts = b.starts + 7 and n.issue_category is not distinct from b.issue_category
+where week_start in (select starts from weeks intersect select starts + 7 from weeks)"""
+
+
 def sla_limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breach rate if each agreed limit applied to all tickets of its priority."""
     policies = table(spark, data_dir, "sla_policies")

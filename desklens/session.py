@@ -13,6 +13,11 @@ _DEFAULTS = {
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
+    """Start a session, or take the running one as it is.
+
+    Without ``master``, that of ``spark-submit`` applies.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("desklens").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -32,6 +32,7 @@ STATEMENTS = {
     analysis.avg_resolution_by_priority: analysis.AVG_RESOLUTION_BY_PRIORITY_SQL,
     analysis.avg_whole_hours_by_priority: analysis.AVG_WHOLE_HOURS_BY_PRIORITY_SQL,
     analysis.sla_by_priority: analysis.SLA_BY_PRIORITY_SQL,
+    analysis.sla_pivot: analysis.SLA_PIVOT_SQL,
     analysis.breach_rate_by_priority: analysis.BREACH_RATE_BY_PRIORITY_SQL,
     analysis.closure_funnel: analysis.CLOSURE_FUNNEL_SQL,
     analysis.ticket_preview: analysis.TICKET_PREVIEW_SQL,
@@ -48,14 +49,17 @@ STATEMENTS = {
     changes.incremental_daily_metrics: changes.CURRENT_DAILY_METRICS_SQL,
     changes.incremental_processed_tickets: changes.CURRENT_PROCESSED_TICKETS_SQL,
     changes.ticket_status_history: changes.STATUS_HISTORY_SQL,
+    changes.daily_status_counts: changes.DAILY_STATUS_COUNTS_SQL,
     changes.sla_restatement: changes.SLA_RESTATEMENT_SQL,
     changes.status_transitions: changes.STATUS_TRANSITIONS_SQL,
     changes.reopen_escalation_rates: changes.REOPEN_ESCALATION_RATES_SQL,
+    changes.triage_corrections: changes.TRIAGE_CORRECTIONS_SQL,
     sla.breached_tickets: sla.BREACHED_TICKETS_SQL,
     sla.open_ticket_watchlist: sla.WATCHLIST_SQL,
     sla.backlog_aging: sla.BACKLOG_AGING_SQL,
     sla.daily_backlog: sla.DAILY_BACKLOG_SQL,
     sla.rolling_breach_rate: sla.ROLLING_BREACH_RATE_SQL,
+    sla.breach_rate_change: sla.BREACH_RATE_CHANGE_SQL,
     sla.sla_limit_what_if: sla.LIMIT_WHAT_IF_SQL,
     sla.plan_sla_compliance: sla.PLAN_COMPLIANCE_SQL,
     sla.business_hours_sla: sla.BUSINESS_HOURS_SLA_SQL,
@@ -75,6 +79,7 @@ STATEMENTS = {
     customers.customer_scorecard: customers.CUSTOMER_SCORECARD_SQL,
     customers.top_breached_customers: customers.TOP_BREACHED_CUSTOMERS_SQL,
     customers.customer_concentration: customers.CUSTOMER_CONCENTRATION_SQL,
+    customers.customer_cohorts: customers.CUSTOMER_COHORTS_SQL,
     customers.customer_breach_streaks: customers.BREACH_STREAKS_SQL,
     customers.customer_peak_open_tickets: customers.PEAK_OPEN_TICKETS_SQL,
     customers.repeat_contacts: customers.REPEAT_CONTACTS_SQL,

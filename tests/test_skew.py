@@ -73,8 +73,9 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large, keys):
         after=ordered.next_row("id"),
     )
     neighbours = {"before": F.col("before.id"), "after": F.col("after.id")}
-    assert rows_of(sliced.rows.withColumns(neighbours)) == rows_of(plain)
-    assert largest_task_share(sliced.rows) < 0.25
+    rows = sliced.rows.withColumns(neighbours)
+    assert rows_of(rows) == rows_of(plain)
+    assert largest_task_share(rows) < 0.25
 
 
 def tangled_pointers(seed: int) -> dict[str, str]:
