@@ -14,7 +14,12 @@ from desklens.queries.inputs import (
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series of the analysis, from one scan of the stored processed tickets."""
+    """Every series of the analysis, from one scan of the stored processed tickets.
+
+    Rows are ``series``, ``label`` and ``value``: the four headline figures (with a null label),
+    counts by category and hour, the five largest categories, and per priority the count, SLA
+    outcomes, breach rate and mean hours.
+    """
     return etl.run_analysis(spark, store_processed_tickets(spark, data_dir))
 
 
@@ -74,7 +79,11 @@ TOP_CATEGORIES_SQL = f"{COUNT_BY_CATEGORY_SQL} order by tickets desc, 1 nulls la
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories numbered by rising count for the report and by falling count for the dashboard."""
+    """Categories numbered by rising count for the report and by falling count for the dashboard.
+
+    Counts are of processed tickets and ties go by name. The dashboard does not show the null
+    category, so that has no falling position.
+    """
     return summaries.category_ranking(customer_tickets(spark, data_dir))
 
 
@@ -106,7 +115,11 @@ from processed where hours is not null group by all"""
 
 
 def avg_whole_hours_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean resolution time in completed hours per priority, on raw tickets."""
+    """Mean resolution time in completed hours per priority, on raw tickets.
+
+    Each ticket's time is cut toward zero before the mean is taken, so this is a little lower than
+    the means in other reports. It needs no ETL run, which makes it a quick check of a new export.
+    """
     return summaries.avg_whole_hours_by_priority(raw_tickets(spark, data_dir))
 
 
@@ -117,7 +130,10 @@ from support_tickets where resolution_date is not null group by all"""
 
 
 def sla_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed tickets per priority and SLA status."""
+    """Processed tickets per priority and SLA status, to show where the SLA is missed.
+
+    ``position`` numbers the rows in the order of priority and status.
+    """
     return summaries.sla_by_priority(customer_tickets(spark, data_dir))
 
 
@@ -139,7 +155,10 @@ from processed group by all"""
 
 
 def breach_rate_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Met and breached tickets side by side for each priority, with the breach rate."""
+    """Met and breached tickets side by side for each priority, with the breach rate.
+
+    The rate is per hundred processed tickets. A priority without an SLA is listed with zeros.
+    """
     return summaries.breach_rate_by_priority(customer_tickets(spark, data_dir))
 
 
@@ -151,7 +170,11 @@ from processed group by all"""
 
 
 def closure_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how many raw tickets stand behind each reported mean."""
+    """Per category, how many raw tickets stand behind each reported mean.
+
+    Of all rows, ``terminal`` are Resolved or Closed, ``dated`` have a resolution date, ``timed``
+    have both dates, ``rated`` have a score, and ``complete`` are all of these.
+    """
     return summaries.closure_funnel(raw_tickets(spark, data_dir))
 
 
@@ -164,7 +187,10 @@ from judged group by all"""
 
 
 def ticket_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty raw tickets, in a repeatable order."""
+    """The first twenty raw tickets, for a look at an export.
+
+    They are taken in the text order of their ids, so every run shows the same ones.
+    """
     return summaries.preview(raw_tickets(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ from desklens.sources.scratch import scratch_folder
 
 
 def ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export, merge the feed into it, and return the current tickets."""
+    """Store the export, merge the feed into it, and return the current tickets.
+
+    A ticket's latest change replaces it whole, adds it or deletes it, whatever the order in which
+    changes arrived. Tickets without changes stay, once each.
+    """
     current = incremental.CurrentTickets(spark, scratch_folder(spark, "tickets"))
     current.initialize(raw_tickets(spark, data_dir))
     current.merge(table(spark, data_dir, FEED))
@@ -28,7 +32,11 @@ CURRENT_TICKETS_SQL = f"{WITH_FEED} select * from merged"
 
 
 def incremental_daily_metrics(spark: SparkSession, data_dir: str, load_days: int = 7) -> DataFrame:
-    """Build the daily mart from the export, apply the feed load by load, and return the mart."""
+    """Build the daily mart from the export, apply the feed load by load, and return the mart.
+
+    Each load rewrites only the days that it affects, through late resolutions, deletions or
+    corrected dates. The result is the mart of the current tickets that have a customer.
+    """
     mart = incremental.CurrentDailyMetrics(spark, scratch_folder(spark, "mart"))
     mart.initialize(raw_tickets(spark, data_dir))
     for load in incremental.feed_loads(table(spark, data_dir, FEED), load_days):
@@ -42,7 +50,10 @@ from current_tickets where customer_id is not null group by all"""
 
 
 def incremental_processed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store processed tickets, bring them up to date from the feed, and return their figures."""
+    """Store processed tickets, bring them up to date from the feed, and return their figures.
+
+    Customer totals are refreshed on every ticket of each customer who gained, lost or changed one.
+    """
     processed = incremental.CurrentProcessedTickets(spark, scratch_folder(spark, "processed"))
     processed.initialize(raw_tickets(spark, data_dir))
     processed.merge(table(spark, data_dir, FEED))
@@ -65,7 +76,11 @@ from current_tickets join customers using (customer_id)"""
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the periods in which each ticket kept one status and priority."""
+    """Store and return the periods in which each ticket kept one status and priority.
+
+    A period runs from ``valid_from`` to ``valid_to``, which is null while it lasts, and covers so
+    many ``changes``. The table answers what state a ticket was in at any moment.
+    """
     feed = table_path(data_dir, FEED)
     return history.write_status_history(spark, feed, scratch_folder(spark, "history"))
 
@@ -112,7 +127,12 @@ from calendar join periods on day >= starts and day < coalesce(ends, 'infinity')
 
 
 def sla_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the feed restates the SLA results that the export reported."""
+    """How the feed restates the SLA results that the export reported.
+
+    Distinct tickets per pair of SLA status before and after the feed, with ``Absent`` where the
+    ticket does not exist. It shows, for one, how many open tickets that counted as breached were
+    then resolved in time.
+    """
     return changes.sla_restatement(raw_tickets(spark, data_dir), table(spark, data_dir, FEED))
 
 
@@ -125,7 +145,11 @@ group by all"""
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tickets move between statuses, and how long they wait before each move."""
+    """How tickets move between statuses, and how long they wait before each move.
+
+    One row per pair of consecutive, different statuses in the feed. ``share_pct`` is taken of all
+    moves out of ``from_status``.
+    """
     return changes.status_transitions(table(spark, data_dir, FEED))
 
 
@@ -147,7 +171,11 @@ from moves where to_status is not null group by from_status, to_status"""
 
 
 def reopen_escalation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, the share of tickets that were escalated or reopened at any time."""
+    """Per category, the share of tickets that were escalated or reopened at any time.
+
+    An export cannot show this, because it holds only the last status. A ticket of the feed counts
+    under its latest category, and as reopened if an open status ever followed a finished one.
+    """
     return changes.reopen_escalation_rates(table(spark, data_dir, FEED))
 
 

@@ -16,7 +16,10 @@ from desklens.queries.inputs import (
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket count, mean satisfaction and SLA breaches per customer."""
+    """Ticket count, mean satisfaction and SLA breaches per customer.
+
+    All rows count. Those without a customer share a row with a null id.
+    """
     return enrich.customer_metrics(enriched_tickets(spark, data_dir))
 
 
@@ -25,7 +28,10 @@ select customer_id, {CUSTOMER_FIGURES_SQL} from judged group by all"""
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer metrics beside account details and the breach rate of the plan."""
+    """Customer metrics beside account details and the breach rate of the plan.
+
+    One row per customer with an account, with tickets or with both, for account managers.
+    """
     accounts = table(spark, data_dir, ACCOUNTS)
     return customers.customer_scorecard(enriched_tickets(spark, data_dir), accounts)
 
@@ -41,7 +47,10 @@ window plan as (partition by support_plan)"""
 
 
 def top_breached_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most SLA breaches in each month."""
+    """The ten customers with the most SLA breaches in each month.
+
+    These are the customers to call before they complain. Ties go by customer id.
+    """
     return customers.top_breached_customers(enriched_tickets(spark, data_dir))
 
 
@@ -90,7 +99,11 @@ from dated join firsts using (customer_id) join sizes using (first_week) group b
 
 
 def customer_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's longest and current run of consecutive breaches, as an early warning."""
+    """Each customer's longest and current run of consecutive breaches, as an early warning.
+
+    A customer's distinct tickets are taken in order of creation, and any ticket that did not breach
+    ends a run.
+    """
     return customers.breach_streaks(enriched_tickets(spark, data_dir))
 
 
@@ -113,7 +126,11 @@ from runs group by all"""
 
 
 def customer_peak_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest number of tickets that each customer had open at one time, and when."""
+    """The greatest number of tickets that each customer had open at one time, and when.
+
+    Counts distinct tickets, each open from its creation until its resolution. It shows how hard a
+    customer was hit at the worst moment, which totals do not.
+    """
     return customers.peak_open_tickets(raw_tickets(spark, data_dir))
 
 
@@ -133,7 +150,11 @@ from levels group by all"""
 
 
 def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets filed within a week of a resolution in the same category: fixes that did not hold."""
+    """Tickets filed within a week of a resolution in the same category: fixes that did not hold.
+
+    One row per such distinct ticket, with the customer's most recently resolved earlier ticket and
+    the seconds since that resolution.
+    """
     return contacts.repeat_contacts(raw_tickets(spark, data_dir))
 
 
@@ -148,7 +169,11 @@ group by all"""
 
 
 def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that a customer filed again within ten minutes under a new ticket id."""
+    """Requests that a customer filed again within ten minutes under a new ticket id.
+
+    They inflate every count. One row per later ticket, with the number of earlier ones that have
+    the same text, up to outer spaces and ASCII case, and the first of those.
+    """
     return contacts.double_submissions(raw_tickets(spark, data_dir))
 
 
@@ -163,7 +188,11 @@ group by all"""
 
 
 def account_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer metrics rolled up the account hierarchy, so that each parent sees its group."""
+    """Customer metrics rolled up the account hierarchy, so that each parent sees its group.
+
+    One row per account, covering itself and all accounts below it. Each counts once, also where
+    accounts own each other in a circle.
+    """
     accounts = table(spark, data_dir, ACCOUNTS)
     return customers.account_tree_rollup(enriched_tickets(spark, data_dir), accounts)
 

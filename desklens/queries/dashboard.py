@@ -21,7 +21,11 @@ _URGENT_OR_UNTRIAGED_SQL = "priority in ('Critical', 'High') or priority is null
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures and chart series for every saved filter setting, from stored processed tickets."""
+    """Figures and chart series for every saved filter setting, from stored processed tickets.
+
+    Per ``selection_id``: the four headline figures, counts by category, and by priority the count,
+    mean hours and SLA outcomes. One scan of the tickets serves all settings.
+    """
     dashboard = Dashboard(spark, store_processed_tickets(spark, data_dir))
     return dashboard.refresh(table(spark, data_dir, "priority_selections"))
 
@@ -59,7 +63,11 @@ select {HEADLINE_FIGURES_SQL} from processed where {_URGENT_OR_UNTRIAGED_SQL}"""
 def dashboard_detail_rows(
     spark: SparkSession, data_dir: str, selection: Selection = URGENT_OR_UNTRIAGED
 ) -> DataFrame:
-    """The processed tickets that pass a filter. Customer totals still cover all tickets."""
+    """The processed tickets that pass a filter. Customer totals still cover all tickets.
+
+    ``None`` in the selection stands for tickets without a priority, and an empty selection keeps
+    every ticket.
+    """
     tickets = customer_tickets(spark, data_dir)
     metrics = materialize(customer_metrics(tickets))
     return attach_customer_metrics(with_priority(tickets, selection), metrics)
@@ -69,7 +77,11 @@ DETAIL_ROWS_SQL = f"{PROCESSED_TICKETS_SQL} where {_URGENT_OR_UNTRIAGED_SQL}"
 
 
 def distinct_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices for the priority filter."""
+    """The choices for the priority filter.
+
+    Every value among the processed tickets is offered, misspelt and null ones too, so that no
+    ticket is out of the filter's reach.
+    """
     return customer_tickets(spark, data_dir).select("priority").distinct()
 
 
@@ -77,7 +89,11 @@ DISTINCT_PRIORITIES_SQL = f"{WITH_TICKETS} select distinct priority from process
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every combination of category, priority and status filters."""
+    """The headline figures for every combination of category, priority and status filters.
+
+    This lets a dashboard drill down without reading tickets. ``rolled_up`` tells subtotals from
+    null labels: it adds 4 for all categories, 2 for all priorities and 1 for all statuses.
+    """
     return summaries.kpi_cube(customer_tickets(spark, data_dir))
 
 

@@ -7,17 +7,28 @@ from desklens.queries.inputs import WITH_TICKETS, customer_tickets, raw_tickets
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers on each day and in the trailing thirty days."""
+    """Estimated distinct customers on each day and in the trailing thirty days.
+
+    Estimates have a standard error of 0.6 percent. The day's number of rows is exact.
+    """
     return estimates.active_customers(raw_tickets(spark, data_dir))
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail resolution times per category and priority."""
+    """Estimated median and tail resolution times per category and priority.
+
+    One scan with fixed-size sketches, cheap enough for a dashboard. Ranks are off by a thousandth
+    at most.
+    """
     return estimates.resolution_percentiles(raw_tickets(spark, data_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that each cause at least one percent of all tickets."""
+    """The customers that each cause at least one percent of all tickets.
+
+    None is missed, and some with half that share may appear. Counts are estimates, so that no table
+    of all customers has to be built.
+    """
     return estimates.heavy_customers(raw_tickets(spark, data_dir))
 
 
@@ -27,7 +38,11 @@ def approx_dashboard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty finished tickets from every category and priority for quality review, weighted."""
+    """Twenty finished tickets from every category and priority for quality review, weighted.
+
+    The draw follows from a hash of the ticket id, so auditors can redo it. A ticket's ``weight`` is
+    the number of distinct finished tickets that it stands for.
+    """
     return estimates.review_sample(raw_tickets(spark, data_dir))
 
 

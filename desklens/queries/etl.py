@@ -24,7 +24,12 @@ _SAMPLE_END_WITHOUT_DATA = datetime(2024, 4, 1, tzinfo=UTC)
 
 
 def ticket_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ETL, which also writes both marts, and return the stored processed tickets."""
+    """Run the ETL, which also writes both marts, and return the stored processed tickets.
+
+    Each row that has a customer gains its resolution time, the hour and weekday of its creation,
+    its SLA status, and its customer's ticket count, mean satisfaction and breaches. Reports and
+    dashboards read this table instead of working those out again.
+    """
     output = etl.run_etl(spark, table_path(data_dir, TICKETS), scratch_folder(spark, "etl"))
     return output.processed_tickets
 
@@ -36,7 +41,11 @@ from processed join customers using (customer_id)"""
 
 
 def daily_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily mart and return its stored rows."""
+    """Write the daily mart, which tracks the desk from day to day, and return its stored rows.
+
+    Volume, mean resolution time, mean satisfaction and breaches of the processed tickets per day of
+    creation. Undated tickets share a null ``date``, and days without tickets are absent.
+    """
     output_dir = scratch_folder(spark, "mart")
     return etl.write_daily_metrics(spark, table_path(data_dir, TICKETS), output_dir)
 
@@ -46,7 +55,11 @@ select strftime(created, '%Y-%m-%d') as date, {MART_FIGURES_SQL} from processed
 
 
 def category_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the category mart and return its stored rows."""
+    """Write the category mart, which compares kinds of issue, and return its stored rows.
+
+    Volume, mean resolution time, mean satisfaction and breaches of the processed tickets per
+    category.
+    """
     output_dir = scratch_folder(spark, "mart")
     return etl.write_category_metrics(spark, table_path(data_dir, TICKETS), output_dir)
 
@@ -56,7 +69,11 @@ select issue_category, {MART_FIGURES_SQL} from processed group by all"""
 
 
 def raw_ticket_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and store the export as the raw data set, and count the stored rows."""
+    """Check and store the export as the raw data set, and count the stored rows.
+
+    An export with wrong columns or a missing ticket id is refused. The counts, in total and per
+    category and priority, show at a glance whether a load looks right.
+    """
     raw = etl.run_raw_load(spark, table_path(data_dir, TICKETS), scratch_folder(spark, "raw"))
     return dataset_statistics(raw)
 
@@ -68,7 +85,11 @@ union all select 'priority', priority, count(*) from support_tickets group by 2"
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run raw load, ETL and analysis, and reconcile the data sets that they stored."""
+    """Run raw load, ETL and analysis, and reconcile the data sets that they stored.
+
+    One row per data set with its rows and the tickets and breaches that it stands for. The last two
+    must agree between the processed tickets and both marts.
+    """
     return etl.run_all(spark, table_path(data_dir, TICKETS), scratch_folder(spark, "run"))
 
 
@@ -86,7 +107,11 @@ from processed"""
 
 
 def sample_ticket_generation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Generate and store a stand-in for the export: as many tickets, up to the same time."""
+    """Generate and store a stand-in for the export: as many tickets, up to the same time.
+
+    The tickets are valid and evenly drawn, for demos and load tests without customer data. One seed
+    always gives the same rows.
+    """
     latest = F.unix_micros(F.max("creation_date"))
     count, micros = raw_tickets(spark, data_dir).agg(F.count("*"), latest).first()
     end = _SAMPLE_END_WITHOUT_DATA if micros is None else _EPOCH + timedelta(microseconds=micros)
@@ -94,7 +119,11 @@ def sample_ticket_generation(spark: SparkSession, data_dir: str, seed: int = 42)
 
 
 def daily_backfill_restart(spark: SparkSession, data_dir: str, stop_after: int = 30) -> DataFrame:
-    """Backfill some days, stop, finish in a second run, and describe each day's folder."""
+    """Backfill some days, stop, finish in a second run, and describe each day's folder.
+
+    The result, with rows, distinct tickets and customers and the range of creation times per day,
+    is the same wherever the first run stopped. Rows without a creation date are under ``undated``.
+    """
     export, path = table_path(data_dir, TICKETS), scratch_folder(spark, "backfill")
     DailyBackfill(spark, path).run(export, max_days=stop_after)
     restarted = DailyBackfill(spark, path)

@@ -12,7 +12,12 @@ from desklens.sources.scratch import scratch_folder
 
 
 def inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store well-formed inbox messages as raw tickets, quarantine the rest, and list verdicts."""
+    """Store well-formed inbox messages as raw tickets, quarantine the rest, and list verdicts.
+
+    One row per message, however often it was delivered. The verdict is ``malformed`` (not one JSON
+    object), ``no_ticket_id``, ``bad_value`` (a field of the wrong type) or ``ok``. Only then are
+    the ticket columns filled.
+    """
     folder = scratch_folder(spark, "inbox")
     inbox = table_path(data_dir, "ticket_inbox")
     return intake.ingest_inbox(spark, inbox, f"{folder}/raw", f"{folder}/quarantine")
@@ -48,7 +53,11 @@ from decoded"""
 
 
 def ticket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store valid and quarantined tickets apart, and list the rules that each ticket breaks."""
+    """Store valid and quarantined tickets apart, and list the rules that each ticket breaks.
+
+    One row per distinct ticket and broken rule, with the ticket's number of ``copies``. The rules
+    are those of :func:`desklens.operators.quality.ticket_rules`, and ``repeated``.
+    """
     folder = scratch_folder(spark, "validation")
     export = table_path(data_dir, TICKETS)
     return intake.validate_tickets(spark, export, f"{folder}/valid", f"{folder}/quarantine")
@@ -77,7 +86,11 @@ select * from checked where rule is not null"""
 
 
 def ticket_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each ticket once with its ids and labels repaired, and return the stored rows."""
+    """Store each ticket once with its ids and labels repaired, and return the stored rows.
+
+    Outer spaces and ASCII case are put right, so that a misspelling no longer splits a customer or
+    takes a ticket out of its SLA. Empty labels and scores outside 1 to 5 become null.
+    """
     export = table_path(data_dir, TICKETS)
     return intake.write_clean_tickets(spark, export, scratch_folder(spark, "clean"))
 
@@ -99,7 +112,10 @@ select distinct * replace (
 
 
 def ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, empty and distinct values and the longest text of every column of the export."""
+    """Missing, empty and distinct values and the longest text of every column of the export.
+
+    All counts are exact. Comparing them between exports shows when a source has changed.
+    """
     return column_profile(raw_tickets(spark, data_dir))
 
 

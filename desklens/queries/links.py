@@ -7,7 +7,11 @@ from desklens.queries.inputs import WITH_TICKETS, raw_tickets, table
 
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets grouped into incidents, with each incident's size and customers affected."""
+    """Tickets grouped into incidents, with each incident's size and customers affected.
+
+    Tickets belong together if links of any type connect them, directly or through others. One row
+    per linked id; an incident is named after its smallest.
+    """
     ticket_links = table(spark, data_dir, "ticket_links")
     return links.incident_clusters(ticket_links, raw_tickets(spark, data_dir))
 
@@ -29,7 +33,11 @@ from members left join uniques using (ticket_id) window incident as (partition b
 
 
 def duplicate_chain_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each duplicate, the ticket where the work really happens, and its resolution."""
+    """For each duplicate, the ticket where the work really happens, and its resolution.
+
+    The latest ``duplicate_of`` mark of each ticket is followed for as many ``hops`` as it takes. A
+    chain that runs into a cycle has no master.
+    """
     ticket_links = table(spark, data_dir, "ticket_links")
     return links.duplicate_chain_masters(ticket_links, raw_tickets(spark, data_dir))
 

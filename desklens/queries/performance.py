@@ -7,7 +7,10 @@ from desklens.queries.inputs import WITH_TICKETS, customer_tickets, raw_tickets
 
 
 def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail resolution times per priority."""
+    """Exact median and tail resolution times per priority, which the mean hides.
+
+    Percentiles are by nearest rank over all rows with both dates, so each is a time that occurred.
+    """
     return resolution.resolution_percentiles(raw_tickets(spark, data_dir))
 
 
@@ -23,7 +26,11 @@ from sorted"""
 
 
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per priority, how likely a ticket is still open after each hour."""
+    """Per priority, how likely a ticket is still open after each hour.
+
+    A Kaplan-Meier curve over distinct tickets. Unlike a mean of resolved tickets, it does not
+    flatter a desk that leaves hard tickets open.
+    """
     return resolution.resolution_survival(raw_tickets(spark, data_dir))
 
 
@@ -50,7 +57,10 @@ from counted"""
 
 
 def slowest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten slowest resolutions in each category and priority, for post-mortems."""
+    """The ten slowest resolutions in each category and priority, for post-mortems.
+
+    Distinct tickets, each beside the mean hours of its whole group.
+    """
     return resolution.slowest_tickets(raw_tickets(spark, data_dir))
 
 
@@ -63,7 +73,11 @@ window peers as (partition by issue_category, priority) qualify position <= 10""
 
 
 def satisfaction_and_breaches_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean satisfaction per category, with its own breaches and those of its customers."""
+    """Mean satisfaction per category, with its own breaches and those of its customers.
+
+    ``customer_breach_sum`` adds up the customer's breach count once for every processed ticket. It
+    shows how burdened a category's customers are, and is not a number of tickets.
+    """
     return satisfaction.satisfaction_and_breaches_by_category(customer_tickets(spark, data_dir))
 
 
@@ -77,7 +91,10 @@ from burdened group by all"""
 
 
 def satisfaction_by_sla_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of scores among tickets that met and missed their SLA, per category."""
+    """The spread of scores among tickets that met and missed their SLA, per category.
+
+    ``satisfied_pct`` is the share of scores 4 and 5 among the processed tickets scored 1 to 5.
+    """
     return satisfaction.satisfaction_by_sla_status(customer_tickets(spark, data_dir))
 
 
@@ -90,7 +107,11 @@ from processed group by all"""
 
 
 def satisfaction_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how much satisfaction falls with each further hour of resolution time."""
+    """Per category, how much satisfaction falls with each further hour of resolution time.
+
+    The least-squares line and correlation over rows with a time and a score. They are null where
+    the values do not vary.
+    """
     return satisfaction.satisfaction_delay_fit(raw_tickets(spark, data_dir))
 
 

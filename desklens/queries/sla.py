@@ -16,7 +16,10 @@ from desklens.queries.inputs import (
 
 
 def breached_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every processed ticket that breached its SLA, and by how much."""
+    """Every processed ticket that breached its SLA, and by how much.
+
+    An unresolved ticket is listed however young it is, with null hours.
+    """
     return compliance.breached_tickets(with_customer(raw_tickets(spark, data_dir)))
 
 
@@ -27,7 +30,11 @@ from processed where breached"""
 
 
 def open_ticket_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every open ticket with its deadline, telling the overdue from those that still have time."""
+    """Every open ticket with its deadline, telling the overdue from those that still have time.
+
+    One row per distinct ticket under an SLA. Now is the latest creation date in the export, and
+    ``queue_position`` is the order in which to work through each priority.
+    """
     return backlog.watchlist(raw_tickets(spark, data_dir))
 
 
@@ -40,7 +47,10 @@ from timed where creation_date is not null and resolution_date is null and sla_l
 
 
 def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open backlog by category, priority and age."""
+    """The open backlog by category, priority and age, to show where tickets are left lying.
+
+    Distinct tickets fall into steps from 0, 1, 7 and 30 days, as of the latest creation date.
+    """
     return backlog.backlog_aging(raw_tickets(spark, data_dir))
 
 
@@ -54,7 +64,10 @@ from aged where age is not null and resolution_date is null group by all"""
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets opened, resolved and still open at the end of every day, per priority."""
+    """Tickets opened, resolved and still open at the end of every day, per priority.
+
+    Counts are of distinct tickets. Quiet days are included, so that the backlog plots without gaps.
+    """
     return backlog.daily_backlog(raw_tickets(spark, data_dir))
 
 
@@ -77,7 +90,10 @@ from calendar join spans on calendar.priority is not distinct from spans.priorit
 
 
 def rolling_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breach rate of each category over the trailing seven days."""
+    """The breach rate of each category over the trailing seven days.
+
+    One row per category and day on which it has rows. A whole week evens out the weekday pattern.
+    """
     return compliance.rolling_breach_rate(enriched_tickets(spark, data_dir))
 
 
@@ -117,7 +133,11 @@ where week_start in (select starts from weeks intersect select starts + 7 from w
 
 
 def sla_limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breach rate if each agreed limit applied to all tickets of its priority."""
+    """The breach rate if each agreed limit applied to all tickets of its priority.
+
+    One row per policy, tried on all rows whatever their plan or date, to show which limits the desk
+    could offer to everybody.
+    """
     policies = table(spark, data_dir, "sla_policies")
     return compliance.limit_what_if(raw_tickets(spark, data_dir), policies)
 
@@ -130,7 +150,10 @@ from sla_policies left join judged using (priority) group by policy_id, priority
 
 
 def plan_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compliance under the limit that each customer's plan had when the ticket was filed."""
+    """Compliance under the limit that each customer's plan had when the ticket was filed.
+
+    One row per plan, priority and policy. Rows that no policy covers are counted without a verdict.
+    """
     accounts, policies = (table(spark, data_dir, name) for name in (ACCOUNTS, "sla_policies"))
     return compliance.plan_compliance(raw_tickets(spark, data_dir), accounts, policies)
 
@@ -152,7 +175,11 @@ from covered left join sla_policies using (policy_id) group by 1, 2, 3, 4"""
 
 
 def business_hours_sla(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolution time and SLA status on a clock that runs only in local office hours."""
+    """Resolution time and SLA status on a clock that runs only in local office hours.
+
+    One row per distinct ticket with both dates. The clock runs Monday to Friday from 9 to 17 in the
+    customer's time zone, or in UTC without a usable one, so nights and weekends cause no breach.
+    """
     accounts = table(spark, data_dir, ACCOUNTS)
     return compliance.business_hours_sla(raw_tickets(spark, data_dir), accounts)
 
@@ -184,7 +211,11 @@ from worked group by ticket_id, zone_name, sla_limit"""
 
 
 def sla_attainment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per priority, the share of tickets that every possible limit in whole hours would meet."""
+    """Per priority, the share of tickets that every possible limit in whole hours would meet.
+
+    This is the basis for choosing limits. Shares are of all rows, so unresolved ones keep the curve
+    under 100.
+    """
     return compliance.attainment_curve(raw_tickets(spark, data_dir))
 
 

@@ -19,7 +19,10 @@ from desklens.streaming import alerts, feed, tickets
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets with resolution time, calendar fields and SLA status, appended as they arrive."""
+    """Tickets with resolution time, calendar fields and SLA status, appended as they arrive.
+
+    Every row is passed on once, including repeats and rows without a customer.
+    """
     job = tickets.EnrichedTickets(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, TICKETS))
 
@@ -29,7 +32,10 @@ select ticket_id, customer_id, {ENRICHED_COLUMNS_SQL} from judged"""
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart, kept up to date from a stream of tickets."""
+    """The daily mart, kept up to date from a stream of tickets.
+
+    It equals the dated rows of the batch mart, however late a ticket arrives.
+    """
     job = tickets.DailyMetrics(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, TICKETS))
 
@@ -46,7 +52,11 @@ def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket volume per category over the last hour, every fifteen minutes."""
+    """Ticket volume per category over the last hour, every fifteen minutes.
+
+    Each distinct ticket falls into four windows. Critical ones are also counted apart, so that an
+    outage shows while it is going on.
+    """
     job = tickets.SlidingVolume(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, TICKETS))
 
@@ -63,7 +73,11 @@ from windows group by all"""
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's tickets in bursts, so that staff can handle them together."""
+    """Each customer's tickets in bursts, so that staff can handle them together.
+
+    A gap of more than thirty minutes between distinct tickets starts a new session. A late ticket
+    can unite two sessions.
+    """
     job = tickets.ContactSessions(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, TICKETS))
 
@@ -84,7 +98,11 @@ from numbered group by customer_id, burst"""
 
 
 def stream_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each ticket in the live feed."""
+    """The latest version of each ticket in the live feed.
+
+    Deleted tickets are left out. An older change that arrives late neither overwrites a newer one
+    nor brings a ticket back.
+    """
     job = feed.LatestTickets(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, FEED))
 
@@ -95,7 +113,10 @@ from latest where change_type <> 'delete'"""
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures per priority that start from the export and follow the live feed."""
+    """Headline figures per priority that start from the export and follow the live feed.
+
+    They cover the current tickets that have a customer, and are stored anew after every batch.
+    """
     job = feed.DashboardFigures(spark, scratch_folder(spark, "stream"))
     job.initialize(raw_tickets(spark, data_dir))
     return job.catch_up(stream(spark, data_dir, FEED))
@@ -107,7 +128,11 @@ from current_tickets where customer_id is not null group by all"""
 
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts for new tickets whose deadline passed unresolved."""
+    """The standing alerts for new tickets whose deadline passed unresolved.
+
+    The deadline follows from the ticket as first filed, and time from the latest change in the
+    feed. A late change that shows a timely resolution or deletion withdraws the alert.
+    """
     job = alerts.BreachAlerts(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, FEED))
 
@@ -130,7 +155,10 @@ where due < (select {seconds_sql("max(updated_at)")} from changes) and not exist
 
 
 def stream_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new ticket with the moment work began, if that was within a day."""
+    """Each new ticket with the moment work began, if that was within a day.
+
+    Work begins with a regular status other than New. Null marks the tickets that nobody picked up.
+    """
     job = feed.PickupTimes(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, FEED))
 
@@ -149,7 +177,11 @@ from opened join changes using (ticket_id) group by ticket_id, opened_at"""
 
 
 def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each change on once, set late ones aside, and report how fresh the feed is."""
+    """Pass each change on once, set late ones aside, and report how fresh the feed is.
+
+    A change is late if it was received more than an hour after it happened. One row per hour of the
+    changes, with deliveries, distinct and late changes, and the longest delay.
+    """
     job = feed.FeedFreshness(spark, scratch_folder(spark, "stream"))
     return job.catch_up(stream(spark, data_dir, FEED))
 

@@ -15,7 +15,10 @@ from desklens.queries.inputs import (
 
 
 def weekly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's weekly volume, share and change on the week before."""
+    """Each category's weekly volume, share and change on the week before.
+
+    Weeks begin on Monday and count all dated rows. Partial weeks are not adjusted.
+    """
     return volume.weekly_category_trend(raw_tickets(spark, data_dir))
 
 
@@ -32,7 +35,10 @@ from weeks w left join weeks p
 
 
 def weekday_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, resolution time and breach rate for every hour of the week, for shift planning."""
+    """Volume, resolution time and breach rate for every hour of the week, for shift planning.
+
+    Always 168 rows, over the processed tickets. Days run from Sunday 1 to Saturday 7.
+    """
     return volume.weekday_hour_load(customer_tickets(spark, data_dir))
 
 
@@ -45,7 +51,10 @@ group by all"""
 
 
 def local_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly ticket pattern on the customers' own clocks, per time zone."""
+    """The hourly ticket pattern on the customers' own clocks, per time zone.
+
+    Counts all dated rows, with daylight saving. Customers without a usable zone count under UTC.
+    """
     return volume.local_hour_pattern(raw_tickets(spark, data_dir), table(spark, data_dir, ACCOUNTS))
 
 
@@ -62,7 +71,11 @@ select *, 100 * tickets / sum(tickets) over (partition by time_zone) as share_pc
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a category got far more tickets than usual: the sign of an outage."""
+    """Hours in which a category got far more tickets than usual: the sign of an outage.
+
+    An hour is listed if it has at least three distinct tickets and more than three times the
+    ``baseline``, the mean of that hour on the seven days before.
+    """
     return volume.volume_spikes(raw_tickets(spark, data_dir))
 
 
@@ -85,7 +98,11 @@ from compared where tickets >= 3 and 7 * tickets > 3 * earlier
 
 
 def error_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets, customers and breaches behind each error code quoted in descriptions."""
+    """The tickets, customers and breaches behind each error code quoted in descriptions.
+
+    Codes look like ``ERR-2074``. A distinct ticket counts once for each code that it quotes, so the
+    result tells engineering which errors cost support the most.
+    """
     return volume.error_code_impact(enriched_tickets(spark, data_dir))
 
 
