@@ -1,7 +1,7 @@
 """Text normalisation for ids, labels and descriptions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
@@ -18,6 +18,12 @@ def string_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def mapped(key: Column, values: Mapping[str, object], value_type: str) -> Column:
+    """The value for a text in a short mapping; null if it has none."""
+    table = F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>")
+    return F.try_element_at(table, key)
+
+
 def fill_in(template: str, *values: Column) -> Column:
     """The template with each ``{}`` replaced in turn. Many times faster than ``format_string``."""
     head, *rest = template.split("{}")
@@ -47,10 +53,8 @@ def ascii_upper(text: Column) -> Column:
 def regular_label(label: Column, spellings: Sequence[str]) -> Column:
     """The trimmed label, in its regular spelling if it has one up to ASCII case."""
     trimmed = trim_to_null(label)
-    by_upper_case = F.map_from_arrays(
-        string_array([spelling.upper() for spelling in spellings]), string_array(spellings)
-    )
-    repaired = F.coalesce(F.try_element_at(by_upper_case, ascii_upper(trimmed)), trimmed)
+    by_upper_case = {spelling.upper(): spelling for spelling in spellings}
+    repaired = F.coalesce(mapped(ascii_upper(trimmed), by_upper_case, "string"), trimmed)
     return F.when(label.isin(*spellings), label).otherwise(repaired)
 
 

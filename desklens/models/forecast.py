@@ -12,20 +12,22 @@ from desklens.sources.sized import materialize
 _OUTAGE_FACTOR = 1.5
 
 
-def volume_forecast(tickets: DataFrame, horizon: int = 14) -> DataFrame:
+def volume_forecast(tickets: DataFrame, horizon: int = 14, history_days: int = 364) -> DataFrame:
     """Daily tickets per category for the next ``horizon`` days, and a backtest on the last ones.
 
-    A forecast is the category's level times the desk's weekday pattern and linear trend.
-    The backtest is fitted only on the days before it.
+    A forecast is the category's level times the desk's weekday pattern and linear trend, fitted
+    on up to ``history_days`` before the backtest. The backtest is fitted only on those.
     """
     day = F.unix_date(clock.utc_date("creation_date")).alias("day")
     filed = once_each(present(tickets, "creation_date"), "issue_category", day)
     daily = materialize(
         filed.groupBy("issue_category", "day").agg(F.count("*").alias("actual")),
-        first=F.zeroifnull(F.min("day")),
         last=F.zeroifnull(F.max("day")),
     )
-    first, last = daily.metrics["first"], daily.metrics["last"]
+    last = daily.metrics["last"]
+    # History begins with its first ticket, so a stray ancient date adds no run of empty days.
+    recent = daily.frame.where(F.col("day") > last - horizon - history_days)
+    first = recent.agg(F.zeroifnull(F.min("day"))).first()[0]
 
     days = F.sequence(F.lit(min(first, last - horizon + 1)), F.lit(last + horizon))
     calendar = daily.frame.select("issue_category").distinct().withColumn("day", F.explode(days))

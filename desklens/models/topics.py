@@ -63,7 +63,7 @@ def _key_phrases(worded: Sized, count: int) -> list[str]:
 
     Unlikeness is Kullback-Leibler divergence. With a single category, all phrases qualify.
     """
-    tickets = worded.frame.withColumn("category", F.struct("issue_category"))
+    tickets = worded.frame.withColumnRenamed("issue_category", "category")
     share = (F.count("*") / worded.rows).alias("share")
     shares = materialize(tickets.groupBy("category").agg(share))
     phrase = F.explode(F.array_distinct("phrases")).alias("phrase")
@@ -74,7 +74,7 @@ def _key_phrases(worded: Sized, count: int) -> list[str]:
     by_chance = (F.count("*") + _CHANCE_LOG_ODDS) / total
     divergence = F.sum(own * F.log(own / F.col("share"))) / total - F.log(total) - by_chance
     ranked = (
-        lookup(uses, shares, "category")
+        lookup(uses, shares, ["category"])
         .groupBy("phrase")
         .agg(total.alias("tickets"), (divergence >= _MIN_DIVERGENCE).alias("telling"))
         .where((F.col("tickets") >= _MIN_PHRASE_TICKETS) & (F.col("telling") | (shares.rows == 1)))

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklens.functions.text import mapped
 from desklens.operators.filters import present
 from desklens.operators.joins import lookup
 from desklens.sources.parquet import write_table
@@ -38,9 +39,8 @@ _CERTAIN_LOG_ODDS = 10.0
 
 def with_traits(rows: DataFrame, **traits: Column) -> DataFrame:
     """Add traits under the names that the model looks for. Null is a value like any other."""
-    return rows.withColumns(
-        {_TRAIT + n: F.coalesce(trait.cast("string"), F.lit(_MISSING)) for n, trait in traits.items()}
-    )
+    as_text = {_TRAIT + name: trait.cast("string") for name, trait in traits.items()}
+    return rows.withColumns(as_text).fillna(_MISSING, list(as_text))
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class TraitModel:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add a ``prediction``. Unseen trait values and customers count as neutral."""
         linear = _linear(self.intercept, self.weights) + F.zeroifnull("effect")
-        found = lookup(examples, self.customer_effects, "customer_id", "left")
+        found = lookup(examples, self.customer_effects, ["customer_id"], "left")
         return found.withColumn("prediction", _expected(linear, self.family)).drop("effect")
 
     def save(self, path: str) -> None:
@@ -114,11 +114,8 @@ def _fit_traits(training: DataFrame, family: Family) -> tuple[float | None, Weig
 
 def _linear(intercept: float | None, weights: Weights) -> Column:
     """The linear predictor as a plain expression, so that scoring needs no feature vectors."""
-    total = F.lit(intercept).cast("double")
-    for trait, by_value in sorted(weights.items()):
-        table = F.from_json(F.lit(json.dumps(by_value)), "map<string, double>")
-        total += F.zeroifnull(F.try_element_at(table, F.col(trait)))
-    return total
+    terms = (mapped(F.col(trait), weights[trait], "double") for trait in sorted(weights))
+    return sum(map(F.zeroifnull, terms), F.lit(intercept).cast("double"))
 
 
 def _customer_effects(scored: DataFrame, family: Family) -> DataFrame:

@@ -10,11 +10,11 @@ from desklens.sources.sized import measure
 def with_support_plan(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``support_plan`` of each row's customer; null without an account."""
     plans = measure(accounts.select("customer_id", "support_plan"))
-    return lookup(tickets, plans, "customer_id", "left")
+    return lookup(tickets, plans, ["customer_id"], "left")
 
 
 def with_time_zone(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``time_zone`` of each row's customer; ``UTC`` without a usable one."""
     zone = clock.zone_or_utc("time_zone").alias("time_zone")
     zones = measure(accounts.select("customer_id", zone))
-    return lookup(tickets, zones, "customer_id", "left").fillna({"time_zone": "UTC"})
+    return lookup(tickets, zones, ["customer_id"], "left").fillna({"time_zone": "UTC"})

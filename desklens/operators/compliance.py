@@ -7,7 +7,9 @@ from desklens.functions import clock, measures, sla
 from desklens.operators import filters
 from desklens.operators.accounts import with_support_plan, with_time_zone
 from desklens.operators.enrich import enrich
+from desklens.operators.joins import lookup
 from desklens.operators.totals import summarize
+from desklens.sources.sized import measure
 
 
 def breached_tickets(tickets: DataFrame, limits: sla.Limits = sla.SLA_LIMITS) -> DataFrame:
@@ -112,21 +114,18 @@ def plan_compliance(tickets: DataFrame, accounts: DataFrame, policies: DataFrame
 
     Tickets that no policy covers are counted, with null for everything that needs a limit.
     """
-    succession = Window.partitionBy("support_plan", "priority").orderBy("valid_from", "policy_id")
+    keys = ["support_plan", "priority"]
+    succession = Window.partitionBy(*keys).orderBy("valid_from", "policy_id")
     # Periods of one plan and priority do not overlap, so a ticket meets at most one.
-    periods = policies.withColumn("valid_to", F.lead("valid_from").over(succession))
-    periods = periods.withColumnsRenamed({"support_plan": "for_plan", "priority": "for_priority"})
+    periods = measure(policies.withColumn("valid_to", F.lead("valid_from").over(succession)))
     in_force = [
-        F.col("support_plan") == F.col("for_plan"),
-        F.col("priority") == F.col("for_priority"),
         F.col("creation_date") >= F.col("valid_from"),
         F.col("valid_to").isNull() | (F.col("creation_date") < F.col("valid_to")),
     ]
     breaches = F.count_if(_exceeds_limit(sla.resolution_hours()))
     return (
-        with_support_plan(tickets, accounts)
-        .join(periods, in_force, "left")
-        .groupBy("support_plan", "priority", "policy_id", "limit_hours")
+        lookup(with_support_plan(tickets, accounts), periods, keys, "left", only_if=in_force)
+        .groupBy(*keys, "policy_id", "limit_hours")
         .agg(
             F.count("*").alias("tickets"),
             F.when(F.col("policy_id").isNotNull(), breaches).alias("breaches"),

@@ -26,10 +26,9 @@ def customer_scorecard(enriched: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     joined = details.join(totals, "customer_id", "full")
     cards = materialize(joined.fillna({"has_account": False, "tickets": 0, "breaches": 0})).frame
-    # Inside a struct a null plan is a join key like any other.
-    cards = cards.withColumn("plan", F.struct("support_plan"))
-    plans = roll_up(cards, "plan").select("plan", measures.breach_rate().alias("plan_breach_rate"))
-    return lookup(cards, materialize(plans), "plan").select(
+    plan_rate = measures.breach_rate().alias("plan_breach_rate")
+    plans = materialize(roll_up(cards, "support_plan").select("support_plan", plan_rate))
+    return lookup(cards, plans, ["support_plan"]).select(
         *details.columns,
         F.col("tickets").alias("total_tickets"),
         F.col("breaches").alias("sla_breaches"),

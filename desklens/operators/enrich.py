@@ -33,7 +33,8 @@ def customer_metrics(enriched: DataFrame) -> DataFrame:
 
 def attach_customer_metrics(enriched: DataFrame, metrics: Sized) -> DataFrame:
     """Put :func:`customer_metrics` on each ticket; tickets of other customers drop out."""
-    return lookup(enriched, metrics, "customer_id", row_counts="total_tickets")
+    found = lookup(enriched, metrics, ["customer_id"], row_counts="total_tickets")
+    return found.select("customer_id", *(name for name in found.columns if name != "customer_id"))
 
 
 def process(tickets: DataFrame, limits: sla.Limits = sla.SLA_LIMITS) -> DataFrame:

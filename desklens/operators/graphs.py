@@ -82,7 +82,7 @@ def _compose(later: Sized, earlier: Sized) -> Sized:
 
 def _relabel(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    found = lookup(rows, leaders.select(**{column: "node"}, _leader="leader"), column, "left")
+    found = lookup(rows, leaders.select(**{column: "node"}, _leader="leader"), [column], "left")
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -112,7 +112,7 @@ def _advance(state: Sized) -> DataFrame:
     onward = state.select(target="node", next_target="target", more_hops="hops", next_done="done")
     rows = state.frame.where(~F.col("done"))
     for _ in range(_jumps_per_pass(state)):
-        rows = lookup(rows, onward, "target", "left").select(
+        rows = lookup(rows, onward, ["target"], "left").select(
             "node",
             F.coalesce("next_target", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
@@ -152,7 +152,7 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         own_sums = [F.sum(F.col("own")[name]).alias(name) for name in amounts]
         cycles = state.view(lambda frame: frame.where(climbing).groupBy("cycle").agg(*own_sums))
         members = state.frame.where(climbing & still_reached).select("node", "cycle")
-        settled.append(lookup(members, cycles, "cycle"))
+        settled.append(lookup(members, cycles, ["cycle"]))
     return reduce(DataFrame.unionByName, (part.select("node", *amounts) for part in settled))
 
 
@@ -167,7 +167,7 @@ def _hand_up(state: Sized, amounts: Sequence[str]) -> DataFrame:
     upward = state.select(ancestor="node", beyond="ancestor", least_above="least_on_path")
     rows = state.frame
     for stop, least in zip(stops, leasts, strict=True):
-        rows = lookup(rows, upward, "ancestor", "left")
+        rows = lookup(rows, upward, ["ancestor"], "left")
         rows = rows.withColumnsRenamed({"ancestor": stop, "least_above": least})
         rows = rows.withColumnRenamed("beyond", "ancestor")
 

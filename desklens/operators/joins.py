@@ -1,8 +1,11 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""Joins and shuffles that hold up when one key carries a large share of the rows.
+
+Such a key is *salted*: its rows are dealt out over as many sub-keys as its share calls for.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens import settings
@@ -12,48 +15,70 @@ _KEY_SAMPLE_FRACTION = 0.01
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    only_if: Sequence[Column] = (),
 ) -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys appear once."""
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*same_keys, *only_if], how)
+    return joined.drop(*renamed.values())
 
 
 def lookup(
-    rows: DataFrame, table: Sized, key: str, how: str = "inner", row_counts: str | None = None
+    rows: DataFrame,
+    table: Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    only_if: Sequence[Column] = (),
+    row_counts: str | None = None,
 ) -> DataFrame:
-    """Join ``rows``, however skewed, to a table that has at most one row per ``key``.
+    """:func:`join_null_safe` of ``rows``, however skewed, and a table with few rows per key.
 
-    A small table is broadcast. Beyond that the join shuffles, with each frequent key salted in
-    proportion to its share of the rows. Shares are estimated from a sample of ``rows``, unless
-    the table has a column of ``row_counts`` per key. The sample only balances the work.
+    A small table is broadcast. Beyond that the join shuffles, with frequent keys salted. Their
+    shares are estimated from a sample of ``rows``, unless the table has a column of
+    ``row_counts`` per key. The sample only balances the work; the result is exact.
     """
-    if table.fits_broadcast:
-        return rows.join(table.join_side(), key, how)
+    frequent = None
+    if not table.fits_broadcast:
+        frequent = _frequent_keys(_rows_per_key(rows, table, keys, row_counts), keys)
+    if frequent is None or not frequent.rows:
+        return join_null_safe(rows, table.join_side(), keys, how, only_if)
+
+    def with_salts(frame: DataFrame, chosen: Column) -> DataFrame:
+        found = join_null_safe(frame, F.broadcast(frequent.frame), keys, "left")
+        return found.withColumn("_salt", chosen).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = with_salts(rows, salt(salts))
+    repeated = table.view(lambda frame: with_salts(frame, every_salt)).join_side()
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how, only_if).drop("_salt")
 
+
+def salt(salts: Column) -> Column:
+    """One of so many salts, from 0.
+
+    It follows from the row's input partition, so it also parts identical rows and, unlike a
+    random number, is the same when a task is retried.
+    """
+    return F.spark_partition_id() % salts
+
+
+def _rows_per_key(
+    rows: DataFrame, table: Sized, keys: Sequence[str], row_counts: str | None
+) -> DataFrame:
     if row_counts:
-        counts = table.frame.select(key, F.col(row_counts).alias("count"))
-    else:
-        sample = rows.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy(key).agg((F.count("*") / _KEY_SAMPLE_FRACTION).alias("count"))
-    frequent = _frequent_keys(counts, key)
-    if not frequent.rows:
-        return rows.join(table.join_side(), key, how)
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        found = join_null_safe(frame, F.broadcast(frequent.frame), [key], "left")
-        return found.fillna({"_salts": 1})
-
-    # Salting by input partition also parts identical rows, and repeats exactly on a retry.
-    salt = F.spark_partition_id() % F.col("_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = with_salts(rows).withColumn("_salt", salt)
-    replicated = table.view(lambda frame: with_salts(frame).withColumn("_salt", every_salt))
-    return salted.join(replicated.join_side(), [key, "_salt"], how).drop("_salt", "_salts")
-
-
-def _frequent_keys(counts: DataFrame, key: str) -> Sized:
+        return table.frame.select(*keys, F.col(row_counts).alias("count"))
+    sample = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / _KEY_SAMPLE_FRACTION).alias("count"))
+
+
+def _frequent_keys(counts: DataFrame, keys: Sequence[str]) -> Sized:
     """The keys with more rows than one shuffle piece holds, and the pieces that each needs.
 
     There are fewer such keys than pieces whatever the size of the data, so they can be broadcast.
@@ -62,4 +87,4 @@ def _frequent_keys(counts: DataFrame, key: str) -> Sized:
     even_piece = counts.agg(F.sum("count")).scalar() / settings.shuffle_pieces(spark)
     piece = F.greatest(even_piece, F.lit(settings.min_slice_rows(spark)))
     salts = F.ceil(F.col("count") / piece).cast("int")
-    return materialize(counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
+    return materialize(counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))

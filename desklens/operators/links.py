@@ -28,7 +28,7 @@ def incident_clusters(links: DataFrame, tickets: DataFrame) -> DataFrame:
         )
     )
     described = lookup(
-        members.frame, materialize(incidents), "component", row_counts="incident_tickets"
+        members.frame, materialize(incidents), ["component"], row_counts="incident_tickets"
     )
     return described.select("ticket_id", "incident_id", "incident_tickets", "incident_customers")
 
@@ -45,7 +45,7 @@ def duplicate_chain_masters(links: DataFrame, tickets: DataFrame) -> DataFrame:
     chains = follow_pointers(marks.groupBy(F.col("ticket_id").alias("node")).agg(latest))
     masters = measure(chains.select(F.col("root").alias("ticket_id"))).view(DataFrame.distinct)
     resolutions = _values_of(masters, tickets, "resolution_date").toDF("root", "resolution_date")
-    return lookup(chains, materialize(resolutions), "root", "left").select(
+    return lookup(chains, materialize(resolutions), ["root"], "left").select(
         F.col("node").alias("ticket_id"),
         F.col("root").alias("master_ticket_id"),
         F.col("hops").cast("int"),

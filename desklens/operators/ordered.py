@@ -166,8 +166,7 @@ def _sample_borders(
 
     Whatever the size of the data, there are about as many borders as shuffle pieces at most.
     """
-    spark = rows.sparkSession
-    slice_rows = max(settings.min_slice_rows(spark), count // settings.shuffle_pieces(spark))
+    slice_rows = settings.slice_rows(rows.sparkSession, count)
     if count <= 2 * slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from desklens.functions import clock, sla
 from desklens.operators.backlog import export_time
 from desklens.operators.filters import once_each, present, resolved
-from desklens.operators.joins import join_null_safe
+from desklens.operators.joins import join_null_safe, lookup
 from desklens.operators.ranking import first_per_group
 from desklens.sources.sized import materialize
 
@@ -16,8 +16,8 @@ from desklens.sources.sized import materialize
 def resolution_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles and the maximum of resolution hours, per priority.
 
-    No ticket is shuffled or sorted. A histogram by hour finds the hour in which each percentile
-    lies, and a histogram by second of only those hours finds the value.
+    No tickets are sorted. A histogram by hour finds the hour in which each percentile lies, and
+    a histogram by second of only those hours finds the value.
     """
     names = {percent: f"p{percent}_hours" for percent in percents} | {100: "max_hours"}
     timed = resolved(tickets).select(
@@ -27,7 +27,7 @@ def resolution_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 90
     )
     targets = materialize(_locate_ranks(timed.groupBy("priority", "hour").count(), list(names)))
     by_second = (
-        join_null_safe(timed, targets.join_side(), ["priority", "hour"])
+        lookup(timed, targets, ["priority", "hour"])
         .groupBy("priority", "resolved_tickets", "percent", "rank_in_hour", "seconds")
         .count()
     )

@@ -1,15 +1,19 @@
 """A restartable backfill of processed tickets into one folder per creation day."""
 
 import logging
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from desklens import schema
-from desklens.functions import clock, sla
+from desklens import schema, settings
+from desklens.functions import clock, sla, text
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import with_customer
+from desklens.operators.joins import salt
 from desklens.sources import files
 from desklens.sources.parquet import empty_table, read_table, read_tickets, require_apart
 from desklens.sources.sized import materialize
@@ -22,6 +26,15 @@ _STORED = StructType(schema.PROCESSED_TICKET.fields + _DAY.fields)
 _log = logging.getLogger(__name__)
 
 
+class _Day(NamedTuple):
+    """A day's rows in the input, with their first and last creation times in microseconds."""
+
+    date: str
+    rows: int
+    first: int | None
+    last: int | None
+
+
 class DailyBackfill:
     """Processed tickets in ``<path>/tickets/date=<day>``, with a ledger of the complete days.
 
@@ -46,16 +59,16 @@ class DailyBackfill:
         require_apart(self._spark, input_path, self._tickets_path)
         tickets = read_tickets(self._spark, input_path)
         enriched = enrich(with_customer(tickets), self._limits).withColumn("date", _day_folder())
-        days = {day for (day,) in enriched.select("date").distinct().collect()}
-        missing = sorted(days - self.complete_days())[:max_days]
+        complete = self.complete_days()
+        missing = [day for day in _days_of(enriched) if day.date not in complete][:max_days]
         if missing:
             metrics = materialize(customer_metrics(enriched))
             for start in range(0, len(missing), days_per_commit):
-                chunk = missing[start : start + days_per_commit]
-                rows = enriched.where(_created_during(chunk) & F.col("date").isin(chunk))
-                self._write(attach_customer_metrics(rows, metrics))
-                self._record(chunk)
-        return missing
+                days = missing[start : start + days_per_commit]
+                rows = attach_customer_metrics(enriched.where(_created_on(days)), metrics)
+                self._write(rows, days)
+                self._record([day.date for day in days])
+        return [day.date for day in missing]
 
     def complete_days(self) -> set[str]:
         """The days in the ledger."""
@@ -80,25 +93,37 @@ class DailyBackfill:
             F.max("creation_date").alias("last_created"),
         )
 
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gives each day few, large files, and splits a busy day over many tasks.
-        writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
+    def _write(self, rows: DataFrame, days: Sequence[_Day]) -> None:
+        """Give each day few, large files, but split a busy day over many tasks."""
+        per_file = settings.slice_rows(self._spark, sum(day.rows for day in days))
+        file_counts = {day.date: math.ceil(day.rows / per_file) for day in days}
+        file_number = salt(text.mapped(F.col("date"), file_counts, "int"))
+        dealt = rows.withColumn("_file", file_number).repartition("date", "_file").drop("_file")
+        writer = dealt.write.partitionBy("date").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._tickets_path)
 
-    def _record(self, days: list[str]) -> None:
-        ledger = self._spark.tvf.explode(F.lit(days)).toDF("date")
+    def _record(self, dates: list[str]) -> None:
+        ledger = self._spark.tvf.explode(text.string_array(dates)).toDF("date")
         ledger.write.mode("append").parquet(self._ledger_path)
-        _log.info("Backfilled %d days from %s to %s", len(days), days[0], days[-1])
+        _log.info("Backfilled %d days from %s to %s", len(dates), dates[0], dates[-1])
 
 
 def _day_folder() -> Column:
     return F.coalesce(clock.utc_date("creation_date").cast("string"), F.lit(UNDATED))
 
 
-def _created_during(days: list[str]) -> Column:
-    """A condition that covers the sorted days and is plain enough for the scan to skip data by."""
-    created = F.col("creation_date")
-    undated = created.isNull() & F.lit(UNDATED in days)
-    if not (dated := [day for day in days if day != UNDATED]):
-        return undated
-    return undated | created.between(f"{dated[0]}T00:00:00Z", f"{dated[-1]}T23:59:59.999999Z")
+def _days_of(tickets: DataFrame) -> list[_Day]:
+    """The days in order. The calendar bounds their number, so they can be collected."""
+    micros = F.unix_micros("creation_date")
+    days = tickets.groupBy("date").agg(F.count("*"), F.min(micros), F.max(micros))
+    return sorted(_Day(*row) for row in days.collect())
+
+
+def _created_on(days: Sequence[_Day]) -> Column:
+    """Whether a row is of one of the days, with a range of times for the scan to skip data by."""
+    created, dated = F.col("creation_date"), [day for day in days if day.date != UNDATED]
+    in_range = created.isNull() & F.lit(len(dated) < len(days))
+    if dated:
+        bounds = min(day.first for day in dated), max(day.last for day in dated)
+        in_range |= created.between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    return in_range & F.col("date").isin([day.date for day in days])

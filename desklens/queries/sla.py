@@ -118,7 +118,8 @@ def breach_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 BREACH_RATE_CHANGE_SQL = f"""{WITH_TICKETS},
 weeks as (
     select date_trunc('week', created)::date as starts, issue_category,
-        100 * avg(breached::int) as rate, count(*) / sum(count(*)) over (partition by starts) as part
+        100 * avg(breached::int) as rate,
+        count(*) / sum(count(*)) over (partition by starts) as part
     from judged where created is not null group by starts, issue_category
 )
 select coalesce(n.starts, b.starts + 7) as week_start,

@@ -30,6 +30,11 @@ def shuffle_pieces(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * _shuffle_partitions(spark)
 
 
+def slice_rows(spark: SparkSession, all_rows: int) -> int:
+    """How many rows of a large group go to one task."""
+    return max(min_slice_rows(spark), all_rows // shuffle_pieces(spark))
+
+
 def _join_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(JOIN_TABLE_BYTES, str(64 * 1024 * 1024)))
 

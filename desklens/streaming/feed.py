@@ -13,7 +13,7 @@ from desklens.plans.incremental import CurrentTotals
 from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import write_table
-from desklens.sources.sized import measure
+from desklens.sources.sized import Sized, measure
 from desklens.streaming.job import StreamJob, TableJob, first_sightings
 
 WORKING_STATUSES = ("In Progress", "Escalated", "Resolved", "Closed")
@@ -98,19 +98,20 @@ class PickupTimes(TableJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self._moments.read_matching(batch.select("ticket_id"))
         if self._moments.commits == batch_id:
             self._moments.upsert(batch.distinct())
-        touched = self._moments.read_commit(batch_id).select("ticket_id")
-        with cached(self._moments.read_matching(touched)) as moments:
-            self.table.upsert(self._pickups(moments))
-
-    def _pickups(self, moments: DataFrame) -> DataFrame:
+        moments = self._moments.read_commit(batch_id).unionByName(earlier)
         openings = moments.where("opens").groupBy("ticket_id")
-        opened = measure(openings.agg(F.min("updated_at").alias("opened_at")))
+        opened = openings.agg(F.min("updated_at").alias("opened_at"))
+        with cached(earlier), cached(opened):
+            self.table.upsert(self._pickups(moments, measure(opened)))
+
+    def _pickups(self, moments: DataFrame, opened: Sized) -> DataFrame:
         waited = clock.elapsed_micros("opened_at", "updated_at")
         in_time = ~F.col("opens") & waited.between(0, self._within_hours * clock.MICROS_PER_HOUR)
         return (
-            lookup(moments, opened, "ticket_id")
+            lookup(moments, opened, ["ticket_id"])
             .groupBy("ticket_id", "opened_at")
             .agg(F.min(F.when(in_time, F.col("updated_at"))).alias("picked_up_at"))
             .withColumn("wait_seconds", clock.elapsed_seconds("opened_at", "picked_up_at"))

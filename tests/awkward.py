@@ -14,7 +14,7 @@ from desklens import schema
 _CUSTOMERS = [None, "", " cust-002 ", "cust-é", "CUST-\U0001f600", "CUST-Ａ"] + [
     f"CUST-{number:03d}" for number in range(2, 16)
 ]
-_CATEGORIES = [None, "", "Billing", "Billing", "Billing", " billing", "Storage", "ſtorage", "Sécurité"]
+_CATEGORIES = [None, "", *["Billing"] * 3, " billing", "Storage", "ſtorage", "Sécurité"]
 _PRIORITIES = [None, "", "critical", "Low ", "hıgh", *schema.PRIORITIES * 3]
 _STATUSES = [None, "closed", "On Hold", "\tNew", *schema.STATUSES * 2]
 _SCORES = [None, None, None, -1, 0, 1, 2, 3, 4, 5, 5, 10]
@@ -117,7 +117,8 @@ def _inbox(random: Random, tickets: list[dict]) -> list[dict]:
     payloads = [
         json.dumps(ticket | random.choice(flaws), default=datetime.isoformat) for ticket in tickets
     ]
-    payloads += [None, "", "null", "[]", "{}", f"[{payloads[0]}]", payloads[1][:-5], payloads[2] * 2]
+    payloads += [None, "", "null", "[]", "{}"]
+    payloads += [f"[{payloads[0]}]", payloads[1][:-5], payloads[2] * 2]
     return [
         {"message_id": number, "received_at": _instant(random), "payload": payload}
         for number, payload in enumerate(payloads)
@@ -172,5 +173,5 @@ def _policies(random: Random) -> list[dict]:
 
 
 def _selections() -> list[dict]:
-    lists = [None, [], [None], [""], ["Blocker"], ["High", None, "High", None], ["Low ", "Critical"]]
+    lists = [None, [], [None], [""], ["Blocker"], ["High", None] * 2, ["Low ", "Critical"]]
     return [{"selection_id": number, "priorities": names} for number, names in enumerate(lists)]

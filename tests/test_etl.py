@@ -1,6 +1,7 @@
 """The batch chain: what it stores, what it refuses, and how it recovers."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,15 +145,13 @@ def test_sample_tickets_are_valid_and_evenly_drawn(spark, tmp_path):
     about = rows.issue_category.str.lower() + " issue - Priority: " + rows.priority
     assert (rows.description == "Customer reported " + about).all()
 
+    label_pairs = product(schema.CATEGORIES, schema.PRIORITIES)
     draws = [
         (rows.customer_id, [f"CUST-{number:03d}" for number in range(1, 101)]),
         (rows.status, schema.STATUSES),
         (rows.satisfaction_score, range(1, 6)),
         ((rows.resolution_date - rows.creation_date) / timedelta(hours=1), range(1, 73)),
-        (
-            rows.issue_category + rows.priority,
-            [category + priority for category in schema.CATEGORIES for priority in schema.PRIORITIES],
-        ),
+        (rows.issue_category + rows.priority, map("".join, label_pairs)),
     ]
     for values, options in draws:
         counts = values.value_counts()

@@ -101,7 +101,8 @@ def test_forecast_beats_the_daily_mean(spark, medium_dir):
     days = filed.creation_date.dt.date
     history = filed.issue_category[days < tested.day.min()].fillna("(none)").value_counts()
     means = tested.issue_category.map(history / (tested.day.min() - days.min()).days).fillna(0)
-    assert (tested.forecast - tested.actual).abs().sum() <= 0.85 * (means - tested.actual).abs().sum()
+    error = (tested.forecast - tested.actual).abs().sum()
+    assert error <= 0.85 * (means - tested.actual).abs().sum()
 
 
 def test_forecast_continues_a_weekly_pattern_without_peeking(spark):
@@ -112,7 +113,8 @@ def test_forecast_continues_a_weekly_pattern_without_peeking(spark):
             for day, volume in enumerate(volumes)
             for number in range(volume)
         ]
-        return volume_forecast(frame(spark, rows + rows[:30])).orderBy("day").toPandas()
+        stray = ticket("T-OLD", creation_date=at(days=-20_000))
+        return volume_forecast(frame(spark, [*rows, *rows[:30], stray])).orderBy("day").toPandas()
 
     quiet, busy = forecast(1), forecast(20)
     assert list(quiet.backtest) == [True] * 14 + [False] * 14
@@ -130,7 +132,8 @@ def test_topics_recover_planted_problems(spark):
         "disk full": "Storage",
         "password rejected": "Login Issues",
     }
-    openings, closings = ["Hello team, the", "Good morning, our"], ["again, thanks", "so please help"]
+    openings = ["Hello team, the", "Good morning, our"]
+    closings = ["again, thanks", "so please help"]
     rows = [
         ticket(
             f"{problem}-{number}",
@@ -141,7 +144,8 @@ def test_topics_recover_planted_problems(spark):
         for problem, category in problems.items()
         for number in range(60)
     ]
-    themes = description_topics(enrich(frame(spark, [*rows, *rows[:9], ticket("T", description="")])))
+    rows += [*rows[:9], ticket("BLANK", description="")]
+    themes = description_topics(enrich(frame(spark, rows)))
     assert rows_of(themes, "topic", "main_category", "tickets", "breach_rate", "typical_words") == [
         (None, "Billing", 1, 100, None),
         ("card declined", "Billing", 60, 0, "card, declined"),

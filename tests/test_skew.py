@@ -36,8 +36,8 @@ def largest_task_share(rows) -> float:
 def test_a_salted_lookup_equals_the_plain_join(skewed, as_if_large, how, row_counts):
     counts = skewed.where("key < 900").groupBy("key").count()
     plain = skewed.join(counts, "key", how)
-    salted = lookup(skewed, materialize(counts), "key", how, row_counts)
-    assert rows_of(salted) == rows_of(plain)
+    salted = lookup(skewed, materialize(counts), ["key"], how, row_counts=row_counts)
+    assert rows_of(salted, *plain.columns) == rows_of(plain)
     assert largest_task_share(salted) < 0.25 < 0.5 < largest_task_share(plain)
 
 
@@ -46,7 +46,8 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, configure):
     ids, long_text = spark.range(100), F.repeat(F.lit("x"), 1000)
     assert measure(ids).fits_broadcast
     assert not measure(ids.withColumn("text", long_text)).fits_broadcast
-    assert not materialize(ids.withColumn("nested", F.struct(long_text.alias("text")))).fits_broadcast
+    nested = F.struct(long_text.alias("text"))
+    assert not materialize(ids.withColumn("nested", nested)).fits_broadcast
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])
@@ -110,8 +111,8 @@ def test_pointers_are_followed_to_their_end(spark, either_size):
         (path[0], None, None) if path[-1] in pointers else (path[0], path[-1], len(path) - 1)
         for path in paths
     ]
-    followed = graphs.follow_pointers(table_of(spark, pointers.items(), "node string, target string"))
-    assert rows_of(followed) == expected
+    table = table_of(spark, pointers.items(), "node string, target string")
+    assert rows_of(graphs.follow_pointers(table)) == expected
 
 
 def test_subtree_sums_count_each_member_once(spark, either_size):
@@ -134,7 +135,8 @@ def test_components_are_those_of_repeated_merging(spark, either_size):
         merged = expected.get(a, frozenset([a])) | expected.get(b, frozenset([b]))
         expected |= dict.fromkeys(merged, merged)
 
-    labels = rows_of(graphs.connected_components(table_of(spark, edges, "a string, b string")).frame)
+    table = table_of(spark, edges, "a string, b string")
+    labels = rows_of(graphs.connected_components(table).frame)
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)

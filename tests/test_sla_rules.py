@@ -144,7 +144,8 @@ def test_office_hours_follow_the_local_clock(spark):
     # Friday 16:00 to Monday 10:00 in New York, whose clocks went forward in between.
     friday, monday = datetime(2024, 3, 8, 21, tzinfo=UTC), datetime(2024, 3, 11, 14, tzinfo=UTC)
     zones = {"C1": "America/New_York", "C2": "america/new_york"}
-    tickets = [ticket(c, customer_id=c, creation_date=friday, resolution_date=monday) for c in zones]
+    weekend = {"creation_date": friday, "resolution_date": monday}
+    tickets = [ticket(customer, customer_id=customer, **weekend) for customer in zones]
     accounts = [{"customer_id": customer, "time_zone": zone} for customer, zone in zones.items()]
     timed = compliance.business_hours_sla(
         frame(spark, tickets), frame(spark, accounts, schema.CUSTOMER_ACCOUNT)

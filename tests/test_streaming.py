@@ -92,7 +92,7 @@ def test_a_late_insert_moves_the_pickup(deliver):
     def pickups(*changes):
         return rows_of(deliver(feed.PickupTimes, *changes), "opened_at", "wait_seconds")
 
-    work = [change(n, "T-1", at(hours=hours), status="In Progress") for n, hours in [(1, 1), (2, 31)]]
+    work = [change(hours, "T-1", at(hours=hours), status="In Progress") for hours in (1, 31)]
     assert pickups(*work, change(3, "T-1", at(hours=7), "insert")) == [(at(hours=7), 24 * 3600)]
     assert pickups(change(4, "T-1", at(hours=6), "insert")) == [(at(hours=6), None)]
     assert pickups(change(5, "T-1", at(), "insert")) == [(at(), 3600)]
