@@ -27,6 +27,15 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path`` that a Spark write would not have left there."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return False
+    sparks_own = file_system.globStatus(location.suffix("/{part-,_,.}*")) or []
+    return len(file_system.listStatus(location)) > len(sparks_own)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed."""
     file_system, pattern = _resolve(spark, f"{parent}/*/{SUCCESS_MARKER}")

@@ -80,7 +80,12 @@ def read_stream(
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path``, and mark it as complete once all of it is there."""
+    """Replace the table at ``path``, and mark it as complete once all of it is there.
+
+    Anything other than a table is left alone, so that a mistyped path does no harm.
+    """
+    if files.holds_other_files(rows.sparkSession, path):
+        raise TableError(f"{path} holds files that are not part of a table, so it is not replaced")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(path)
 

@@ -65,6 +65,15 @@ def test_a_job_never_overwrites_its_input(spark, tmp_path):
     assert spark.read.parquet(inside).count() == 1
 
 
+def test_a_job_never_overwrites_what_is_not_a_table(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(TableError, match="not replaced"):
+            etl.write_sample_tickets(spark, 1, 0, START, str(mistyped))
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize(
     ("spoil", "complaint"),
     [

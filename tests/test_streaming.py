@@ -123,7 +123,15 @@ def test_each_change_is_passed_on_once_in_its_lane(spark, awkward_dir, tmp_path)
         assert rows_of(passed_on, *changes.columns) == rows_of(changes.where(belongs))
 
 
-def test_starting_a_job_leaves_the_sessions_settings_alone(spark, deliver):
+def test_a_running_job_keeps_its_state_on_disk_without_changing_the_session(spark, tmp_path):
     before = spark.conf.getAll
-    deliver(tickets.DailyMetrics, ticket("T-1"))
+    job = tickets.DailyMetrics(spark, f"{tmp_path}/job")
+    write_file(tmp_path / "input" / "first.parquet", [ticket("T-1")])
+    query = job.start(read_stream(spark, f"{tmp_path}/input", schema.TICKET), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.read(), "total_tickets") == [(1,)]
+        assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    finally:
+        query.stop()
     assert spark.conf.getAll == before
