@@ -13,8 +13,9 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from desklens import schema
 from desklens.functions import clock, measures, sla
-from desklens.operators.filters import once_each, present
+from desklens.operators.filters import present
 from desklens.operators.ordered import OrderedGroups, group_size, next_row, previous_row, row_number
+from desklens.operators.ranking import per_id
 
 INSERT, DELETE = "insert", "delete"
 ABSENT = "Absent"
@@ -36,8 +37,8 @@ def is_delete() -> Column:
 
 
 def exported_versions(tickets: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
-    """Each exported ticket once, as a version that every change outranks."""
-    return once_each(tickets, *columns).withColumns(
+    """The exported rows as versions that every change outranks."""
+    return tickets.select("ticket_id", *columns).withColumns(
         {
             "updated_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("long"),
@@ -50,7 +51,7 @@ def latest_versions(feed: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) ->
     """The latest version of each ticket in the feed. Works on streams."""
     version = F.struct(*columns, *CHANGE_ORDER, is_delete().alias("deleted"))
     latest = F.max_by(version, F.struct(*CHANGE_ORDER)).alias("latest")
-    return feed.groupBy("ticket_id").agg(latest).select("ticket_id", "latest.*")
+    return per_id(feed, "ticket_id", latest).select("ticket_id", "latest.*")
 
 
 def newer_versions(offered: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
@@ -72,17 +73,19 @@ def sla_restatement(
 ) -> DataFrame:
     """Tickets per pair of SLA status in the export and after the feed, or :data:`ABSENT`."""
     status = sla.sla_status(sla.resolution_hours(), limits)
-    before = once_each(tickets, status.alias("before"))
-    outcome = F.when(is_delete(), ABSENT).otherwise(status)
-    after = latest_versions(feed.withColumn("after", outcome), ["after"])
-    return (
-        before.join(after, "ticket_id", "full")
-        .groupBy(
-            F.coalesce("before", F.lit(ABSENT)).alias("sla_before"),
-            F.coalesce("after", "before").alias("sla_after"),
-        )
-        .agg(F.count("*").alias("tickets"))
+    exported = tickets.select("ticket_id", status.alias("before"))
+    outcome = F.when(is_delete(), ABSENT).otherwise(status).alias("after")
+    changed = feed.select("ticket_id", F.struct(*CHANGE_ORDER).alias("moment"), outcome)
+    compared = per_id(
+        exported.unionByName(changed, allowMissingColumns=True),
+        "ticket_id",
+        F.max("before").alias("before"),
+        F.max_by("after", "moment").alias("after"),
     )
+    return compared.groupBy(
+        F.coalesce("before", F.lit(ABSENT)).alias("sla_before"),
+        F.coalesce("after", "before").alias("sla_after"),
+    ).agg(F.count("*").alias("tickets"))
 
 
 def status_history(feed: DataFrame) -> DataFrame:
@@ -150,14 +153,12 @@ def reopen_escalation_rates(feed: DataFrame) -> DataFrame:
     status, moment = F.col("status"), F.struct(*CHANGE_ORDER)
     first_finished = F.min(F.when(status.isin(*schema.FINISHED_STATUSES), moment))
     last_open = F.max(F.when(status.isin(*schema.OPEN_STATUSES), moment))
-    histories = (
-        feed.where(~is_delete())
-        .groupBy("ticket_id")
-        .agg(
-            F.max_by("issue_category", moment).alias("issue_category"),
-            F.bool_or(status == "Escalated").alias("escalated"),
-            (first_finished < last_open).alias("reopened"),
-        )
+    histories = per_id(
+        feed.where(~is_delete()),
+        "ticket_id",
+        F.max_by("issue_category", moment).alias("issue_category"),
+        F.bool_or(status == "Escalated").alias("escalated"),
+        (first_finished < last_open).alias("reopened"),
     )
     counts = histories.groupBy("issue_category").agg(
         F.count("*").alias("tickets"),
@@ -178,13 +179,11 @@ def triage_corrections(feed: DataFrame) -> DataFrame:
     A ticket's first insert is compared with its last change that is not a delete.
     """
     fields, moment = ["issue_category", "priority"], F.struct(*CHANGE_ORDER)
-    lives = (
-        feed.where(~is_delete())
-        .groupBy("ticket_id")
-        .agg(
-            F.min_by(F.struct(*fields), F.when(is_insert(), moment)).alias("filed"),
-            F.max_by(F.struct(*fields), moment).alias("last"),
-        )
+    lives = per_id(
+        feed.where(~is_delete()),
+        "ticket_id",
+        F.min_by(F.struct(*fields), F.when(is_insert(), moment)).alias("filed"),
+        F.max_by(F.struct(*fields), moment).alias("last"),
     )
     labels = F.array(
         *(

@@ -8,7 +8,7 @@ from desklens.operators.filters import present, with_customer
 from desklens.operators.graphs import subtree_sums
 from desklens.operators.joins import lookup
 from desklens.operators.ordered import OrderedGroups, row_number, running_sum
-from desklens.operators.ranking import first_per_group
+from desklens.operators.ranking import first_per_group, per_id
 from desklens.operators.totals import roll_up, summarize
 from desklens.sources.sized import materialize
 
@@ -88,16 +88,20 @@ def breach_streaks(enriched: DataFrame) -> DataFrame:
         "customer_id", "creation_date", "ticket_id", sla.is_breached().alias("breached")
     )
     timeline = OrderedGroups.of(outcomes, ["customer_id"], ["creation_date", "ticket_id"])
-    # Every ticket that did not breach starts a new, possibly empty, streak.
-    numbered = timeline.with_columns(streak=running_sum((~breached).cast("int")))
-    streaks = numbered.rows.groupBy("customer_id", "streak").agg(
+    # The tickets of a streak have the same number of breaks before them. The breaks themselves,
+    # the tickets that did not breach, are lumped into one streak of length zero.
+    numbered = timeline.with_columns(breaks=running_sum((~breached).cast("int")))
+    streaks = numbered.rows.groupBy("customer_id", F.when(breached, F.col("breaks"))).agg(
         F.count_if(breached).alias("length"),
         F.min(F.when(breached, F.col("creation_date"))).alias("start"),
+        F.max("breaks").alias("breaks"),
     )
-    return streaks.groupBy("customer_id").agg(
+    return per_id(
+        streaks,
+        "customer_id",
         F.max("length").alias("longest_streak"),
-        F.max_by("start", F.struct("length", -F.col("streak"))).alias("streak_start"),
-        F.max_by("length", "streak").alias("current_streak"),
+        F.max_by("start", F.struct("length", -F.col("breaks"))).alias("streak_start"),
+        F.max_by("length", F.struct("breaks", "length")).alias("current_streak"),
     )
 
 
@@ -114,10 +118,13 @@ def peak_open_tickets(tickets: DataFrame) -> DataFrame:
     # At one instant tickets close (-1) before others open (+1), so they do not overlap.
     timeline = OrderedGroups.of(events, ["customer_id"], ["at", "step", "ticket_id"])
     openings = timeline.with_columns(open=running_sum(F.col("step"))).where(F.col("step") > 0)
-    return openings.rows.groupBy("customer_id").agg(
-        F.count("*").alias("tickets"),
+    levels = openings.rows.groupBy("customer_id", "open").agg(
+        F.count("*").alias("times_reached"), F.min("at").alias("first_reached")
+    )
+    return levels.groupBy("customer_id").agg(
+        F.sum("times_reached").alias("tickets"),
         F.max("open").alias("peak_open"),
-        F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"),
+        F.max_by("first_reached", "open").alias("peak_at"),
     )
 
 

@@ -43,11 +43,12 @@ def lookup(
     shares are estimated from a sample of ``rows``, unless the table has a column of
     ``row_counts`` per key. The sample only balances the work; the result is exact.
     """
-    frequent = None
-    if not table.fits_broadcast:
-        frequent = _frequent_keys(_rows_per_key(rows, table, keys, row_counts), keys)
-    if frequent is None or not frequent.rows:
-        return join_null_safe(rows, table.join_side(), keys, how, only_if)
+    plain = join_null_safe(rows, table.join_side(), keys, how, only_if)
+    if table.fits_broadcast:
+        return plain
+    counts = table.select(*keys, count=row_counts).frame if row_counts else _estimate(rows, keys)
+    if not (frequent := _frequent_keys(counts, keys)).rows:
+        return plain
 
     def with_salts(frame: DataFrame, chosen: Column) -> DataFrame:
         found = join_null_safe(frame, F.broadcast(frequent.frame), keys, "left")
@@ -69,11 +70,13 @@ def salt(salts: Column) -> Column:
     return F.spark_partition_id() % salts
 
 
-def _rows_per_key(
-    rows: DataFrame, table: Sized, keys: Sequence[str], row_counts: str | None
-) -> DataFrame:
-    if row_counts:
-        return table.frame.select(*keys, F.col(row_counts).alias("count"))
+def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by a sample, some key has more rows than one task should get."""
+    return _frequent_keys(_estimate(rows, keys), keys).rows > 0
+
+
+def _estimate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows per key, from a sample."""
     sample = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0)
     return sample.groupBy(*keys).agg((F.count("*") / _KEY_SAMPLE_FRACTION).alias("count"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from desklens import settings
 from desklens.operators.joins import join_null_safe
+from desklens.operators.ranking import sort_prefix
 from desklens.sources.sized import Sized, materialize
 
 _SAMPLES_PER_SLICE = 50
@@ -121,8 +122,7 @@ class OrderedGroups:
         # many copies that they have to be merged before they are brought together.
         if partitioning and not (borders and borders.metrics["heavy_copies"]):
             frame = frame.repartition(*partitioning)
-        # Spark sorts fastest when the first eight bytes differ, and those of ids hardly do.
-        frame = frame.distinct().withColumn("_prefix", F.xxhash64(F.lit(0), *partitioning))
+        frame = frame.distinct().withColumn("_prefix", sort_prefix(partitioning))
         return cls(frame, keys, order, sliced=borders is not None)
 
     @property

@@ -1,4 +1,4 @@
-"""Top-k per group."""
+"""The first, last or top rows of each group, found without gathering the group."""
 
 from collections.abc import Sequence
 
@@ -16,3 +16,16 @@ def first_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def per_id(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Group by an id for aggregates of text or structs, which make Spark sort. Works on streams."""
+    return rows.groupBy(sort_prefix([key]).alias("_prefix"), key).agg(*aggregates).drop("_prefix")
+
+
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A hash to put in front of keys that only have to be brought together by a sort.
+
+    Spark sorts fastest when the first eight bytes differ, and those of ids hardly do.
+    """
+    return F.xxhash64(F.lit(0), *keys)

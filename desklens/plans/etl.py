@@ -14,7 +14,7 @@ from desklens.operators.enrich import enrich, process
 from desklens.operators.totals import roll_up, summarize
 from desklens.schema import TICKET
 from desklens.sources import parquet
-from desklens.sources.caching import cached
+from desklens.sources.sized import materialize
 from desklens.sources.synthetic import generate_tickets
 
 RAW = "raw"
@@ -73,11 +73,11 @@ def run_etl(
         parquet.require_apart(spark, input_path, f"{output_dir}/{name}")
     processed = write_processed_tickets(spark, input_path, output_dir, limits)
     _log.info("Writing the marts to %s", output_dir)
-    with cached(summarize(processed, marts.creation_date_key(), "issue_category")) as totals:
-        daily, by_category = (
-            parquet.store(marts.mart(roll_up(totals, key), key), f"{output_dir}/{name}")
-            for name, key in [(DAILY_METRICS, "date"), (CATEGORY_METRICS, "issue_category")]
-        )
+    totals = materialize(summarize(processed, marts.creation_date_key(), "issue_category")).frame
+    daily, by_category = (
+        parquet.store(marts.mart(roll_up(totals, key), key), f"{output_dir}/{name}")
+        for name, key in [(DAILY_METRICS, "date"), (CATEGORY_METRICS, "issue_category")]
+    )
     return EtlOutput(processed, daily, by_category)
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from desklens import schema
+from desklens import schema, settings
 from desklens.functions import clock, measures, sla
 from desklens.operators import changes, marts
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import once_each, with_customer
+from desklens.operators.joins import is_skewed
 from desklens.operators.totals import summarize
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import TableError
@@ -86,7 +87,7 @@ class CurrentTickets(FeedTable):
 
     def initialize(self, export: DataFrame) -> None:
         if not self.table.commits:
-            self.table.upsert(changes.exported_versions(export))
+            _load(self.table, export, changes.exported_versions(export))
 
     def merge(self, feed: DataFrame) -> None:
         self.table.upsert(_newer_versions(self.table, feed, changes.TICKET_COLUMNS))
@@ -113,7 +114,7 @@ class CurrentProcessedTickets(FeedTable):
         )
         metrics = materialize(customer_metrics(outcomes))
         versions = enrich(changes.exported_versions(export), self._limits)
-        self.table.upsert(attach_customer_metrics(versions, metrics))
+        _load(self.table, export, attach_customer_metrics(versions, metrics))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the feed and refresh all tickets of the customers it affects, in one commit."""
@@ -158,7 +159,7 @@ class CurrentTotals(FeedTable):
         if not self.versions.commits:
             exported = changes.exported_versions(with_customer(export), _MEASURED)
             nothing = F.lit(None).cast(_MEASURED_VERSION["previous"].dataType)
-            self.versions.upsert(exported.withColumn("previous", nothing))
+            _load(self.versions, export, exported.withColumn("previous", nothing))
         self._catch_up()
 
     def merge(self, feed: DataFrame) -> None:
@@ -207,6 +208,17 @@ def _counts() -> Column:
     return ~F.col("deleted") & F.col("customer_id").isNotNull()
 
 
+def _load(table: KeyedTable, export: DataFrame, versions: DataFrame) -> None:
+    """Store the export's versions once each, in buckets if its ids are too many to broadcast."""
+    ids = measure(export.select("ticket_id"))
+    buckets = 0 if ids.fits_broadcast else settings.shuffle_partitions(export.sparkSession)
+    # One shuffle serves both the buckets and the removal of copies, unless some ticket has so
+    # many copies that they have to be merged before they are brought together.
+    if buckets and not is_skewed(ids.frame, ["ticket_id"]):
+        versions = versions.repartition(buckets, "ticket_id")
+    table.load(versions.distinct(), buckets)
+
+
 def _newer_versions(
     table: KeyedTable, feed: DataFrame, columns: Sequence[str], remember: Sequence[str] = ()
 ) -> DataFrame:

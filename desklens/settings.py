@@ -17,7 +17,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def hash_join_bytes(spark: SparkSession) -> int:
     """The largest measured size that a shuffle cuts into shares which fit in a task's memory."""
-    return _join_table_bytes(spark) * _shuffle_partitions(spark)
+    return _join_table_bytes(spark) * shuffle_partitions(spark)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -25,9 +25,14 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_pieces(spark: SparkSession) -> int:
     """Into how many pieces to cut skewed data, so that hashing loads partitions evenly."""
-    return _PIECES_PER_PARTITION * _shuffle_partitions(spark)
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def slice_rows(spark: SparkSession, all_rows: int) -> int:
@@ -37,7 +42,3 @@ def slice_rows(spark: SparkSession, all_rows: int) -> int:
 
 def _join_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(JOIN_TABLE_BYTES, str(64 * 1024 * 1024)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

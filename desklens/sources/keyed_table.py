@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from desklens.schema import columns
 from desklens.sources import files
+from desklens.sources.bucketed import read_bucketed, write_bucketed
 from desklens.sources.parquet import empty_table, write_table
 from desklens.sources.sized import Sized, measure
 
@@ -26,6 +27,7 @@ class _Folder(NamedTuple):
 
     first: int
     last: int
+    buckets: int = 0
 
 
 class KeyedTable:
@@ -80,13 +82,17 @@ class KeyedTable:
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one commit added or replaced."""
-        return self._present(self._scan([_Folder(commit, commit)]))
+        (own,) = (folder for folder in self._folders() if folder.first == folder.last == commit)
+        return self._present(self._scan([own]))
+
+    def load(self, rows: DataFrame, buckets: int = 0) -> None:
+        """Make the first commit. In ``buckets``, no later read has to shuffle it."""
+        self._commit(rows, _Folder(0, 0, buckets))
 
     def upsert(self, rows: DataFrame, remove: Column | bool = False) -> None:
         """Commit ``rows``, at most one per key. Keys whose row meets ``remove`` are deleted."""
         commit = self.commits
-        marks = F.lit(remove).alias("_removed"), F.lit(commit).cast("long").alias("_commit")
-        write_table(rows.select(*self._schema.names, *marks), self._locate(_Folder(commit, commit)))
+        self._commit(rows, _Folder(commit, commit), remove)
         self._merge_small_folders()
 
     def accumulate(self, rows: DataFrame, *merged: Column, remove: Column | bool = False) -> None:
@@ -109,13 +115,12 @@ class KeyedTable:
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Swap the stored rows ``old`` for ``new`` in one commit, writing only what differs."""
-        row = F.struct(*self._schema.names)
-        sides = old.select(*self._keys, row.alias("old")).unionByName(
-            new.select(*self._keys, row.alias("new")), allowMissingColumns=True
-        )
-        paired = sides.groupBy(self._keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        differences = paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-            F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("gone")
+        key, row = F.struct(*self._keys).alias("key"), F.struct(*self._schema.names)
+        before, after = old.select(key, row.alias("old")), new.select(key, row.alias("new"))
+        differences = (
+            before.join(after, "key", "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("gone"))
         )
         self.upsert(differences.select("row.*", "gone"), remove=F.col("gone"))
 
@@ -129,6 +134,10 @@ class KeyedTable:
         """Folders that a merged one has replaced. They are left in place for running readers."""
         return sorted(map(self._locate, set(self._folders()) - set(self._live_folders())))
 
+    def _commit(self, rows: DataFrame, folder: _Folder, remove: Column | bool = False) -> None:
+        marks = F.lit(remove).alias("_removed"), F.lit(folder.last).cast("long").alias("_commit")
+        self._write(rows.select(*self._schema.names, *marks), folder)
+
     def _merge_small_folders(self) -> None:
         """Keep the number of folders to read logarithmic in the number of commits.
 
@@ -141,9 +150,9 @@ class KeyedTable:
             self._merge_small_folders()
 
     def _merge(self, folders: Sequence[_Folder]) -> None:
-        merged = _Folder(folders[0].first, folders[-1].last)
+        merged = folders[0]._replace(last=folders[-1].last)
         rows = self._latest(self._scan(folders))
-        write_table(rows if merged.first else rows.where(~F.col("_removed")), self._locate(merged))
+        self._write(rows if merged.first else rows.where(~F.col("_removed")), merged)
 
     def _folders(self) -> list[_Folder]:
         names = files.finished_folders(self._spark, self._path)
@@ -157,12 +166,21 @@ class KeyedTable:
         return live
 
     def _locate(self, folder: _Folder) -> str:
-        return f"{self._path}/{folder.first:010d}-{folder.last:010d}"
+        return f"{self._path}/{folder.first:010d}-{folder.last:010d}-{folder.buckets}"
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        if folder.buckets:
+            write_bucketed(rows, self._locate(folder), self._keys, folder.buckets)
+        else:
+            write_table(rows, self._locate(folder))
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = StructType(self._schema.fields + _BOOKKEEPING)
         if not folders:
             return empty_table(self._spark, stored)
+        if buckets := folders[0].buckets:
+            bulk = read_bucketed(self._spark, self._locate(folders[0]), stored, self._keys, buckets)
+            return bulk.unionByName(self._scan(folders[1:]))
         return self._spark.read.schema(stored).parquet(*map(self._locate, folders))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

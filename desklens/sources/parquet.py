@@ -4,7 +4,7 @@ from itertools import permutations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
@@ -79,15 +79,20 @@ def read_stream(
     return reader.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path``, and mark it as complete once all of it is there.
+def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path`` and marks it as complete at the end.
 
     Anything other than a table is left alone, so that a mistyped path does no harm.
     """
     if files.holds_other_files(rows.sparkSession, path):
         raise TableError(f"{path} holds files that are not part of a table, so it is not replaced")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    return writer.format("parquet").mode("overwrite")
+
+
+def write_table(rows: DataFrame, path: str) -> None:
+    """Replace the table at ``path``."""
+    table_writer(rows, path).save(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

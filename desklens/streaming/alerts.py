@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 from desklens import schema
 from desklens.functions import clock, sla
 from desklens.operators import changes
+from desklens.operators.ranking import per_id
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import read_table, store
 from desklens.streaming.job import TableJob
@@ -36,7 +37,9 @@ class BreachAlerts(TableJob):
         due = (F.unix_seconds("creation_date") + limit).alias("due")
         filing = F.struct(*changes.CHANGE_ORDER, "customer_id", "priority", due)
         ended_at = F.least("resolution_date", F.when(changes.is_delete(), F.col("updated_at")))
-        tickets = stream.groupBy("ticket_id").agg(
+        tickets = per_id(
+            stream,
+            "ticket_id",
             F.min(F.when(changes.is_insert(), filing)).alias("filing"),
             F.min(F.unix_seconds(ended_at)).alias("ended"),
             F.max("updated_at").alias("updated_at"),

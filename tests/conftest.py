@@ -14,13 +14,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the full hour, to expose anything that leans on the session.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -74,7 +75,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Send small data down the paths for large data: salted joins and sliced windows."""
+    """Send small data down the paths for large data: salts, slices and buckets."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.MIN_SLICE_ROWS, 5)
 

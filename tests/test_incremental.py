@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from desklens import schema
+from desklens import schema, settings
 from desklens.operators.enrich import process
 from desklens.plans import incremental
 from desklens.queries import changes
@@ -28,7 +28,7 @@ def pairs(spark, values):
     return frame(spark, [{"key": key, "value": value} for key, value in values.items()], PAIRS)
 
 
-def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path):
+def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path, either_size):
     tickets = incremental.CurrentTickets(spark, f"{tmp_path}/tickets")
     processed = incremental.CurrentProcessedTickets(spark, f"{tmp_path}/processed")
     mart = incremental.CurrentDailyMetrics(spark, f"{tmp_path}/mart")
@@ -45,6 +45,12 @@ def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path):
     assert rows_of(processed.read()) == rows_of(process(tickets.read()))
 
 
+def test_an_export_without_floods_of_copies_is_bucketed_too(spark, small_dir, configure):
+    configure(settings.JOIN_TABLE_BYTES, 0)
+    current = changes.ticket_upsert(spark, small_dir)
+    assert_matches_sql(current, changes.CURRENT_TICKETS_SQL, small_dir)
+
+
 def test_a_late_older_change_does_not_bring_a_ticket_back(spark, tmp_path):
     tickets = incremental.CurrentTickets(spark, str(tmp_path))
     tickets.initialize(frame(spark, [ticket("T-1")]))

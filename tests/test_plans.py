@@ -7,7 +7,16 @@ import pytest
 from desklens.plans import etl
 from desklens.plans.backfill import DailyBackfill
 from desklens.plans.dashboard import Dashboard
-from desklens.queries import analysis, customers, dashboard, estimates, performance, sla, volume
+from desklens.queries import (
+    analysis,
+    changes,
+    customers,
+    dashboard,
+    estimates,
+    performance,
+    sla,
+    volume,
+)
 from desklens.queries.inputs import TICKETS, table_path
 from desklens.sources import parquet
 
@@ -37,14 +46,14 @@ def test_the_etl_scans_raw_tickets_twice_and_their_text_once(
     plans, write_table = {}, parquet.write_table
 
     def recording(rows, path):
-        plans[path.rpartition("/")[2]] = plan_of(rows)
+        plans[path] = plan_of(rows)
         write_table(rows, path)
 
     monkeypatch.setattr(parquet, "write_table", recording)
     etl.run_etl(spark, table_path(small_dir, TICKETS), str(tmp_path))
     raw_scans = [scan for plan in plans.values() for scan in scans_in(plan) if TICKETS in scan]
     assert ["description" in scan for scan in raw_scans] == [False, True]
-    assert "Exchange hashpartitioning" not in plans[etl.PROCESSED_TICKETS]
+    assert "Exchange hashpartitioning" not in plans[f"{tmp_path}/{etl.PROCESSED_TICKETS}"]
 
 
 @pytest.mark.parametrize(
@@ -75,6 +84,13 @@ def test_filters_reach_the_scan(spark, small_dir, tmp_path, plan_of):
     assert pushed_filters(plan_of(rows)) == "Or(EqualTo(priority,High),IsNull(priority))"
 
 
+def test_a_large_stored_table_is_never_shuffled(spark, small_dir, as_if_large, plan_of):
+    plan = plan_of(changes.ticket_upsert(spark, small_dir))
+    assert "Bucketed: true" in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_other_ticket_id"]
+    assert spark.catalog.listTables() == []
+
+
 def test_a_backfill_commit_reads_only_its_range_of_days(
     spark, small_dir, tmp_path, plan_of, monkeypatch
 ):

@@ -12,6 +12,7 @@ every_query = pytest.mark.parametrize("query", STATEMENTS, ids=attrgetter("__nam
 
 SIZE_AWARE = [
     etl.ticket_etl,
+    etl.daily_backfill_restart,
     changes.ticket_upsert,
     changes.incremental_processed_tickets,
     changes.ticket_status_history,
@@ -30,6 +31,7 @@ SIZE_AWARE = [
     customers.account_tree_rollup,
     links.incident_clusters,
     links.duplicate_chain_masters,
+    streams.stream_dashboard_kpis,
     streams.stream_pickup_times,
 ]
 
