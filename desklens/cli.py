@@ -17,6 +17,7 @@ from desklens.plans import etl, history, incremental, intake
 from desklens.plans.backfill import DailyBackfill
 from desklens.plans.dashboard import Dashboard
 from desklens.queries.catalog import available_queries, purpose
+from desklens.queries.inputs import check_tables
 from desklens.session import get_session
 from desklens.sources import parquet
 from desklens.streaming import alerts, feed, tickets
@@ -137,6 +138,7 @@ def _history(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply a load of the change feed to a stored table, which starts from the export."""
+    parquet.require_apart(spark, args.export, args.feed, args.output)
     target = _MERGE_TARGETS[args.table](spark, args.output)
     target.initialize(parquet.read_tickets(spark, args.export))
     target.merge(parquet.read_checked(spark, args.feed, schema.TICKET_UPDATE))
@@ -148,6 +150,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder."""
+    parquet.require_apart(spark, args.input, args.output)
     job_type, declared = _STREAM_JOBS[args.job]
     job = job_type(spark, args.output)
     if isinstance(job, feed.DashboardFigures):
@@ -186,6 +189,7 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
+    check_tables(spark, args.data)
     result = available_queries()[args.name](spark, args.data)
     if not args.output:
         return result
@@ -201,6 +205,11 @@ def _outcome(spark: SparkSession, args: Arguments) -> outcomes.Outcome:
     return _OUTCOMES[args.model](accounts)
 
 
+def _add_limits(command: argparse.ArgumentParser) -> None:
+    meaning = "the SLA hours of all priorities that have any, as in High=8,Low=48"
+    command.add_argument("--limits", type=_limits, default=sla.SLA_LIMITS, help=meaning)
+
+
 def _limits(text: str) -> sla.Limits:
     pairs = (pair.split("=") for pair in text.split(","))
     return {priority: int(hours) for priority, hours in pairs}
@@ -231,22 +240,17 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--end", type=_instant, default=datetime.now(UTC), help="ISO time")
     command(_load, "export", "raw")
-    with_limits = [
-        command(_etl, "raw", "output"),
-        command(_run, "export", "output"),
-        backfill := command(_backfill, "raw", "output"),
-    ]
-    for sub in with_limits:
-        sub.add_argument(
-            "--limits", type=_limits, default=sla.SLA_LIMITS, help="SLA hours, as in High=8,Low=48"
-        )
-    backfill.add_argument("--max-days", type=int, help="stop after so many days")
+    _add_limits(command(_etl, "raw", "output"))
     command(_analyze, "processed")
+    _add_limits(command(_run, "export", "output"))
     dashboard = command(_dashboard, "processed")
     dashboard.add_argument("--priority", action="append", help="show only these; may be repeated")
     command(_ingest, "inbox", "raw", "quarantine")
     command(_validate, "raw", "valid", "quarantine")
     command(_clean, "raw", "output")
+    backfill = command(_backfill, "raw", "output")
+    backfill.add_argument("--max-days", type=int, help="stop after so many days")
+    _add_limits(backfill)
     command(_history, "feed", "output")
     merge = command(_merge, "export", "feed", "output", table=list(_MERGE_TARGETS))
     merge.add_argument("--compact", action="store_true", help="then fold the table into one folder")

@@ -157,19 +157,22 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 
 def _hand_up(state: Sized, amounts: Sequence[str]) -> DataFrame:
-    """One pass of :func:`subtree_sums`.
+    """One pass of :func:`subtree_sums`: each node gives its sums to every stop of its climb.
 
-    Once nothing is ``moving``, the nodes ``still_reached`` by the last jump are exactly those
-    on cycles, and ``cycle`` is the least id on the cycle that a node leads to.
+    Beside the new sums and ``ancestor``, a node comes back with:
+
+    * ``still_reached``: some climb ended on it, so it may get more in the next pass;
+    * ``least_on_path``: the least id on the way to its ancestor;
+    * ``cycle``: that id as its first stop knew it;
+    * ``moving``: a climb passed it without any ending on it, or its least id fell.
+
+    Once nothing is moving, the nodes that are still reached and have an ancestor are exactly
+    those on cycles, and ``cycle`` is the least id on the cycle that a node leads to.
     """
     jumps = _jumps_per_pass(state)
-    stops, leasts = ([f"{name}_{jump}" for jump in range(jumps)] for name in ("stop", "least"))
-    upward = state.select(ancestor="node", beyond="ancestor", least_above="least_on_path")
-    rows = state.frame
-    for stop, least in zip(stops, leasts, strict=True):
-        rows = lookup(rows, upward, ["ancestor"], "left")
-        rows = rows.withColumnsRenamed({"ancestor": stop, "least_above": least})
-        rows = rows.withColumnRenamed("beyond", "ancestor")
+    stops = [f"stop_{jump}" for jump in range(jumps)]
+    leasts = [f"least_{jump}" for jump in range(jumps)]
+    rows = _climb(state, stops, leasts)
 
     least_on_path = F.least("least_on_path", *leasts)
     position = F.struct(
@@ -200,6 +203,17 @@ def _hand_up(state: Sized, amounts: Sequence[str]) -> DataFrame:
     )
 
 
+def _climb(state: Sized, stops: Sequence[str], leasts: Sequence[str]) -> DataFrame:
+    """Jump from ancestor to ancestor, noting each stop and its least id in the named columns."""
+    upward = state.select(ancestor="node", beyond="ancestor", least_above="least_on_path")
+    rows = state.frame
+    for stop, least in zip(stops, leasts, strict=True):
+        rows = lookup(rows, upward, ["ancestor"], "left")
+        rows = rows.withColumnsRenamed({"ancestor": stop, "least_above": least})
+        rows = rows.withColumnRenamed("beyond", "ancestor")
+    return rows
+
+
 def _jumps_per_pass(state: Sized) -> int:
     """Jumps through a broadcast table are nearly free; otherwise each one is a shuffle."""
     return 7 if state.fits_broadcast else 2

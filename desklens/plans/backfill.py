@@ -39,7 +39,8 @@ class DailyBackfill:
     """Processed tickets in ``<path>/tickets/date=<day>``, with a ledger of the complete days.
 
     A day enters the ledger only after its folder is written. A later run leaves the days in the
-    ledger untouched and replaces whatever a stopped run left of the others.
+    ledger untouched and replaces whatever a stopped run left of the others. All runs must get
+    the same input, or the customer totals of earlier days will be out of date.
     """
 
     def __init__(self, spark: SparkSession, path: str, limits: sla.Limits = sla.SLA_LIMITS):

@@ -8,7 +8,8 @@ from desklens.functions.clock import iana_zones_sql
 from desklens.operators.enrich import enrich
 from desklens.operators.filters import with_customer
 from desklens.plans import etl
-from desklens.sources.parquet import TABLE_SCHEMAS, read_stream, read_table
+from desklens.sources import files
+from desklens.sources.parquet import TABLE_SCHEMAS, read_checked, read_stream, read_table
 from desklens.sources.scratch import scratch_folder
 
 TICKETS = "support_tickets"
@@ -21,6 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Refuse a folder without tickets, or with a table whose missing column would read as null."""
+    for name, declared in TABLE_SCHEMAS.items():
+        if name == TICKETS or files.exists(spark, table_path(data_dir, name)):
+            read_checked(spark, table_path(data_dir, name), declared)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
     return read_table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

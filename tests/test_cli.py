@@ -5,7 +5,7 @@ import pytest
 from desklens import cli
 from desklens.queries.catalog import available_queries, purpose
 from desklens.queries.inputs import ACCOUNTS, FEED, TICKETS, table_path
-from tests.builders import rows_of
+from tests.builders import frame, rows_of, ticket
 
 
 @pytest.fixture
@@ -59,6 +59,13 @@ def test_a_query_is_stored_whole_however_little_is_printed(spark, desklens, tmp_
     assert len(rows_of(spark.read.parquet(str(tmp_path)))) == 7 * 24
 
 
+def test_a_query_refuses_a_table_that_lacks_a_column(spark, desklens, capsys, tmp_path):
+    frame(spark, [ticket("T-1")]).drop("priority").write.parquet(table_path(tmp_path, TICKETS))
+    with pytest.raises(SystemExit, match="1"):
+        desklens("query sla_by_priority {out}")
+    assert "lacks priority:string" in capsys.readouterr().err
+
+
 def test_help_explains_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
