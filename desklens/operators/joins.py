@@ -3,7 +3,7 @@
 Such a key is *salted*: its rows are dealt out over as many sub-keys as its share calls for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,20 @@ def lookup(
     return join_null_safe(salted, repeated, [*keys, "_salt"], how, only_if).drop("_salt")
 
 
+def condense_wanted(
+    rows: DataFrame, wanted: Sized, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step that leaves one row per key, for only the distinct keys in ``wanted``.
+
+    A few keys are picked out first, which keeps the others out of the step's shuffle. Many are
+    picked out afterwards, when no key has enough rows left to overload a task of the join.
+    """
+    keys = wanted.frame.columns
+    if wanted.fits_broadcast:
+        return condense(rows.join(wanted.join_side(), keys, "left_semi"))
+    return condense(rows).join(wanted.join_side(), keys)
+
+
 def salt(salts: Column) -> Column:
     """One of so many salts, from 0.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklens.operators.filters import once_each, present
+from desklens.operators.filters import present
 from desklens.operators.graphs import connected_components, follow_pointers
-from desklens.operators.joins import lookup
+from desklens.operators.joins import condense_wanted, lookup
 from desklens.sources.sized import Sized, materialize, measure
 
 DUPLICATE_OF = "duplicate_of"
@@ -55,9 +55,5 @@ def duplicate_chain_masters(links: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def _values_of(wanted: Sized, tickets: DataFrame, column: str) -> DataFrame:
     """One row per wanted ``ticket_id`` that has a value in ``column``."""
-    ids = wanted.select("ticket_id").join_side()
-    known = present(tickets, column)
-    if wanted.fits_broadcast:
-        return once_each(known.join(ids, "ticket_id", "left_semi"), column)
-    # Copies are merged before a shuffle join could pile them up in one task.
-    return once_each(known, column).join(ids, "ticket_id")
+    known = present(tickets, column).select("ticket_id", column)
+    return condense_wanted(known, wanted.select("ticket_id"), DataFrame.distinct)

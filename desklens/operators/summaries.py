@@ -24,8 +24,13 @@ def value_counts(tickets: DataFrame, column: str) -> DataFrame:
 
 
 def preview(tickets: DataFrame, count: int = 20) -> DataFrame:
-    """The first rows in the text order of their ids."""
-    return tickets.orderBy("ticket_id").limit(count)
+    """The first rows in the text order of their ids.
+
+    The last of those ids is found first, so that the scan of whole rows can skip most of the data.
+    """
+    first_ids = tickets.select("ticket_id").orderBy("ticket_id").limit(count)
+    last_id = first_ids.agg(F.max("ticket_id")).scalar()
+    return tickets.where(F.col("ticket_id") <= last_id).orderBy("ticket_id").limit(count)
 
 
 def dataset_statistics(tickets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from desklens.functions import clock, measures, sla
 from desklens.operators import changes, marts
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import once_each, with_customer
-from desklens.operators.joins import is_skewed
+from desklens.operators.joins import condense_wanted, is_skewed
 from desklens.operators.totals import summarize
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import TableError
@@ -126,9 +126,9 @@ class CurrentProcessedTickets(FeedTable):
         current = kept.unionByName(changed).where(_counts())
 
         # A ticket that moved affects the customer that it left as well.
-        affected = F.explode(F.array("customer_id", "previous.customer_id")).alias("customer_id")
-        affected = newer.select(affected).distinct()
-        metrics = materialize(customer_metrics(current).join(affected, "customer_id"))
+        either = F.explode(F.array("customer_id", "previous.customer_id")).alias("customer_id")
+        affected = measure(newer.select(either)).view(DataFrame.distinct)
+        metrics = materialize(condense_wanted(current, affected, customer_metrics))
         refreshed = attach_customer_metrics(current, metrics)
         dropped = changed.where(~_counts())
         self.table.upsert(refreshed.unionByName(dropped, allowMissingColumns=True))
