@@ -1,6 +1,6 @@
 """Learning the issue category from the description, by naive Bayes over its words."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from desklens.functions import text
 from desklens.models.holdout import held_out
 from desklens.operators.filters import once_each, present
 from desklens.operators.summaries import value_counts
+from desklens.sources.sized import materialize
 
 _WORD_SLOTS = 2**15
 _NO_ROUTE = "select *, cast(null as string) as predicted_category from __THIS__"
@@ -22,22 +23,33 @@ def fit_router(tickets: DataFrame, max_routes: int = 100) -> PipelineModel:
     however many stray labels the data holds.
     """
     labelled = present(tickets, "issue_category", "description").where(~held_out())
-    routes = [name for name, _ in value_counts(labelled, "issue_category").take(max_routes)]
+    routes = [category for category, _ in value_counts(labelled, "issue_category").take(max_routes)]
     if not routes:
         return PipelineModel([SQLTransformer(statement=_NO_ROUTE)])
 
     label = F.array_position(text.string_array(routes), F.col("issue_category")) - 1
     training = once_each(labelled.where(label >= 0), label.alias("label"), "description")
-    stages = [
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=text.WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=routes),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    split = RegexTokenizer(inputCol="description", outputCol="words", pattern=text.WORD, gaps=False)
+    encode = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    bayes = NaiveBayes(smoothing=0.1, weightCol="count", rawPredictionCol="", probabilityCol="")
+    classify = bayes.fit(encode.transform(_word_counts(split.transform(training))))
+    name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=routes)
+    return PipelineModel([split, encode, classify, name])
 
 
 def route(tickets: DataFrame, router: PipelineModel) -> DataFrame:
     """Each ticket that has a description, with the ``predicted_category`` that it suggests."""
     routed = router.transform(present(tickets, "description"))
     return once_each(routed, held_out().alias("held_out"), "issue_category", "predicted_category")
+
+
+def _word_counts(training: DataFrame) -> DataFrame:
+    """One-word examples, weighted by the tickets of a label that use the word.
+
+    These counts are all that naive Bayes needs, and far cheaper to encode than the tickets.
+    Its prior then follows a label's number of words rather than of tickets.
+    """
+    # The empty word keeps a label whose tickets have no words, and with it the labels' numbering.
+    word = F.explode(F.array_append(F.array_distinct("words"), "")).alias("word")
+    counts = materialize(training.select("label", word).groupBy("label", "word").count()).frame
+    return counts.withColumn("words", F.array("word"))

@@ -200,6 +200,16 @@ def test_equal_descriptions_get_one_known_route(spark, awkward_dir):
     assert (described.ticket_id.map(routes).groupby(described.description).nunique() == 1).all()
 
 
+def test_a_category_without_words_does_not_displace_the_others(spark):
+    texts = {"Billing": "???", "Login Issues": "password rejected", "Storage": "disk full"}
+    tickets = frame(spark, [ticket(c, issue_category=c, description=t) for c, t in texts.items()])
+    routed = routing.route(tickets, routing.fit_router(tickets))
+    assert rows_of(routed, "issue_category", "predicted_category")[1:] == [
+        ("Login Issues", "Login Issues"),
+        ("Storage", "Storage"),
+    ]
+
+
 @pytest.mark.parametrize("query", ALL_MODELS)
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
