@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from desklens import schema
 from desklens.operators import quality
 from desklens.operators.inbox import BAD_VALUE, MALFORMED, NO_TICKET_ID, OK, decode_messages
@@ -110,7 +112,8 @@ def test_valid_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_
 
 
 def test_a_flood_of_copies_is_quarantined_in_full(spark):
-    flood = spark.range(250_001).crossJoin(frame(spark, [ticket("T-1")])).drop("id")
+    copy = F.explode(F.sequence(F.lit(1), F.lit(250_001)))
+    flood = frame(spark, [ticket("T-1")]).withColumn("copy", copy).drop("copy")
     valid = quality.valid_tickets(flood)
     assert rows_of(valid, "ticket_id", "copies") == [("T-1", 250_001)]
     assert quality.quarantined_rows(flood, valid).count() == 250_000
