@@ -18,7 +18,7 @@ from desklens.functions import clock, measures, sla
 from desklens.operators import changes, marts
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
 from desklens.operators.filters import once_each, with_customer
-from desklens.operators.joins import condense_wanted, is_skewed
+from desklens.operators.joins import condense_wanted, is_skewed, lookup
 from desklens.operators.totals import summarize
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import TableError
@@ -114,7 +114,8 @@ class CurrentProcessedTickets(FeedTable):
         )
         metrics = materialize(customer_metrics(outcomes))
         versions = enrich(changes.exported_versions(export), self._limits)
-        _load(self.table, export, attach_customer_metrics(versions, metrics))
+        # The copies are still there, so the metrics' counts cannot tell which keys are frequent.
+        _load(self.table, export, lookup(versions, metrics, ["customer_id"]))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the feed and refresh all tickets of the customers it affects, in one commit."""
