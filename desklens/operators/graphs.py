@@ -65,7 +65,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
     ranked = edges.select("a", "b").withColumns(ranks)
-    local = ranked.mapInArrow(label_locally, "node string, leader string, rank long")
+    node_type = edges.schema["a"].dataType.simpleString()
+    local = ranked.mapInArrow(label_locally, f"node {node_type}, leader {node_type}, rank long")
     return local.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 

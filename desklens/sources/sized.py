@@ -75,14 +75,14 @@ def materialize(frame: DataFrame, **metrics: Column) -> Sized:
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
-    fields = (_bytes_of(field.name, field.dataType) for field in frame.schema)
+    fields = (_bytes_of(F.col(field.name), field.dataType) for field in frame.schema)
     row_bytes = F.lit(sum(fields, _FIELD_BYTES))
     return [F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes")]
 
 
-def _bytes_of(column: str, data_type: DataType) -> Column | int:
+def _bytes_of(column: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
-        fields = (_bytes_of(f"{column}.{field.name}", field.dataType) for field in data_type)
+        fields = (_bytes_of(column[field.name], field.dataType) for field in data_type)
         return sum(fields, 2 * _FIELD_BYTES)
     if isinstance(data_type, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(column)) + _FIELD_BYTES
