@@ -21,7 +21,7 @@ def join_null_safe(
     how: str = "inner",
     only_if: Sequence[Column] = (),
 ) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The keys appear once."""
+    """An inner, left, semi or anti join in which null matches null. The keys appear once."""
     renamed = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), [*same_keys, *only_if], how)

@@ -12,12 +12,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size that is broadcast; negative if broadcasts are turned off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return _join_table_bytes(spark)
+    return join_table_bytes(spark)
 
 
 def hash_join_bytes(spark: SparkSession) -> int:
     """The largest measured size that a shuffle cuts into shares which fit in a task's memory."""
-    return _join_table_bytes(spark) * shuffle_partitions(spark)
+    return join_table_bytes(spark) * shuffle_partitions(spark)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -40,5 +40,6 @@ def slice_rows(spark: SparkSession, all_rows: int) -> int:
     return max(min_slice_rows(spark), all_rows // shuffle_pieces(spark))
 
 
-def _join_table_bytes(spark: SparkSession) -> int:
+def join_table_bytes(spark: SparkSession) -> int:
+    """The most that one task may hold of a join table."""
     return int(spark.conf.get(JOIN_TABLE_BYTES, str(64 * 1024 * 1024)))

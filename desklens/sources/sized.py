@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from desklens import settings
 from desklens.sources.parquet import store
@@ -19,7 +19,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with its row count and the bytes that it takes in memory, arrays aside."""
+    """A DataFrame with its row count and the bytes that it takes in memory."""
 
     frame: DataFrame
     rows: int
@@ -84,6 +84,10 @@ def _bytes_of(column: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         fields = (_bytes_of(column[field.name], field.dataType) for field in data_type)
         return sum(fields, 2 * _FIELD_BYTES)
+    if isinstance(data_type, ArrayType):
+        start = F.lit(2 * _FIELD_BYTES).cast("long")
+        added = F.aggregate(column, start, lambda n, x: n + _bytes_of(x, data_type.elementType))
+        return F.coalesce(added, F.lit(_FIELD_BYTES))
     if isinstance(data_type, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(column)) + _FIELD_BYTES
     return _FIELD_BYTES
