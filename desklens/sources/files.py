@@ -27,6 +27,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def encoded_uri(spark: SparkSession, path: str) -> str:
+    """:func:`full_uri` with special characters escaped, as libraries other than Hadoop need it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def holds_other_files(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at ``path`` that a Spark write would not have left there."""
     file_system, location = _resolve(spark, path)
