@@ -141,7 +141,7 @@ def _as_filed(tickets: DataFrame, accounts: DataFrame, actual: Column) -> DataFr
     """Examples whose traits are known at the moment of filing."""
     filed = once_each(tickets, "customer_id", *_LABELS, "creation_date", actual.alias("actual"))
     return with_traits(
-        with_support_plan(filed, accounts),
+        with_support_plan(filed, accounts, raw=tickets),
         category=F.col("issue_category"),
         priority=F.col("priority"),
         plan=F.col("support_plan"),

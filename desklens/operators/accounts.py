@@ -1,4 +1,8 @@
-"""Account details on tickets."""
+"""Account details on tickets.
+
+Where the tickets come out of a shuffle, pass the ``raw`` ones too. Frequent customers are then
+found among those, and the shuffle runs only once.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -7,14 +11,18 @@ from desklens.operators.joins import lookup
 from desklens.sources.sized import measure
 
 
-def with_support_plan(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
+def with_support_plan(
+    tickets: DataFrame, accounts: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
     """Add the ``support_plan`` of each row's customer; null without an account."""
     plans = measure(accounts.select("customer_id", "support_plan"))
-    return lookup(tickets, plans, ["customer_id"], "left")
+    return lookup(tickets, plans, ["customer_id"], "left", sampled=raw)
 
 
-def with_time_zone(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
+def with_time_zone(
+    tickets: DataFrame, accounts: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
     """Add the ``time_zone`` of each row's customer; ``UTC`` without a usable one."""
     zone = clock.zone_or_utc("time_zone").alias("time_zone")
     zones = measure(accounts.select("customer_id", zone))
-    return lookup(tickets, zones, ["customer_id"], "left").fillna({"time_zone": "UTC"})
+    return lookup(tickets, zones, ["customer_id"], "left", sampled=raw).fillna({"time_zone": "UTC"})

@@ -145,7 +145,7 @@ def business_hours_sla(
     timed = filters.once_each(
         filters.resolved(tickets), "customer_id", "priority", "creation_date", "resolution_date"
     )
-    local = with_time_zone(timed, accounts).withColumns(
+    local = with_time_zone(timed, accounts, raw=tickets).withColumns(
         {
             "start": clock.wall_clock("creation_date", F.col("time_zone")),
             "end": clock.wall_clock("resolution_date", F.col("time_zone")),

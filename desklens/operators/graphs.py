@@ -72,7 +72,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: Sized) -> DataFrame:
     """The distinct edges between different leaders."""
-    moved = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+    moved = _relabel(_relabel(edges, "a", leaders), "b", leaders, sampled=edges)
+    moved = moved.where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -81,9 +82,12 @@ def _compose(later: Sized, earlier: Sized) -> Sized:
     return earlier.view(lambda leaders: _relabel(leaders, "leader", later))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, leaders: Sized, sampled: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    found = lookup(rows, leaders.select(**{column: "node"}, _leader="leader"), [column], "left")
+    by_node = leaders.select(**{column: "node"}, _leader="leader")
+    found = lookup(rows, by_node, [column], "left", sampled=sampled)
     return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -112,8 +116,8 @@ def _advance(state: Sized) -> DataFrame:
     """Move each unfinished pointer on to where its target points."""
     onward = state.select(target="node", next_target="target", more_hops="hops", next_done="done")
     rows = state.frame.where(~F.col("done"))
-    for _ in range(_jumps_per_pass(state)):
-        rows = lookup(rows, onward, ["target"], "left").select(
+    for jump in range(_jumps_per_pass(state)):
+        rows = lookup(_ready_for(jump, rows, state), onward, ["target"], "left").select(
             "node",
             F.coalesce("next_target", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
@@ -208,13 +212,18 @@ def _climb(state: Sized, stops: Sequence[str], leasts: Sequence[str]) -> DataFra
     """Jump from ancestor to ancestor, noting each stop and its least id in the named columns."""
     upward = state.select(ancestor="node", beyond="ancestor", least_above="least_on_path")
     rows = state.frame
-    for stop, least in zip(stops, leasts, strict=True):
-        rows = lookup(rows, upward, ["ancestor"], "left")
+    for jump, (stop, least) in enumerate(zip(stops, leasts, strict=True)):
+        rows = lookup(_ready_for(jump, rows, state), upward, ["ancestor"], "left")
         rows = rows.withColumnsRenamed({"ancestor": stop, "least_above": least})
         rows = rows.withColumnRenamed("beyond", "ancestor")
     return rows
 
 
+def _ready_for(jump: int, rows: DataFrame, state: Sized) -> DataFrame:
+    """Store the result of a shuffled jump, which the next one reads twice: to sample and to join."""
+    return materialize(rows).frame if jump and not state.fits_broadcast else rows
+
+
 def _jumps_per_pass(state: Sized) -> int:
     """Jumps through a broadcast table are nearly free; otherwise each one is a shuffle."""
     return 7 if state.fits_broadcast else 2

@@ -36,17 +36,22 @@ def lookup(
     *,
     only_if: Sequence[Column] = (),
     row_counts: str | None = None,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_null_safe` of ``rows``, however skewed, and a table with few rows per key.
 
     A small table is broadcast. Beyond that the join shuffles, with frequent keys salted. Their
-    shares are estimated from a sample of ``rows``, unless the table has a column of
-    ``row_counts`` per key. The sample only balances the work; the result is exact.
+    shares come from the table's column ``row_counts``, or else from a sample of ``rows``. If those
+    are costly, name a cheap frame with much the same keys to be ``sampled`` instead. The shares
+    only balance the work; the result is exact.
     """
     plain = join_null_safe(rows, table.join_side(), keys, how, only_if)
     if table.fits_broadcast:
         return plain
-    counts = table.select(*keys, count=row_counts).frame if row_counts else _estimate(rows, keys)
+    if row_counts:
+        counts = table.select(*keys, count=row_counts).frame
+    else:
+        counts = _estimate(rows if sampled is None else sampled, keys)
     if not (frequent := _frequent_keys(counts, keys)).rows:
         return plain
 
