@@ -1,6 +1,6 @@
 """Forecasting daily ticket volume."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from desklens.functions import clock
@@ -10,13 +10,16 @@ from desklens.sources.sized import materialize
 
 # Days with more than this many times the usual volume are outages, not a guide to the future.
 _OUTAGE_FACTOR = 1.5
+# A longer silence of the whole desk is a gap in its records rather than a lack of demand.
+_LONGEST_LULL_DAYS = 28
 
 
-def volume_forecast(tickets: DataFrame, horizon: int = 14, history_days: int = 364) -> DataFrame:
+def volume_forecast(tickets: DataFrame, horizon: int = 14, half_life_days: int = 364) -> DataFrame:
     """Daily tickets per category for the next ``horizon`` days, and a backtest on the last ones.
 
-    A forecast is the category's level times the desk's weekday pattern and linear trend, fitted
-    on up to ``history_days`` before the backtest. The backtest is fitted only on those.
+    A forecast is the category's level times the desk's weekday pattern and linear trend. It is
+    fitted on all history, in which a day counts half as much for every ``half_life_days`` of its
+    age. The backtest is fitted only on the days before it.
     """
     day = F.unix_date(clock.utc_date("creation_date")).alias("day")
     filed = once_each(present(tickets, "creation_date"), "issue_category", day)
@@ -25,18 +28,24 @@ def volume_forecast(tickets: DataFrame, horizon: int = 14, history_days: int = 3
         last=F.zeroifnull(F.max("day")),
     )
     last = daily.metrics["last"]
-    # History begins with its first ticket, so a stray ancient date adds no run of empty days.
-    recent = daily.frame.where(F.col("day") > last - horizon - history_days)
-    first = recent.agg(F.zeroifnull(F.min("day"))).first()[0]
-
-    days = F.sequence(F.lit(min(first, last - horizon + 1)), F.lit(last + horizon))
-    calendar = daily.frame.select("issue_category").distinct().withColumn("day", F.explode(days))
+    after_a_ticket = F.explode(F.sequence("day", F.col("day") + _LONGEST_LULL_DAYS))
+    recorded = daily.frame.select("day").distinct().select(after_a_ticket.alias("day"))
+    reported = F.sequence(F.lit(last - horizon + 1), F.lit(last + horizon))
+    # The calendar bounds the number of days, so they fit in one array.
+    calendar = (
+        daily.frame.select("issue_category")
+        .distinct()
+        .withColumn("days", recorded.agg(F.collect_set("day")).scalar())
+        .select("issue_category", F.explode(F.array_union("days", reported)).alias("day"))
+        .join(recorded.distinct().withColumn("recorded", F.lit(True)), "day", "left")
+    )
+    known = F.col("recorded") & (F.col("ahead") <= 0)
     runs = (
         join_null_safe(calendar, daily.frame, ["issue_category", "day"], "left")
         .fillna(0, "actual")
         .withColumn("cutoff", F.explode(F.lit([last - horizon, last])))
         .withColumn("ahead", F.col("day") - F.col("cutoff"))
-        .withColumn("known", F.col("day").between(first, F.col("cutoff")))
+        .withColumn("weight", F.when(known, F.pow(2, F.col("ahead") / half_life_days)))
     )
     backtest = F.col("cutoff") < last
     return (
@@ -53,31 +62,31 @@ def volume_forecast(tickets: DataFrame, horizon: int = 14, history_days: int = 3
 
 
 def _extrapolate(runs: DataFrame) -> DataFrame:
-    """Add a ``forecast`` to a grid of categories and days, from each cutoff's ``known`` days."""
+    """Add a ``forecast`` to a grid of categories and days, from the days that have a ``weight``."""
     weekday = F.pmod("day", 7)
     desk = Window.partitionBy("cutoff")
     on_weekday = Window.partitionBy("cutoff", weekday)
     in_category = Window.partitionBy("cutoff", "issue_category")
     alike = Window.partitionBy("cutoff", "issue_category", weekday)
 
-    known, ahead, usual = F.col("known"), F.col("ahead"), F.col("usual")
+    weight, ahead, usual = F.col("weight"), F.col("ahead"), F.col("usual")
+    volume, level = F.col("volume"), F.col("steady")
+
+    def mean(value: Column, days: WindowSpec) -> Column:
+        return F.try_divide(F.sum(weight * value).over(days), F.sum(weight).over(days))
+
     ceiling = _OUTAGE_FACTOR * usual + 3 * F.sqrt(usual)
-    calm = runs.withColumn("usual", F.avg(F.when(known, F.col("actual"))).over(alike))
-    calm = calm.withColumn("volume", F.when(known, F.least("actual", ceiling)))
+    calm = runs.withColumn("usual", mean(F.col("actual"), alike))
+    calm = calm.withColumn("volume", F.least("actual", ceiling))
 
-    overall = F.avg("volume").over(desk)
-    season = F.coalesce(F.try_divide(F.avg("volume").over(on_weekday), overall), F.lit(1.0))
-    steady = calm.withColumn("season", season).withColumn(
-        "steady", F.avg("volume").over(in_category) * F.col("season")
-    )
+    season = F.coalesce(F.try_divide(mean(volume, on_weekday), mean(volume, desk)), F.lit(1.0))
+    steady = calm.withColumn("steady", mean(volume, in_category) * season)
 
     # Least squares for: volume = steady * (1 + growth * days from the middle of the history).
-    weight = F.when(known, F.col("steady"))
-    middle = F.try_divide(F.sum(weight * ahead).over(desk), F.sum(weight).over(desk))
+    middle = F.try_divide(mean(level * ahead, desk), mean(level, desk))
     offset = F.col("offset")
     growth = F.try_divide(
-        F.sum((F.col("volume") - weight) * offset).over(desk),
-        F.sum(weight * offset * offset).over(desk),
+        mean((volume - level) * offset, desk), mean(level * offset * offset, desk)
     )
     forecast = F.col("steady") * (1 + F.zeroifnull(growth * offset))
     centred = steady.withColumn("offset", ahead - middle)

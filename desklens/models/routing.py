@@ -1,55 +1,110 @@
-"""Learning the issue category from the description, by naive Bayes over its words."""
+"""Learning the issue category from the description, by naive Bayes over its words.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
-from pyspark.sql import DataFrame
+The model is two tables, and tickets are scored by joining them, so it takes any number of words
+and categories. Weights are whole numbers, which add up to the same score in any order.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions import text
 from desklens.models.holdout import held_out
 from desklens.operators.filters import once_each, present
-from desklens.operators.summaries import value_counts
-from desklens.sources.sized import materialize
+from desklens.operators.joins import lookup
+from desklens.sources.parquet import write_table
+from desklens.sources.sized import Sized, materialize, measure
 
-_WORD_SLOTS = 2**15
-_NO_ROUTE = "select *, cast(null as string) as predicted_category from __THIS__"
+# A word speaks for a category only if the category has this share of the word's tickets. A stray
+# label thus draws tickets by words of its own, not by everyday words that it has by chance.
+_MIN_SHARE = 0.01
+_UNITS_PER_NAT = 10_000
 
 
-def fit_router(tickets: DataFrame, max_routes: int = 100) -> PipelineModel:
-    """Learn from the tickets that are not held out. The result is saved like any Spark model.
+@dataclass(frozen=True)
+class Router:
+    """Each ``category`` with its log ``prior``, and the ``weight`` that a ``word`` adds to it."""
 
-    It chooses among the ``max_routes`` most frequent categories, which keeps its size fixed
-    however many stray labels the data holds.
-    """
-    labelled = present(tickets, "issue_category", "description").where(~held_out())
-    routes = [category for category, _ in value_counts(labelled, "issue_category").take(max_routes)]
-    if not routes:
-        return PipelineModel([SQLTransformer(statement=_NO_ROUTE)])
+    priors: Sized
+    evidence: Sized
+
+    def save(self, path: str) -> None:
+        """Replace the model in a folder."""
+        write_table(self.priors.frame, f"{path}/priors")
+        write_table(self.evidence.frame, f"{path}/evidence")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Router:
+        """Read a model that :meth:`save` wrote."""
+        return cls(*(measure(spark.read.parquet(f"{path}/{n}")) for n in ("priors", "evidence")))
 
-    label = F.array_position(text.string_array(routes), F.col("issue_category")) - 1
-    training = once_each(labelled.where(label >= 0), label.alias("label"), "description")
-    split = RegexTokenizer(inputCol="description", outputCol="words", pattern=text.WORD, gaps=False)
-    encode = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    bayes = NaiveBayes(smoothing=0.1, weightCol="count", rawPredictionCol="", probabilityCol="")
-    classify = bayes.fit(encode.transform(_word_counts(split.transform(training))))
-    name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=routes)
-    return PipelineModel([split, encode, classify, name])
 
+def fit_router(tickets: DataFrame) -> Router:
+    """Learn from the tickets that have a category and are not held out."""
+    labelled = present(tickets, "issue_category", "description").where(~held_out())
+    # One pass counts each category's words and, under a null word, the category's tickets.
+    word = F.explode(F.array_append(_distinct_words(), None)).alias("word")
+    counts = materialize(
+        once_each(labelled, F.col("issue_category").alias("category"), "description")
+        .select("category", word)
+        .groupBy("category", "word")
+        .count(),
+        tickets=F.sum(F.when(F.col("word").isNull(), F.col("count"))),
+    )
+    count, share, uses = F.col("count"), F.col("share"), F.col("uses")
+    by_category = counts.frame.where(F.col("word").isNull())
+    shares = materialize(
+        by_category.select("category", (count / counts.metrics["tickets"]).alias("share"))
+    )
+    by_word = counts.view(lambda rows: rows.groupBy("word").agg(F.sum(count).alias("uses")))
+    pairs = lookup(present(counts.frame, "word"), by_word, ["word"], row_counts="uses")
 
-def route(tickets: DataFrame, router: PipelineModel) -> DataFrame:
-    """Each ticket that has a description, with the ``predicted_category`` that it suggests."""
-    routed = router.transform(present(tickets, "description"))
-    return once_each(routed, held_out().alias("held_out"), "issue_category", "predicted_category")
+    # How much likelier the word makes the category, had one more ticket used it without a lean.
+    lift = (count + share) / (uses + 1) / share
+    evidence = (
+        lookup(pairs.where(count >= _MIN_SHARE * uses), shares, ["category"])
+        .select("word", "category", _in_units(lift).alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+    return Router(shares.select("category", _in_units(share).alias("prior")), materialize(evidence))
 
 
-def _word_counts(training: DataFrame) -> DataFrame:
-    """One-word examples, weighted by the tickets of a label that use the word.
+def route(tickets: DataFrame, router: Router) -> DataFrame:
+    """Each ticket that has a description, with the ``predicted_category`` that it suggests.
 
-    These counts are all that naive Bayes needs, and far cheaper to encode than the tickets.
-    Its prior then follows a label's number of words rather than of tickets.
+    That is the best of the categories for which any of its words speak, or else the most frequent.
     """
-    # The empty word keeps a label whose tickets have no words, and with it the labels' numbering.
-    word = F.explode(F.array_append(F.array_distinct("words"), "")).alias("word")
-    counts = materialize(training.select("label", word).groupBy("label", "word").count()).frame
-    return counts.withColumn("words", F.array("word"))
+    keys = ["ticket_id", "issue_category"]
+    described = present(tickets, "description").select(*keys, "description")
+
+    def words_of(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, F.explode_outer(_distinct_words()).alias("word"))
+
+    # The shuffle that removes copies also serves both aggregates, unless the model is large.
+    words = words_of(described.dropDuplicates(["ticket_id"]))
+    weighed = lookup(words, router.evidence, ["word"], "left", sampled=words_of(described))
+    sums = weighed.groupBy(*keys, "category").agg(F.sum("weight").alias("weight"))
+    best = F.max_by("category", F.struct(F.col("weight") + F.col("prior"), "category"))
+    most_frequent = router.priors.frame.agg(F.max_by("category", F.struct("prior", "category")))
+    return (
+        lookup(sums, router.priors, ["category"], "left")
+        .groupBy(*keys)
+        .agg(best.alias("best"))
+        .select(
+            "ticket_id",
+            held_out().alias("held_out"),
+            "issue_category",
+            F.coalesce("best", most_frequent.scalar()).alias("predicted_category"),
+        )
+    )
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(text.words("description"))
+
+
+def _in_units(ratio: Column) -> Column:
+    return F.round(F.log(ratio) * _UNITS_PER_NAT).cast("long")

@@ -1,21 +1,21 @@
 """Recurring problem themes in ticket descriptions.
 
 Tickets are short, and most of their words are greetings, pleas and sign-offs, so clustering
-whole texts finds manners rather than problems. Themes are grown from *key phrases* instead:
-recurring word pairs that go with some categories and not with others.
+whole texts finds manners rather than problems. Themes are grown from *telling words* instead:
+recurring words that go with some categories and not with others.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.functions import measures, sla, text
 from desklens.operators.filters import once_each, present
 from desklens.operators.joins import join_null_safe, lookup
-from desklens.operators.ranking import first_per_group
+from desklens.operators.ranking import first_per_group, per_id
 from desklens.sources.sized import Sized, materialize
 
-_MIN_PHRASE_TICKETS = 5
+_MIN_WORD_TICKETS = 5
 _MIN_DIVERGENCE = 0.3
 _CHANCE_LOG_ODDS = 10
 # A word is typical of a theme if this share of its tickets use it, this much more than others do.
@@ -23,80 +23,99 @@ _TYPICAL_SHARE = 0.2
 _TYPICAL_LIFT = 3
 
 
-def description_topics(
-    enriched: DataFrame, max_phrases: int = 2000, words_per_topic: int = 8
-) -> DataFrame:
-    """Themes with their key phrase, typical words, main category, volume and breach rate.
+def description_topics(enriched: DataFrame, words_per_topic: int = 8) -> DataFrame:
+    """Themes with their name, typical words, main category, volume and breach rate.
 
-    A ticket belongs to the theme of its most common key phrase, so phrases that always occur
-    together give a single theme. Tickets without one share the row whose ``topic`` is null.
+    A ticket belongs to the theme of its weightiest telling word, whatever follows that word. The
+    theme is named after the word, together with a neighbour in the same clause if most of its
+    tickets have that one. Tickets without a telling word share the row whose ``topic`` is null.
     """
     breached = sla.is_breached().alias("breached")
     described = present(enriched, "description")
-    described = once_each(described, "issue_category", breached, "description")
-    all_words = described.withColumn("all_words", text.words("description"))
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    worded = materialize(remover.transform(all_words).select("issue_category", "breached", "words"))
-    assigned = _assign_topics(worded.frame, _key_phrases(worded, max_phrases))
-
-    # One pass counts each theme's words and, under a null word, the theme's tickets.
-    word = F.explode(F.array_append(F.array_distinct("words"), None)).alias("word")
+    tickets = materialize(once_each(described, "issue_category", breached, "description"))
+    vocabulary = _vocabulary(tickets)
+    assigned = _assign_topics(tickets.frame, vocabulary)
+
+    # One pass counts each theme's words and phrases and, under a null word, the theme's tickets.
+    terms = F.array_append(F.array_union(_content_words(), _phrases_with(F.col("topic"))), None)
     category = F.when(F.col("word").isNull(), F.col("issue_category")).alias("issue_category")
     counts = materialize(
-        assigned.select("topic", "issue_category", "breached", word)
+        assigned.select("topic", "issue_category", "breached", F.explode(terms).alias("word"))
         .groupBy("topic", "word", category)
-        .agg(F.count("*").alias("tickets"), F.count_if("breached").alias("breaches"))
-    ).frame
-    themes = _themes(counts.where(F.col("word").isNull()), worded.rows)
-    typical = _typical_words(present(counts, "word"), themes, words_per_topic)
-    return join_null_safe(themes, typical, ["topic"], "left").select(
-        "topic", "typical_words", *themes.columns[1:]
+        .agg(F.count("*").alias("uses"), F.count_if("breached").alias("breaches"))
+    )
+    themes = counts.view(lambda rows: _themes(rows.where(F.col("word").isNull()), tickets.rows))
+    used = present(counts.frame, "topic", "word").select("topic", "word", "uses")
+    used = lookup(used, themes, ["topic"])
+
+    is_phrase = F.col("word").contains(" ")
+    typical = _typical_words(lookup(used.where(~is_phrase), vocabulary, ["word"]), words_per_topic)
+    usual = used.where(is_phrase & (2 * F.col("uses") > F.col("tickets")))
+    names = usual.groupBy("topic").agg(F.max_by("word", F.struct("uses", "word")).alias("name"))
+    named = join_null_safe(themes.frame, names, ["topic"], "left")
+    return join_null_safe(named, typical, ["topic"], "left").select(
+        F.coalesce("name", "topic").alias("topic"), "typical_words", *themes.frame.columns[1:]
     )
 
 
-def _with_phrases(worded: DataFrame) -> DataFrame:
-    return NGram(n=2, inputCol="words", outputCol="phrases").transform(worded)
+def _content_words() -> Column:
+    """The distinct words of the description, other than English stop words."""
+    stop_words = text.string_array(StopWordsRemover.loadDefaultStopWords("english"))
+    return F.array_except(text.words("description"), stop_words)
+
+
+def _phrases_with(word: Column) -> Column:
+    """The pairs of the word and a neighbour from which nothing but a space parts it."""
+    overlapping_pairs = rf"(?<!\p{{L}})(?=({text.WORD} {text.WORD}))"
+    pairs = F.regexp_extract_all(F.lower("description"), F.lit(overlapping_pairs), 1)
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+
+    def wanted(pair: Column) -> Column:
+        first, second = F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1)
+        neighbour = F.when(first == word, second).when(second == word, first)
+        return ~neighbour.isin(stop_words)
+
+    return F.filter(pairs, wanted)
 
 
-def _key_phrases(worded: Sized, count: int) -> list[str]:
-    """The most common phrases whose tickets spread over the categories unlike all tickets do.
+def _vocabulary(tickets: Sized) -> Sized:
+    """Each ``word`` with ``all_uses``, its number of tickets, and a ``weight`` if it is telling.
 
-    Unlikeness is Kullback-Leibler divergence. With a single category, all phrases qualify.
+    That is when its tickets spread over the categories unlike all tickets do, by Kullback-Leibler
+    divergence. With a single category, all recurring words qualify.
     """
-    tickets = worded.frame.withColumnRenamed("issue_category", "category")
-    share = (F.count("*") / worded.rows).alias("share")
-    shares = materialize(tickets.groupBy("category").agg(share))
-    phrase = F.explode(F.array_distinct("phrases")).alias("phrase")
-    uses = _with_phrases(tickets).select("category", phrase).groupBy("phrase", "category").count()
+    share = (F.count("*") / tickets.rows).alias("share")
+    shares = materialize(tickets.frame.groupBy("issue_category").agg(share))
+    words = tickets.frame.select("issue_category", F.explode(_content_words()).alias("word"))
 
     own, total = F.col("count"), F.sum("count")
-    # A rare phrase diverges by chance alone, so what chance can explain is taken off.
+    # A rare word diverges by chance alone, so what chance can explain is taken off.
     by_chance = (F.count("*") + _CHANCE_LOG_ODDS) / total
     divergence = F.sum(own * F.log(own / F.col("share"))) / total - F.log(total) - by_chance
-    ranked = (
-        lookup(uses, shares, ["category"])
-        .groupBy("phrase")
-        .agg(total.alias("tickets"), (divergence >= _MIN_DIVERGENCE).alias("telling"))
-        .where((F.col("tickets") >= _MIN_PHRASE_TICKETS) & (F.col("telling") | (shares.rows == 1)))
-        .orderBy(F.desc("tickets"), "phrase")
+    if shares.rows == 1:
+        divergence = F.lit(1.0)
+    telling = (total >= _MIN_WORD_TICKETS) & (divergence >= _MIN_DIVERGENCE)
+    weight = F.when(telling, F.round(total * divergence * divergence, 3))
+    return materialize(
+        lookup(words.groupBy("word", "issue_category").count(), shares, ["issue_category"])
+        .groupBy("word")
+        .agg(total.alias("all_uses"), weight.alias("weight"))
     )
-    return [row.phrase for row in ranked.take(count)]
 
 
-def _assign_topics(worded: DataFrame, key_phrases: list[str]) -> DataFrame:
-    """Add ``topic``: the earliest of the key phrases that the ticket has."""
-    if not key_phrases:
-        return worded.withColumn("topic", F.lit(None).cast("string"))
-    finder = CountVectorizerModel.from_vocabulary(key_phrases, "phrases", "found")
-    first_found = F.array_min(F.unwrap_udt("found")["indices"])
-    topic = F.get(text.string_array(key_phrases), first_found)
-    return finder.transform(_with_phrases(worded)).withColumn("topic", topic)
+def _assign_topics(tickets: DataFrame, vocabulary: Sized) -> DataFrame:
+    """Add ``topic``: the ticket's telling word of the greatest weight."""
+    telling = vocabulary.view(lambda words: present(words, "weight"))
+    words = tickets.select("ticket_id", F.explode(text.words("description")).alias("word"))
+    found = lookup(words, telling, ["word"], row_counts="all_uses")
+    topic = F.min_by("word", F.struct(-F.col("weight"), "word")).alias("topic")
+    return tickets.join(per_id(found, "ticket_id", topic), "ticket_id", "left")
 
 
 def _themes(by_category: DataFrame, all_tickets: int) -> DataFrame:
-    tickets, breaches = F.sum("tickets"), F.sum("breaches")
+    tickets, breaches = F.sum("uses"), F.sum("breaches")
     return by_category.groupBy("topic").agg(
-        F.max_by("issue_category", F.struct("tickets", "issue_category")).alias("main_category"),
+        F.max_by("issue_category", F.struct("uses", "issue_category")).alias("main_category"),
         tickets.alias("tickets"),
         measures.percent(tickets, F.lit(all_tickets)).alias("share_pct"),
         breaches.alias("sla_breaches"),
@@ -104,18 +123,13 @@ def _themes(by_category: DataFrame, all_tickets: int) -> DataFrame:
     )
 
 
-def _typical_words(word_counts: DataFrame, themes: DataFrame, count: int) -> DataFrame:
+def _typical_words(used: DataFrame, count: int) -> DataFrame:
     """Each theme's typical words as one text, the most exclusive to the theme first."""
-    uses = F.col("uses")
-    # A word has at most one row per theme, and there are no more themes than key phrases.
-    exclusive_pct = measures.percent(uses, F.sum(uses).over(Window.partitionBy("word")))
-    candidates = (
-        word_counts.select("topic", "word", F.col("tickets").alias("uses"))
-        .withColumn("exclusive_pct", exclusive_pct)
-        .join(F.broadcast(themes), "topic")
-        .where(uses >= _TYPICAL_SHARE * F.col("tickets"))
-        .where(F.col("exclusive_pct") >= F.least(_TYPICAL_LIFT * F.col("share_pct"), F.lit(90)))
+    exclusive_pct = measures.percent("uses", "all_uses")
+    candidates = used.where(
+        (F.col("uses") >= _TYPICAL_SHARE * F.col("tickets"))
+        & (exclusive_pct >= F.least(_TYPICAL_LIFT * F.col("share_pct"), F.lit(90)))
     )
-    best = first_per_group(candidates, ["topic"], [F.desc("exclusive_pct"), "word"], count)
+    best = first_per_group(candidates, ["topic"], [exclusive_pct.desc(), "word"], count)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return best.groupBy("topic").agg(F.concat_ws(", ", in_order).alias("typical_words"))

@@ -3,6 +3,9 @@
 *Examples* are rows with a ``customer_id``, text columns named ``trait_...`` and, for fitting, an
 ``outcome``. Traits are categorical, so examples are first summed up per combination of traits.
 The iterative fit then costs the same for any number of tickets, and still learns from all of them.
+
+Common trait values are fitted jointly. Every other value, like every customer, gets an effect in a
+table, from what the joint fit leaves unexplained. So a trait may have any number of values.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +31,11 @@ Weights = dict[str, dict[str, float]]
 
 _TRAIT = "trait_"
 _MISSING = "(missing)"
-# Values beyond the most widespread ones get no weight of their own, which bounds the model's size.
-_MAX_WEIGHTS = 512
+# A value is common if this share of the tickets has it, so a trait has at most 200 such values.
+_COMMON_SHARE = 0.005
 _RIDGE = 1e-4
-# How much evidence a customer needs before half of its apparent effect is believed.
+# How much evidence a rare value, or a customer, needs before half its apparent effect is believed.
+_VALUE_PRIOR_WEIGHT = 1.0
 _CUSTOMER_PRIOR_WEIGHT = 6.0
 # Stands in for the infinite log-odds of an outcome that never varied.
 _CERTAIN_LOG_ODDS = 10.0
@@ -50,63 +54,78 @@ class TraitModel:
     family: Family
     intercept: float | None
     weights: Weights
+    value_effects: Sized
     customer_effects: Sized
 
     @classmethod
     def fit(cls, examples: DataFrame, family: Family) -> TraitModel:
         """Learn from the examples that have an ``outcome``, in two passes over them."""
         training = present(examples, "outcome")
-        intercept, weights = _fit_traits(training, family)
-        expected = _expected(_linear(intercept, weights), family)
-        scored = present(training, "customer_id").withColumn("expected", expected)
-        return cls(family, intercept, weights, materialize(_customer_effects(scored, family)))
+        cells = materialize(
+            training.groupBy(_traits_of(training)).agg(
+                F.avg("outcome").alias("outcome"), F.count("*").alias("tickets")
+            ),
+            least=F.min("outcome"),
+            greatest=F.max("outcome"),
+            tickets=F.sum("tickets"),
+        )
+        intercept, weights = _fit_common_values(cells, family)
+        values = materialize(_value_effects(cells.frame, intercept, weights, family))
+        scored = _with_linear(present(training, "customer_id"), intercept, weights, values)
+        effect = _effect(family, F.lit(1), _CUSTOMER_PRIOR_WEIGHT)
+        customers = materialize(scored.groupBy("customer_id").agg(effect.alias("effect")))
+        return cls(family, intercept, weights, values, customers)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add a ``prediction``. Unseen trait values and customers count as neutral."""
-        linear = _linear(self.intercept, self.weights) + F.zeroifnull("effect")
-        found = lookup(examples, self.customer_effects, ["customer_id"], "left")
-        return found.withColumn("prediction", _expected(linear, self.family)).drop("effect")
+        scored = _with_linear(examples, self.intercept, self.weights, self.value_effects)
+        scored = _add_effect(scored, self.customer_effects, "customer_id", examples)
+        return scored.withColumn("prediction", _expected(self.family)).drop("linear")
 
     def save(self, path: str) -> None:
         """Replace the model in a folder."""
-        effects = self.customer_effects.frame
         parameters = {"family": self.family, "intercept": self.intercept, "weights": self.weights}
-        one_row = effects.sparkSession.range(0, 1, numPartitions=1)
-        write_table(effects, f"{path}/customer_effects")
+        one_row = self.value_effects.frame.sparkSession.range(0, 1, numPartitions=1)
+        write_table(self.value_effects.frame, f"{path}/value_effects")
+        write_table(self.customer_effects.frame, f"{path}/customer_effects")
         write_table(one_row.select(F.lit(json.dumps(parameters)).alias("json")), f"{path}/traits")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TraitModel:
         """Read a model that :meth:`save` wrote."""
         parameters = json.loads(spark.read.parquet(f"{path}/traits").first()["json"])
-        effects = measure(spark.read.parquet(f"{path}/customer_effects"))
-        return cls(**parameters, customer_effects=effects)
-
-
-def _fit_traits(training: DataFrame, family: Family) -> tuple[float | None, Weights]:
-    """The intercept and a weight per trait value."""
-    traits = [name for name in training.columns if name.startswith(_TRAIT)]
-    cells = materialize(
-        training.groupBy(traits)
-        .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
-        .withColumn("terms", F.array(*(F.concat(F.lit(f"{name}="), name) for name in traits))),
-        least=F.min("label"),
-        greatest=F.max("label"),
-    )
+        tables = ("value_effects", "customer_effects")
+        return cls(**parameters, **{n: measure(spark.read.parquet(f"{path}/{n}")) for n in tables})
+
+
+def _traits_of(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name.startswith(_TRAIT)]
+
+
+def _term(trait: str) -> Column:
+    """A trait's name and value as one text."""
+    return F.concat(F.lit(f"{trait}="), trait)
+
+
+def _fit_common_values(cells: Sized, family: Family) -> tuple[float | None, Weights]:
+    """The intercept and a weight per common trait value."""
     least, greatest = cells.metrics["least"], cells.metrics["greatest"]
     if not cells.rows or (family == "gaussian" and least == greatest):
         return least, {}
     if family == "binomial" and (greatest == 0 or least == 1):
         return (_CERTAIN_LOG_ODDS if least else -_CERTAIN_LOG_ODDS), {}
 
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS)
-    encoding = encoder.fit(cells.frame)
+    termed = cells.frame.withColumn("terms", F.array(*map(_term, _traits_of(cells.frame))))
+    uses = termed.withColumn("term", F.explode("terms")).groupBy("term").agg(F.sum("tickets"))
+    common = uses.where(F.col("sum(tickets)") >= _COMMON_SHARE * cells.metrics["tickets"])
+    vocabulary = sorted(row.term for row in common.collect())
+    encoding = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
+        family=family, labelCol="outcome", weightCol="tickets", regParam=_RIDGE, tol=1e-3
     )
-    fitted = regression.fit(encoding.transform(cells.frame))
+    fitted = regression.fit(encoding.transform(termed))
     weights: Weights = defaultdict(dict)
-    for term, weight in zip(encoding.vocabulary, fitted.coefficients.toArray(), strict=True):
+    for term, weight in zip(vocabulary, fitted.coefficients.toArray(), strict=True):
         trait, _, value = term.partition("=")
         weights[trait][value] = float(weight)
     return fitted.intercept, dict(weights)
@@ -118,13 +137,49 @@ def _linear(intercept: float | None, weights: Weights) -> Column:
     return sum(map(F.zeroifnull, terms), F.lit(intercept).cast("double"))
 
 
-def _customer_effects(scored: DataFrame, family: Family) -> DataFrame:
-    """Each customer's offset from the trait model: one Newton step, shrunk toward zero."""
-    expected = F.col("expected")
+def _value_effects(
+    cells: DataFrame, intercept: float | None, weights: Weights, family: Family
+) -> DataFrame:
+    """The ``effect`` of each rare ``term``. Rare values that occur together share their effect."""
+    rare = [
+        F.when(mapped(F.col(trait), weights.get(trait, {}), "double").isNull(), _term(trait))
+        for trait in _traits_of(cells)
+    ]
+    tickets = F.col("tickets")
+    sharing = F.sum(tickets * F.size("rare")) / F.sum(tickets)
+    return (
+        cells.withColumn("linear", _linear(intercept, weights))
+        .withColumn("rare", F.array_compact(F.array(*rare)))
+        .withColumn("term", F.explode("rare"))
+        .groupBy("term")
+        .agg((_effect(family, tickets, _VALUE_PRIOR_WEIGHT) / sharing).alias("effect"))
+    )
+
+
+def _with_linear(
+    examples: DataFrame, intercept: float | None, weights: Weights, value_effects: Sized
+) -> DataFrame:
+    """Add the ``linear`` predictor from the common and the rare values of all traits."""
+    scored = examples.withColumn("linear", _linear(intercept, weights))
+    for trait in _traits_of(examples):
+        termed, plain = (rows.withColumn("term", _term(trait)) for rows in (scored, examples))
+        scored = _add_effect(termed, value_effects, "term", plain).drop("term")
+    return scored
+
+
+def _add_effect(scored: DataFrame, effects: Sized, key: str, unjoined: DataFrame) -> DataFrame:
+    found = lookup(scored, effects, [key], "left", sampled=unjoined)
+    return found.withColumn("linear", F.col("linear") + F.zeroifnull("effect")).drop("effect")
+
+
+def _effect(family: Family, tickets: Column, prior_weight: float) -> Column:
+    """A group's offset from the ``linear`` predictor: one Newton step, shrunk toward zero."""
+    expected = _expected(family)
     evidence = expected * (1 - expected) if family == "binomial" else F.lit(1.0)
-    effect = F.sum(F.col("outcome") - expected) / (F.sum(evidence) + _CUSTOMER_PRIOR_WEIGHT)
-    return scored.groupBy("customer_id").agg(effect.alias("effect"))
+    surprise = F.sum(tickets * (F.col("outcome") - expected))
+    return surprise / (F.sum(tickets * evidence) + prior_weight)
 
 
-def _expected(linear: Column, family: Family) -> Column:
+def _expected(family: Family) -> Column:
+    linear = F.col("linear")
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

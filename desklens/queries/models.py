@@ -67,7 +67,7 @@ def ticket_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring problem themes, finer than the categories, to show what is worth fixing for good.
 
-    One row per theme with its key phrase, typical words, main category, volume and breach rate.
+    One row per theme with its name, typical words, main category, volume and breach rate.
     Tickets that fit no theme share the row with a null ``topic``.
     """
     return topics.description_topics(enriched_tickets(spark, data_dir))

@@ -1,9 +1,11 @@
 """The models beat simple baselines on held-out tickets, and never learn from those."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from desklens import schema
@@ -45,6 +47,10 @@ def distinct_tickets(spark, data_dir) -> pd.DataFrame:
     return raw_tickets(spark, data_dir).toArrow().to_pandas().drop_duplicates("ticket_id")
 
 
+def invented_words(count: int) -> list[str]:
+    return ["zq" + "".join(letters) for letters in product(ascii_lowercase, repeat=3)][:count]
+
+
 def roc_area(outcome: pd.Series, score: pd.Series) -> float:
     hits, misses = outcome.sum(), (~outcome).sum()
     return (score.rank()[outcome].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -124,6 +130,17 @@ def test_forecast_continues_a_weekly_pattern_without_peeking(spark):
     assert (busy.forecast[14:] > quiet.forecast[14:]).all()
 
 
+def test_the_forecast_learns_from_years_of_history(spark):
+    rows = [ticket(f"T-{day}", creation_date=at(days=day)) for day in range(800)]
+    rows += [
+        ticket(f"S-{day}", issue_category="Storage", creation_date=at(days=day))
+        for day in range(100)
+    ]
+    forecast = volume_forecast(frame(spark, rows)).toPandas().groupby("issue_category").forecast
+    assert 0 < forecast.min()["Storage"] <= forecast.max()["Storage"] < 100 / 800
+    assert forecast.mean()["Billing"] == pytest.approx(1, abs=0.2)
+
+
 def test_topics_recover_planted_problems(spark):
     # Made-up complaints, wrapped in pleasantries that all of them share.
     problems = {
@@ -155,6 +172,32 @@ def test_topics_recover_planted_problems(spark):
     ]
 
 
+def test_one_problem_is_one_theme_whatever_clause_follows(spark):
+    # Made-up complaints, each followed by one of thirty filler clauses.
+    problems = {"Token revoked": "Security", "Link flaps": "Networking"}
+    rows = [
+        ticket(
+            f"{problem}-{filler}-{number}",
+            issue_category=problems[problem],
+            description=f"{problem}{[',', '.', ''][number % 3]} {filler} as before",
+        )
+        for problem, filler, number in product(problems, invented_words(30), range(24))
+    ]
+    themes = description_topics(enrich(frame(spark, rows)))
+    assert rows_of(themes, "topic", "tickets") == [("link flaps", 720), ("token revoked", 720)]
+
+
+def test_thousands_of_problems_each_get_a_theme(spark, as_if_large):
+    words = invented_words(2_100)
+    rows = [
+        ticket(f"{word}-{copy}", issue_category=schema.CATEGORIES[n % 8], description=f"My {word}")
+        for n, word in enumerate(words)
+        for copy in range(8)
+    ]
+    themes = description_topics(enrich(frame(spark, rows)))
+    assert rows_of(themes, "topic", "tickets") == [(word, 8) for word in words]
+
+
 def test_topics_are_finer_than_categories_and_cover_most_tickets(spark, medium_dir):
     rows = models.description_topics(spark, medium_dir).toPandas()
     assert rows.tickets.sum() == distinct_tickets(spark, medium_dir).description.count()
@@ -200,6 +243,32 @@ def test_equal_descriptions_get_one_known_route(spark, awkward_dir):
     assert (described.ticket_id.map(routes).groupby(described.description).nunique() == 1).all()
 
 
+def test_hundreds_of_categories_can_all_be_predicted(spark, either_size):
+    rows = [
+        ticket(f"{word}-{number}", issue_category=word.upper(), description=f"Our {word} fails")
+        for word in invented_words(200)
+        for number in range(5)
+    ]
+    rows += [ticket(f"T-{number}", description="Our invoice fails") for number in range(2_000)]
+    routed = by_ticket(routing.route(frame(spark, rows), routing.fit_router(frame(spark, rows))))
+    assert len(routed) == len(rows)
+    assert (routed.predicted_category == routed.issue_category).all()
+
+
+def test_hundreds_of_rare_labels_are_learned_and_displace_nothing(spark, no_accounts):
+    hours = {word: 1 + 99 * (number % 2) for number, word in enumerate(invented_words(600))}
+    hours |= {"Billing": 1, "Storage": 100}
+    rows = [
+        ticket(f"{label}-{number}", issue_category=label, resolution_date=at(hours=hours[label]))
+        for label in hours
+        for number in range(2_000 if label in schema.CATEGORIES else 5)
+    ]
+    predicted = by_ticket(outcomes.ResolutionTime(no_accounts).fit_and_predict(frame(spark, rows)))
+    ratios = predicted.predicted_hours / predicted.resolution_time_hours
+    assert ratios.between(0.5, 2).all()
+    assert list(ratios[["Billing-0", "Storage-0"]]) == pytest.approx([1, 1], rel=0.02)
+
+
 def test_a_category_without_words_does_not_displace_the_others(spark):
     texts = {"Billing": "???", "Login Issues": "password rejected", "Storage": "disk full"}
     tickets = frame(spark, [ticket(c, issue_category=c, description=t) for c, t in texts.items()])
@@ -249,5 +318,5 @@ def test_saved_models_predict_the_same(spark, small_dir, tmp_path):
 
     router = routing.fit_router(tickets)
     router.save(f"{tmp_path}/router")
-    loaded = PipelineModel.load(f"{tmp_path}/router")
+    loaded = routing.Router.load(spark, f"{tmp_path}/router")
     assert rows_of(routing.route(tickets, loaded)) == rows_of(routing.route(tickets, router))
