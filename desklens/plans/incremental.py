@@ -1,8 +1,8 @@
 """Stored tables that start from an export and then follow the change feed.
 
 All of them take the feed in any number of loads, in any order, with repeats. A load compares
-itself with only a few columns of the stored tickets and writes only what changed. It becomes
-visible all at once, so a stopped load leaves the table as it was and can simply be run again.
+itself with only a few columns of the stored tickets. It becomes visible all at once, so a stopped
+load leaves the table as it was and can simply be run again.
 """
 
 import logging
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from desklens import schema, settings
+from desklens import schema
 from desklens.functions import clock, measures, sla
 from desklens.operators import changes, marts
-from desklens.operators.enrich import attach_customer_metrics, customer_metrics, enrich
+from desklens.operators.enrich import customer_metrics, enrich
 from desklens.operators.filters import once_each, with_customer
 from desklens.operators.joins import condense_wanted, is_skewed, lookup
 from desklens.operators.totals import summarize
@@ -62,8 +62,12 @@ class FeedTable(ABC):
     table: KeyedTable
 
     @abstractmethod
-    def initialize(self, export: DataFrame) -> None:
-        """Start from the export. This comes before any load; later calls do nothing."""
+    def initialize(self, export: DataFrame, buckets: int = 0) -> None:
+        """Start from the export. This comes before any load; later calls do nothing.
+
+        With ``buckets``, the tickets are stored in so many buckets of their id for good, and no
+        join has to shuffle them. That takes the right to create external tables in the catalog.
+        """
 
     @abstractmethod
     def merge(self, feed: DataFrame) -> None:
@@ -79,15 +83,15 @@ class FeedTable(ABC):
 
 
 class CurrentTickets(FeedTable):
-    """The current state of every ticket."""
+    """The current state of every ticket. A load writes only the tickets that it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
         versions = StructType(schema.TICKET.fields + changes.VERSION_FIELDS)
         self.table = KeyedTable(spark, path, versions, ["ticket_id"])
 
-    def initialize(self, export: DataFrame) -> None:
+    def initialize(self, export: DataFrame, buckets: int = 0) -> None:
         if not self.table.commits:
-            _load(self.table, export, changes.exported_versions(export))
+            _load(self.table, export, changes.exported_versions(export), buckets)
 
     def merge(self, feed: DataFrame) -> None:
         self.table.upsert(_newer_versions(self.table, feed, changes.TICKET_COLUMNS))
@@ -105,7 +109,7 @@ class CurrentProcessedTickets(FeedTable):
         self.table = KeyedTable(spark, path, versions, ["ticket_id"])
         self._limits = limits
 
-    def initialize(self, export: DataFrame) -> None:
+    def initialize(self, export: DataFrame, buckets: int = 0) -> None:
         if self.table.commits:
             return
         export = with_customer(export)
@@ -115,24 +119,37 @@ class CurrentProcessedTickets(FeedTable):
         metrics = materialize(customer_metrics(outcomes))
         versions = enrich(changes.exported_versions(export), self._limits)
         # The copies are still there, so the metrics' counts cannot tell which keys are frequent.
-        _load(self.table, export, lookup(versions, metrics, ["customer_id"]))
+        _load(self.table, export, lookup(versions, metrics, ["customer_id"]), buckets)
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply the feed and refresh all tickets of the customers it affects, in one commit."""
-        newer = _newer_versions(self.table, feed, changes.TICKET_COLUMNS, remember=["customer_id"])
-        newer = materialize(newer).frame
-        changed = enrich(newer.drop("previous"), self._limits)
+        """Apply the feed and refresh all tickets of the customers it affects, in one commit.
+
+        Busy customers change every day, so that is most of the table. The result is therefore
+        written as a whole, and a read is one scan.
+        """
+        newer = materialize(
+            _newer_versions(self.table, feed, changes.TICKET_COLUMNS, remember=["customer_id"])
+        )
+        if not newer.rows:
+            return
+        changed = enrich(newer.frame.drop("previous"), self._limits)
         changed_ids = measure(changed.select("ticket_id")).join_side()
-        kept = self.table.read().select(changed.columns).join(changed_ids, "ticket_id", "left_anti")
-        current = kept.unionByName(changed).where(_counts())
+        stored = self.table.read()
+        current = stored.join(changed_ids, "ticket_id", "left_anti").unionByName(
+            changed, allowMissingColumns=True
+        )
 
         # A ticket that moved affects the customer that it left as well.
         either = F.explode(F.array("customer_id", "previous.customer_id")).alias("customer_id")
-        affected = measure(newer.select(either)).view(DataFrame.distinct)
-        metrics = materialize(condense_wanted(current, affected, customer_metrics))
-        refreshed = attach_customer_metrics(current, metrics)
-        dropped = changed.where(~_counts())
-        self.table.upsert(refreshed.unionByName(dropped, allowMissingColumns=True))
+        affected = measure(newer.frame.select(either)).view(DataFrame.distinct)
+        metrics = materialize(condense_wanted(current.where(_counts()), affected, customer_metrics))
+        totals = F.struct(*schema.CUSTOMER_METRICS.names[1:])
+        fresh = metrics.select("customer_id", totals.alias("totals"))
+        self.table.rewrite(
+            lookup(current, fresh, ["customer_id"], "left", sampled=stored)
+            .withColumn("totals", F.coalesce("totals", totals))
+            .select(*changed.columns, "totals.*")
+        )
 
     def read(self) -> DataFrame:
         """The sixteen processed columns of the tickets that exist now and have a customer."""
@@ -156,11 +173,11 @@ class CurrentTotals(FeedTable):
         self.table = KeyedTable(spark, f"{path}/totals", totals, [group.name])
         self._key, self._key_name, self._limits = key, group.name, limits
 
-    def initialize(self, export: DataFrame) -> None:
+    def initialize(self, export: DataFrame, buckets: int = 0) -> None:
         if not self.versions.commits:
             exported = changes.exported_versions(with_customer(export), _MEASURED)
             nothing = F.lit(None).cast(_MEASURED_VERSION["previous"].dataType)
-            _load(self.versions, export, exported.withColumn("previous", nothing))
+            _load(self.versions, export, exported.withColumn("previous", nothing), buckets)
         self._catch_up()
 
     def merge(self, feed: DataFrame) -> None:
@@ -209,13 +226,11 @@ def _counts() -> Column:
     return ~F.col("deleted") & F.col("customer_id").isNotNull()
 
 
-def _load(table: KeyedTable, export: DataFrame, versions: DataFrame) -> None:
-    """Store the export's versions once each, in buckets if its ids are too many to broadcast."""
-    ids = measure(export.select("ticket_id"))
-    buckets = 0 if ids.fits_broadcast else settings.shuffle_partitions(export.sparkSession)
+def _load(table: KeyedTable, export: DataFrame, versions: DataFrame, buckets: int) -> None:
+    """Store the export's versions once each."""
     # One shuffle serves both the buckets and the removal of copies, unless some ticket has so
     # many copies that they have to be merged before they are brought together.
-    if buckets and not is_skewed(ids.frame, ["ticket_id"]):
+    if buckets and not is_skewed(export, ["ticket_id"]):
         versions = versions.repartition(buckets, "ticket_id")
     table.load(versions.distinct(), buckets)
 

@@ -14,6 +14,7 @@ from desklens.queries.inputs import (
     seconds_sql,
     stream,
 )
+from desklens.settings import shuffle_partitions
 from desklens.sources.scratch import scratch_folder
 from desklens.streaming import alerts, feed, tickets
 
@@ -118,7 +119,7 @@ def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     They cover the current tickets that have a customer, and are stored anew after every batch.
     """
     job = feed.DashboardFigures(spark, scratch_folder(spark, "stream"))
-    job.initialize(raw_tickets(spark, data_dir))
+    job.initialize(raw_tickets(spark, data_dir), buckets=shuffle_partitions(spark))
     return job.catch_up(stream(spark, data_dir, FEED))
 
 

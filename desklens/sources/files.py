@@ -3,6 +3,9 @@
 They go through Hadoop's file system API, so they work on every store that Spark can read.
 """
 
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,11 +45,27 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > len(sparks_own)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark write has completed."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a pattern with wildcards."""
+    file_system, location = _resolve(spark, f"{folder}/{pattern}")
+    return [found.getPath().getName() for found in file_system.globStatus(location) or []]
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> str:

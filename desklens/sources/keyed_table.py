@@ -2,8 +2,10 @@
 
 Plain Parquet cannot change rows in place, and rewriting a large table for each batch of changes
 is too slow. So every batch is *committed* as a new folder holding just the changed rows, and
-readers take each key's row from its latest commit. A folder counts only once its write has
-finished, so a stopped job leaves the table as it was. There must be one writer at a time.
+readers take each key's row from its latest commit. There must be one writer at a time.
+
+After each write, the folders that now make up the table are recorded. A folder counts only from
+then on, so a stopped job leaves the table as it was, and superseded folders cost a batch nothing.
 """
 
 from collections.abc import Sequence
@@ -16,6 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from desklens.schema import columns
 from desklens.sources import files
 from desklens.sources.bucketed import read_bucketed, write_bucketed
+from desklens.sources.journal import Journal
 from desklens.sources.parquet import empty_table, write_table
 from desklens.sources.sized import Sized, measure
 
@@ -27,7 +30,21 @@ class _Folder(NamedTuple):
 
     first: int
     last: int
-    buckets: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}"
+
+
+class _Layout(NamedTuple):
+    """The folders that make up a table, oldest first, and the buckets of the oldest, if any."""
+
+    folders: list[_Folder]
+    buckets: int
+
+    @property
+    def commits(self) -> int:
+        return self.folders[-1].last + 1 if self.folders else 0
 
 
 class KeyedTable:
@@ -46,11 +63,12 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._merge_every = merge_every
+        self._layouts = Journal(spark, f"{path}/_layouts")
 
     @property
     def commits(self) -> int:
         """The number of commits so far, which is also the number of the next one."""
-        return max((folder.last + 1 for folder in self._folders()), default=0)
+        return self._layout().commits
 
     def empty(self) -> DataFrame:
         """The table's columns without any rows."""
@@ -58,7 +76,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The oldest folder, usually the bulk, is not grouped by key."""
-        folders = self._live_folders()
+        folders = self._layout().folders
         rows = self._scan(folders[:1])
         if len(folders) > 1:
             changes = self._scan(folders[1:])
@@ -73,7 +91,7 @@ class KeyedTable:
 
         Rows last written before commit ``since`` may be left out, which saves reading them.
         """
-        folders = [folder for folder in self._live_folders() if folder.last >= since]
+        folders = [folder for folder in self._layout().folders if folder.last >= since]
         if not folders:
             return self.empty()
         wanted = measure(values).view(DataFrame.distinct)
@@ -81,18 +99,23 @@ class KeyedTable:
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
     def read_commit(self, commit: int) -> DataFrame:
-        """The rows that one commit added or replaced."""
-        (own,) = (folder for folder in self._folders() if folder.first == folder.last == commit)
-        return self._present(self._scan([own]))
+        """The rows that one :meth:`load` or :meth:`upsert` added or replaced."""
+        return self._present(self._scan([_Folder(commit, commit)]))
 
     def load(self, rows: DataFrame, buckets: int = 0) -> None:
         """Make the first commit. In ``buckets``, no later read has to shuffle it."""
-        self._commit(rows, _Folder(0, 0, buckets))
+        self._write(self._marked(rows, 0), _Folder(0, 0), _Layout([], buckets))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Commit ``rows`` in place of all others. This suits changes that touch most rows."""
+        layout = self._layout()
+        self._write(self._marked(rows, layout.commits), _Folder(0, layout.commits), layout)
 
     def upsert(self, rows: DataFrame, remove: Column | bool = False) -> None:
         """Commit ``rows``, at most one per key. Keys whose row meets ``remove`` are deleted."""
-        commit = self.commits
-        self._commit(rows, _Folder(commit, commit), remove)
+        layout = self._layout()
+        commit = layout.commits
+        self._write(self._marked(rows, commit, remove), _Folder(commit, commit), layout)
         self._merge_small_folders()
 
     def accumulate(self, rows: DataFrame, *merged: Column, remove: Column | bool = False) -> None:
@@ -101,7 +124,7 @@ class KeyedTable:
         This groups the whole table, so it suits tables that are keyed by time or by label.
         ``rows`` must be summed up already, to a few per key.
         """
-        stored = self._scan(self._live_folders())
+        stored = self._scan(self._layout().folders)
         latest_commit = F.max("_commit").over(Window.partitionBy(self._keys))
         is_new = F.col("_commit").isNull()
         folded = (
@@ -126,24 +149,26 @@ class KeyedTable:
 
     def compact(self) -> list[str]:
         """Rewrite the table as a single folder, and return the :meth:`obsolete_folders`."""
-        if len(folders := self._live_folders()) > 1:
+        if len(folders := self._layout().folders) > 1:
             self._merge(folders)
         return self.obsolete_folders()
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a merged one has replaced. They are left in place for running readers."""
-        return sorted(map(self._locate, set(self._folders()) - set(self._live_folders())))
+        """Folders that later ones have replaced. They are left in place for running readers."""
+        live = {folder.name for folder in self._layout().folders}
+        written = files.names_in(self._spark, self._path, "[0-9]*-[0-9]*")
+        return sorted(f"{self._path}/{name}" for name in written if name not in live)
 
-    def _commit(self, rows: DataFrame, folder: _Folder, remove: Column | bool = False) -> None:
-        marks = F.lit(remove).alias("_removed"), F.lit(folder.last).cast("long").alias("_commit")
-        self._write(rows.select(*self._schema.names, *marks), folder)
+    def _marked(self, rows: DataFrame, commit: int, remove: Column | bool = False) -> DataFrame:
+        marks = F.lit(remove).alias("_removed"), F.lit(commit).cast("long").alias("_commit")
+        return rows.select(*self._schema.names, *marks)
 
     def _merge_small_folders(self) -> None:
         """Keep the number of folders to read logarithmic in the number of commits.
 
         The oldest folder, often a bulk load, is left alone.
         """
-        newest = self._live_folders()[1:][-self._merge_every :]
+        newest = self._layout().folders[1:][-self._merge_every :]
         spans = {folder.last - folder.first for folder in newest}
         if len(newest) == self._merge_every and len(spans) == 1:
             self._merge(newest)
@@ -152,33 +177,31 @@ class KeyedTable:
     def _merge(self, folders: Sequence[_Folder]) -> None:
         merged = folders[0]._replace(last=folders[-1].last)
         rows = self._latest(self._scan(folders))
-        self._write(rows if merged.first else rows.where(~F.col("_removed")), merged)
-
-    def _folders(self) -> list[_Folder]:
-        names = files.finished_folders(self._spark, self._path)
-        return [_Folder(*map(int, name.split("-"))) for name in names]
+        if not merged.first:
+            rows = rows.where(~F.col("_removed"))
+        self._write(rows, merged, self._layout())
 
-    def _live_folders(self) -> list[_Folder]:
-        live: list[_Folder] = []
-        for folder in sorted(self._folders(), key=lambda folder: (folder.first, -folder.last)):
-            if not live or folder.first > live[-1].last:
-                live.append(folder)
-        return live
+    def _layout(self) -> _Layout:
+        folders, buckets = self._layouts.latest() or ([], 0)
+        return _Layout([_Folder(*folder) for folder in folders], buckets)
 
     def _locate(self, folder: _Folder) -> str:
-        return f"{self._path}/{folder.first:010d}-{folder.last:010d}-{folder.buckets}"
+        return f"{self._path}/{folder.name}"
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        if folder.buckets:
-            write_bucketed(rows, self._locate(folder), self._keys, folder.buckets)
+    def _write(self, rows: DataFrame, folder: _Folder, layout: _Layout) -> None:
+        """Write a folder, and record it in place of those whose commits it covers."""
+        if layout.buckets and not folder.first:
+            write_bucketed(rows, self._locate(folder), self._keys, layout.buckets)
         else:
             write_table(rows, self._locate(folder))
+        older = [other for other in layout.folders if other.last < folder.first]
+        self._layouts.append(layout._replace(folders=[*older, folder]))
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = StructType(self._schema.fields + _BOOKKEEPING)
         if not folders:
             return empty_table(self._spark, stored)
-        if buckets := folders[0].buckets:
+        if not folders[0].first and (buckets := self._layout().buckets):
             bulk = read_bucketed(self._spark, self._locate(folders[0]), stored, self._keys, buckets)
             return bulk.unionByName(self._scan(folders[1:]))
         return self._spark.read.schema(stored).parquet(*map(self._locate, folders))

@@ -9,6 +9,7 @@ from desklens import schema
 from desklens.functions import clock, measures, sla
 from desklens.operators import changes
 from desklens.operators.joins import lookup
+from desklens.operators.ranking import per_id
 from desklens.plans.incremental import CurrentTotals
 from desklens.sources.caching import cached
 from desklens.sources.keyed_table import KeyedTable
@@ -37,7 +38,10 @@ _FRESHNESS = StructType(
 
 
 class LatestTickets(TableJob):
-    """Keeps the latest version of each ticket in the feed. A batch never reads the table."""
+    """Keeps the latest version of each ticket in the feed. A batch never reads the table.
+
+    The stream's state holds only the time and number of each ticket's latest change.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -47,10 +51,21 @@ class LatestTickets(TableJob):
         )
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        return changes.latest_versions(stream)
+        # What the state knows joins the batch as a bare row beside the ticket's changes.
+        moment = F.struct(*changes.CHANGE_ORDER)
+        known = per_id(stream, "ticket_id", F.max(moment).alias("latest"))
+        change = F.struct(*self.table.empty().columns, changes.is_delete().alias("deleted"))
+        arrived = stream.select("ticket_id", moment.alias("moment"), change.alias("change"))
+        return arrived.unionByName(known, allowMissingColumns=True)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, remove=F.col("deleted"))
+        newest = per_id(
+            batch,
+            "ticket_id",
+            F.max_by("change", "moment").alias("change"),
+            (F.max("moment") == F.max("latest")).alias("is_latest"),
+        )
+        self.table.upsert(newest.where("is_latest").select("change.*"), remove=F.col("deleted"))
 
 
 class DashboardFigures(StreamJob):
@@ -63,9 +78,9 @@ class DashboardFigures(StreamJob):
         super().__init__(spark, path)
         self._totals = CurrentTotals(spark, path, F.col("priority"), limits)
 
-    def initialize(self, export: DataFrame) -> None:
+    def initialize(self, export: DataFrame, buckets: int = 0) -> None:
         """Store the export's figures before the first batch. Later calls do nothing."""
-        self._totals.initialize(export)
+        self._totals.initialize(export, buckets)
 
     def read(self) -> DataFrame:
         return self._totals.read().select("priority", *measures.headline_columns())
