@@ -17,7 +17,7 @@ from desklens.operators.filters import present
 from desklens.operators.ordered import OrderedGroups, group_size, next_row, previous_row, row_number
 from desklens.operators.ranking import per_id
 
-INSERT, DELETE = "insert", "delete"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 ABSENT = "Absent"
 CHANGE_ORDER = ("updated_at", "update_id")
 TICKET_COLUMNS = tuple(schema.TICKET.names[1:])
@@ -54,6 +54,12 @@ def latest_versions(feed: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) ->
     return per_id(feed, "ticket_id", latest).select("ticket_id", "latest.*")
 
 
+def current_tickets(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """The export with the whole feed applied: each ticket that exists in the end, once."""
+    latest = latest_versions(feed.unionByName(tickets, allowMissingColumns=True))
+    return latest.where(~F.col("deleted").eqNullSafe(True)).select(schema.TICKET.names)
+
+
 def newer_versions(offered: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
     """The offered versions that outrank the stored ones, or are of new tickets.
 
@@ -108,24 +114,53 @@ def status_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def daily_status_counts(history: DataFrame) -> DataFrame:
-    """How many tickets of a :func:`status_history` had each status when each UTC day ended.
+def daily_status_counts(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """How many tickets had each status when each UTC day ended, from the feed's first to its last.
 
-    Periods are counted only where they begin and end, so a long one costs no more than a short.
+    An exported ticket has the export's status until its first change. Each change takes one from
+    the status before it and adds one to its own, so a long stay costs no more than a short one.
     """
-    steps = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
+    steps = _steps(tickets, feed, ["status"])
+    leaves = F.struct("before.status", F.when(_existed(), -1).alias("step"))
+    enters = F.struct("status", F.when(is_delete(), None).otherwise(1).alias("step"))
+    first_day, last_day = (
+        feed.agg(clock.utc_date(end("updated_at"))).scalar() for end in (F.min, F.max)
+    )
+    day = F.coalesce(clock.utc_date("updated_at"), first_day).alias("day")
     flows = (
-        present(history.select("status", F.explode(steps).alias("step", "at")), "at")
-        .groupBy("status", clock.utc_date("at").alias("day"))
+        present(steps.select(day, F.inline(F.array(leaves, enters))), "day", "step")
+        .groupBy("status", "day")
         .agg(F.sum("step").alias("net"))
     )
     by_day = Window.partitionBy("status").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), flows.agg(F.max("day")).scalar())
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
     levels = flows.withColumns({"tickets": F.sum("net").over(by_day), "until": until})
     every_day = F.explode(F.sequence("day", "until")).alias("day")
     return levels.where(F.col("tickets") > 0).select(every_day, "status", "tickets")
 
 
+def audit_feed(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per change and ``rule`` that it breaks, with the id of the change before it."""
+    kind, existed = F.col("change_type"), _existed()
+    alters, is_first = kind.isin(UPDATE, DELETE), F.col("before").isNull()
+    rules = {
+        "unknown_type": ~kind.isin(INSERT, UPDATE, DELETE),
+        "insert_of_existing": is_insert() & existed,
+        "missing_insert": alters & is_first,
+        "after_delete": alters & ~is_first & ~existed,
+        "same_time": F.col("updated_at") == F.col("before.updated_at"),
+        "received_early": F.col("received_at") < F.col("updated_at"),
+    }
+    broken = F.array_compact(F.array(*(F.when(hit, name) for name, hit in rules.items())))
+    return present(_steps(tickets, feed, ["received_at"]), "update_id").select(
+        "update_id",
+        F.explode(broken).alias("rule"),
+        "ticket_id",
+        "updated_at",
+        F.col("before.update_id").alias("previous_update_id"),
+    )
+
+
 def status_transitions(feed: DataFrame) -> DataFrame:
     """How often tickets move from one status to another, and how long they wait before that."""
     stays = (
@@ -209,3 +244,18 @@ def _timelines(feed: DataFrame, columns: Sequence[str]) -> OrderedGroups:
     """Each ticket's changes in order, redeliveries once."""
     changes = feed.select("ticket_id", *CHANGE_ORDER, *columns)
     return OrderedGroups.of(changes, ["ticket_id"], CHANGE_ORDER)
+
+
+def _steps(tickets: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ticket's exported row, if any, and its changes, each with the step ``before`` it.
+
+    The exported row is a step without id, time and type, which puts it first.
+    """
+    carried = ["change_type", *columns]
+    timelines = _timelines(feed.unionByName(tickets, allowMissingColumns=True), carried)
+    return timelines.with_columns(before=previous_row(*CHANGE_ORDER, *carried)).rows
+
+
+def _existed() -> Column:
+    """Whether the ticket existed just before a row of :func:`_steps`."""
+    return F.col("before").isNotNull() & ~F.col("before.change_type").eqNullSafe(DELETE)

@@ -13,6 +13,7 @@ from desklens.queries.inputs import (
     table,
     table_path,
 )
+from desklens.settings import shuffle_partitions
 from desklens.sources.scratch import scratch_folder
 
 
@@ -23,7 +24,7 @@ def ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes arrived. Tickets without changes stay, once each.
     """
     current = incremental.CurrentTickets(spark, scratch_folder(spark, "tickets"))
-    current.initialize(raw_tickets(spark, data_dir))
+    current.initialize(raw_tickets(spark, data_dir), buckets=shuffle_partitions(spark))
     current.merge(table(spark, data_dir, FEED))
     return current.read()
 
@@ -38,7 +39,7 @@ def incremental_daily_metrics(spark: SparkSession, data_dir: str, load_days: int
     corrected dates. The result is the mart of the current tickets that have a customer.
     """
     mart = incremental.CurrentDailyMetrics(spark, scratch_folder(spark, "mart"))
-    mart.initialize(raw_tickets(spark, data_dir))
+    mart.initialize(raw_tickets(spark, data_dir), buckets=shuffle_partitions(spark))
     for load in incremental.feed_loads(table(spark, data_dir, FEED), load_days):
         mart.merge(load)
     return mart.read()
@@ -55,7 +56,7 @@ def incremental_processed_tickets(spark: SparkSession, data_dir: str) -> DataFra
     Customer totals are refreshed on every ticket of each customer who gained, lost or changed one.
     """
     processed = incremental.CurrentProcessedTickets(spark, scratch_folder(spark, "processed"))
-    processed.initialize(raw_tickets(spark, data_dir))
+    processed.initialize(raw_tickets(spark, data_dir), buckets=shuffle_partitions(spark))
     processed.merge(table(spark, data_dir, FEED))
     return processed.read().select(
         "ticket_id",
@@ -103,27 +104,61 @@ from numbered where change_type <> 'delete' group by ticket_id, period"""
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's tickets per status at the end of each day, to show where work piles up.
+    """All tickets per status at the end of each day of the feed, to show where work piles up.
 
-    This is a point-in-time report on the stored status history. A ticket counts from its first
-    change in the feed until it is deleted. A status without tickets on a day has no row.
+    Exported tickets count with their exported status until they change, and new ones from their
+    first change, until they are deleted. A status without tickets on a day has no row.
     """
-    return changes.daily_status_counts(ticket_status_history(spark, data_dir))
+    return changes.daily_status_counts(raw_tickets(spark, data_dir), table(spark, data_dir, FEED))
 
 
-DAILY_STATUS_COUNTS_SQL = f"""
-with periods as (
-    select status, make_timestamp(epoch_us(valid_from))::date as starts,
-        make_timestamp(epoch_us(valid_to))::date as ends
-    from ({STATUS_HISTORY_SQL})
-),
+DAILY_STATUS_COUNTS_SQL = f"""{WITH_FEED},
+dated as (select *, make_timestamp(epoch_us(updated_at))::date as changed_on from changes),
 calendar as (
-    select unnest(generate_series(min(starts), max(greatest(starts, ends)), interval 1 day))::date
-        as day
-    from periods
+    select unnest(generate_series(min(changed_on), max(changed_on), interval 1 day))::date as day
+    from dated
+),
+states as (
+    select day, status, change_type
+    from calendar join (from dated union all by name from support_tickets)
+        on coalesce(changed_on <= day, true)
+    qualify row_number() over (
+        partition by day, ticket_id order by updated_at desc nulls last, update_id desc) = 1
 )
 select day, status, count(*) as tickets
-from calendar join periods on day >= starts and day < coalesce(ends, 'infinity') group by all"""
+from states where change_type is distinct from 'delete' group by all"""
+
+
+def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that show lost, contradictory or badly timed history, to check before merging.
+
+    One row per change and rule: a change of unknown type, an insert of a ticket that exists, an
+    update or delete of one that never did or was just deleted, a change at the same time as the one
+    before, and one that was received before it happened. The merge accepts all of these silently.
+    """
+    return changes.audit_feed(raw_tickets(spark, data_dir), table(spark, data_dir, FEED))
+
+
+FEED_FAULTS_SQL = f"""{WITH_FEED},
+steps as (
+    select *, lag(update_id) over life as previous_update_id, lag(updated_at) over life as last_at,
+        lag(change_type) over life as last_type, change_type in ('update', 'delete') as alters,
+        ticket_id in (select ticket_id from support_tickets) as exported
+    from changes window life as (partition by ticket_id order by updated_at, update_id)
+),
+faults as (
+    select *, unnest([
+        if(change_type <> 'insert' and not alters, 'unknown_type', null),
+        if(change_type = 'insert' and coalesce(last_type <> 'delete', exported),
+            'insert_of_existing', null),
+        if(alters and last_type is null and not exported, 'missing_insert', null),
+        if(alters and last_type = 'delete', 'after_delete', null),
+        if(updated_at = last_at, 'same_time', null),
+        if(received_at < updated_at, 'received_early', null)]) as rule
+    from steps
+)
+select update_id, rule, ticket_id, updated_at, previous_update_id
+from faults where rule is not null"""
 
 
 def sla_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

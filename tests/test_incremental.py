@@ -1,5 +1,7 @@
 """Stored tables end up the same however the feed is cut, ordered, repeated or interrupted."""
 
+import json
+from itertools import islice
 from random import Random
 
 import pytest
@@ -7,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from desklens import schema, settings
+from desklens.operators.changes import audit_feed, current_tickets, daily_status_counts
 from desklens.operators.enrich import process
 from desklens.plans import incremental
 from desklens.queries import changes
 from desklens.queries.inputs import FEED, raw_tickets, table
+from desklens.sources import bucketed, files
+from desklens.sources.journal import Journal
 from desklens.sources.keyed_table import KeyedTable
 from desklens.sources.parquet import TableError
 from tests.builders import at, change, frame, rows_of, ticket
@@ -28,14 +33,17 @@ def pairs(spark, values):
     return frame(spark, [{"key": key, "value": value} for key, value in values.items()], PAIRS)
 
 
-def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path, either_size):
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path, request, buckets):
+    if buckets:
+        request.getfixturevalue("as_if_large")
     tickets = incremental.CurrentTickets(spark, f"{tmp_path}/tickets")
     processed = incremental.CurrentProcessedTickets(spark, f"{tmp_path}/processed")
     mart = incremental.CurrentDailyMetrics(spark, f"{tmp_path}/mart")
     feed = table(spark, awkward_dir, FEED)
     for target in (tickets, processed, mart):
         for part in (2, 0, 2, 1):
-            target.initialize(raw_tickets(spark, awkward_dir))
+            target.initialize(raw_tickets(spark, awkward_dir), buckets)
             target.merge(feed.where(F.col("update_id") % 3 == part))
             if part == 0:
                 target.compact()
@@ -45,10 +53,26 @@ def test_loads_in_any_order_and_repeated(spark, awkward_dir, tmp_path, either_si
     assert rows_of(processed.read()) == rows_of(process(tickets.read()))
 
 
-def test_an_export_without_floods_of_copies_is_bucketed_too(spark, small_dir, configure):
+def test_no_size_makes_a_table_bucketed_unasked(spark, small_dir, tmp_path, configure, monkeypatch):
     configure(settings.JOIN_TABLE_BYTES, 0)
-    current = changes.ticket_upsert(spark, small_dir)
-    assert_matches_sql(current, changes.CURRENT_TICKETS_SQL, small_dir)
+    monkeypatch.delattr(bucketed, "_table_name")
+    tickets = incremental.CurrentTickets(spark, str(tmp_path))
+    tickets.initialize(raw_tickets(spark, small_dir))
+    tickets.merge(table(spark, small_dir, FEED))
+    assert_matches_sql(tickets.read(), changes.CURRENT_TICKETS_SQL, small_dir)
+
+
+def test_after_daily_loads_processed_tickets_are_one_scan(spark, small_dir, tmp_path, capsys):
+    export, arrived = raw_tickets(spark, small_dir), feed_of(spark)
+    processed = incremental.CurrentProcessedTickets(spark, str(tmp_path))
+    processed.initialize(export)
+    for load in islice(incremental.feed_loads(table(spark, small_dir, FEED)), 5):
+        processed.merge(load)
+        arrived = arrived.union(load)
+    assert rows_of(processed.read()) == rows_of(process(current_tickets(export, arrived)))
+    processed.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_a_late_older_change_does_not_bring_a_ticket_back(spark, tmp_path):
@@ -92,13 +116,57 @@ def test_the_mart_rewrites_only_affected_days_and_catches_up_after_a_stop(spark,
     assert rows_of(mart.table.read_commit(2)) == []
 
 
-def test_a_moved_ticket_refreshes_both_its_customers_and_no_other(spark, tmp_path):
+def test_a_moved_ticket_refreshes_both_its_customers(spark, tmp_path):
     owners = {"T-1": "A", "T-2": "A", "T-3": "B", "T-4": "C"}
     processed = incremental.CurrentProcessedTickets(spark, str(tmp_path))
     processed.initialize(frame(spark, [ticket(t, customer_id=c) for t, c in owners.items()]))
     processed.merge(feed_of(spark, change(1, "T-2", at(hours=1), customer_id="B")))
-    rewritten = rows_of(processed.table.read_commit(1), "ticket_id", "customer_id", "total_tickets")
-    assert rewritten == [("T-1", "A", 1), ("T-2", "B", 2), ("T-3", "B", 2)]
+    totals = rows_of(processed.read(), "ticket_id", "customer_id", "total_tickets")
+    assert totals == [("T-1", "A", 1), ("T-2", "B", 2), ("T-3", "B", 2), ("T-4", "C", 1)]
+
+
+def test_status_counts_start_from_the_export_and_run_to_the_feeds_last_day(spark):
+    export = frame(spark, [*[ticket("T-1", status="Closed")] * 2, ticket("T-2"), ticket("T-3")])
+    feed = feed_of(
+        spark,
+        change(1, "T-4", at(days=1), "insert"),
+        change(2, "T-2", at(days=2), status="Closed"),
+        change(3, "T-3", at(days=2), "delete"),
+        change(4, "T-4", at(days=4), description="Only the text changes."),
+    )
+    counts = {1: (1, 3), 2: (2, 1), 3: (2, 1), 4: (2, 1)}
+    assert rows_of(daily_status_counts(export, feed)) == [
+        (at(days=day).date(), status, tickets)
+        for day in counts
+        for status, tickets in zip(["Closed", "New"], counts[day], strict=True)
+    ]
+
+
+def test_the_last_days_status_counts_are_those_of_the_current_tickets(spark, small_dir):
+    daily = rows_of(changes.daily_status_counts(spark, small_dir))
+    current = rows_of(changes.ticket_upsert(spark, small_dir).groupBy("status").count())
+    assert [row[1:] for row in daily if row[0] == daily[-1][0]] == current
+
+
+def test_the_audit_names_every_broken_rule(spark):
+    feed = feed_of(
+        spark,
+        *[change(1, "T-1", at(hours=1), "insert")] * 2,
+        change(2, "T-1", at(hours=2), "delete"),
+        change(3, "T-1", at(hours=2)),
+        change(4, "T-2", at(hours=1), "delete"),
+        change(5, "T-2", at(hours=2), "insert"),
+        change(6, "T-2", at(hours=3), "Update", received_at=at()),
+    )
+    faults = audit_feed(frame(spark, [ticket("T-1")] * 2), feed)
+    assert rows_of(faults, "update_id", "rule", "previous_update_id") == [
+        (1, "insert_of_existing", None),
+        (3, "after_delete", 2),
+        (3, "same_time", 2),
+        (4, "missing_insert", None),
+        (6, "received_early", 5),
+        (6, "unknown_type", 5),
+    ]
 
 
 def test_feed_loads_cover_the_feed_once(spark):
@@ -123,14 +191,37 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, either_size):
     assert rows_of(found) == rows_of(pairs(spark, wanted).dropna(subset="value"))
     stored.compact()
     assert rows_of(stored.read()) == rows_of(pairs(spark, expected))
-    assert len(stored.obsolete_folders()) == len(list(tmp_path.iterdir())) - 1
+    assert len(stored.obsolete_folders()) == len(list(tmp_path.glob("0*"))) - 1
+
+
+def test_superseded_folders_cost_a_commit_nothing(spark, tmp_path, monkeypatch):
+    def file_operations(commits: int) -> int:
+        path = tmp_path / str(commits)
+        KeyedTable(spark, str(path), PAIRS, ["key"]).upsert(pairs(spark, {"a": 1}))
+        # The folders and records that so many commits and a compaction would have left.
+        (path / f"{0:010d}-{0:010d}").rename(path / f"{0:010d}-{commits:010d}")
+        for commit in range(1, commits + 1):
+            (path / f"{commit:010d}-{commit:010d}").mkdir()
+            (path / "_layouts" / f"{commit}.json").write_text(json.dumps([[[0, commit]], 0]))
+        stored = KeyedTable(spark, str(path), PAIRS, ["key"])
+        assert stored.commits == commits + 1
+
+        touched, resolve = [], files._resolve
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_resolve", lambda s, p: touched.append(p) or resolve(s, p))
+            stored.accumulate(pairs(spark, {"a": 2}), F.sum("value").alias("value"))
+            assert rows_of(stored.read()) == [("a", 3)]
+        assert not [p for p in touched if "*" in p or p in (str(path), f"{path}/_layouts")]
+        return len(touched)
+
+    assert file_operations(3_000) == file_operations(10)
 
 
 def test_a_half_written_commit_does_not_count(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     stored.upsert(pairs(spark, {"a": 1}))
-    stored.upsert(pairs(spark, {"a": 2, "b": 2}))
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    with stopping_at(Journal, "append"):
+        stored.upsert(pairs(spark, {"a": 2, "b": 2}))
     assert rows_of(stored.read()) == [("a", 1)]
     stored.upsert(pairs(spark, {"c": 3}))
     assert rows_of(stored.read()) == [("a", 1), ("c", 3)]
