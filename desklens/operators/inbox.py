@@ -1,5 +1,7 @@
 """Strict decoding of tickets that are handed in as JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, TimestampType
@@ -22,30 +24,42 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Nothing is coerced or cleaned: a quoted score or an unquoted id is a bad value. Unknown
     fields are ignored and absent ones are null. Works on streams.
     """
-    # Fields are read as variants, which keep the JSON type that each value had.
-    fields = ", ".join(f"{name} variant" for name in TICKET.names)
-    wrapped = F.concat(F.lit('{"fields":'), "payload", F.lit("}"))
-    parsed = messages.withColumn(
-        "_json", F.from_json(wrapped, f"fields struct<{fields}>, corrupt string", _STRICT_JSON)
-    )
+    # Fields are read as variants, which keep the JSON type that each value had. Variants refuse
+    # some valid values, such as objects with a repeated key. Those fit no field anyway, so a second
+    # reading as text only has to tell whether the message is valid and has an id.
+    unread = F.col("_json.corrupt").isNotNull()
+    parsed = messages.withColumn("_json", _read_fields(TICKET.names, "variant"))
+    parsed = parsed.withColumn("_text", F.when(unread, _read_fields(["ticket_id"], "string")))
+
     # Spark stops reading after one value. Whatever follows the object cannot fit both inside
-    # the braces above and inside these brackets, so one of the two readings objects to it.
+    # the braces of those readings and inside these brackets, so one of the two objects to it.
     stands_alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
-    is_object = F.col("_json.fields").isNotNull() & F.col("_json.corrupt").isNull() & stands_alone
+    is_object = (_holds_object("_json") | _holds_object("_text")) & stands_alone
 
     raw = {field.name: F.col("_json.fields")[field.name] for field in TICKET}
     typed = parsed.withColumns({field.name: _typed(raw[field.name], field) for field in TICKET})
     misfit = F.greatest(*(_given(raw[name]) & F.col(name).isNull() for name in TICKET.names))
     verdict = (
         F.when(~F.coalesce(is_object, F.lit(False)), MALFORMED)
-        .when(~_given(raw["ticket_id"]), NO_TICKET_ID)
-        .when(misfit, BAD_VALUE)
+        .when(~_given(raw["ticket_id"]) & F.col("_text.fields.ticket_id").isNull(), NO_TICKET_ID)
+        .when(unread | misfit, BAD_VALUE)
         .otherwise(OK)
     )
     accepted = (F.when(F.col("verdict") == OK, F.col(name)).alias(name) for name in TICKET.names)
     return typed.withColumn("verdict", verdict).select(*messages.columns, "verdict", *accepted)
 
 
+def _read_fields(names: Sequence[str], as_type: str) -> Column:
+    """The payload's ``fields``, and a text in ``corrupt`` if they cannot all be read."""
+    fields = ", ".join(f"{name} {as_type}" for name in names)
+    wrapped = F.concat(F.lit('{"fields":'), "payload", F.lit("}"))
+    return F.from_json(wrapped, f"fields struct<{fields}>, corrupt string", _STRICT_JSON)
+
+
+def _holds_object(reading: str) -> Column:
+    return F.col(reading)["fields"].isNotNull() & F.col(reading)["corrupt"].isNull()
+
+
 def _given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
-from desklens import schema
+from desklens import schema, settings
 from desklens.functions import text
+from desklens.operators.joins import lookup
+from desklens.sources.sized import materialize
 
 REPEATED = "repeated"
 
@@ -28,25 +30,37 @@ def ticket_rules() -> dict[str, Column]:
     }
 
 
-def count_copies(tickets: DataFrame) -> DataFrame:
-    """Each distinct ticket with its number of ``copies``."""
-    return tickets.groupBy(schema.TICKET.names).agg(F.count("*").alias("copies"))
+def broken_rules(**more: Column) -> Column:
+    """The names of the rules that a ticket breaks, out of ``more`` and :func:`ticket_rules`."""
+    rules = more | ticket_rules()
+    return F.array_compact(F.array(*(F.when(hit, name) for name, hit in rules.items())))
 
 
 def valid_tickets(tickets: DataFrame) -> DataFrame:
-    """One row of each ticket that is sound or only repeated, with its number of ``copies``."""
-    return count_copies(tickets.where(~_is_faulty()))
+    """One row of each ticket that is sound or only repeated."""
+    return tickets.where(~_is_faulty()).distinct()
 
 
 def quarantined_rows(tickets: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every input row that :func:`valid_tickets` did not keep, with its ``broken_rules``."""
+    """Each row that :func:`valid_tickets` left out, with its ``copies`` and ``broken_rules``.
+
+    Copies are counted by id alone, so no text is shuffled unless repeated ids are very many.
+    """
     copies = F.col("copies")
-    faulty = count_copies(tickets.where(_is_faulty())).withColumn("_times", copies)
-    repeats = valid.where(copies > 1).withColumn("_times", copies - 1)
-    broken = {REPEATED: copies > 1} | ticket_rules()
-    names = F.array_compact(F.array(*(F.when(hit, name) for name, hit in broken.items())))
-    rejected = faulty.unionByName(repeats).withColumn("broken_rules", names)
-    return _repeat_rows(rejected, F.col("_times")).drop("_times")
+    counted = tickets.groupBy("ticket_id").agg(F.count("*").alias("copies"))
+    repeated = materialize(counted.where(copies > 1), most=F.zeroifnull(F.max(copies)))
+    faulty = lookup(
+        tickets.where(_is_faulty()), repeated, ["ticket_id"], "left", row_counts="copies"
+    ).fillna({"copies": 1})
+
+    def surplus(wanted: Column) -> DataFrame:
+        return valid.join(repeated.view(lambda ids: ids.where(wanted)).join_side(), "ticket_id")
+
+    rejected = faulty.unionByName(_repeat(surplus(copies <= _COPIES_PER_TASK), copies - 1))
+    if repeated.metrics["most"] > _COPIES_PER_TASK:
+        floods = surplus(copies > _COPIES_PER_TASK)
+        rejected = rejected.unionByName(_repeat_in_many_tasks(floods, copies - 1))
+    return rejected.withColumn("broken_rules", broken_rules(**{REPEATED: copies > 1}))
 
 
 def rule_violations(quarantined: DataFrame) -> DataFrame:
@@ -60,18 +74,17 @@ def _is_faulty() -> Column:
     return F.greatest(*ticket_rules().values())
 
 
-def _repeat_rows(tickets: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row, sharing out the work where a row has very many copies."""
+def _repeat(tickets: DataFrame, times: Column) -> DataFrame:
+    each = F.explode(F.array_repeat(F.lit(True), times.cast("int")))
+    return tickets.withColumn("_copy", each).drop("_copy")
+
+
+def _repeat_in_many_tasks(tickets: DataFrame, times: Column) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_TASK)))
-    share = F.least(times - F.col("_start"), F.lit(_COPIES_PER_TASK)).cast("int")
     # A fixed number of partitions, or Spark would judge by the few rows before the repeating.
-    tasks = tickets.sparkSession.sparkContext.defaultParallelism
-    return (
-        tickets.withColumn("_start", starts)
-        .repartition(tasks, "ticket_id", "_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), share)))
-        .drop("_start", "_copy")
-    )
+    tasks = settings.shuffle_partitions(tickets.sparkSession)
+    dealt = tickets.withColumn("_start", starts).repartition(tasks, "ticket_id", "_start")
+    return _repeat(dealt, F.least(times - F.col("_start"), F.lit(_COPIES_PER_TASK))).drop("_start")
 
 
 def clean_tickets(tickets: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def validate_tickets(
 ) -> DataFrame:
     """Store valid and quarantined rows apart, so that together they are as many as the input.
 
-    The ETL can read the valid folder. Returns the rules that each ticket breaks.
+    The raw load and the ETL can read the valid folder. Returns the rules that each ticket breaks.
     """
     require_apart(spark, input_path, valid_path, quarantine_path)
     tickets = read_tickets(spark, input_path)

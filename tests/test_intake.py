@@ -32,6 +32,7 @@ VERDICTS = {
         '[{"ticket_id": "T"}]',
         '{"ticket_id": "T"',
         '{"ticket_id": "T",}',
+        '{"ticket_id": "T", "description": {"a": 1, "a": }}',
         "{'ticket_id': 'T'}",
         '{"ticket_id": "T"} {}',
         '{"ticket_id": "T"}}',
@@ -44,10 +45,15 @@ VERDICTS = {
     NO_TICKET_ID: [
         "{}",
         '{"Ticket_Id": "T"}',
+        '{"description": {"a": 1, "a": 2}}',
+        '{"description": {"a": 1, "a": 2}, "ticket_id": null}',
         '{"ticket_id": null, "satisfaction_score": "high"}',
     ],
     BAD_VALUE: [
         '{"ticket_id": 7}',
+        '{"ticket_id": {"a": 1, "a": 2}}',
+        '{"ticket_id": "T", "description": {"a": 1, "a": 2}}',
+        '{"description": [{"a": 1, "a": 2}], "ticket_id": "T"}',
         '{"ticket_id": "T", "status": false}',
         '{"ticket_id": "T", "description": ["help"]}',
         '{"ticket_id": "T", "satisfaction_score": "3"}',
@@ -115,8 +121,9 @@ def test_a_flood_of_copies_is_quarantined_in_full(spark):
     copy = F.explode(F.sequence(F.lit(1), F.lit(250_001)))
     flood = frame(spark, [ticket("T-1")]).withColumn("copy", copy).drop("copy")
     valid = quality.valid_tickets(flood)
-    assert rows_of(valid, "ticket_id", "copies") == [("T-1", 250_001)]
-    assert quality.quarantined_rows(flood, valid).count() == 250_000
+    assert rows_of(valid, "ticket_id") == [("T-1",)]
+    quarantined = quality.quarantined_rows(flood, valid).groupBy("copies", "broken_rules").count()
+    assert rows_of(quarantined) == [(250_001, [quality.REPEATED], 250_000)]
 
 
 def test_clean_tickets_stay_clean_and_feed_the_etl(spark, awkward_dir, tmp_path):
