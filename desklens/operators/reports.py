@@ -63,13 +63,34 @@ def dashboard_series(totals: DataFrame, selections: DataFrame) -> DataFrame:
         _Series("unknown_count", "priority", unknown, unknown > 0),
     ]
     per = ["selection_id"]
-    selected = margins(_apply_selections(totals, selections), ["issue_category", "priority"], per)
+    selected = margins(selected_totals(totals, selections), ["issue_category", "priority"], per)
     charted = (F.col("dimension") == OVERALL) | F.col("label").isNotNull()
     return _stack(selected.where(charted), series, per)
 
 
-def _apply_selections(totals: DataFrame, selections: DataFrame) -> DataFrame:
+def in_reading_order(report: DataFrame) -> DataFrame:
+    """Sort a report: the headline figures, then series by series.
+
+    Categories go by falling count, hours by number and priorities by name, a null label last.
+    """
+    series = F.col("series")
+    return report.orderBy(
+        ~series.isin(*measures.headline_figures()),
+        series,
+        F.when(series.isin("category_count", "top_category"), -F.col("value")),
+        F.when(series == "hourly_count", F.col("label").try_cast("int")).asc_nulls_last(),
+        F.asc_nulls_last("label"),
+    )
+
+
+def selected_totals(totals: DataFrame, selections: DataFrame) -> DataFrame:
     """The totals that each selection keeps, or one row of nulls if it keeps none."""
+    offered, wanted = with_choices(totals, selections)
+    return wanted.join(offered, "choice", "left")
+
+
+def with_choices(rows: DataFrame, selections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with a key ``choice``, on which a row meets each selection that keeps it."""
 
     def choice(keeps_all: bool, priority: Column) -> Column:
         return F.struct(F.lit(keeps_all).alias("keeps_all"), priority.alias("priority"))
@@ -79,7 +100,7 @@ def _apply_selections(totals: DataFrame, selections: DataFrame) -> DataFrame:
     choices = F.when(F.size("priorities") > 0, listed).otherwise(F.array(everything))
     wanted = selections.select("selection_id", F.explode(choices).alias("choice"))
     offered = F.explode(F.array(everything, choice(False, F.col("priority"))))
-    return wanted.join(totals.withColumn("choice", offered), "choice", "left")
+    return rows.withColumn("choice", offered), wanted
 
 
 def _headline_series() -> list[_Series]:

@@ -1,6 +1,6 @@
 """The everyday tables of a support team, one function each.
 
-The numbered tables sort their whole result, which has a row per label rather than per ticket.
+The ordered tables sort their whole result, which has a row per label rather than per ticket.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -92,7 +92,7 @@ def avg_whole_hours_by_priority(tickets: DataFrame) -> DataFrame:
     """Mean resolution time in completed hours per priority, over tickets with a resolution."""
     hours = clock.whole_hours("creation_date", "resolution_date")
     by_priority = present(tickets, "resolution_date").groupBy("priority")
-    return by_priority.agg(F.avg(hours).alias("avg_resolution_hours"))
+    return by_priority.agg(F.avg(hours).alias("avg_resolution_hours")).orderBy("priority")
 
 
 def sla_by_priority(enriched: DataFrame) -> DataFrame:
@@ -109,8 +109,9 @@ def sla_pivot(enriched: DataFrame) -> DataFrame:
 
 
 def breach_rate_by_priority(enriched: DataFrame) -> DataFrame:
-    """Met and breached tickets side by side for each priority, with the breach rate."""
-    return summarize(enriched, "priority").select(
+    """Met and breached tickets side by side for each priority, with the breach rate, in order."""
+    totals = summarize(enriched, "priority").orderBy("priority")
+    return totals.select(
         "priority",
         F.col("tickets").alias("total_tickets"),
         F.col("within").alias("within_sla"),

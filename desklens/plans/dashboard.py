@@ -1,15 +1,19 @@
 """The data behind a support dashboard."""
 
-from __future__ import annotations
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.functions import measures
-from desklens.operators import reports
+from desklens.operators import paging, reports
 from desklens.operators.filters import Selection, with_priority
+from desklens.operators.joins import lookup
 from desklens.operators.totals import roll_up
 from desklens.sources.parquet import read_processed
+from desklens.sources.sized import materialize, measure
+
+PAGE_SIZE = 1000
 
 
 class Dashboard:
@@ -24,7 +28,7 @@ class Dashboard:
         self._tickets = read_processed(spark, processed_path)
         self._totals = reports.dashboard_totals(self._tickets)
 
-    def __enter__(self) -> Dashboard:
+    def __enter__(self) -> Self:
         self._totals.persist()
         return self
 
@@ -33,7 +37,7 @@ class Dashboard:
 
     def priorities(self) -> DataFrame:
         """The choices for the priority filter."""
-        return self._totals.select("priority").distinct()
+        return self._totals.select("priority").distinct().orderBy("priority")
 
     def headline_figures(self, selection: Selection = None) -> DataFrame:
         """The four headline figures under a filter, as one row."""
@@ -41,10 +45,8 @@ class Dashboard:
         return totals.select(*measures.headline_columns())
 
     def series(self, selection: Selection = None) -> DataFrame:
-        """The headline figures and chart series under a filter."""
-        priorities = F.lit(list(selection or ())).cast("array<string>")
-        selections = self._spark.range(1).toDF("selection_id").withColumn("priorities", priorities)
-        return self.refresh(selections).drop("selection_id")
+        """The headline figures and chart series under a filter, in reading order."""
+        return reports.in_reading_order(self.refresh(self._only(selection)).drop("selection_id"))
 
     def refresh(self, selections: DataFrame) -> DataFrame:
         """:meth:`series` for a whole table of filter settings at once."""
@@ -53,3 +55,61 @@ class Dashboard:
     def detail_rows(self, selection: Selection = None) -> DataFrame:
         """All columns of the tickets that pass a filter."""
         return with_priority(self._tickets, selection)
+
+    def _only(self, selection: Selection) -> DataFrame:
+        """A table of filter settings that holds just this one."""
+        priorities = F.lit(list(selection or ())).cast("array<string>")
+        return self._spark.range(1).toDF("selection_id").withColumn("priorities", priorities)
+
+
+class View(NamedTuple):
+    """All that the dashboard shows at one time."""
+
+    choices: DataFrame
+    figures: DataFrame
+    rows: DataFrame
+
+
+class DashboardSession(Dashboard):
+    """A dashboard whose detail view is served page by page.
+
+    Inside a ``with`` block the tickets themselves are cached too, on disk where memory is short, so
+    the stored table is read once for all filters and pages.
+    """
+
+    def __enter__(self) -> Self:
+        self._tickets.persist()
+        return super().__enter__()
+
+    def __exit__(self, *error: object) -> None:
+        super().__exit__(*error)
+        self._tickets.unpersist()
+
+    def serve(self, selection: Selection = None, page: int = 1, page_size: int = PAGE_SIZE) -> View:
+        """The filter's choices, and the figures and one page of tickets under a filter."""
+        rows = self.page(selection, page, page_size)
+        return View(self.priorities(), self.series(selection), rows)
+
+    def page(
+        self, selection: Selection = None, page: int = 1, page_size: int = PAGE_SIZE
+    ) -> DataFrame:
+        """All columns of the tickets on one page, by id. A page beyond the last is empty."""
+        return paging.page_rows(self._tickets, self._places(self._only(selection), page_size), page)
+
+    def page_index(self, selections: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+        """Every page of every filter setting. A setting that keeps nothing has one empty page."""
+        kept = reports.selected_totals(self._totals, selections).groupBy("selection_id")
+        sizes = materialize(kept.agg(F.zeroifnull(F.sum("tickets")).alias("selected_rows")))
+        bounds = paging.page_bounds(self._places(selections, page_size))
+        filled = lookup(bounds, sizes, ["selection_id"], row_counts="selected_rows")
+        return (
+            filled.unionByName(sizes.frame.where("selected_rows = 0"), allowMissingColumns=True)
+            .fillna({"page": 1, "page_rows": 0})
+            .withColumn("filter_choices", self.priorities().agg(F.count("*")).scalar())
+        )
+
+    def _places(self, selections: DataFrame, page_size: int) -> DataFrame:
+        counted = self._tickets.groupBy("ticket_id", "priority").agg(F.count("*").alias("copies"))
+        offered, wanted = reports.with_choices(counted, selections)
+        selected = lookup(offered, measure(wanted), ["choice"])
+        return paging.page_places(selected.select("selection_id", "ticket_id", "copies"), page_size)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from desklens.operators import summaries
 from desklens.operators.enrich import attach_customer_metrics, customer_metrics
 from desklens.operators.filters import Selection, with_priority
-from desklens.plans.dashboard import Dashboard
+from desklens.plans.dashboard import PAGE_SIZE, Dashboard, DashboardSession
 from desklens.queries.etl import PROCESSED_TICKETS_SQL
 from desklens.queries.inputs import (
     HEADLINE_FIGURES_SQL,
@@ -30,11 +30,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh(table(spark, data_dir, "priority_selections"))
 
 
-DASHBOARD_SERIES_SQL = f"""{WITH_TICKETS},
+_WITH_SELECTIONS = f"""{WITH_TICKETS},
 kept as (
     select * from priority_selections left join processed
     on coalesce(len(priorities), 0) = 0 or list_position(priorities, priority) is not null
-),
+)"""
+
+DASHBOARD_SERIES_SQL = f"""{_WITH_SELECTIONS},
 headline as (select selection_id, {HEADLINE_FIGURES_SQL} from kept group by all),
 ranked as (select * from kept where priority is not null)
 select selection_id, 'category_count' as series, issue_category as label, count(*)::double as value
@@ -49,6 +51,30 @@ union all select selection_id, 'sla_breach_rate', null, sla_breach_rate from hea
 union all select selection_id, 'avg_satisfaction', null, avg_satisfaction from headline"""
 
 
+def dashboard_session(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages of the detail view under every saved filter setting, from one dashboard session.
+
+    One row per ``selection_id`` and page, with its rows and its first and last ticket id, beside
+    the rows of the whole selection and the number of choices that the filter offers.
+    """
+    with DashboardSession(spark, store_processed_tickets(spark, data_dir)) as session:
+        pages = session.page_index(table(spark, data_dir, "priority_selections"), page_size)
+        return materialize(pages).frame
+
+
+PAGE_INDEX_SQL = f"""{_WITH_SELECTIONS},
+paged as (
+    select selection_id, ticket_id, count(ticket_id) over (partition by selection_id) as kept_rows,
+        (row_number() over (partition by selection_id order by ticket_id) - 1) // {PAGE_SIZE} + 1
+            as page
+    from kept
+)
+select selection_id, page, count(ticket_id) as page_rows, min(ticket_id) as first_ticket_id,
+    max(ticket_id) as last_ticket_id, kept_rows as selected_rows,
+    (select count(distinct [priority]) from processed) as filter_choices
+from paged group by selection_id, page, kept_rows"""
+
+
 def dashboard_kpis(
     spark: SparkSession, data_dir: str, selection: Selection = URGENT_OR_UNTRIAGED
 ) -> DataFrame:
