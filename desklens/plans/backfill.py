@@ -19,6 +19,7 @@ from desklens.sources.parquet import empty_table, read_table, read_tickets, requ
 from desklens.sources.sized import materialize
 
 UNDATED = "undated"
+DAYS_PER_COMMIT = 7
 
 _DAY = StructType(schema.columns(date=StringType()))
 _STORED = StructType(schema.PROCESSED_TICKET.fields + _DAY.fields)
@@ -50,7 +51,7 @@ class DailyBackfill:
         self._limits = limits
 
     def run(
-        self, input_path: str, max_days: int | None = None, days_per_commit: int = 92
+        self, input_path: str, max_days: int | None = None, days_per_commit: int = DAYS_PER_COMMIT
     ) -> list[str]:
         """Write the missing days, oldest first, and return them.
 

@@ -39,19 +39,16 @@ def store_raw(tickets: DataFrame, raw_path: str) -> DataFrame:
 
     Input that breaks the ticket schema is refused before anything is overwritten.
     """
-    parquet.require_columns(tickets.schema, TICKET, "the input")
-    if surplus := [name for name in tickets.columns if name not in TICKET.names]:
-        raise parquet.TableError(f"the input has columns that tickets do not: {surplus}")
+    parquet.require_columns(tickets.schema, TICKET, "the input", exact=True)
     if not tickets.where(F.col("ticket_id").isNull()).isEmpty():
         raise parquet.TableError("the input has rows without a ticket_id")
     return parquet.store(tickets.select(TICKET.names), raw_path)
 
 
 def run_raw_load(spark: SparkSession, input_path: str, raw_path: str) -> DataFrame:
-    """:func:`store_raw` for an export in Parquet."""
+    """:func:`store_raw` for an export in Parquet, of which every file is checked."""
     parquet.require_apart(spark, input_path, raw_path)
-    export = parquet.read_table(spark, input_path, parquet.stored_schema(spark, input_path))
-    return store_raw(export, raw_path)
+    return store_raw(parquet.read_checked(spark, input_path, TICKET, exact=True), raw_path)
 
 
 def write_sample_tickets(
@@ -69,10 +66,16 @@ def run_etl(
     The raw tickets are scanned twice, once without their text. Both marts come from one narrow
     scan of the stored table. After a stop, running the job again is all it takes.
     """
-    for name in (DAILY_METRICS, CATEGORY_METRICS):
-        parquet.require_apart(spark, input_path, f"{output_dir}/{name}")
-    processed = write_processed_tickets(spark, input_path, output_dir, limits)
-    _log.info("Writing the marts to %s", output_dir)
+    parquet.require_apart(spark, input_path, *(f"{output_dir}/{n}" for n in EtlOutput._fields))
+    return write_tables(parquet.read_tickets(spark, input_path), output_dir, limits)
+
+
+def write_tables(
+    tickets: DataFrame, output_dir: str, limits: sla.Limits = sla.SLA_LIMITS
+) -> EtlOutput:
+    """:func:`run_etl` for raw tickets that are cheap to read twice."""
+    _log.info("Writing the processed tickets and the marts to %s", output_dir)
+    processed = parquet.store(process(tickets, limits), f"{output_dir}/{PROCESSED_TICKETS}")
     totals = materialize(summarize(processed, marts.creation_date_key(), "issue_category")).frame
     daily, by_category = (
         parquet.store(marts.mart(roll_up(totals, key), key), f"{output_dir}/{name}")
@@ -109,8 +112,9 @@ def write_category_metrics(
 
 
 def run_analysis(spark: SparkSession, processed_path: str) -> DataFrame:
-    """The analysis report over stored processed tickets."""
-    return reports.analysis_report(parquet.read_processed(spark, processed_path))
+    """The analysis report over stored processed tickets, in reading order."""
+    processed = parquet.read_processed(spark, processed_path)
+    return reports.in_reading_order(reports.analysis_report(processed))
 
 
 def run_all(

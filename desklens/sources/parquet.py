@@ -1,12 +1,13 @@
 """Parquet tables under declared schemas."""
 
+from functools import reduce
 from itertools import permutations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from desklens import schema
 from desklens.sources import files
@@ -21,6 +22,15 @@ TABLE_SCHEMAS = {
     "priority_selections": schema.PRIORITY_SELECTION,
 }
 
+# For each type of column, two values in SQL that lie far beyond real ones.
+_STAND_INS = {
+    "string": ("'\U0010fffe'", "'\U0010ffff'"),
+    "int": ("2147483646", "2147483647"),
+    "bigint": ("9223372036854775806", "9223372036854775807"),
+    "timestamp": ("timestamp'9999-12-30 00:00:00Z'", "timestamp'9999-12-31 00:00:00Z'"),
+    "array<string>": ("array('\U0010fffe')", "array('\U0010ffff')"),
+}
+
 
 class TableError(ValueError):
     """A table cannot be used as asked: it is missing, incomplete, misshapen or in the way."""
@@ -36,11 +46,17 @@ def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(declared).alias("row")).select("row.*").limit(0)
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns of a table. Timestamps that were stored without a zone are taken to be UTC."""
+def stored_schema(spark: SparkSession, path: str, every_file: bool = True) -> StructType:
+    """The columns of a table. Timestamps that were stored without a zone are taken to be UTC.
+
+    The executors read the footer of ``every_file``, or else of one. The result has the columns that
+    any of them has, and files that disagree on a column's type are an error.
+    """
     try:
-        found = spark.read.parquet(path).schema
+        found = spark.read.option("mergeSchema", every_file).parquet(path).schema
     except (AnalysisException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise TableError(f"the files of {path} disagree on the type of a column") from error
         raise TableError(f"{path} is missing or cannot be read as Parquet") from error
     columns = StructType()
     for field in found:
@@ -49,9 +65,16 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return columns
 
 
-def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Scan the declared columns of a table, after checking that it has them."""
-    require_columns(stored_schema(spark, path), declared, path)
+def read_checked(
+    spark: SparkSession, path: str, declared: StructType, exact: bool = False
+) -> DataFrame:
+    """Scan the declared columns of a table, after checking that each of its files has them.
+
+    If ``exact``, no file may have any other column.
+    """
+    require_columns(stored_schema(spark, path), declared, path, exact)
+    if not files.is_file(spark, path):
+        _require_in_every_file(spark, path, declared)
     return read_table(spark, path, declared)
 
 
@@ -64,7 +87,9 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     """Scan the ETL's processed tickets. A missing or half-written table is an error."""
     if not files.exists(spark, f"{path}/{files.SUCCESS_MARKER}"):
         raise TableError(f"{path} holds no complete table of processed tickets")
-    return read_checked(spark, path, schema.PROCESSED_TICKET)
+    # One write made all the files, so one of them speaks for the rest.
+    require_columns(stored_schema(spark, path, every_file=False), schema.PROCESSED_TICKET, path)
+    return read_table(spark, path, schema.PROCESSED_TICKET)
 
 
 def read_stream(
@@ -101,12 +126,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def require_columns(actual: StructType, declared: StructType, table: str) -> None:
-    """Raise :class:`TableError` unless every declared column is there with its type."""
+def require_columns(
+    actual: StructType, declared: StructType, table: str, exact: bool = False
+) -> None:
+    """Raise :class:`TableError` unless all declared columns, and if ``exact`` no more, are there."""
     found = {field.name: field.dataType for field in actual}
     lacking = [field for field in declared if found.get(field.name) != field.dataType]
     if lacking:
         raise TableError(f"{table} lacks {', '.join(field.simpleString() for field in lacking)}")
+    if exact and (surplus := [name for name in found if name not in declared.names]):
+        raise TableError(f"{table} has columns that it should not: {', '.join(surplus)}")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
@@ -114,3 +143,26 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for inner, outer in permutations([files.full_uri(spark, path) for path in paths], 2):
         if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
             raise TableError(f"{inner} and {outer} overlap, so one would overwrite the other")
+
+
+def _require_in_every_file(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Raise :class:`TableError` if a file with rows lacks a column, which would read as null.
+
+    Spark fills a column that a file lacks with the column's default. So a file lacks it if a row
+    yields whichever default it is read with. The search for such a far-out value skips sound files
+    by the statistics in their footers.
+    """
+
+    def files_yielding(stand_in: int, field: StructField) -> DataFrame:
+        value = _STAND_INS[field.dataType.simpleString()][stand_in]
+        defaulted = StructType().add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
+        rows = read_table(spark, path, defaulted).where(F.col(field.name) == F.expr(value))
+        column = F.lit(field.simpleString()).alias("column")
+        return rows.select("_metadata.file_path", "_metadata.row_index", column)
+
+    def suspects(stand_in: int) -> DataFrame:
+        return reduce(DataFrame.union, (files_yielding(stand_in, field) for field in declared))
+
+    first = suspects(0)
+    if first.count() and (lacking := first.intersect(suspects(1)).first()):
+        raise TableError(f"{lacking.file_path} lacks {lacking.column}")

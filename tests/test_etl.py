@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from desklens.operators import marts
 from desklens.operators.enrich import enrich, process
 from desklens.operators.summaries import headline_figures
 from desklens.plans import etl
-from desklens.plans.backfill import UNDATED, DailyBackfill
-from desklens.plans.dashboard import Dashboard
+from desklens.plans.backfill import DAYS_PER_COMMIT, UNDATED, DailyBackfill
+from desklens.plans.dashboard import Dashboard, DashboardSession
 from desklens.queries.inputs import TICKETS, table_path
 from desklens.sources import parquet
 from desklens.sources.parquet import TableError
@@ -90,6 +91,39 @@ def test_a_refused_load_keeps_the_stored_data(spark, tmp_path, spoil, complaint)
     assert rows_of(spark.read.parquet(str(tmp_path)), "ticket_id") == [("T-1",)]
 
 
+SPOILT_FILES = {
+    "lacks priority": lambda rows: rows.drop_columns("priority"),
+    "lacks creation_date": lambda rows: rows.drop_columns("creation_date"),
+    "lacks satisfaction_score": lambda rows: rows.drop_columns("satisfaction_score"),
+    "disagree on the type": lambda rows: rows.set_column(7, "satisfaction_score", [["5"]]),
+    "should not: agent": lambda rows: rows.append_column("agent", [["A-1"]]),
+}
+
+
+@pytest.mark.parametrize("name", ["first", "last"])
+@pytest.mark.parametrize("complaint", SPOILT_FILES)
+def test_one_broken_file_stops_a_job_before_it_overwrites(spark, tmp_path, complaint, name):
+    export, raw = tmp_path / "export", f"{tmp_path}/output/{etl.PROCESSED_TICKETS}"
+    frame(spark, [ticket("T-0")]).write.parquet(raw)
+    sound = pq.read_table(write_file(export / "good.parquet", [ticket("T-1")]))
+    pq.write_table(SPOILT_FILES[complaint](sound), export / f"{name}.parquet")
+
+    with pytest.raises(TableError, match=complaint):
+        etl.run_raw_load(spark, str(export), raw)
+    if "agent" not in complaint:
+        with pytest.raises(TableError, match=complaint):
+            etl.run_etl(spark, str(export), f"{tmp_path}/output")
+    assert rows_of(spark.read.parquet(raw), "ticket_id") == [("T-0",)]
+
+
+def test_nulls_and_extreme_values_are_not_taken_for_missing_columns(spark, tmp_path):
+    scores = [2**31 - 2, 2**31 - 1]
+    extreme = [ticket(f"T-{score}", satisfaction_score=score) for score in scores]
+    write_file(tmp_path / "export" / "0.parquet", [{"ticket_id": "T-0"}])
+    write_file(tmp_path / "export" / "1.parquet", extreme)
+    assert etl.run_raw_load(spark, f"{tmp_path}/export", f"{tmp_path}/raw").count() == 3
+
+
 def test_timestamps_without_a_zone_are_utc(spark, tmp_path):
     zoneless = F.expr("timestamp_ntz '2024-01-08 23:00:00'")
     tickets = frame(spark, [ticket("T-1")]).withColumn("creation_date", zoneless)
@@ -112,6 +146,31 @@ def test_the_dashboard_serves_any_filter(spark, export, tmp_path):
             assert dict(rows_of(overall, "series", "value")) == figures.asDict()
 
 
+@pytest.mark.parametrize("kind", [Dashboard, DashboardSession])
+def test_refreshes_in_a_session_do_not_read_the_table_again(spark, export, tmp_path, kind):
+    etl.write_processed_tickets(spark, export, str(tmp_path))
+    with kind(spark, f"{tmp_path}/{etl.PROCESSED_TICKETS}") as dashboard:
+        assert rows_of(dashboard.series())
+        for stored_file in data_files(tmp_path):
+            stored_file.unlink()
+        assert dashboard.headline_figures(["High"]).first().total_tickets > 0
+        if kind is DashboardSession:
+            assert all(rows_of(part) for part in dashboard.serve(["Low", None], 2, page_size=5))
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        dashboard.series().collect()
+
+
+def test_pages_hold_every_selected_row_once_and_in_order(spark, tmp_path):
+    rows = [ticket("T-1"), *[ticket("T-10", priority=None)] * 6, ticket("T-2"), ticket("T-3")]
+    export = write_file(tmp_path / "export.parquet", [ticket("T-11", priority="Low"), *rows[::-1]])
+    etl.write_processed_tickets(spark, export, f"{tmp_path}/output")
+    with DashboardSession(spark, f"{tmp_path}/output/{etl.PROCESSED_TICKETS}") as session:
+        pages = [session.page(["High", None], number, page_size=4) for number in range(1, 5)]
+        assert pages[0].columns == schema.PROCESSED_TICKET.names
+        found = [[row.ticket_id for row in page.collect()] for page in pages]
+    assert found == [[row["ticket_id"] for row in rows[n : n + 4]] for n in range(0, 16, 4)]
+
+
 def test_a_missing_or_broken_table_is_an_error_not_zero_tickets(spark, tmp_path):
     processed = process(frame(spark, [ticket("T-1")])).toArrow().to_pylist()
     write_file(tmp_path / "unfinished" / "part.parquet", processed, schema.PROCESSED_TICKET)
@@ -129,9 +188,9 @@ def test_a_restarted_backfill_keeps_complete_days_and_replaces_the_rest(
 ):
     backfill = DailyBackfill(spark, str(tmp_path))
     with stopping_at(DailyBackfill, "_record", call=2):
-        backfill.run(export, days_per_commit=4)
+        backfill.run(export)
     complete, before = backfill.complete_days(), data_files(tmp_path / "tickets")
-    assert len(complete) == 4
+    assert len(complete) == DAYS_PER_COMMIT
     assert {day for (day,) in rows_of(backfill.read(), "date")} == complete
 
     written = DailyBackfill(spark, str(tmp_path)).run(export, days_per_commit=5)
