@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from desklens.operators.summaries import dataset_statistics
 from desklens.plans import etl
 from desklens.plans.backfill import DailyBackfill
+from desklens.plans.release import Releases
 from desklens.queries.inputs import (
     CUSTOMER_FIGURES_SQL,
     ENRICHED_COLUMNS_SQL,
+    FEED,
     MART_FIGURES_SQL,
     TICKETS,
+    WITH_FEED,
     WITH_TICKETS,
     raw_tickets,
     table_path,
@@ -106,6 +109,33 @@ select 'category_metrics', count(distinct [issue_category]), count(*), count(*)
 from processed"""
 
 
+def nightly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, quarantine faulty tickets, and publish the ETL's tables as one release.
+
+    Returns the published category mart, with the number of each category's quarantined tickets.
+    Readers see the earlier release until all tables of the new one are written and agree.
+    """
+    releases = Releases(spark, scratch_folder(spark, "releases"))
+    return releases.publish(table_path(data_dir, TICKETS), table_path(data_dir, FEED)).by_category()
+
+
+PUBLISHED_CATEGORIES_SQL = f"""{WITH_FEED},
+checked as (
+    select *, coalesce(
+        customer_id <> '' and creation_date is not null and sla_limit is not null
+        and coalesce(satisfaction_score between 1 and 5, true)
+        and (status in ('Resolved', 'Closed') and resolution_date >= creation_date
+            or status in ('New', 'In Progress', 'Escalated') and resolution_date is null),
+        false) as sound
+    from current_tickets
+)
+select issue_category, count(*) filter (sound) as total_tickets,
+    count(*) filter (not sound) as quarantined, avg(hours) filter (sound) as avg_resolution_time,
+    avg(satisfaction_score) filter (sound) as avg_satisfaction,
+    count(*) filter (sound and breached) as sla_breaches
+from checked group by all"""
+
+
 def sample_ticket_generation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Generate and store a stand-in for the export: as many tickets, up to the same time.
 
