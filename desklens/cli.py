@@ -1,21 +1,24 @@
 """The command line: one sub-command per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import TypeVar
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens import schema
 from desklens.functions import sla
 from desklens.models import holdout, outcomes, routing
 from desklens.models.trait_model import TraitModel
+from desklens.operators.changes import audit_feed
 from desklens.operators.summaries import count_by, dataset_statistics
 from desklens.plans import etl, history, incremental, intake
-from desklens.plans.backfill import DailyBackfill
-from desklens.plans.dashboard import Dashboard
+from desklens.plans.backfill import DAYS_PER_COMMIT, DailyBackfill
+from desklens.plans.dashboard import PAGE_SIZE, DashboardSession, View
+from desklens.plans.release import Releases
 from desklens.queries.catalog import available_queries, purpose
 from desklens.queries.inputs import check_tables
 from desklens.session import get_session
@@ -23,6 +26,7 @@ from desklens.sources import parquet
 from desklens.streaming import alerts, feed, tickets
 
 Arguments = argparse.Namespace
+Built = TypeVar("Built")
 
 _log = logging.getLogger(__name__)
 
@@ -60,7 +64,7 @@ _ROUTING = "routing"
 _OUTCOMES = {
     "breach-risk": outcomes.BreachRisk,
     "resolution-time": outcomes.ResolutionTime,
-    "satisfaction": lambda _accounts: outcomes.Satisfaction(),
+    "satisfaction": outcomes.Satisfaction,
 }
 
 
@@ -95,12 +99,15 @@ def _etl(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print the analysis report."""
-    return etl.run_analysis(spark, args.processed).orderBy("series", "label")
+    return etl.run_analysis(spark, args.processed)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Print the dashboard's figures and chart series."""
-    return Dashboard(spark, args.processed).series(args.priority).orderBy("series", "label")
+    """Print the dashboard's figures, a page of its tickets, or the choices of its filter."""
+    dashboard = DashboardSession(spark, args.processed)
+    if args.show == "rows":
+        return dashboard.page(args.priority, args.page, args.page_size)
+    return dashboard.series(args.priority) if args.show == "figures" else dashboard.priorities()
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,6 +115,20 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return etl.run_all(spark, args.export, args.output, args.limits)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge, validate, run the ETL, publish its tables as one release, and print its report."""
+    release = Releases(spark, args.output).publish(args.export, args.feed, args.limits)
+    return release.analysis_report
+
+
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the changes that show lost, contradictory or badly timed history."""
+    parquet.require_apart(spark, args.export, args.feed, args.output)
+    changes = parquet.read_checked(spark, args.feed, schema.TICKET_UPDATE)
+    faults = audit_feed(parquet.read_tickets(spark, args.export), changes)
+    return count_by(parquet.store(faults, args.output), "rule").orderBy("rule")
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn inbox messages into raw tickets."""
     return count_by(intake.ingest_inbox(spark, args.inbox, args.raw, args.quarantine), "verdict")
@@ -127,7 +148,7 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write processed tickets into one folder per day, going on where the last run stopped."""
     backfill = DailyBackfill(spark, args.output, args.limits)
-    backfill.run(args.raw, args.max_days)
+    backfill.run(args.raw, args.max_days, args.days_per_commit)
     return count_by(backfill.read(), "date").orderBy("date")
 
 
@@ -139,8 +160,8 @@ def _history(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply a load of the change feed to a stored table, which starts from the export."""
     parquet.require_apart(spark, args.export, args.feed, args.output)
-    target = _MERGE_TARGETS[args.table](spark, args.output)
-    target.initialize(parquet.read_tickets(spark, args.export))
+    target = _build(_MERGE_TARGETS[args.table], spark=spark, path=args.output, limits=args.limits)
+    target.initialize(parquet.read_tickets(spark, args.export), args.buckets)
     target.merge(parquet.read_checked(spark, args.feed, schema.TICKET_UPDATE))
     if args.compact:
         for folder in target.compact():
@@ -152,11 +173,11 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder."""
     parquet.require_apart(spark, args.input, args.output)
     job_type, declared = _STREAM_JOBS[args.job]
-    job = job_type(spark, args.output)
+    job = _build(job_type, spark=spark, path=args.output, limits=args.limits)
     if isinstance(job, feed.DashboardFigures):
         if not args.export:
             raise parquet.TableError("the dashboard job needs the --export that it starts from")
-        job.initialize(parquet.read_tickets(spark, args.export))
+        job.initialize(parquet.read_tickets(spark, args.export), args.buckets)
     stream = parquet.read_stream(spark, args.input, declared, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
     return job.read()
@@ -168,7 +189,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     raw = parquet.read_tickets(spark, args.raw)
     if args.model == _ROUTING:
         router = routing.fit_router(raw)
-        router.write().overwrite().save(f"{args.folder}/pipeline")
+        router.save(args.folder)
         return holdout.accuracy(routing.route(raw, router), "issue_category", "predicted_category")
     outcome = _outcome(spark, args)
     model = outcome.fit(raw)
@@ -181,7 +202,7 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     parquet.require_apart(spark, *filter(None, [args.raw, args.accounts, args.folder, args.output]))
     raw = parquet.read_tickets(spark, args.raw)
     if args.model == _ROUTING:
-        predictions = routing.route(raw, PipelineModel.load(f"{args.folder}/pipeline"))
+        predictions = routing.route(raw, routing.Router.load(spark, args.folder))
     else:
         predictions = _outcome(spark, args).predict(raw, TraitModel.load(spark, args.folder))
     return parquet.store(predictions, args.output)
@@ -202,7 +223,13 @@ def _outcome(spark: SparkSession, args: Arguments) -> outcomes.Outcome:
         accounts = parquet.read_checked(spark, args.accounts, schema.CUSTOMER_ACCOUNT)
     else:
         accounts = parquet.empty_table(spark, schema.CUSTOMER_ACCOUNT)
-    return _OUTCOMES[args.model](accounts)
+    return _build(_OUTCOMES[args.model], accounts=accounts, limits=args.limits)
+
+
+def _build(kind: Callable[..., Built], **offered: object) -> Built:
+    """Build a job or model from those arguments that it takes. Not all depend on SLA limits."""
+    taken = inspect.signature(kind).parameters
+    return kind(**{name: value for name, value in offered.items() if name in taken})
 
 
 def _add_limits(command: argparse.ArgumentParser) -> None:
@@ -215,6 +242,12 @@ def _limits(text: str) -> sla.Limits:
     return {priority: int(hours) for priority, hours in pairs}
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -245,12 +278,29 @@ def _parser() -> argparse.ArgumentParser:
     _add_limits(command(_run, "export", "output"))
     dashboard = command(_dashboard, "processed")
     dashboard.add_argument("--priority", action="append", help="show only these; may be repeated")
+    dashboard.add_argument(
+        "--no-priority",
+        dest="priority",
+        action="append_const",
+        const=None,
+        help="show tickets without a priority, like one more --priority",
+    )
+    dashboard.add_argument("--show", choices=View._fields, default="figures")
+    dashboard.add_argument("--page", type=_positive, default=1)
+    dashboard.add_argument("--page-size", type=_positive, default=PAGE_SIZE)
+    _add_limits(command(_publish, "export", "feed", "output"))
+    command(_audit, "export", "feed", "output")
     command(_ingest, "inbox", "raw", "quarantine")
     command(_validate, "raw", "valid", "quarantine")
     command(_clean, "raw", "output")
     backfill = command(_backfill, "raw", "output")
     backfill.add_argument("--max-days", type=int, help="stop after so many days")
-    _add_limits(backfill)
+    backfill.add_argument(
+        "--days-per-commit",
+        type=_positive,
+        default=DAYS_PER_COMMIT,
+        help="the most days of work that a stop can lose",
+    )
     command(_history, "feed", "output")
     merge = command(_merge, "export", "feed", "output", table=list(_MERGE_TARGETS))
     merge.add_argument("--compact", action="store_true", help="then fold the table into one folder")
@@ -258,10 +308,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running with a batch this often, as in '1 minute'")
     stream.add_argument("--export", help="the tickets that the dashboard job starts from")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    for sub in (merge, stream):
+        sub.add_argument("--buckets", type=int, default=0, help="store the export in buckets by id")
     models = [*_OUTCOMES, _ROUTING]
     train = command(_train, "raw", "folder", model=models)
-    for sub in (train, command(_predict, "raw", "folder", "output", model=models)):
+    predict = command(_predict, "raw", "folder", "output", model=models)
+    for sub in (train, predict):
         sub.add_argument("--accounts", help="the customer accounts, for their support plans")
+    for sub in (backfill, merge, stream, train, predict):
+        _add_limits(sub)
 
     queries = available_queries()
     query = command(_query, "data", name=list(queries))

@@ -29,18 +29,47 @@ def test_from_sample_tickets_to_the_dashboard(desklens):
     assert "|breach_rate|High|100.0|" in report and "|breach_rate|Low|0.0|" in report
     figures = desklens("dashboard {out}/marts/processed_tickets --priority High")
     assert "|sla_breach_rate|NULL|100.0|" in figures and "Low" not in figures
+    assert report.index("|hourly_count|2|") < report.index("|hourly_count|10|")
+
+
+def test_validated_tickets_feed_the_whole_run(desklens):
+    desklens("validate {tickets} {out}/valid {out}/rejected")
+    assert "|category_metrics|" in desklens("run {out}/valid {out}/marts")
+
+
+def test_the_dashboard_shows_choices_and_pages(desklens):
+    desklens("etl {tickets} {out}")
+    assert "|NULL|\n" in desklens("dashboard {out}/processed_tickets --show choices")
+    options = "--show rows --no-priority --page 2 --page-size 3"
+    page = desklens(f"dashboard {{out}}/processed_tickets {options}")
+    assert page.count("|TICK-") == page.count("|Unknown|") == 3
+
+
+@pytest.mark.parametrize(
+    "line", ["merge processed-tickets {tickets} {feed} {out}", "stream enrich {tickets} {out}"]
+)
+def test_jobs_judge_by_the_given_limits(desklens, line):
+    printed = desklens(f"{line} --limits Unheard-of=1")
+    assert "|Unknown|" in printed and "SLA|" not in printed
+
+
+def test_models_judge_by_the_given_limits(desklens):
+    assert "|0|NULL|" in desklens("train breach-risk {tickets} {out}/m --limits Unheard-of=1")
+    line = "predict breach-risk {tickets} {out}/m {out}/risks --limits Unheard-of=1"
+    assert "|TICK-" not in desklens(line)
 
 
 @pytest.mark.parametrize(
     ("line", "printed"),
     [
-        ("run {tickets} {out}", "|category_metrics|"),
+        ("publish {tickets} {feed} {out}", "|top_category|"),
+        ("audit {tickets} {feed} {out}", "|after_delete|"),
         ("ingest {inbox} {out}/raw {out}/rejected", "|malformed|"),
         ("validate {tickets} {out}/valid {out}/rejected", "|repeated|"),
         ("clean {tickets} {out}", "|total|NULL|400|"),
         ("backfill {tickets} {out} --max-days 2", "|2024-02-26|"),
         ("history {feed} {out}", "|valid_from|"),
-        ("merge tickets {tickets} {feed} {out} --compact", "|ticket_id|"),
+        ("merge tickets {tickets} {feed} {out} --compact --buckets 2", "|ticket_id|"),
         ("stream dashboard {feed} {out} --export {tickets}", "|Critical|"),
     ],
 )
