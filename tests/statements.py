@@ -21,6 +21,7 @@ STATEMENTS = {
     etl.category_metrics_mart: etl.CATEGORY_METRICS_SQL,
     etl.raw_ticket_load: etl.DATASET_STATISTICS_SQL,
     etl.end_to_end_run: etl.RECONCILIATION_SQL,
+    etl.nightly_publish: etl.PUBLISHED_CATEGORIES_SQL,
     etl.daily_backfill_restart: etl.DAY_FOLDERS_SQL,
     analysis.analysis_report: analysis.ANALYSIS_REPORT_SQL,
     analysis.insights_summary: analysis.INSIGHTS_SUMMARY_SQL,
@@ -37,6 +38,7 @@ STATEMENTS = {
     analysis.closure_funnel: analysis.CLOSURE_FUNNEL_SQL,
     analysis.ticket_preview: analysis.TICKET_PREVIEW_SQL,
     dashboard.dashboard_refresh: dashboard.DASHBOARD_SERIES_SQL,
+    dashboard.dashboard_session: dashboard.PAGE_INDEX_SQL,
     dashboard.dashboard_kpis: dashboard.DASHBOARD_KPIS_SQL,
     dashboard.dashboard_detail_rows: dashboard.DETAIL_ROWS_SQL,
     dashboard.distinct_priorities: dashboard.DISTINCT_PRIORITIES_SQL,
@@ -50,6 +52,7 @@ STATEMENTS = {
     changes.incremental_processed_tickets: changes.CURRENT_PROCESSED_TICKETS_SQL,
     changes.ticket_status_history: changes.STATUS_HISTORY_SQL,
     changes.daily_status_counts: changes.DAILY_STATUS_COUNTS_SQL,
+    changes.feed_audit: changes.FEED_FAULTS_SQL,
     changes.sla_restatement: changes.SLA_RESTATEMENT_SQL,
     changes.status_transitions: changes.STATUS_TRANSITIONS_SQL,
     changes.reopen_escalation_rates: changes.REOPEN_ESCALATION_RATES_SQL,

@@ -4,7 +4,18 @@ from operator import attrgetter
 
 import pytest
 
-from desklens.queries import changes, customers, etl, links, performance, sla, streams, volume
+from desklens.queries import (
+    changes,
+    customers,
+    dashboard,
+    etl,
+    intake,
+    links,
+    performance,
+    sla,
+    streams,
+    volume,
+)
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -17,6 +28,10 @@ SIZE_AWARE = [
     changes.incremental_processed_tickets,
     changes.ticket_status_history,
     changes.status_transitions,
+    changes.daily_status_counts,
+    changes.feed_audit,
+    dashboard.dashboard_session,
+    intake.ticket_validation,
     sla.open_ticket_watchlist,
     sla.plan_sla_compliance,
     sla.business_hours_sla,
