@@ -220,7 +220,7 @@ def _climb(state: Sized, stops: Sequence[str], leasts: Sequence[str]) -> DataFra
 
 
 def _ready_for(jump: int, rows: DataFrame, state: Sized) -> DataFrame:
-    """Store the result of a shuffled jump, which the next one reads twice: to sample and to join."""
+    """Store the result of a shuffled jump, which the next one both samples and joins."""
     return materialize(rows).frame if jump and not state.fits_broadcast else rows
 
 

@@ -129,7 +129,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def require_columns(
     actual: StructType, declared: StructType, table: str, exact: bool = False
 ) -> None:
-    """Raise :class:`TableError` unless all declared columns, and if ``exact`` no more, are there."""
+    """Raise :class:`TableError` unless the declared columns are there; if ``exact``, only they."""
     found = {field.name: field.dataType for field in actual}
     lacking = [field for field in declared if found.get(field.name) != field.dataType]
     if lacking:
