@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCS = "doc_id long, text string"
+SYLLABLES = ("ba", "ko", "ri", "mu", "te", "zo")
 
 # Names that the operators use for working columns, and names that are awkward to refer to.
 CLASHING = ["row", "id", "twin", "count", "key", "digest", "words", "_salt", "a.b", "`quoted`"]
@@ -23,13 +24,13 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, declared)).coalesce(3)
 
 
-def with_clashing_columns(frame: DataFrame, *more: str) -> DataFrame:
-    """Add columns that hold their own name, and a map, which Spark can neither hash nor sort."""
+def with_extras(frame: DataFrame, *more: str) -> DataFrame:
+    """Add clashing columns that hold their own name, and a map, which Spark cannot hash."""
     extra = [F.lit(name).alias(name) for name in [*CLASHING, *more]]
     return frame.select("*", *extra, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 
 
-def assert_clashing_columns_kept(rows: Sequence) -> None:
+def assert_extras_kept(rows: Sequence) -> None:
     assert rows
     for row in rows:
         assert [row[name] for name in CLASHING] == CLASHING
@@ -41,10 +42,11 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def prose(words: int, seed: object, syllables: Sequence[str] = tuple("ba ko ri mu te zo".split())) -> str:
+def prose(words: int, seed: object, syllables: Sequence[str] = SYLLABLES) -> str:
     """Invented words of one to four syllables."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def plan_of(frame: DataFrame) -> str:

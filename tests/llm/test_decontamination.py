@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from desklens import settings
 from desklens.llm import decontamination
 from desklens.llm.decontamination import BenchmarkWindows
-from tests.llm.corpus import assert_clashing_columns_kept, bag, plan_of, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, plan_of, prose, table, with_extras
 
 ITEMS = "item_id long, text string"
 QUESTION, OTHER = prose(30, "question"), prose(13, "other")
@@ -89,12 +89,12 @@ def test_colliding_hashes_cause_no_hit(spark, windows, monkeypatch):
 
 
 def test_only_contaminated_rows_are_dropped(spark, windows):
-    docs = with_clashing_columns(table(spark, DOCUMENTS), "n_words", "contaminated")
+    docs = with_extras(table(spark, DOCUMENTS), "n_words", "contaminated")
     kept = windows.drop_contaminated(docs)
     assert kept.columns == docs.columns
     rows = kept.collect()
     assert bag(row[:2] for row in rows) == bag(d for d in DOCUMENTS if not plain_verdict(d[1])[-1])
-    assert_clashing_columns_kept(rows)
+    assert_extras_kept(rows)
 
 
 def test_spans_are_cut_and_the_rest_stays_as_written(spark, windows):

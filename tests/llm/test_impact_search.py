@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklens.llm.impact_search import IndexShard, build_index, quantize, search
-from tests.llm.corpus import bag, table, with_clashing_columns
+from tests.llm.corpus import bag, table, with_extras
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -70,7 +70,7 @@ def test_many_shards_and_blocks_give_the_exact_result_on_awkward_rows(spark):
     rows += [(400, None), (420, [0.1, None]), (440, [math.nan]), (460, [-math.inf]), (480, [1e30])]
     rows += [(500, []), (520, [0.5]), (540, [0.3] * 9), (None, [1.0] * 6)]
     rows += [rows[40], rows[41], (0, [-0.4] * 6)]
-    frame = with_clashing_columns(table(spark, rows, VECTORS), "vector", "score")
+    frame = with_extras(table(spark, rows, VECTORS), "vector", "score")
     assert bag(nearest(frame, 20)) == bag(plain_search(rows, 20))
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from desklens.llm.language import count_contexts, identify_languages, load_model
-from tests.llm.corpus import assert_clashing_columns_kept, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, prose, table, with_extras
 
 LABELLED = "text string, lang string"
 # Two invented languages.
@@ -65,18 +65,19 @@ def test_a_pruned_tree_is_bounded_and_still_a_complete_code(spark, model):
 def test_the_whole_of_a_long_text_counts(model):
     sentence = f"{prose(50, 1, SYLLABLES['bb'])} ".encode()
     opening = prose(2_000, 1, SYLLABLES["aa"]).encode()
-    once, twice, often = model.code_lengths(pa.array([opening + sentence * n for n in (1, 2, 9_001)]))
+    texts = pa.array([opening + sentence * times for times in (1, 2, 9_001)])
+    once, twice, often = model.code_lengths(texts)
     np.testing.assert_allclose(often, once + 9_000 * (twice - once))
     assert once.argmin() == 0 and often.argmin() == 1
 
 
 def test_predictions_on_awkward_rows(spark, model):
     texts = [prose(9, 99, SYLLABLES["aa"]), "thing", "thing", None, "", "12 + 3 = ¿15?"]
-    docs = with_clashing_columns(table(spark, [(None, text) for text in texts]), "score", "best")
+    docs = with_extras(table(spark, [(None, text) for text in texts]), "score", "best")
     rows = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["aa", "bb", "bb", "und", "und", "und"]
     assert [round(row.score, 2) for row in rows] == [1, 1, 1, 0, 0, 0]
-    assert_clashing_columns_kept(rows)
+    assert_extras_kept(rows)
 
 
 def test_ties_go_to_the_language_that_sorts_first(spark):

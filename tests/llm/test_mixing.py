@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from desklens.llm.mixing import SourceMix, cycled_weights, pivotal_round
-from tests.llm.corpus import assert_clashing_columns_kept, bag, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, prose, table, with_extras
 
 SOURCED = "doc_id long, text string, source string"
 ROWS = [(n, prose(5 + n % 40, n), ["hot", "hot", "b", "Z", None][n % 5]) for n in range(400)]
 ROWS += [(400, "tiny source", "é"), (401, None, "hot"), (402, " \t", "b"), (403, "", "wordless")]
-ROWS += [(None, "no id here", "b"), (None, "nor here", "b"), *[(7, "the same row again", "hot")] * 60]
+ROWS += [(None, "no id here", "b"), (None, "nor here", "b")]
+ROWS += [(7, "the same row again", "hot")] * 60
 WEIGHTS = {"Z": 3, "b": 1, "hot": 2, "wordless": 3, "é": 1, None: 2}
 
 
@@ -47,7 +48,9 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
     ("weights", "budget_ratio", "max_repeats"),
     [(WEIGHTS, 1.5, 2), ({"hot": 1, "b": 0, "é": 5, "absent": 9}, 0.3, 4), (WEIGHTS, 9, 3)],
 )
-def test_sources_miss_their_targets_by_less_than_one_document(spark, weights, budget_ratio, max_repeats):
+def test_sources_miss_their_targets_by_less_than_one_document(
+    spark, weights, budget_ratio, max_repeats
+):
     docs = table(spark, ROWS, SOURCED)
     mix = SourceMix(docs, weights, budget_ratio=budget_ratio, max_repeats=max_repeats, fan_in=16)
     by_source = defaultdict(list)
@@ -67,14 +70,14 @@ def test_the_mix_follows_the_plan_under_any_partitioning(spark, configure):
     docs = table(spark, ROWS, SOURCED)
     options = {"budget_ratio": 1.5, "max_repeats": 2, "fan_in": 8}
     planned = Counter()
-    for row in SourceMix(with_clashing_columns(docs, "copies"), WEIGHTS, **options).plan().collect():
+    for row in SourceMix(with_extras(docs, "copies"), WEIGHTS, **options).plan().collect():
         planned.update((row.doc_id, row.size, row.source, copy) for copy in range(row.copies))
 
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    scattered = with_clashing_columns(docs.repartition(7), "copies")
+    scattered = with_extras(docs.repartition(7), "copies")
     mixed = SourceMix(scattered, WEIGHTS, **options).documents("copy").collect()
     assert bag((r.doc_id, len((r.text or "").split()), r.source, r.copy) for r in mixed) == planned
-    assert_clashing_columns_kept(mixed)
+    assert_extras_kept(mixed)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

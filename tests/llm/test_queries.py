@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from desklens.llm import queries
+from desklens.llm.toxicity import score_toxicity
 from tests.compare import assert_same_rows
-from tests.llm.corpus import assert_clashing_columns_kept, bag, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, with_extras
 
 TABLES = ["documents", "labels", "benchmark", "embeddings", "pages"]
 STATEMENTS = {
@@ -31,7 +32,7 @@ def altered_copy(source, target, alter):
 
 @pytest.fixture(scope="module")
 def messy_dir(small_dir, tmp_path_factory):
-    """The smallest tables, with some rows repeated and, for each column, rows in which it is null."""
+    """The smallest tables, with some rows repeated and with nulls in every column."""
 
     def mess_up(rows):
         with_nulls = [
@@ -56,16 +57,23 @@ def test_equal_texts_share_a_component(spark, small_dir):
     texts = dict(queries.read(spark, small_dir, "documents").select("doc_id", "text").collect())
     rows = queries.simhash_groups(spark, small_dir).collect()
     assert all(f"{int(row.fingerprint, 16):016x}" == row.fingerprint for row in rows)
-    assert len({(texts[r.doc_id], r.component_id) for r in rows}) == len(set(texts.values())) < len(rows)
+    grouped_texts = {(texts[row.doc_id], row.component_id) for row in rows}
+    assert len(grouped_texts) == len(set(texts.values())) < len(rows)
 
 
 def test_licence_lines_are_found_and_nothing_else(spark, medium_dir):
-    lines = {"MIT L": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "rights": "proprietary"}
+    lines = {
+        "Apache License": "Apache",
+        "CC BY-NC": "CC-BY-NC",
+        "GNU General Public License": "GPL",
+        "MIT License": "MIT",
+        "All rights reserved": "proprietary",
+    }
     texts = dict(queries.read(spark, medium_dir, "documents").select("doc_id", "text").collect())
     rows = queries.license_report(spark, medium_dir).collect()
     assert {row.license for row in rows} == {*lines.values(), "unknown"}
     for row in rows:
-        assert row.families == ",".join(sorted(f for cue, f in lines.items() if cue in texts[row.doc_id]))
+        assert row.families == ",".join(lines[cue] for cue in lines if cue in texts[row.doc_id])
 
 
 def test_languages_are_right_on_held_out_documents(spark, medium_dir):
@@ -80,8 +88,8 @@ def test_toxic_documents_are_caught_among_held_out_ones(spark, data_root):
     docs, labels = (queries.read(spark, data_root / "sf0.1", name) for name in TABLES[:2])
     held_out = F.col("doc_id") % 5 == 0
     chain = queries.toxicity_chain(docs, labels.where(~held_out))
-    unseen = docs.join(labels.where(held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    outcomes = bag(queries.toxicity.score_toxicity(unseen, chain, reject=["toxic"]).select("label", "toxic"))
+    unseen = docs.join(labels.where(held_out).withColumnRenamed("toxic", "label"), "doc_id")
+    outcomes = bag(score_toxicity(unseen, chain, reject=["toxic"]).select("label", "toxic"))
     assert outcomes[1, True] >= 9 * outcomes[1, False]
     assert outcomes[0, False] >= 200 * outcomes[0, True]
 
@@ -105,22 +113,26 @@ def test_the_mixture_plan_spends_its_budget(spark, messy_dir):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, messy_dir, tmp_path, monkeypatch):
     tables, work = tmp_path / "tables", tmp_path / "work"
-    docs = with_clashing_columns(queries.read(spark, messy_dir, "documents"), "toxic", "size")
+    docs = with_extras(queries.read(spark, messy_dir, "documents"), "toxic", "size")
     docs.write.parquet(str(tables / "documents.parquet"))
     for name in ("labels.parquet", "benchmark.parquet"):
         (tables / name).write_bytes((Path(messy_dir) / name).read_bytes())
 
     result = corpus_pipeline.run(spark, str(tables), str(work)).collect()
     stored = [spark.read.parquet(str(path)) for path in sorted(work.iterdir())]
-    assert [frame.columns for frame in stored] == [docs.columns] * 4 + [[*docs.columns, "shard", "slot"]]
-    raw, civil, unique, clean, mixed, placed = (bag(f.select("doc_id", "text")) for f in [docs, *stored])
+    assert [frame.columns for frame in stored[:-1]] == [docs.columns] * 4
+    assert stored[-1].columns == [*docs.columns, "shard", "slot"]
+    raw, civil, unique, clean, mixed, placed = (
+        bag(frame.select("doc_id", "text")) for frame in [docs, *stored]
+    )
     assert raw > civil > unique > clean
     assert len({text for _, text in unique}) == unique.total()
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
     assert placed == mixed == bag(row[:2] for row in result)
-    assert_clashing_columns_kept(result)
+    assert_extras_kept(result)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    unrunnable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", unrunnable)
     assert corpus_pipeline.run(spark, str(tables), str(work)).count() == len(result)
 
 

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from desklens.llm import text
 from desklens.llm.rows import bounded_sample, identify, pack, unpack
-from tests.llm.corpus import assert_clashing_columns_kept, bag, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, table, with_extras
 
 
 def test_result_columns_replace_their_namesakes_and_nothing_else(spark):
-    docs = with_clashing_columns(table(spark, [(1, "a")]), "Score")
+    docs = with_extras(table(spark, [(1, "a")]), "Score")
     rows = unpack(pack(docs, count=F.lit(7)), score=F.col("count")).collect()
-    assert_clashing_columns_kept(rows)
+    assert_extras_kept(rows)
     assert rows[0].score == 7 and "Score" not in rows[0].asDict()
 
 
 def test_rows_that_share_an_id_are_numbered_alike_under_any_partitioning(spark, either_size):
     rows = [(1, "same")] * 40 + [(1, "other"), (None, "x"), (None, None), (2, "alone")]
     docs = table(spark, rows)
-    numbered = [bag(identify(d, "doc_id").select("id", "twin", "row.text")) for d in (docs, docs.repartition(5))]
+    numbered = [
+        bag(identify(frame, "doc_id").select("id", "twin", "row.text"))
+        for frame in (docs, docs.repartition(5))
+    ]
     assert numbered[0] == numbered[1]
     identities = {(doc_id, twin) for doc_id, twin, _ in numbered[0]}
     assert identities == {*((1, n) for n in range(41)), (None, 0), (None, 1), (2, 0)}

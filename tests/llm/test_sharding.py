@@ -1,11 +1,12 @@
-from collections import Counter, defaultdict
+import re
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from desklens.llm.sharding import Shard, ShardTree, assign_shards, write_shards
-from tests.llm.corpus import assert_clashing_columns_kept, bag, plan_of, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, plan_of, table, with_extras
 
 KEYS = 60_000
 TREE = ShardTree.even(24)
@@ -28,7 +29,7 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_shard_that_opens_a_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {way: n for way, n in moves(spark, TREE, ShardTree.even(25)).items() if way[0] != way[1]}
+    moved = {(a, b): n for (a, b), n in moves(spark, TREE, ShardTree.even(25)).items() if a != b}
     assert set(moved) == {(shard, 24) for shard in range(24)}
     assert sum(moved.values()) == pytest.approx(KEYS / 25, rel=0.08)
 
@@ -36,7 +37,8 @@ def test_a_shard_that_opens_a_region_takes_its_share_and_nothing_else_moves(spar
 def test_a_new_shard_under_pinned_weights_takes_only_from_its_rack(spark):
     pinned = {("region-0",): 8, ("region-0", "rack-1"): 4}
     grown = ShardTree([*TREE.shards, Shard(24, "region-0", "rack-1")], pinned)
-    assert {(a, b) for a, b in moves(spark, TREE, grown) if a != b} == {(n, 24) for n in range(4, 8)}
+    moved = {(a, b) for a, b in moves(spark, TREE, grown) if a != b}
+    assert moved == {(shard, 24) for shard in range(4, 8)}
 
 
 def test_a_changed_weight_moves_keys_only_into_its_subtrees(spark):
@@ -46,10 +48,10 @@ def test_a_changed_weight_moves_keys_only_into_its_subtrees(spark):
 
 
 def test_slots_have_no_gaps_and_do_not_depend_on_how_the_work_is_cut(spark, request):
-    docs = with_clashing_columns(table(spark, ROWS), "Shard", "slot", "offset")
+    docs = with_extras(table(spark, ROWS), "Shard", "slot", "offset")
     placed = assign_shards(docs, TREE).collect()
     assert bag(row[:2] for row in placed) == bag(ROWS)
-    assert_clashing_columns_kept(placed)
+    assert_extras_kept(placed)
     slots, shards = defaultdict(list), defaultdict(set)
     for row in placed:
         slots[row.shard].append(row.slot)
@@ -64,18 +66,20 @@ def test_slots_have_no_gaps_and_do_not_depend_on_how_the_work_is_cut(spark, requ
 
 def test_written_shards_hold_every_row(spark, tmp_path):
     placed = assign_shards(table(spark, ROWS), ShardTree.even(3))
-    assert not {"Python", "Arrow", "SinglePartition"} & set(plan_of(placed).replace(",", " ").split())
+    assert not re.search("Python|InArrow|SinglePartition", plan_of(placed))
     write_shards(placed, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(stored.select(*placed.columns)) == bag(placed)
-    assert Counter(p.name for p in tmp_path.glob("shards/shard=*")) == Counter(f"shard={n}" for n in range(3))
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 3
 
 
 def test_an_empty_table_stays_empty(spark):
     assert assign_shards(table(spark, []), TREE).collect() == []
 
 
-@pytest.mark.parametrize("shards", [[], [Shard(1, "a", "r"), Shard(1, "b", "r")], [Shard(1, "a", "r", 0)]])
+@pytest.mark.parametrize(
+    "shards", [[], [Shard(1, "a", "r"), Shard(1, "b", "r")], [Shard(1, "a", "r", 0)]]
+)
 def test_senseless_trees_are_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from desklens.llm import gray_index
 from desklens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from desklens.sources.sized import measure
-from tests.llm.corpus import assert_clashing_columns_kept, bag, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, prose, table, with_extras
 
 
 def plain_fingerprint(text):
@@ -100,7 +100,8 @@ def test_no_group_exceeds_its_bound(spark):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [None, "", " \t\r\n", "One", "one TWO", "É é\u00a0x\x0by z", "a a a a a", prose(120_000, 1)]
+    texts = [None, "", " \t\r\n", "One", "one TWO", "É é\u00a0x\x0by z", "a a a a a"]
+    texts.append(prose(120_000, 1))
     found = table(spark, enumerate(texts)).select("doc_id", fingerprint(F.col("text"))).collect()
     assert dict(found) == dict(enumerate(map(plain_fingerprint, texts)))
 
@@ -133,10 +134,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, either_size):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = awkward_documents()
-    kept = drop_near_duplicates(with_clashing_columns(table(spark, rows), "fingerprint")).collect()
+    kept = drop_near_duplicates(with_extras(table(spark, rows), "fingerprint")).collect()
     first = (min(g, key=lambda row: (row[0] is None, row[0] or 0)) for g in expected_groups(rows))
     assert bag(row[:2] for row in kept) == bag(row[:2] for row in first)
-    assert_clashing_columns_kept(kept)
+    assert_extras_kept(kept)
 
 
 def test_an_empty_table_stays_empty(spark):

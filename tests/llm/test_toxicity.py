@@ -6,7 +6,7 @@ import pytest
 from desklens.llm import toxicity
 from desklens.llm.linear import SparseRows, fit_logistic, log_probabilities
 from desklens.llm.toxicity import drop_toxic, score_toxicity, train_chain
-from tests.llm.corpus import assert_clashing_columns_kept, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, prose, table, with_extras
 
 CATEGORIES = ["insult", "threat", "severe"]
 LABELS = "doc_id long, insult int, threat int, severe boolean"
@@ -33,8 +33,9 @@ TRAINING = [(number, *EXAMPLES[number][1]) for number in range(600)]
 def chain(spark):
     docs = table(spark, [*DOCUMENTS, DOCUMENTS[0], (1000, None), (None, INSULTS[0])])
     awkward = [TRAINING[1], (2, None, None, None), (1000, 1, 1, True), (None, 0, 0, False)]
-    labels = table(spark, [*TRAINING, *awkward, (5000, 1, 0, None), (600, None, None, None)], LABELS)
-    return train_chain(with_clashing_columns(docs), with_clashing_columns(labels), CATEGORIES)
+    awkward += [(5000, 1, 0, None), (600, None, None, None)]
+    labels = table(spark, TRAINING + awkward, LABELS)
+    return train_chain(with_extras(docs), with_extras(labels), CATEGORIES)
 
 
 def test_the_regression_recovers_known_odds():
@@ -80,13 +81,13 @@ def test_awkward_rows_and_the_choice_of_categories(spark, chain):
     long_clean = prose(200_000, "long")
     rows = [(1, None), (2, ""), (3, "?!"), (None, insult), (4, threat), (4, threat)]
     rows += [(5, long_clean), (6, f"{long_clean} {threat}")]
-    docs = with_clashing_columns(table(spark, rows), "toxic", "chain")
+    docs = with_extras(table(spark, rows), "toxic", "chain")
     scored = score_toxicity(docs, chain).collect()
     assert [row.toxic for row in scored] == [False, False, False, True, True, True, False, True]
     assert {row.p_insult for row in scored[:3]} == {0}
     kept = drop_toxic(docs, chain, reject=["threat"]).collect()
     assert [row.doc_id for row in kept] == [1, 2, 3, None, 5]
-    assert_clashing_columns_kept([*scored, *kept])
+    assert_extras_kept([*scored, *kept])
 
 
 def test_without_labels_nothing_is_toxic(spark):

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from desklens.llm.url_filter import Rule, drop_blocked, index_rules, judge_urls, rule_table
-from tests.llm.corpus import assert_clashing_columns_kept, bag, table, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, bag, table, with_extras
 
 URLS = "page_id long, url string"
 RULES = [
@@ -80,10 +80,8 @@ def test_the_index_misses_no_rule_that_trying_all_would_find(spark, either_size)
         return "".join(f"{chance.choice(glue)}{t}" for t in chance.choices(tokens, k=most))[1:]
 
     urls = [f"http://{joined('.', 3)}/{joined('/-?', 3)}" for _ in range(400)]
-    patterns = [
-        chance.choice(["", "|", "||", "<", "/"]) + joined("./*-", 3) + chance.choice(["", "|", ">", "/"])
-        for _ in range(150)
-    ]
+    starts, ends = ["", "|", "||", "<", "/"], ["", "|", ">", "/"]
+    patterns = [chance.choice(starts) + joined("./*-", 3) + chance.choice(ends) for _ in range(150)]
     rules = [Rule(chance.choice(["allow", "block"]), p, chance.randint(0, 1)) for p in patterns]
     urls += urls[:1] * 200
     judged = judge_urls(table(spark, enumerate(urls), URLS), rule_table(spark, rules))
@@ -94,7 +92,8 @@ def test_the_index_misses_no_rule_that_trying_all_would_find(spark, either_size)
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
     addresses = ["example.com/en/"] * 5 + ["example.com/de/", "www.example.org/en/"]
-    index = index_rules(rule_table(spark, RULES[:7]), table(spark, zip(addresses), "address string"))
+    seen = table(spark, zip(addresses), "address string")
+    index = index_rules(rule_table(spark, RULES[:7]), seen)
     assert dict(index.frame.select("pattern", "token").collect()) == {
         "||com/": "com",
         "||example.com/en/": "en",
@@ -108,11 +107,11 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 
 @pytest.mark.parametrize(("default", "expected"), [("allow", [1, 1, 3, None]), ("block", [1, 1])])
 def test_blocked_rows_are_dropped(spark, default, expected):
-    rows = [(1, "x://a.com/"), (1, "x://a.com/"), (2, "x://casino/"), (3, "x://a.org/"), (None, None)]
-    pages = with_clashing_columns(table(spark, rows, URLS), "verdict", "host", "address")
+    rows = [*[(1, "x://a.com/")] * 2, (2, "x://casino/"), (3, "x://a.org/"), (None, None)]
+    pages = with_extras(table(spark, rows, URLS), "verdict", "host", "address")
     kept = drop_blocked(pages, rule_table(spark, RULES), default=default).collect()
     assert bag(row[:1] for row in kept) == bag(zip(expected))
-    assert_clashing_columns_kept(kept)
+    assert_extras_kept(kept)
 
 
 def test_empty_tables(spark):

@@ -11,7 +11,7 @@ import zstandard
 from desklens.llm import warc
 from desklens.llm.seekable import CorruptBundle, SeekableReader, SeekableWriter
 from desklens.sources.parquet import TableError
-from tests.llm.corpus import bag, prose, table, with_clashing_columns
+from tests.llm.corpus import bag, prose, table, with_extras
 
 PAGES = "page_id long, url string, html string"
 COPY = "<p>Größe 日本語</p>"
@@ -21,7 +21,7 @@ ROWS += [
     (200, None, None),
     (201, "", ""),
     # A made-up attempt to forge records through the URL and the payload.
-    (202, "https://example.org/ü a\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (202, "https://example.org/ü a\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n"),
     (203, "https://example.org/long", "long " * 600_000),
     (None, "https://example.org/no-id", COPY),
     ROWS[3],
@@ -32,7 +32,7 @@ ROWS += [
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "an archive ü"
-    pages = with_clashing_columns(table(spark, ROWS, PAGES), "payload", "record_id")
+    pages = with_extras(table(spark, ROWS, PAGES), "payload", "record_id")
     when = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
     warc.write_archive(pages, str(path), captured_at=when, frame_bytes=3_000, bundle_bytes=4_000)
     return path
@@ -91,8 +91,8 @@ def test_any_zstandard_reader_gets_a_plain_warc_file(archive):
     bundles, records = list(archive.glob("bundles/*.warc.zst")), 0
     assert len(bundles) > 3
     for bundle in bundles:
-        unpacker = zstandard.ZstdDecompressor()
-        stream = io.BufferedReader(unpacker.stream_reader(bundle.read_bytes(), read_across_frames=True))
+        unpack = zstandard.ZstdDecompressor().stream_reader
+        stream = io.BufferedReader(unpack(bundle.read_bytes(), read_across_frames=True))
         while version := stream.readline():
             header = b"".join(iter(stream.readline, b"\r\n"))
             assert version == b"WARC/1.1\r\n" and b"WARC-Date: 2024-05-06T07:08:09Z" in header
