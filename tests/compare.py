@@ -7,18 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from desklens.sources.parquet import TABLE_SCHEMAS
-
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     database = duckdb.connect()
     database.execute("set timezone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"create view {name} as select * from read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"create view {path.stem} as select * from read_parquet('{files}')")
     return database
 
 
