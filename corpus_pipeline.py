@@ -5,13 +5,17 @@ tables described in :mod:`desklens.llm.queries`. It works on everything that the
 All stages return the columns of ``documents``; the last adds ``shard`` and ``slot``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.llm.decontamination import BenchmarkWindows
 from desklens.llm.queries import SHARDS, read, standard_mix, toxicity_chain
-from desklens.llm.sharding import ShardTree, assign_shards
+from desklens.llm.sharding import ShardTree, assign_shards, write_shards
 from desklens.llm.simhash import drop_near_duplicates
 from desklens.llm.toxicity import drop_toxic
+from desklens.session import get_session
 from desklens.sources import files
 from desklens.sources.parquet import write_table
 from desklens.sources.scratch import scratch_folder
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("work", help="the folder for the stages' results; a rerun goes on there")
+    parser.add_argument("shards", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(get_session(), args.tables, args.work), args.shards)
+
+
+if __name__ == "__main__":
+    main()

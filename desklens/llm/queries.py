@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from desklens.llm import impact_search, language, licenses, simhash, toxicity, url_filter, warc
 from desklens.llm.decontamination import BenchmarkWindows
 from desklens.llm.mixing import SourceMix, cycled_weights
+from desklens.llm.rows import text_column
 from desklens.llm.sharding import ShardTree, assign_shards
 from desklens.llm.url_filter import ALLOW, BLOCK, Rule
 from desklens.sources.scratch import scratch_folder
@@ -219,9 +220,10 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:
-    """Each id with the bytes of its record (text and id) and the checksum of its text, if any."""
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + 8
-    return docs.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"))
+    """Each id with the bytes of text and id together, and the text's checksum. Null is empty."""
+    text = F.coalesce(text_column("text"), F.lit(""))
+    size = F.octet_length(text).cast("long") + 8
+    return docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

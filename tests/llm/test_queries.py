@@ -3,7 +3,6 @@
 import zlib
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from desklens.llm import queries
 from desklens.llm.toxicity import score_toxicity
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import assert_extras_kept, bag, with_extras
 
 TABLES = ["documents", "labels", "benchmark", "embeddings", "pages"]
@@ -46,11 +45,7 @@ def messy_dir(small_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_queries_match_their_sql(spark, messy_dir, query):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"create view {name} as from '{messy_dir}/{name}.parquet'")
-        expected = database.sql(STATEMENTS[query]).to_arrow_table()
-    assert_same_rows(query(spark, messy_dir).toArrow(), expected)
+    assert_matches_sql(query(spark, messy_dir), STATEMENTS[query], messy_dir)
 
 
 def test_equal_texts_share_a_component(spark, small_dir):
@@ -96,8 +91,8 @@ def test_toxic_documents_are_caught_among_held_out_ones(spark, data_root):
 
 def test_placement_reports_sizes_and_grows_only_into_the_new_shard(spark, messy_dir):
     docs = queries.read(spark, messy_dir, "documents").collect()
-    stored = [(d.doc_id, None if d.text is None else d.text.encode()) for d in docs]
-    expected = [(i, len(t or b"") + 8, None if t is None else zlib.crc32(t)) for i, t in stored]
+    stored = [(doc.doc_id, (doc.text or "").encode()) for doc in docs]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in stored]
     rows = queries.shard_placement(spark, messy_dir).collect()
     assert bag(row[:3] for row in rows) == bag(expected)
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {queries.SHARDS}
@@ -133,7 +128,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, messy_dir, tmp_path, mo
 
     unrunnable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unrunnable)
-    assert corpus_pipeline.run(spark, str(tables), str(work)).count() == len(result)
+    corpus_pipeline.main([str(tables), str(work), str(tmp_path / "shards")])
+    assert bag(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text")) == placed
 
 
 def test_the_pipeline_takes_empty_tables(spark, small_dir, tmp_path):
