@@ -91,9 +91,7 @@ class BenchmarkWindows:
 
     def _overlaps(self, docs: DataFrame, text: str) -> DataFrame:
         """Per distinct text with hits: ``digest``, ``n_words``, ``hit_words``, ``item_ids``."""
-        verified = lookup(
-            self._candidates(docs, text), self._windows.select("window", "item"), ["window"]
-        )
+        verified = lookup(self._candidates(docs, text), self._windows, ["window", "length"])
         spans = F.collect_set(F.struct("start", "length"))
         covered = F.transform(spans, lambda s: F.sequence(s.start, s.start + s.length - 1))
         return verified.groupBy("digest", "n_words").agg(
@@ -106,8 +104,11 @@ class BenchmarkWindows:
 
         A set of hashes that is too large for one broadcast is cut into parts, with one scan each.
         """
-        places = _places(docs, text, sorted(self._windows.metrics["lengths"]) or [1])
-        hashes = self._windows.frame.select(_hash_of_window().alias("hash")).distinct()
+        lengths = sorted(self._windows.metrics["lengths"]) or [1]
+        places = _places(docs, text, lengths)
+        whole = (F.when(F.col("length") == n, _run_hash(F.lit(0), n)) for n in lengths)
+        hashed = self._windows.frame.withColumn("word_hashes", _word_hashes(F.split("window", " ")))
+        hashes = hashed.select(F.coalesce(*whole, F.lit(0)).alias("hash")).distinct()
         room = settings.join_table_bytes(docs.sparkSession)
         parts = max(1, math.ceil(self._windows.rows * _BYTES_PER_HASH / room))
 
@@ -115,7 +116,8 @@ class BenchmarkWindows:
             known = F.broadcast(hashes.where(F.pmod("hash", F.lit(parts)) == part))
             passed = places.join(known, "hash", "left_semi")
             window = _window(F.col("length")).alias("window")
-            return materialize(passed.select("digest", "n_words", "start", "length", window))
+            n_words = F.size("words").cast("long").alias("n_words")
+            return materialize(passed.select("digest", n_words, "start", "length", window))
 
         return reduce(DataFrame.union, (scan(part).frame for part in range(parts)))
 
@@ -126,21 +128,27 @@ def _places(docs: DataFrame, text: str, lengths: list[int]) -> DataFrame:
     The rows exist only inside one generated loop, which shares ``words`` rather than copying it.
     """
     whole = text_column(text)
-    ahead = [F.get("words", F.col("start") + offset) for offset in range(max(lengths))]
-    runs = [
-        F.struct(F.lit(length).alias("length"), F.xxhash64(*ahead[:length]).alias("hash"))
-        for length in lengths
-    ]
-    last_start = F.greatest(F.col("n_words") - min(lengths), F.lit(0))
+    last_start = F.greatest(F.size("words") - min(lengths), F.lit(0))
+    hashes = F.posexplode(F.array(*(_run_hash(F.col("start"), length) for length in lengths)))
     return (
         docs.select(_digest(whole).alias("digest"), _words(whole).alias("words"))
-        .withColumn("n_words", F.zeroifnull(F.size("words")).cast("long"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start.cast("int"))))
-        .select("*", F.inline(F.array(*runs)))
-        .where(F.col("start") + F.col("length") <= F.col("n_words"))
+        .withColumn("word_hashes", _word_hashes(F.col("words")))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .select("digest", "words", "start", hashes.alias("kind", "hash"))
+        .withColumn("length", F.get(F.lit(lengths), "kind"))
     )
 
 
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _run_hash(start: Column, length: int) -> Column:
+    """One hash of so many ``word_hashes``, each shifted by its place; 0 if the words run out."""
+    shifted = (F.shiftleft(F.get("word_hashes", start + n), n % 32) for n in range(length))
+    return F.zeroifnull(reduce(lambda a, b: a.bitwiseXOR(b), shifted))
+
+
 def _attach(docs: DataFrame, overlaps: DataFrame, text: str) -> DataFrame:
     """The packed rows, each beside the overlap of its text if it has one."""
     rows = pack(docs, digest=_digest(text_column(text)))
@@ -159,11 +167,6 @@ def _window(length: Column) -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
 
-def _hash_of_window() -> Column:
-    """Spark hashes an array as it hashes the same values given one by one."""
-    return F.xxhash64(F.split("window", " "))
-
-
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
