@@ -32,6 +32,7 @@ _IMPACT_LEVELS = 64
 _MAX_SQUARED_LENGTH = 2.0**61  # keeps every inner product within 64 bits
 _ACCUMULATORS = 1 << 21
 _COMPONENTS_PER_BLOCK = 1 << 20
+_SHARDS_PER_LANE = 16
 _RESCORING_COST = 8  # of one component, in units of adding one posting to one accumulator
 
 
@@ -87,7 +88,7 @@ def search(
         raise ValueError("k must be at least 1")
     spark = index.sparkSession
     queries = materialize(queries.distinct(), components=F.zeroifnull(F.sum(F.size("vector") + 1)))
-    lanes = max(index.count(), 1)
+    lanes = index.count() // _SHARDS_PER_LANE + 1
     blocks = max(
         math.ceil(queries.metrics["components"] / block_components),
         math.ceil(spark.sparkContext.defaultParallelism / lanes),
@@ -100,7 +101,8 @@ def search(
         return pa.table(list(np.concatenate(found).T), names=["query_id", "key", "vec_id", "score"])
 
     keyed = queries.frame.withColumn("key", F.xxhash64("id", "vector"))
-    tasks = min(lanes * blocks, settings.shuffle_pieces(spark))
+    # Cells are small but costly, so they get partitions of their own, which Spark must not merge.
+    tasks = min(8 * lanes * blocks, settings.shuffle_pieces(spark))
     shard_side = _cells(index, F.pmod(F.xxhash64("shard"), F.lit(lanes)), _each(blocks), tasks)
     query_side = _cells(keyed, _each(lanes), F.pmod("key", F.lit(blocks)), tasks)
     best = shard_side.cogroup(query_side).applyInArrow(
@@ -118,7 +120,7 @@ def _each(count: int) -> Column:
 def _cells(rows: DataFrame, lane: Column, block: Column, tasks: int) -> GroupedData:
     """Group rows into the cells of a grid: lanes of shards by blocks of queries."""
     placed = rows.withColumn("lane", lane).withColumn("block", block)
-    return placed.repartition(2 * tasks, "lane", "block").groupBy("lane", "block")
+    return placed.repartition(tasks, "lane", "block").groupBy("lane", "block")
 
 
 def _search_shard(
