@@ -155,10 +155,9 @@ def _examples(
 
     texts = docs.select(column(id_column).alias("id"), text_column(text).alias("text")).dropna()
     one_per_id = texts.join(F.broadcast(chosen), "id").groupBy("id", *names).agg(F.min("text"))
-    spread = one_per_id.toDF("id", *names, "text").repartition(
-        docs.sparkSession.sparkContext.defaultParallelism, "text"
-    )
-    return materialize(spread.groupBy("text").agg(*merged)).frame
+    distinct = one_per_id.toDF("id", *names, "text").groupBy("text").agg(*merged)
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    return materialize(distinct.repartition(tasks, "text")).frame
 
 
 def _label_names(count: int) -> list[str]:
