@@ -52,33 +52,31 @@ def _bounded_groups(
     """Level by level, the members of groups that a task can hold, and a bound on their number."""
     blocks = max_distance + 1
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    all_bits = fingerprints.frame.sparkSession.range(-1, 0, numPartitions=1)
-    top_masks = all_bits.select(_block_masks(F.col("id"), blocks)).scalar()
-    members, rows = _deal(fingerprints.frame, top_masks), fingerprints.rows
-    while True:
+    top_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
+    members = _deal(fingerprints.frame, F.lit(np.array(top_masks, np.uint64).view(np.int64)))
+    rows = fingerprints.rows
+    while rows > max_group:
         sizes = members.groupBy("mask", "pattern").agg(F.count("*").alias("size"), varying)
         too_large = sizes.where(F.col("size") > max_group)
         crowded = materialize(too_large.withColumn("masks", _block_masks(F.col("varying"), blocks)))
         if not crowded.rows:
-            yield members, rows * blocks
-            return
+            break
         marked = lookup(members, crowded, ["mask", "pattern"], "left", row_counts="size")
         yield marked.where(F.col("size").isNull()).select(*members.columns), rows * blocks
         rest = materialize(marked.where(F.col("size").isNotNull()).select("fingerprint", "masks"))
         members, rows = _deal(rest.frame, F.col("masks")).distinct(), rest.rows
+    yield members, rows * blocks
 
 
 def _deal(fingerprints: DataFrame, masks: Column) -> DataFrame:
     """Each ``fingerprint`` once per ``mask``, with its ``pattern`` under that mask."""
-    dealt = fingerprints.select("fingerprint", masks.alias("masks"))
-    return dealt.select("fingerprint", F.explode("masks").alias("mask")).withColumn(
-        "pattern", F.col("fingerprint").bitwiseAND(F.col("mask"))
-    )
+    dealt = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return dealt.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _block_masks(varying: Column, blocks: int) -> Column:
     """One mask per block: the bits that do not vary, and that block's share of those that do."""
-    single_bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
+    single_bits = F.expr("transform(sequence(0, 63), bit -> shiftleft(1L, bit))")
     bits = F.filter(single_bits, lambda bit: varying.bitwiseAND(bit) != 0)
 
     def mask(block: Column) -> Column:
