@@ -6,6 +6,7 @@ Common rules, unless an operator says otherwise:
 * Input columns are kept. A result column replaces an input column of the same name.
 * Results do not depend on how the input is partitioned, and an empty input gives an empty result.
 * Intermediate tables go to ``spark.checkpoint.dir``, so jobs survive the loss of executors.
+* Operators that read texts in Python lower the session's Arrow batch size, unless it was set.
 """
 
 import sys

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklens.llm.rows import pack, text_column, unpack
-from desklens.llm.text import PIECE_LENGTH, each_text, in_chunks
+from desklens.llm.text import PIECE_LENGTH, each_text, in_chunks, keep_batches_small
 from desklens.operators.joins import lookup
 from desklens.sources.sized import materialize, measure
 
@@ -53,6 +53,7 @@ def count_contexts(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+    keep_batches_small(docs.sparkSession)
     labelled = docs.select(
         text_column(language).alias("language"), text_column(text).cast("binary").alias("text")
     ).dropna()
@@ -61,10 +62,11 @@ def count_contexts(
         for batch in batches:
             for name in batch["language"].unique():
                 texts = batch["text"].filter(pc.equal(batch["language"], name))
-                grams, counts = _count_grams(texts, order)
-                yield pa.record_batch(
-                    {"language": pa.repeat(name, len(grams)), "gram": grams, "count": counts}
-                )
+                for _, pieces in in_chunks(_pieces(texts, order), _CHUNK_BYTES):
+                    grams, counts = np.unique_counts(_grams(pieces, order))
+                    yield pa.record_batch(
+                        {"language": pa.repeat(name, len(grams)), "gram": grams, "count": counts}
+                    )
 
     count = F.sum("count").alias("count")
     endings = [F.col("gram") % 256**length + 256**length for length in range(order + 2)]
@@ -109,6 +111,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     that sorts first. A text that is null or has no letter gets ``und``, score 0 and no bits, and so
     does every text if the model knows no language.
     """
+    keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf("language string, score double, bits double")
     def best_language(texts: pa.Array) -> pa.Array:
@@ -208,13 +211,3 @@ def _grams(pieces: list[bytes], order: int) -> np.ndarray:
         grams |= data[offset : offset + len(grams)]
     seams = np.cumsum([len(piece) for piece in pieces[:-1]], dtype=np.int64)
     return np.delete(grams, (seams[:, None] - np.arange(1, order + 1)).ravel())
-
-
-def _count_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of the longest order in some texts, and how often each occurs."""
-    grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for _, pieces in in_chunks(_pieces(texts, order), _CHUNK_BYTES):
-        more, more_counts = np.unique(_grams(pieces, order), return_counts=True)
-        numbers, grams = pd.factorize(np.concatenate([grams, more]))
-        counts = np.bincount(numbers, np.concatenate([counts, more_counts])).astype(np.int64)
-    return grams, counts

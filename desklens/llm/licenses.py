@@ -36,7 +36,7 @@ from desklens.llm.license_templates import (
 )
 from desklens.llm.linear import LinearModel, SparseRows, fit_logistic, log_probabilities
 from desklens.llm.rows import bounded_sample, pack, text_column, unpack
-from desklens.llm.text import Words, each_text, in_chunks
+from desklens.llm.text import Words, each_text, in_chunks, keep_batches_small
 
 UNKNOWN = "unknown"
 
@@ -112,6 +112,7 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner, *, text: str = "text
     ``license`` is the family of the longest confirmed finding, the first of equally long ones.
     It is ``unknown`` if none is confirmed, as for null and empty texts, which have no findings.
     """
+    keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
     def find_notices(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from desklens.llm.gray_index import near_links
 from desklens.llm.rows import IDENTITY, column, identify, unpack
-from desklens.llm.text import each_text, pieces_between_words
+from desklens.llm.text import each_text, keep_batches_small, pieces_between_words
 from desklens.operators.graphs import connected_components
 from desklens.operators.joins import join_null_safe, lookup
 from desklens.sources.sized import Sized, materialize
@@ -45,6 +45,7 @@ def near_duplicate_groups(
     ``max_group`` is the most fingerprints that one tree of the index holds. Larger sets are split
     without loss, so it bounds a task's memory and never changes the result.
     """
+    keep_batches_small(docs.sparkSession)
     signature = fingerprint(column(text), shingle_words).alias("fingerprint")
     signed = materialize(docs.select(column(id_column).alias("id"), signature))
     grouped = _with_least_of_group(signed, F.col("id"), max_distance, max_group)
@@ -66,6 +67,7 @@ def drop_near_duplicates(
 
     If that id is on several rows of the group, the same one of them stays in every run.
     """
+    keep_batches_small(docs.sparkSession)
     rows = identify(docs, id_column)
     signature = fingerprint(F.col("row")[text], shingle_words).alias("fingerprint")
     signed = materialize(rows.select(*IDENTITY, signature))

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_LENGTH = 1 << 19
@@ -16,6 +16,7 @@ PIECE_LENGTH = 1 << 19
 Tag = TypeVar("Tag")
 Piece = TypeVar("Piece", bound=Sized)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _UP_TO_A_SPACE = re.compile(rb".{1,%d}\S*" % PIECE_LENGTH, re.DOTALL)
 # For each code point of the basic plane: its lower case if it can be part of a word, or else 0.
@@ -33,6 +34,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have texts reach Python in batches of a few megabytes, unless the session names a size."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def each_text(texts: pa.Array) -> Iterator[bytes]:
     """The values of a binary column one by one, with null as empty."""
     return (text.as_py() or b"" for text in texts)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from desklens.llm.linear import LinearModel, SparseRows, fit_logistic, log_probabilities
 from desklens.llm.rows import bounded_sample, column, pack, text_column, unpack
-from desklens.llm.text import Words, each_text, in_chunks, pieces_between_words
+from desklens.llm.text import Words, each_text, in_chunks, keep_batches_small, pieces_between_words
 from desklens.sources.sized import materialize
 
 _STEM_LETTERS = 5
@@ -72,6 +72,7 @@ def train_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
+    keep_batches_small(docs.sparkSession)
     examples = _examples(docs, labels, categories, max_examples, id_column, text)
     terms = _telling_terms(examples, len(categories), max_terms)
     features, truth = _collect_features(examples, len(categories), terms)
@@ -105,7 +106,7 @@ def score_toxicity(
     A row is toxic if a category in ``reject`` (by default, any) exceeds the threshold. A text that
     is null or has no words has probability 0 throughout.
     """
-    scored = pack(docs, chain=_chain_column(text_column(text), chain))
+    scored = pack(docs, chain=_chain_column(docs, text, chain))
     each = {f"p_{name}": F.col("chain")[number] for number, name in enumerate(chain.categories)}
     return unpack(scored, **each, toxic=_rejected(F.col("chain"), chain, reject, threshold))
 
@@ -119,16 +120,18 @@ def drop_toxic(
     text: str = "text",
 ) -> DataFrame:
     """The rows that :func:`score_toxicity` does not find toxic, unchanged."""
-    return docs.where(~_rejected(_chain_column(text_column(text), chain), chain, reject, threshold))
+    return docs.where(~_rejected(_chain_column(docs, text, chain), chain, reject, threshold))
 
 
-def _chain_column(text: Column, chain: ToxicityChain) -> Column:
+def _chain_column(docs: DataFrame, text: str, chain: ToxicityChain) -> Column:
+    keep_batches_small(docs.sparkSession)
+
     @F.arrow_udf("array<double>")
     def toxicity(texts: pa.Array) -> pa.Array:
         offsets = np.arange(len(texts) + 1) * len(chain.categories)
         return pa.ListArray.from_arrays(offsets, chain.probabilities(texts).ravel())
 
-    return toxicity(text.cast("binary"))
+    return toxicity(text_column(text).cast("binary"))
 
 
 def _rejected(

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from desklens import settings
 from desklens.llm.rows import IDENTITY, column, identify, text_column
 from desklens.llm.seekable import SeekableReader, SeekableWriter
-from desklens.llm.text import in_chunks
+from desklens.llm.text import in_chunks, keep_batches_small
 from desklens.llm.warc_records import RESPONSE, decode_record, encode_record
 from desklens.operators.joins import lookup
 from desklens.sources import files
@@ -88,6 +88,7 @@ def write_archive(
     spark = pages.sparkSession
     if files.exists(spark, f"{path}/index/{files.SUCCESS_MARKER}"):
         raise TableError(f"{path} already holds an archive")
+    keep_batches_small(spark)
     folder = _bundle_folder(spark, path)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
