@@ -59,9 +59,10 @@ class BenchmarkWindows:
         ``hit_words`` are positions from 0, and ``item_ids`` the items whose windows occur. Both
         are sorted, and empty for a document without hits.
         """
+        n_words = F.zeroifnull(F.regexp_count(text_column(text), F.lit(_WORD))).cast("long")
         return unpack(
-            _attach(docs, self._overlaps(docs, text), text),
-            n_words=F.zeroifnull(F.regexp_count(_text_of(text), F.lit(_WORD))).cast("long"),
+            _attach(docs, self._overlaps(docs, text).drop("n_words"), text, n_words=n_words),
+            "n_words",
             hit_words=F.coalesce("hit_words", F.array()),
             item_ids=F.coalesce("item_ids", F.array()),
             contaminated=F.col("hit_words").isNotNull() & _reaches(min_percent),
@@ -72,17 +73,17 @@ class BenchmarkWindows:
     ) -> DataFrame:
         """The rows that are not contaminated, unchanged."""
         overlaps = self._overlaps(docs, text).where(_reaches(min_percent))
-        marked = _attach(docs, overlaps.select("digest", "n_words"), text)
-        return unpack(marked.where(F.col("n_words").isNull()))
+        marked = _attach(docs, overlaps.select("digest", "copies"), text)
+        return unpack(marked.where(F.col("copies").isNull()))
 
     def cut_spans(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Every row, with each hit word and the separators after it cut out of its text.
 
         Other columns are left as they are, even if they describe the text.
         """
-        whole = _text_of(text)
+        whole = F.col("row")[text].cast("string")
         words = F.regexp_extract_all(whole, F.lit(_WORD + _GAP), 0)
-        marked = _attach(docs, self._overlaps(docs, text).select("digest", "hit_words"), text)
+        marked = _attach(docs, self._overlaps(docs, text).drop("n_words", "item_ids"), text)
         marked = marked.withColumn("words", F.when(F.col("hit_words").isNotNull(), words))
         spared = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), "hit_words")
         rest = F.array_join(F.transform(spared, lambda position: F.get("words", position)), "")
@@ -90,13 +91,17 @@ class BenchmarkWindows:
         return unpack(marked, **{text: F.coalesce(cut, whole)}).select(*map(column, docs.columns))
 
     def _overlaps(self, docs: DataFrame, text: str) -> DataFrame:
-        """Per distinct text with hits: ``digest``, ``n_words``, ``hit_words``, ``item_ids``."""
+        """Per distinct text with hits: ``digest``, ``n_words``, ``hit_words`` and ``item_ids``.
+
+        ``copies`` is roughly the number of its rows, which is enough to balance a join.
+        """
         verified = lookup(self._candidates(docs, text), self._windows, ["window", "length"])
         spans = F.collect_set(F.struct("start", "length"))
         covered = F.transform(spans, lambda s: F.sequence(s.start, s.start + s.length - 1))
         return verified.groupBy("digest", "n_words").agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.sort_array(F.collect_set("item")).alias("item_ids"),
+            (F.count("*") / F.size(spans)).alias("copies"),
         )
 
     def _candidates(self, docs: DataFrame, text: str) -> DataFrame:
@@ -149,10 +154,10 @@ def _run_hash(start: Column, length: int) -> Column:
     return F.zeroifnull(reduce(lambda a, b: a.bitwiseXOR(b), shifted))
 
 
-def _attach(docs: DataFrame, overlaps: DataFrame, text: str) -> DataFrame:
+def _attach(docs: DataFrame, overlaps: DataFrame, text: str, **working: Column) -> DataFrame:
     """The packed rows, each beside the overlap of its text if it has one."""
-    rows = pack(docs, digest=_digest(text_column(text)))
-    return lookup(rows, materialize(overlaps), ["digest"], "left")
+    rows = pack(docs, digest=_digest(text_column(text)), **working)
+    return lookup(rows, materialize(overlaps), ["digest"], "left", row_counts="copies")
 
 
 def _reaches(min_percent: int) -> Column:
@@ -169,7 +174,3 @@ def _window(length: Column) -> Column:
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
-
-
-def _text_of(name: str) -> Column:
-    return F.col("row")[name].cast("string")

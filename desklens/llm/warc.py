@@ -174,7 +174,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
-    found = lookup(records, shared, ["digest"], "left")
+    found = lookup(records, shared, ["digest"], "left", row_counts="copies")
     return found.select("record_id", "page_id", "url", "payload", original.alias("original"))
 
 
