@@ -11,6 +11,7 @@ shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,12 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm.linear import LinearModel, SparseRows, fit_logistic, log_probabilities
 from desklens.llm.rows import bounded_sample, column, pack, text_column, unpack
 from desklens.llm.text import Words, each_text, in_chunks, keep_batches_small, pieces_between_words
+from desklens.sources import files
 from desklens.sources.sized import materialize
 
 _STEM_LETTERS = 5
@@ -93,6 +95,20 @@ def train_chain(
     return ToxicityChain(tuple(categories), terms, models)
 
 
+def save_chain(spark: SparkSession, chain: ToxicityChain, path: str) -> None:
+    """Store a chain as a new JSON file."""
+    models = [{name: part.tolist() for name, part in vars(model).items()} for model in chain.models]
+    stored = {"categories": chain.categories, "terms": chain.terms.tolist(), "models": models}
+    files.create_text(spark, path, json.dumps(stored))
+
+
+def load_chain(spark: SparkSession, path: str) -> ToxicityChain:
+    """Read what :func:`save_chain` stored."""
+    stored = json.loads(files.read_text(spark, path))
+    models = [LinearModel(np.c_[own["weights"]], np.array(own["bias"])) for own in stored["models"]]
+    return ToxicityChain(stored["categories"], pd.Index(stored["terms"], dtype=np.int64), models)
+
+
 def score_toxicity(
     docs: DataFrame,
     chain: ToxicityChain,

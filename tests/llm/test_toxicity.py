@@ -59,6 +59,13 @@ def test_every_category_is_right_on_held_out_documents(spark, chain):
     assert [row.toxic for row in rows] == predicted.any(axis=1).tolist()
 
 
+def test_a_saved_chain_scores_the_same(spark, chain, tmp_path):
+    toxicity.save_chain(spark, chain, f"{tmp_path}/chain.json")
+    loaded = toxicity.load_chain(spark, f"{tmp_path}/chain.json")
+    docs = table(spark, DOCUMENTS[:50])
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, chain).collect()
+
+
 def test_later_models_lean_on_earlier_probabilities(chain):
     links = [model.weights[len(chain.terms) :, 0] for model in chain.models]
     assert [len(own) for own in links] == [0, 1, 2]
