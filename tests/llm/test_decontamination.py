@@ -119,4 +119,5 @@ def test_the_scan_is_one_generated_loop_that_splits_each_text_once(spark, small_
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     plan = plan_of(decontamination._places(docs, "text", [2, 13]))
     assert plan.count("regexp_extract_all") == 1
-    assert plan.count("Generate") == plan.count("*(1) Generate") == 2
+    last_stage = plan.split()[0]
+    assert plan.count("Generate") == plan.count(f"{last_stage} Generate") == 2
