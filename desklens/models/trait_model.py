@@ -29,6 +29,7 @@ from desklens.sources.sized import Sized, materialize, measure
 Family = Literal["gaussian", "binomial"]
 Weights = dict[str, dict[str, float]]
 
+_TABLES = ("value_effects", "customer_effects")
 _TRAIT = "trait_"
 _MISSING = "(missing)"
 # A value is common if this share of the tickets has it, so a trait has at most 200 such values.
@@ -49,11 +50,15 @@ def with_traits(rows: DataFrame, **traits: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class TraitModel:
-    """A fitted model. ``intercept`` is ``None`` if there was nothing to learn from."""
+    """A fitted model. ``intercept`` is ``None`` if there was nothing to learn from.
+
+    ``open_traits`` are those that have rare values, whose effects are in ``value_effects``.
+    """
 
     family: Family
     intercept: float | None
     weights: Weights
+    open_traits: list[str]
     value_effects: Sized
     customer_effects: Sized
 
@@ -70,32 +75,38 @@ class TraitModel:
             tickets=F.sum("tickets"),
         )
         intercept, weights = _fit_common_values(cells, family)
-        values = materialize(_value_effects(cells.frame, intercept, weights, family))
-        scored = _with_linear(present(training, "customer_id"), intercept, weights, values)
+        linear = _linear(intercept, weights)
+        values = materialize(
+            _value_effects(cells.frame.withColumn("linear", linear), weights, family),
+            traits=F.collect_set(F.substring_index("term", "=", 1)),
+        )
+        open_traits = sorted(values.metrics["traits"])
+        scored = present(training, "customer_id").withColumn("linear", linear)
+        scored = _add_value_effects(scored, open_traits, values)
         effect = _effect(family, F.lit(1), _CUSTOMER_PRIOR_WEIGHT)
         customers = materialize(scored.groupBy("customer_id").agg(effect.alias("effect")))
-        return cls(family, intercept, weights, values, customers)
+        return cls(family, intercept, weights, open_traits, values, customers)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add a ``prediction``. Unseen trait values and customers count as neutral."""
-        scored = _with_linear(examples, self.intercept, self.weights, self.value_effects)
+        scored = examples.withColumn("linear", _linear(self.intercept, self.weights))
+        scored = _add_value_effects(scored, self.open_traits, self.value_effects)
         scored = _add_effect(scored, self.customer_effects, "customer_id", examples)
         return scored.withColumn("prediction", _expected(self.family)).drop("linear")
 
     def save(self, path: str) -> None:
         """Replace the model in a folder."""
-        parameters = {"family": self.family, "intercept": self.intercept, "weights": self.weights}
+        parameters = {name: value for name, value in vars(self).items() if name not in _TABLES}
         one_row = self.value_effects.frame.sparkSession.range(0, 1, numPartitions=1)
-        write_table(self.value_effects.frame, f"{path}/value_effects")
-        write_table(self.customer_effects.frame, f"{path}/customer_effects")
+        for name in _TABLES:
+            write_table(getattr(self, name).frame, f"{path}/{name}")
         write_table(one_row.select(F.lit(json.dumps(parameters)).alias("json")), f"{path}/traits")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TraitModel:
         """Read a model that :meth:`save` wrote."""
         parameters = json.loads(spark.read.parquet(f"{path}/traits").first()["json"])
-        tables = ("value_effects", "customer_effects")
-        return cls(**parameters, **{n: measure(spark.read.parquet(f"{path}/{n}")) for n in tables})
+        return cls(**parameters, **{n: measure(spark.read.parquet(f"{path}/{n}")) for n in _TABLES})
 
 
 def _traits_of(examples: DataFrame) -> list[str]:
@@ -137,9 +148,7 @@ def _linear(intercept: float | None, weights: Weights) -> Column:
     return sum(map(F.zeroifnull, terms), F.lit(intercept).cast("double"))
 
 
-def _value_effects(
-    cells: DataFrame, intercept: float | None, weights: Weights, family: Family
-) -> DataFrame:
+def _value_effects(cells: DataFrame, weights: Weights, family: Family) -> DataFrame:
     """The ``effect`` of each rare ``term``. Rare values that occur together share their effect."""
     rare = [
         F.when(mapped(F.col(trait), weights.get(trait, {}), "double").isNull(), _term(trait))
@@ -148,20 +157,17 @@ def _value_effects(
     tickets = F.col("tickets")
     sharing = F.sum(tickets * F.size("rare")) / F.sum(tickets)
     return (
-        cells.withColumn("linear", _linear(intercept, weights))
-        .withColumn("rare", F.array_compact(F.array(*rare)))
+        cells.withColumn("rare", F.array_compact(F.array(*rare)))
         .withColumn("term", F.explode("rare"))
         .groupBy("term")
         .agg((_effect(family, tickets, _VALUE_PRIOR_WEIGHT) / sharing).alias("effect"))
     )
 
 
-def _with_linear(
-    examples: DataFrame, intercept: float | None, weights: Weights, value_effects: Sized
-) -> DataFrame:
-    """Add the ``linear`` predictor from the common and the rare values of all traits."""
-    scored = examples.withColumn("linear", _linear(intercept, weights))
-    for trait in _traits_of(examples):
+def _add_value_effects(examples: DataFrame, traits: list[str], value_effects: Sized) -> DataFrame:
+    """Add the effects of the rare values of some traits to the ``linear`` predictor."""
+    scored = examples
+    for trait in traits:
         termed, plain = (rows.withColumn("term", _term(trait)) for rows in (scored, examples))
         scored = _add_effect(termed, value_effects, "term", plain).drop("term")
     return scored

@@ -1,5 +1,6 @@
 """The data behind a support dashboard."""
 
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,13 @@ class DashboardSession(Dashboard):
             .withColumn("filter_choices", self.priorities().agg(F.count("*")).scalar())
         )
 
+    @cached_property
+    def _ids(self) -> DataFrame:
+        """Each ticket's id and priority with its number of ``copies``, worked out once."""
+        by_ticket = self._tickets.groupBy("ticket_id", "priority")
+        return materialize(by_ticket.agg(F.count("*").alias("copies"))).frame
+
     def _places(self, selections: DataFrame, page_size: int) -> DataFrame:
-        counted = self._tickets.groupBy("ticket_id", "priority").agg(F.count("*").alias("copies"))
-        offered, wanted = reports.with_choices(counted, selections)
+        offered, wanted = reports.with_choices(self._ids, selections)
         selected = lookup(offered, measure(wanted), ["choice"])
         return paging.page_places(selected.select("selection_id", "ticket_id", "copies"), page_size)

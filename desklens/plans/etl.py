@@ -125,9 +125,8 @@ def run_all(
     Returns the :func:`reconcile` table of the run.
     """
     parquet.require_apart(spark, input_path, output_dir)
-    raw_path = f"{output_dir}/{RAW}"
-    raw = run_raw_load(spark, input_path, raw_path)
-    output = run_etl(spark, raw_path, output_dir, limits)
+    raw = run_raw_load(spark, input_path, f"{output_dir}/{RAW}")
+    output = write_tables(raw, output_dir, limits)
     report = run_analysis(spark, f"{output_dir}/{PROCESSED_TICKETS}")
     parquet.write_table(report, f"{output_dir}/{ANALYSIS_REPORT}")
     return reconcile(raw, output)
