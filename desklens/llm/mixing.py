@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens.llm.rows import IDENTITY, identify, text_column, unpack
@@ -61,28 +61,29 @@ class SourceMix:
             weights = docs.sparkSession.createDataFrame(listed, "source string, weight double")
 
         self._id_column = id_column
-        self._rows = identify(docs, id_column)
+        name = F.col("row")[source].cast("string")
+        self._rows = identify(docs, id_column).withColumn("source", name)
         words = F.regexp_count(F.col("row")[text].cast("string"), F.lit(_WORD))
-        sizes = materialize(
-            self._rows.select(
-                *IDENTITY,
-                F.col("row")[source].cast("string").alias("source"),
-                F.zeroifnull(words).cast("long").alias("size"),
-            )
-        )
-        targets = _targets(sizes.frame, weights, budget_ratio, max_repeats)
-        self._decided = sizes.view(lambda rows: _round_copies(rows, targets, seed, fan_in))
+        size = F.zeroifnull(words).cast("long").alias("size")
+        sizes = materialize(self._rows.select(*IDENTITY, "source", size)).frame
+        self._targets = _targets(sizes, weights, budget_ratio, max_repeats)
+        self._decided = _round_copies(sizes, self._targets, seed, fan_in)
 
     def plan(self) -> DataFrame:
         """Per row: its id, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
         figures = ["source", "size", "source_size", "target", "copies"]
-        return self._decided.frame.select(F.col("id").alias(self._id_column), *figures)
+        return self._decided.select(F.col("id").alias(self._id_column), *figures)
 
     def documents(self, copy_column: str | None = None) -> DataFrame:
         """The mix itself: every row once per copy, numbered from 0 in ``copy_column`` if named."""
-        taken = self._decided.select(*IDENTITY, "copies").view(lambda d: d.where("copies > 0"))
-        rows = join_null_safe(self._rows, taken.join_side(), IDENTITY)
-        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        # Most documents get the number that is nearest to their source's rate, and need no entry.
+        usual = F.round(_rate()).cast("long")
+        others = self._decided.where(F.col("copies") != usual).select(*IDENTITY, "copies")
+        rows = lookup(self._rows, self._targets, ["source"], row_counts="documents")
+        rows = join_null_safe(rows, materialize(others).join_side(), IDENTITY, "left")
+        copies = F.coalesce("copies", usual)
+        numbers = F.sequence(F.lit(0), copies - 1)
+        rows = rows.where(copies > 0).withColumn("copy", F.explode(numbers))
         return unpack(rows, **({copy_column: F.col("copy")} if copy_column else {}))
 
 
@@ -129,10 +130,14 @@ def _targets(
     )
 
 
+def _rate() -> Column:
+    """The copies of each document that would meet its source's target exactly."""
+    return F.zeroifnull(F.try_divide("target", "source_size"))
+
+
 def _round_copies(sizes: DataFrame, targets: Sized, seed: int, fan_in: int) -> DataFrame:
     """Add the whole number of ``copies`` to each document, with one pass per level of the tree."""
-    rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    lot = F.xxhash64(F.lit(seed), *IDENTITY)
+    rate, lot = _rate(), F.xxhash64(F.lit(seed), *IDENTITY)
     pending = lookup(sizes, targets, ["source"], row_counts="documents").withColumns(
         {
             "copies": F.floor(rate),
