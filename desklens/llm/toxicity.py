@@ -200,15 +200,17 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> pd.I
         for name in names
     ]
     totals = examples.agg(*tallies).first()
-    terms = examples.select(*names, distinct_terms(F.col("text").cast("binary")).alias("terms"))
-    tallied = terms.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies)
+    term = F.explode(distinct_terms(F.col("text").cast("binary"))).alias("term")
+    tallied = examples.select(*names, term).groupBy("term").agg(*tallies)
 
     @F.arrow_udf("double")
     def evidence(tally: pa.Array, total: pa.Array) -> pa.Array:
         pairs = (pair.flatten().to_numpy().reshape(-1, 2).T for pair in (tally, total))
         return pa.array(_evidence(*pairs))
 
-    rated = tallied.select("term", *(evidence(n, F.lit(totals[n])).alias(n) for n in names))
+    # Unless it is marked like this, Spark runs the function once more for the filter.
+    rate = evidence.asNondeterministic()
+    rated = tallied.select("term", *(rate(name, F.lit(totals[name])).alias(name) for name in names))
     rated = materialize(rated.where(F.array_max(F.array(*names)) >= _WORTH_A_LOOK)).frame
     best = (
         rated.where(F.col(name) >= _WORTH_A_LOOK).orderBy(F.desc(name), "term").take(max_terms)
