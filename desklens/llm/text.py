@@ -75,12 +75,13 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        joined = " ".join(["", *texts, ""])
-        letters = _FOLDED.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"), mode="clip")
+        joined = " " + "  ".join([*texts, ""])
+        self._codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        letters = _FOLDED.take(self._codes, mode="clip")
         edges = np.flatnonzero(np.diff(letters != 0))
         self._first, self._last = edges[::2], edges[1::2]
 
-        borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        borders = np.cumsum([0, *(len(text) + 2 for text in texts)])
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self._first.searchsorted(borders)))
         self.starts = self._first - borders[self.owner]
         self.ends = self._last - borders[self.owner]
@@ -94,3 +95,9 @@ class Words:
         """A 64-bit hash of each word, or of its first so many letters."""
         last = self._last if letters is None else np.minimum(self._last, self._first + letters)
         return ((self._sums[last] - self._sums[self._first]) * self._rebase).view(np.int64)
+
+    def punctuation(self) -> np.ndarray:
+        """A number for the first two separators after each word; 0 for nothing but spaces."""
+        first, second = (self._codes[self._last + step].astype(np.int64) for step in (1, 2))
+        second[_FOLDED.take(second, mode="clip") != 0] = ord(" ")
+        return (first ^ ord(" ")) << 32 | second ^ ord(" ")

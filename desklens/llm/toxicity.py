@@ -1,9 +1,9 @@
 """Toxicity scores from a chain of linear classifiers (Read et al., 2011).
 
 Categories are predicted one after another. Each has a logistic regression over the terms of a text
-(its words and their first letters) and over the probabilities of all earlier categories. In
-training those probabilities come from models that did not see the example, so a later model trusts
-them only as far as they will hold on new documents.
+(its words, their first letters and the punctuation after them) and over the probabilities of all
+earlier categories. In training those probabilities come from models that did not see the example,
+so a later model trusts them only as far as they will hold on new documents.
 
 Training uses a bounded sample of the labelled rows. Scoring is one pass over whole texts without a
 shuffle.
@@ -190,7 +190,8 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> pd.I
     def distinct_terms(texts: pa.Array) -> pa.Array:
         found = [np.empty(0, np.int64)] * len(texts)
         for owners, hashes in _terms(texts):
-            for owner, own in pd.Series(hashes).groupby(owners):
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            for owner, own in zip(owners[firsts], np.split(hashes, firsts[1:])):
                 found[owner] = pd.unique(np.concatenate([found[owner], own]))
         return pa.array(found, pa.list_(pa.int64()))
 
@@ -285,9 +286,9 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for numbers, chunk in in_chunks(pieces):
         words = Words(chunk)
         owners = np.take(numbers, words.owner)
-        stemmed = words.ends - words.starts > _STEM_LETTERS
-        stems = ~words.hashes(_STEM_LETTERS)[stemmed]
-        yield np.concatenate([owners, owners[stemmed]]), np.concatenate([words.hashes(), stems])
+        stems = ~words.hashes(_STEM_LETTERS) * (words.ends - words.starts > _STEM_LETTERS)
+        terms = np.column_stack([words.hashes(), stems, words.punctuation()])
+        yield owners[np.nonzero(terms)[0]], terms[terms != 0]
 
 
 def _features(texts: pa.Array, terms: pd.Index) -> tuple[SparseRows, np.ndarray]:

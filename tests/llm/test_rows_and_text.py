@@ -43,6 +43,11 @@ def test_words_have_their_offsets_and_equal_words_equal_hashes():
     assert words.hashes(3)[0] == words.hashes(3)[1] == text.Words(["grö"]).hashes()[0]
 
 
+def test_punctuation_does_not_depend_on_the_next_word_or_text():
+    first, plain, second, last, other = text.Words(["a!! b c!!! d", "?e, "]).punctuation()
+    assert plain == last == 0 and 0 != first == second != other
+
+
 def test_long_texts_are_cut_only_between_words():
     whole = b"abc defgh\nij " * 150_000 + b"x" * (2 * text.PIECE_LENGTH) + b" end"
     pieces = list(text.pieces_between_words(whole))
