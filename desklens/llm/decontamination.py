@@ -15,6 +15,7 @@ An item without an id hits words like any other, but is not listed.
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,16 +111,17 @@ class BenchmarkWindows:
         A set of hashes that is too large for one broadcast is cut into parts, with one scan each.
         """
         lengths = sorted(self._windows.metrics["lengths"]) or [1]
-        places = _places(docs, text, lengths)
-        whole = (F.when(F.col("length") == n, _run_hash(F.lit(0), n)) for n in lengths)
-        hashed = self._windows.frame.withColumn("word_hashes", _word_hashes(F.split("window", " ")))
-        hashes = hashed.select(F.coalesce(*whole, F.lit(0)).alias("hash")).distinct()
+        whole = text_column(text)
+        texts = docs.select(_digest(whole).alias("digest"), _words(whole).alias("words"))
+        windows = _runs(self._windows.frame.select(F.split("window", " ").alias("words")), lengths)
+        entire = (F.col("start") == 0) & (F.col("length") == F.size("words"))
+        hashes = windows.where(entire).select("hash").distinct()
         room = settings.join_table_bytes(docs.sparkSession)
         parts = max(1, math.ceil(self._windows.rows * _BYTES_PER_HASH / room))
 
         def scan(part: int) -> Sized:
             known = F.broadcast(hashes.where(F.pmod("hash", F.lit(parts)) == part))
-            passed = places.join(known, "hash", "left_semi")
+            passed = _runs(texts, lengths).join(known, "hash", "left_semi")
             window = _window(F.col("length")).alias("window")
             n_words = F.size("words").cast("long").alias("n_words")
             return materialize(passed.select("digest", n_words, "start", "length", window))
@@ -127,31 +129,28 @@ class BenchmarkWindows:
         return reduce(DataFrame.union, (scan(part).frame for part in range(parts)))
 
 
-def _places(docs: DataFrame, text: str, lengths: list[int]) -> DataFrame:
-    """One row per ``start`` and ``length`` of a run of words, with the run's ``hash``.
+def _runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each row once per ``start`` and ``length`` of a run of its ``words``, with a ``hash``.
 
+    That hash combines those of the words, each shifted by its place; it is 0 if the words run out.
     The rows exist only inside one generated loop, which shares ``words`` rather than copying it.
     """
-    whole = text_column(text)
-    last_start = F.greatest(F.size("words") - min(lengths), F.lit(0))
-    hashes = F.posexplode(F.array(*(_run_hash(F.col("start"), length) for length in lengths)))
-    return (
-        docs.select(_digest(whole).alias("digest"), _words(whole).alias("words"))
-        .withColumn("word_hashes", _word_hashes(F.col("words")))
+    last_start = F.greatest(F.size("words") - lengths[0], F.lit(0))
+    rows = (
+        texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-        .select("digest", "words", "start", hashes.alias("kind", "hash"))
-        .withColumn("length", F.get(F.lit(lengths), "kind"))
+        .withColumn("hash_0", F.lit(0).cast("long"))
     )
-
-
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _run_hash(start: Column, length: int) -> Column:
-    """One hash of so many ``word_hashes``, each shifted by its place; 0 if the words run out."""
-    shifted = (F.shiftleft(F.get("word_hashes", start + n), n % 32) for n in range(length))
-    return F.zeroifnull(reduce(lambda a, b: a.bitwiseXOR(b), shifted))
+    # Each hash extends the next shorter one, which keeps the loop small enough to be compiled.
+    for shorter, length in pairwise([0, *lengths]):
+        extended = F.col(f"hash_{shorter}")
+        for place in range(shorter, length):
+            word = F.get("word_hashes", F.col("start") + place)
+            extended = extended.bitwiseXOR(F.shiftleft(word, place % 32))
+        rows = rows.withColumn(f"hash_{length}", extended)
+    hashes = F.array(*(F.zeroifnull(f"hash_{length}") for length in lengths))
+    runs = rows.select(*texts.columns, "start", F.posexplode(hashes).alias("kind", "hash"))
+    return runs.withColumn("length", F.get(F.lit(lengths), "kind"))
 
 
 def _attach(docs: DataFrame, overlaps: DataFrame, text: str, **working: Column) -> DataFrame:

@@ -115,9 +115,18 @@ def test_empty_tables(spark, windows):
     assert bag(nothing.drop_contaminated(table(spark, DOCUMENTS))) == bag(DOCUMENTS)
 
 
-def test_the_scan_is_one_generated_loop_that_splits_each_text_once(spark, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    plan = plan_of(decontamination._places(docs, "text", [2, 13]))
-    assert plan.count("regexp_extract_all") == 1
-    last_stage = plan.split()[0]
-    assert plan.count("Generate") == plan.count(f"{last_stage} Generate") == 2
+def test_items_of_every_length_are_found_in_one_generated_loop(spark, tmp_path, monkeypatch):
+    items = [(length, " ".join(f"w{length}x{n}" for n in range(length))) for length in range(1, 15)]
+    windows = BenchmarkWindows(table(spark, items, ITEMS))
+    table(spark, [(length, f"before {text}") for length, text in items]).write.save(f"{tmp_path}/d")
+
+    plans, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda f: plans.append(f) or store(f))
+    marked = windows.mark(spark.read.load(f"{tmp_path}/d")).collect()
+    assert all(row.hit_words == list(range(1, row.doc_id + 1)) for row in marked)
+
+    plans[0].collect()
+    scan = plan_of(plans[0]).partition("BroadcastQueryStage")[0]
+    assert scan.count("regexp_extract_all") == 1 and "Exchange" not in scan
+    stages = re.findall(r"\*\((\d+)\) (?:Generate|BroadcastHashJoin)", scan)
+    assert len(stages) == 3 and len(set(stages)) == 1
