@@ -17,13 +17,19 @@ So ``||example.com/en/`` covers a site's English pages with all subdomains, and
 Each rule is filed under one token that every URL that it fits must contain: the one that the fewest
 of the URLs at hand contain. A URL fetches the rules filed under its own tokens, and only their
 regular expressions are run. A rule without a whole token, such as ``*ads*``, is tried on every URL.
+If the index is small enough to go to every task, no page is shuffled.
 """
 
-from collections.abc import Iterable
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from desklens.llm.rows import pack, text_column, unpack
 from desklens.llm.text import lower_ascii
@@ -34,6 +40,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _IN_TOKEN = "A-Za-z0-9"
+_TOKEN = f"[{_IN_TOKEN}]+"
 _EVERY_URL = ""  # a token that all URLs have
 
 
@@ -62,19 +69,21 @@ def judge_urls(
     The verdict is ``default`` if no rule fits. A rule without a pattern, or with a verdict other
     than ``allow`` and ``block``, is an error. A null priority is 0, and repeated rules count once.
     """
-    rows = _parsed(pages, url)
-    judged = lookup(rows, materialize(_winning_rules(rows, rules)), ["address"], "left")
-    return unpack(judged, "host", "path", "pattern", verdict=F.coalesce("verdict", F.lit(default)))
+    return unpack(
+        _with_winners(pages, rules, url),
+        "host",
+        "path",
+        pattern=F.col("winner.pattern"),
+        verdict=F.coalesce("winner.verdict", F.lit(default)),
+    )
 
 
 def drop_blocked(
     pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, url: str = "url"
 ) -> DataFrame:
     """The rows that :func:`judge_urls` allows, unchanged."""
-    rows = _parsed(pages, url)
-    exceptions = _winning_rules(rows, rules).where(F.col("verdict") != default).drop("pattern")
-    judged = lookup(rows, materialize(exceptions), ["address"], "left")
-    return unpack(judged.where(F.coalesce("verdict", F.lit(default)) == ALLOW))
+    allowed = F.coalesce("winner.verdict", F.lit(default)) == ALLOW
+    return unpack(_with_winners(pages, rules, url).where(allowed))
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> Sized:
@@ -115,19 +124,46 @@ def _parsed(pages: DataFrame, url: str) -> DataFrame:
     return rows.withColumn("address", F.concat("host", "path", "query"))
 
 
-def _winning_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``address`` that some rule fits, once, with the winner's ``verdict`` and ``pattern``."""
+def _with_winners(pages: DataFrame, rules: DataFrame, url: str) -> DataFrame:
+    """The :func:`_parsed` rows, each with the ``winner`` among the rules that fit, or null."""
+    rows = _parsed(pages, url)
     addresses = rows.select("address")
-    index, fits = index_rules(rules, addresses), F.rlike("address", F.col("regex"))
+    rank = F.struct("priority", F.length("pattern").alias("length"), "verdict", "pattern")
+    index = index_rules(rules, addresses).select("token", "regex", rank.alias("rank"))
+    if index.fits_broadcast:
+        return rows.withColumn("winner", _winner_by_broadcast(index.frame))
+    fits = F.rlike("address", F.col("regex"))
     fitting = lookup(_with_tokens(addresses), index, ["token"], only_if=[fits])
-    winner = F.max(F.struct("priority", F.length("pattern"), "verdict", "pattern"))
-    return fitting.groupBy("address").agg(
-        winner["verdict"].alias("verdict"), winner["pattern"].alias("pattern")
-    )
+    winners = materialize(fitting.groupBy("address").agg(F.max("rank").alias("winner")))
+    return lookup(rows, winners, ["address"], "left")
+
+
+def _winner_by_broadcast(index: DataFrame) -> Column:
+    """The winner for ``address``, from a copy of the index in every task."""
+    by_token = defaultdict(list)
+    for token, regex, rank in index.collect():
+        by_token[token].append((regex, tuple(rank)))
+    shared = index.sparkSession.sparkContext.broadcast(dict(by_token))
+    rank_type = index.schema["rank"].dataType.toNullable()
+
+    @F.arrow_udf(rank_type)
+    def winner(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        filed, compiled = shared.value, cache(re.compile)
+
+        def best(address: str) -> tuple | None:
+            tokens = {_EVERY_URL, *compiled(_TOKEN).findall(address)}
+            fetched = (rule for token in tokens for rule in filed.get(token, ()))
+            fitting = (rank for regex, rank in fetched if compiled(regex).search(address))
+            return max(fitting, default=None)
+
+        for addresses in batches:
+            yield pa.array(map(best, addresses.to_pylist()), to_arrow_type(rank_type))
+
+    return winner(F.make_valid_utf8("address"))
 
 
 def _with_tokens(addresses: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all("address", F.lit(f"[{_IN_TOKEN}]+"), 0)
+    tokens = F.regexp_extract_all("address", F.lit(_TOKEN), 0)
     return addresses.withColumn("token", F.explode(F.array_union(tokens, F.lit([_EVERY_URL]))))
 
 
@@ -138,7 +174,7 @@ def _whole_tokens(pattern: Column) -> Column:
 
 
 def _regex(pattern: Column) -> Column:
-    """A pattern as a regular expression.
+    """A pattern as a regular expression that Java and Python read alike.
 
     What lies between two wildcards is bound to its first occurrence, so nothing backtracks far.
     """
@@ -150,7 +186,7 @@ def _regex(pattern: Column) -> Column:
         r"\*": ".*",
         r"^\\\|\\\|": r"^(?:[^/?]*\\.)?",
         r"^\\\|": "^",
-        r"\\\|\z": r"\\z",
+        r"\\\|\z": "(?!.)",
     }
     for found, replacement in rewrites_in_order.items():
         pattern = F.regexp_replace(pattern, found, replacement)

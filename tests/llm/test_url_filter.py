@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from desklens.llm.url_filter import Rule, drop_blocked, index_rules, judge_urls, rule_table
-from tests.llm.corpus import assert_extras_kept, bag, table, with_extras
+from tests.llm.corpus import assert_extras_kept, bag, plan_of, table, with_extras
 
 URLS = "page_id long, url string"
 RULES = [
@@ -61,7 +62,7 @@ def plain_winner(url, rules):
     return max(ranked)[2:] if ranked else ("allow", None)
 
 
-def test_each_kind_of_pattern(spark):
+def test_each_kind_of_pattern(spark, either_size):
     judged = judge_urls(table(spark, enumerate(CASES), URLS), rule_table(spark, RULES)).collect()
     assert {row.url: row.pattern for row in judged} == CASES
     verdicts = {rule.pattern: rule.verdict for rule in RULES} | {None: "allow"}
@@ -114,6 +115,17 @@ def test_blocked_rows_are_dropped(spark, default, expected):
     assert_extras_kept(kept)
 
 
+@pytest.mark.parametrize("apply", [judge_urls, drop_blocked])
+def test_a_long_list_of_rules_is_applied_without_moving_pages(spark, apply):
+    site = F.concat(F.lit("site"), F.col("id").cast("string"), F.lit(".example.org/"))
+    pattern = F.concat(F.lit("||"), site)
+    rules = spark.range(0, 40_000, 2).select(F.lit("block"), pattern, F.lit(0)).toDF(*Rule._fields)
+    result = apply(spark.range(40_000).withColumn("url", F.concat(F.lit("http://"), site)), rules)
+    assert re.findall("Join|Exchange|EvalPython", plan_of(result)) == ["EvalPython"]
+    allowed = result.where("verdict = 'allow'") if apply is judge_urls else result
+    assert bag(allowed.groupBy(F.col("id") % 2).count()) == bag([(1, 20_000)])
+
+
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], URLS), rule_table(spark, RULES)).collect() == []
     judged = judge_urls(table(spark, [(1, "x://a.com/")], URLS), rule_table(spark, []))
