@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column takes longer than a small query runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader for all queries, generated code is compiled once rather than per query.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
