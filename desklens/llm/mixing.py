@@ -37,6 +37,9 @@ class SourceMix:
     times the size of all documents. Documents without words get their source's number of copies,
     rounded at random; a source without any words is left out. Repeated rows are rounded one by one.
 
+    The document left at a root is rounded at random too, unless ``closest`` is set. That halves the
+    most by which a source can miss its target, but no longer keeps that document's expectation.
+
     ``fan_in`` is about how many documents one node of the tree rounds. The same rows, ``seed`` and
     ``fan_in`` always give the same mix.
     """
@@ -48,6 +51,7 @@ class SourceMix:
         *,
         budget_ratio: float = 1.0,
         max_repeats: float = 4.0,
+        closest: bool = False,
         seed: int = 0,
         fan_in: int = 1024,
         id_column: str = "doc_id",
@@ -67,7 +71,7 @@ class SourceMix:
         size = F.zeroifnull(words).cast("long").alias("size")
         sizes = materialize(self._rows.select(*IDENTITY, "source", size)).frame
         self._targets = _targets(sizes, weights, budget_ratio, max_repeats)
-        self._decided = _round_copies(sizes, self._targets, seed, fan_in)
+        self._decided = _round_copies(sizes, self._targets, seed, fan_in, closest)
 
     def plan(self) -> DataFrame:
         """Per row: its id, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
@@ -135,7 +139,9 @@ def _rate() -> Column:
     return F.zeroifnull(F.try_divide("target", "source_size"))
 
 
-def _round_copies(sizes: DataFrame, targets: Sized, seed: int, fan_in: int) -> DataFrame:
+def _round_copies(
+    sizes: DataFrame, targets: Sized, seed: int, fan_in: int, closest: bool
+) -> DataFrame:
     """Add the whole number of ``copies`` to each document, with one pass per level of the tree."""
     rate, lot = _rate(), F.xxhash64(F.lit(seed), *IDENTITY)
     pending = lookup(sizes, targets, ["source"], row_counts="documents").withColumns(
@@ -150,7 +156,7 @@ def _round_copies(sizes: DataFrame, targets: Sized, seed: int, fan_in: int) -> D
     settled, reach = [], fan_in
     while True:
         at_root = reach >= targets.metrics["most_documents"]
-        rounded = materialize(_round_nodes(pending, at_root)).frame
+        rounded = materialize(_round_nodes(pending, at_root, closest)).frame
         settled.append(rounded.where(~is_open))
         if at_root:
             break
@@ -160,7 +166,7 @@ def _round_copies(sizes: DataFrame, targets: Sized, seed: int, fan_in: int) -> D
     return reduce(DataFrame.union, settled).withColumn("copies", copies)
 
 
-def _round_nodes(documents: DataFrame, at_root: bool) -> DataFrame:
+def _round_nodes(documents: DataFrame, at_root: bool, closest: bool) -> DataFrame:
     """Turn every ``chance`` of a node into 0 or 1, except for one unless the node is a root."""
 
     def round_node(node: pa.Table) -> pa.Table:
@@ -169,7 +175,7 @@ def _round_nodes(documents: DataFrame, at_root: bool) -> DataFrame:
         random = np.random.default_rng(int(node["lot"].to_numpy().view(np.uint64).sum()))
         chances = pivotal_round(node["chance"].to_pylist(), node["size"].to_pylist(), random)
         if at_root:
-            last_draw = random.random()
+            last_draw = 0.5 if closest else random.random()
             chances = [float(last_draw < chance) for chance in chances]
         return node.set_column(node.schema.get_field_index("chance"), "chance", [chances])
 

@@ -51,7 +51,8 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain
 
 def standard_mix(docs: DataFrame) -> SourceMix:
     """Sources weigh 3, 1 and 2 in turn and share 150% of all words, none more than twice over."""
-    return SourceMix(docs, cycled_weights(docs, [3, 1, 2]), budget_ratio=1.5, max_repeats=2)
+    weights = cycled_weights(docs, [3, 1, 2])
+    return SourceMix(docs, weights, budget_ratio=1.5, max_repeats=2, closest=True)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

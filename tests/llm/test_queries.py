@@ -104,6 +104,9 @@ def test_the_mixture_plan_spends_its_budget(spark, messy_dir):
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    for source, target in targets.items():
+        own = [row for row in rows if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, messy_dir, tmp_path, monkeypatch):
