@@ -21,6 +21,15 @@ STATEMENTS = {
     queries.archive_round_trip: queries.ARCHIVED_RECORDS_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
 }
+WITHOUT_SQL = [
+    queries.simhash_groups,
+    queries.license_report,
+    queries.language_predictions,
+    queries.mixture_plan,
+    queries.toxicity_scores,
+    queries.shard_placement,
+]
+RESULT_NAMES = ["fingerprint", "license", "held_out", "score", "n_words", "target", "junk", "rule"]
 
 
 def altered_copy(source, target, alter):
@@ -31,19 +40,40 @@ def altered_copy(source, target, alter):
 
 @pytest.fixture(scope="module")
 def messy_dir(small_dir, tmp_path_factory):
-    """The smallest tables, with some rows repeated and with nulls in every column."""
+    """The smallest tables, with repeated rows, nulls in every column, and further columns."""
 
     def mess_up(rows):
         with_nulls = [
             rows.slice(10 + 2 * n, 2).set_column(n, field, pa.nulls(2, field.type))
             for n, field in enumerate(rows.schema)
         ]
-        return pa.concat_tables([rows, rows.slice(0, 5), *with_nulls])
+        rows = pa.concat_tables([rows, rows.slice(0, 5), *with_nulls])
+        for name in RESULT_NAMES:
+            rows = rows.append_column(name, pa.repeat(name, len(rows)))
+        return rows
 
     return altered_copy(small_dir, tmp_path_factory.mktemp("messy"), mess_up)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def rowless_dir(small_dir, tmp_path_factory):
+    return altered_copy(small_dir, tmp_path_factory.mktemp("rowless"), lambda rows: rows[:0])
+
+
+@pytest.mark.parametrize("query", [*STATEMENTS, *WITHOUT_SQL, corpus_pipeline.run])
+def test_empty_tables_give_empty_results(spark, rowless_dir, query):
+    assert query(spark, rowless_dir).collect() == []
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_every_row_of_messy_documents_is_reported(spark, messy_dir, query):
+    ids = bag(queries.read(spark, messy_dir, "documents").select("doc_id"))
+    rows = query(spark, messy_dir).collect()
+    assert bag(row[:1] for row in rows) == ids
+    assert not {value for row in rows for value in row} & set(RESULT_NAMES)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
 def test_queries_match_their_sql(spark, messy_dir, query):
     assert_matches_sql(query(spark, messy_dir), STATEMENTS[query], messy_dir)
 
@@ -100,7 +130,6 @@ def test_placement_reports_sizes_and_grows_only_into_the_new_shard(spark, messy_
 
 def test_the_mixture_plan_spends_its_budget(spark, messy_dir):
     rows = queries.mixture_plan(spark, messy_dir).collect()
-    assert len(rows) == queries.read(spark, messy_dir, "documents").count()
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
@@ -133,8 +162,3 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, messy_dir, tmp_path, mo
     monkeypatch.setattr(corpus_pipeline, "STAGES", unrunnable)
     corpus_pipeline.main([str(tables), str(work), str(tmp_path / "shards")])
     assert bag(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text")) == placed
-
-
-def test_the_pipeline_takes_empty_tables(spark, small_dir, tmp_path):
-    empty = altered_copy(small_dir, tmp_path, lambda rows: rows.slice(0, 0))
-    assert corpus_pipeline.run(spark, empty).collect() == []
