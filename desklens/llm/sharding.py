@@ -24,6 +24,7 @@ from desklens.sources.sized import materialize
 
 _LEVELS = 3
 _OVERFULL_FACTOR = 4
+_PILES = 16
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, *, id_column: str = "doc_id"
     """Add each row's ``shard``, and its ``slot`` there, counted from 0 without gaps.
 
     The id alone decides the shard, so rows with the same or no id share one. Slots follow a hash of
-    the id, which shuffles the documents; rows with one id get consecutive slots.
+    the id, which shuffles the documents. Rows with one id, such as a mix's copies, are set apart.
 
     No task sorts a whole shard. Each shard is cut into slices of that hash, a first pass over the
     ids counts their rows, and every slice then numbers its rows from its own offset.
@@ -159,7 +160,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, *, id_column: str = "doc_id"
         # Only a flood of rows with one id overfills a slice. Such slices are cut further.
         flooded = number_rows(rows.where(count > most), keys, order, "number")
         numbered = rows.where(count <= most).withColumn("number", in_slice).unionByName(flooded)
-    return unpack(numbered, "shard", slot=F.col("offset") + F.col("number"))
+    return unpack(numbered, "shard", slot=F.col("offset") + _dealt(F.col("number"), count))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -170,6 +171,12 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _dealt(number: Column, count: Column) -> Column:
+    """A card's place once ``count`` are dealt into piles and those stacked. Neighbours part."""
+    pile = number % _PILES
+    return pile * F.floor(count / _PILES) + F.least(pile, count % _PILES) + F.floor(number / _PILES)
+
+
 def _pick(values: list, element_type: str, position: Column) -> Column:
     """An element of a constant list. As JSON, a list of any length is one node of the plan."""
     return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>"), position)

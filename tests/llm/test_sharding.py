@@ -64,6 +64,13 @@ def test_slots_have_no_gaps_and_do_not_depend_on_how_the_work_is_cut(spark, requ
     assert bag(again) == bag((row.doc_id, row.text, row.shard, row.slot) for row in placed)
 
 
+def test_the_copies_of_a_document_do_not_follow_each_other(spark):
+    thrice = spark.range(KEYS).select((F.col("id") % (KEYS // 3)).alias("doc_id"))
+    placed = assign_shards(thrice, ShardTree.even(1)).toPandas().sort_values("slot")
+    assert placed["slot"].tolist() == list(range(KEYS))
+    assert placed.groupby("doc_id")["slot"].diff().min() > 30
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     placed = assign_shards(table(spark, ROWS), ShardTree.even(3))
     assert not re.search("Python|InArrow|SinglePartition", plan_of(placed))
