@@ -229,7 +229,7 @@ def _with_digests(docs: DataFrame) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by its longest site ``rule``, or else by keywords."""
-    keywords = [Rule(BLOCK, f"<{word}>") for word in BLOCKED_WORDS]
+    keywords = [Rule(BLOCK, f"<{word}>", ignore_case=True) for word in BLOCKED_WORDS]
     rules = url_filter.rule_table(spark, [*SITE_RULES, *keywords])
     judged = url_filter.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules)
     site = F.when(F.col("pattern").startswith("||"), F.substr("pattern", F.lit(3)))
@@ -241,14 +241,14 @@ with urls as (
     select row_number() over () as page, page_id,
         {_LOWER_ASCII_SQL.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} as host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) as path,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^#]*)', 1) as rest
+        {_LOWER_ASCII_SQL.format("regexp_extract(coalesce(url, ''), '://([^#]*)', 1)")} as address
     from pages),
 sites(verdict, site, section) as (values
     ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
     ('block', 'net', '/es/'), ('block', 'net', '/fr/'))
 select page_id, host, path, site || section as rule,
     coalesce(verdict, if(
-        list_has_any(regexp_extract_all(host || rest, '[A-Za-z0-9]+'), {BLOCKED_WORDS}),
+        list_has_any(regexp_extract_all(address, '[a-z0-9]+'), {BLOCKED_WORDS}),
         'block', 'allow')) as verdict
 from urls left join sites on ends_with('.' || host, '.' || site) and starts_with(path, section)
 qualify row_number() over (partition by page order by len(site || section) desc) = 1

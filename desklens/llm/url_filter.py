@@ -2,7 +2,7 @@
 
 A URL's host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
 case; its path then runs to the next ``?`` or ``#``. Both are empty if the URL is null or has no
-``://``. Patterns are matched, case-sensitively, anywhere in host, path and query written together:
+``://``. Patterns are matched anywhere in host, path and query written together:
 
 ====== =========================================================================
 ``||`` at the start: the start of the host, or of any of its labels
@@ -23,7 +23,7 @@ If the index is small enough to go to every task, no page is shuffled.
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,17 +48,19 @@ class Rule(NamedTuple):
     """A pattern with its verdict.
 
     Of the rules that fit a URL, that with the greatest priority wins, then that with the longest
-    pattern, then one that blocks.
+    pattern, then one that blocks. With ``ignore_case``, A to Z fit in either case.
     """
 
     verdict: str
     pattern: str
     priority: int = 0
+    ignore_case: bool = False
 
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     """Rules as the DataFrame that the filters take. Long lists are better read from a table."""
-    return spark.createDataFrame(list(rules), "verdict string, pattern string, priority int")
+    columns = "verdict string, pattern string, priority int, ignore_case boolean"
+    return spark.createDataFrame(list(rules), columns)
 
 
 def judge_urls(
@@ -67,7 +69,8 @@ def judge_urls(
     """Add each row's ``host`` and ``path``, the winning ``pattern`` or null, and the ``verdict``.
 
     The verdict is ``default`` if no rule fits. A rule without a pattern, or with a verdict other
-    than ``allow`` and ``block``, is an error. A null priority is 0, and repeated rules count once.
+    than ``allow`` and ``block``, is an error. A null ``priority`` or ``ignore_case`` stands for the
+    default, and repeated rules count once.
     """
     return unpack(
         _with_winners(pages, rules, url),
@@ -90,12 +93,9 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> Sized:
     """Each rule with its ``regex``, and the ``token`` of it that the fewest addresses contain."""
     pattern, verdict = F.col("pattern"), F.col("verdict")
     sound = F.coalesce(verdict.isin(ALLOW, BLOCK) & (pattern != ""), F.lit(False))
-    choices = materialize(
-        rules.select("verdict", "pattern", F.zeroifnull("priority").alias("priority")).withColumn(
-            "token", F.explode_outer(F.array_union(_whole_tokens(pattern), F.lit([_EVERY_URL])))
-        ),
-        faulty=F.count_if(~sound),
-    )
+    token = F.explode_outer(F.array_union(_whole_tokens(lower_ascii(pattern)), F.lit([_EVERY_URL])))
+    complete = rules.select(*Rule._fields).fillna(Rule._field_defaults)
+    choices = materialize(complete.withColumn("token", token), faulty=F.count_if(~sound))
     if choices.metrics["faulty"]:
         raise ValueError(f"every rule needs a pattern and the verdict {ALLOW} or {BLOCK}")
 
@@ -110,9 +110,9 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> Sized:
     rarity = F.struct(F.zeroifnull("count"), "rules", -F.length("token"), "token")
     return materialize(
         lookup(choices.frame, counts, ["token"], row_counts="rules")
-        .groupBy("verdict", "pattern", "priority")
+        .groupBy(*Rule._fields)
         .agg(F.min(rarity)["token"].alias("token"))
-        .withColumn("regex", _regex(pattern))
+        .withColumn("regex", _regex(pattern, F.col("ignore_case")))
     )
 
 
@@ -148,10 +148,10 @@ def _winner_by_broadcast(index: DataFrame) -> Column:
 
     @F.arrow_udf(rank_type)
     def winner(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filed, compiled = shared.value, cache(re.compile)
+        filed, compiled = shared.value, cache(partial(re.compile, flags=re.ASCII))
 
         def best(address: str) -> tuple | None:
-            tokens = {_EVERY_URL, *compiled(_TOKEN).findall(address)}
+            tokens = {_EVERY_URL, *map(str.lower, compiled(_TOKEN).findall(address))}
             fetched = (rule for token in tokens for rule in filed.get(token, ()))
             fitting = (rank for regex, rank in fetched if compiled(regex).search(address))
             return max(fitting, default=None)
@@ -163,7 +163,7 @@ def _winner_by_broadcast(index: DataFrame) -> Column:
 
 
 def _with_tokens(addresses: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all("address", F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(lower_ascii(F.col("address")), F.lit(_TOKEN), 0)
     return addresses.withColumn("token", F.explode(F.array_union(tokens, F.lit([_EVERY_URL]))))
 
 
@@ -173,7 +173,7 @@ def _whole_tokens(pattern: Column) -> Column:
     return F.regexp_extract_all(pattern, F.lit(f"(?<={border})[{_IN_TOKEN}]+(?={border})"), 0)
 
 
-def _regex(pattern: Column) -> Column:
+def _regex(pattern: Column, ignore_case: Column) -> Column:
     """A pattern as a regular expression that Java and Python read alike.
 
     What lies between two wildcards is bound to its first occurrence, so nothing backtracks far.
@@ -190,4 +190,4 @@ def _regex(pattern: Column) -> Column:
     }
     for found, replacement in rewrites_in_order.items():
         pattern = F.regexp_replace(pattern, found, replacement)
-    return F.concat(F.lit("(?s)"), pattern)
+    return F.concat(F.when(ignore_case, "(?si)").otherwise("(?s)"), pattern)

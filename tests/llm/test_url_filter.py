@@ -73,6 +73,15 @@ def test_each_kind_of_pattern(spark, either_size):
     assert parts[None] == parts["example.com/en/"] == ("", "")
 
 
+def test_only_the_rules_that_ask_for_it_ignore_case(spark, either_size):
+    rules = [Rule("block", "<Poker>", ignore_case=True), Rule("block", "<Ads>", None, None)]
+    paths = {"POKER": "<Poker>", "poker": "<Poker>", "Ads": "<Ads>", "ads": None}
+    paths["PO\N{KELVIN SIGN}ER"] = None
+    pages = table(spark, enumerate(f"x://a.org/{path}" for path in paths), URLS)
+    judged = judge_urls(pages, rule_table(spark, rules)).collect()
+    assert {row.path[1:]: row.pattern for row in judged} == paths
+
+
 def test_the_index_misses_no_rule_that_trying_all_would_find(spark, either_size):
     chance = random.Random(0)
     tokens = ["a", "ab", "b", "ba", "c1", "d"]
@@ -119,7 +128,8 @@ def test_blocked_rows_are_dropped(spark, default, expected):
 def test_a_long_list_of_rules_is_applied_without_moving_pages(spark, apply):
     site = F.concat(F.lit("site"), F.col("id").cast("string"), F.lit(".example.org/"))
     pattern = F.concat(F.lit("||"), site)
-    rules = spark.range(0, 40_000, 2).select(F.lit("block"), pattern, F.lit(0)).toDF(*Rule._fields)
+    fields = map(F.lit, Rule("block", pattern))
+    rules = spark.range(0, 40_000, 2).select(*fields).toDF(*Rule._fields)
     result = apply(spark.range(40_000).withColumn("url", F.concat(F.lit("http://"), site)), rules)
     assert re.findall("Join|Exchange|EvalPython", plan_of(result)) == ["EvalPython"]
     allowed = result.where("verdict = 'allow'") if apply is judge_urls else result
