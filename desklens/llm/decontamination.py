@@ -26,9 +26,9 @@ from desklens.llm.text import lower_ascii
 from desklens.operators.joins import lookup
 from desklens.sources.sized import Sized, materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_GAP = f"[{_SEPARATORS}]*"
+# Named classes, since Java 17 can match a union of ranges many times slower on several threads.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_GAP = r"[^\p{Alnum}\P{ASCII}]*"
 _BYTES_PER_HASH = 16
 
 

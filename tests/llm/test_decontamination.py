@@ -74,6 +74,15 @@ def test_hits_equal_those_of_a_plain_search(spark, windows, either_size):
     assert verdicts(windows.mark(table(spark, DOCUMENTS))) == EXPECTED
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, windows):
+    codes = [*range(0x100), 0x130, 0x212A, 0x2028, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [(code, f"x{chr(code)}SOLO{chr(code)}y") for code in codes]
+    docs = table(spark, rows)
+    assert verdicts(windows.mark(docs)) == bag((code, *plain_verdict(text)) for code, text in rows)
+    expected = {code: f"x{chr(code)}y" if "solo" in words_of(text) else text for code, text in rows}
+    assert dict(windows.cut_spans(docs).collect()) == expected
+
+
 def test_exactly_a_twentieth_is_contaminated():
     assert [plain_verdict(text)[-1] for _, text in DOCUMENTS[3:5]] == [True, False]
 
