@@ -5,8 +5,8 @@ Categories are predicted one after another. Each has a logistic regression over
 earlier categories. In training those probabilities come from models that did not see the example,
 so a later model trusts them only as far as they will hold on new documents.
 
-Training uses a bounded sample of the labelled rows. Scoring is one pass over whole texts without a
-shuffle.
+Training uses a bounded sample of the labelled rows, and every term for which that sample gives
+evidence. Scoring is one pass over whole texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklens.llm.linear import LinearModel, SparseRows, fit_logistic, log_probabilities
-from desklens.llm.rows import bounded_sample, column, pack, text_column, unpack
+from desklens.llm.rows import bounded_sample, column, pack, text_column, uniform_draw, unpack
 from desklens.llm.text import Words, each_text, in_chunks, keep_batches_small, pieces_between_words
 from desklens.sources import files
-from desklens.sources.sized import materialize
+from desklens.sources.sized import Sized, materialize
 
 _STEM_LETTERS = 5
 _PENALTY = 1.0
@@ -60,12 +60,12 @@ def train_chain(
     categories: Sequence[str],
     *,
     max_examples: int = 20_000,
-    max_terms: int = 2_048,
+    max_bytes: int = 128 << 20,
     folds: int = 3,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> ToxicityChain:
-    """Train on up to ``max_examples`` labelled ids, with ``max_terms`` terms per category.
+    """Train on a sample of up to ``max_examples`` labelled ids and about ``max_bytes`` of text.
 
     ``labels`` holds the id and a 0/1 or boolean column per category. A null label is unknown and
     leaves the example out of that category only. Where labels of one id or one text disagree, the
@@ -75,8 +75,9 @@ def train_chain(
     if folds < 2 or not categories:
         raise ValueError("a chain needs at least one category and two folds")
     keep_batches_small(docs.sparkSession)
-    examples = _examples(docs, labels, categories, max_examples, id_column, text)
-    terms = _telling_terms(examples, len(categories), max_terms)
+    sample = _examples(docs, labels, categories, max_examples, id_column, text)
+    examples = sample.frame.where(uniform_draw(F.lit("bytes"), "text") * sample.bytes < max_bytes)
+    terms = _telling_terms(examples, len(categories))
     features, truth = _collect_features(examples, len(categories), terms)
 
     fold = np.arange(len(truth)) % folds
@@ -164,7 +165,7 @@ def _examples(
     max_examples: int,
     id_column: str,
     text: str,
-) -> DataFrame:
+) -> Sized:
     """The sample: distinct values of ``text``, with ``label_0``, ``label_1`` and so on."""
     names = _label_names(len(categories))
     flags = [column(category).cast("boolean").cast("double") for category in categories]
@@ -176,15 +177,15 @@ def _examples(
     one_per_id = texts.join(F.broadcast(chosen), "id").groupBy("id", *names).agg(F.min("text"))
     distinct = one_per_id.toDF("id", *names, "text").groupBy("text").agg(*merged)
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    return materialize(distinct.repartition(tasks, "text")).frame
+    return materialize(distinct.repartition(tasks, "text"))
 
 
 def _label_names(count: int) -> list[str]:
     return [f"label_{number}" for number in range(count)]
 
 
-def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> pd.Index:
-    """For each category, the terms that most clearly occur more often in its positive examples."""
+def _telling_terms(examples: DataFrame, categories: int) -> pd.Index:
+    """All terms that clearly occur more often in the positive examples of some category."""
 
     @F.arrow_udf("array<long>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
@@ -212,12 +213,8 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> pd.I
     # Unless it is marked like this, Spark runs the function once more for the filter.
     rate = evidence.asNondeterministic()
     rated = tallied.select("term", *(rate(name, F.lit(totals[name])).alias(name) for name in names))
-    rated = materialize(rated.where(F.array_max(F.array(*names)) >= _WORTH_A_LOOK)).frame
-    best = (
-        rated.where(F.col(name) >= _WORTH_A_LOOK).orderBy(F.desc(name), "term").take(max_terms)
-        for name in names
-    )
-    return pd.Index(sorted({row.term for rows in best for row in rows}), dtype=np.int64)
+    telling = rated.where(F.array_max(F.array(*names)) >= _WORTH_A_LOOK).select("term")
+    return pd.Index(np.sort(telling.toArrow()["term"].to_numpy()), dtype=np.int64)
 
 
 def _evidence(tally: np.ndarray, total: np.ndarray) -> np.ndarray:

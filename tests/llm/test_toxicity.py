@@ -83,6 +83,28 @@ def test_training_feeds_on_predictions_for_unseen_examples(spark, monkeypatch):
     assert (fitted, predicted) == ([400, 300, 300, 300, 300, 400], [100] * 4)
 
 
+def test_long_examples_make_the_sample_smaller(spark, monkeypatch):
+    fitted, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda x, *a: fitted.append(x.shape[0]) or fit(x, *a))
+    half = sum(len(text) for _, text in DOCUMENTS[: len(TRAINING)]) // 2
+    train_chain(table(spark, DOCUMENTS), table(spark, TRAINING, LABELS), ["insult"], max_bytes=half)
+    assert fitted == [pytest.approx(len(TRAINING) / 2, rel=0.25)]
+
+
+def test_the_rarest_of_thousands_of_abusive_words_are_learned_too(spark):
+    # Fifty made-up jargons of a hundred words, each used in more examples than the one before.
+    jargons = [" ".join(f"q{kind}x{word}" for word in range(100)) for kind in range(50)]
+    abusive = [jargon for kind, jargon in enumerate(jargons) for _ in range(12 + kind)]
+    texts = [f"{prose(20, n)} {tail}" for n, tail in enumerate(abusive + [""] * 4000)]
+    flags = [(n, n < len(abusive)) for n in range(len(texts))]
+    labels = table(spark, flags, "doc_id long, insult boolean")
+    learned = train_chain(table(spark, enumerate(texts)), labels, ["insult"])
+
+    unseen = [(n, f"{prose(20, -1 - n)} {tail}") for n, tail in enumerate(jargons + [""] * 50)]
+    kept = drop_toxic(table(spark, unseen), learned).collect()
+    assert [row.doc_id for row in kept] == list(range(50, 100))
+
+
 def test_awkward_rows_and_the_choice_of_categories(spark, chain):
     threat, insult = " ".join(THREATS * 2).upper(), ", ".join(INSULTS)
     long_clean = prose(200_000, "long")
