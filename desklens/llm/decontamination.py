@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens import settings
-from desklens.llm.rows import column, pack, text_column, unpack
+from desklens.llm.rows import column, pack, store_extract, text_column, unpack
 from desklens.llm.text import lower_ascii
 from desklens.operators.joins import lookup
 from desklens.sources.sized import Sized, materialize
@@ -124,7 +124,7 @@ class BenchmarkWindows:
             passed = _runs(texts, lengths).join(known, "hash", "left_semi")
             window = _window(F.col("length")).alias("window")
             n_words = F.size("words").cast("long").alias("n_words")
-            return materialize(passed.select("digest", n_words, "start", "length", window))
+            return store_extract(passed.select("digest", n_words, "start", "length", window))
 
         return reduce(DataFrame.union, (scan(part).frame for part in range(parts)))
 

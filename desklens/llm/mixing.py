@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from desklens.llm.rows import IDENTITY, identify, text_column, unpack
+from desklens.llm.rows import IDENTITY, identify, store_extract, text_column, unpack
 from desklens.operators.joins import join_null_safe, lookup
 from desklens.operators.ordered import OrderedGroups, row_number, running_sum
 from desklens.sources.sized import Sized, materialize
@@ -69,7 +69,7 @@ class SourceMix:
         self._rows = identify(docs, id_column).withColumn("source", name)
         words = F.regexp_count(F.col("row")[text].cast("string"), F.lit(_WORD))
         size = F.zeroifnull(words).cast("long").alias("size")
-        sizes = materialize(self._rows.select(*IDENTITY, "source", size)).frame
+        sizes = store_extract(self._rows.select(*IDENTITY, "source", size)).frame
         self._targets = _targets(sizes, weights, budget_ratio, max_repeats)
         self._decided = _round_copies(sizes, self._targets, seed, fan_in, closest)
 

@@ -73,6 +73,15 @@ def number_rows(
     return stored.frame.join(from_zero, "serial").drop(*ties)
 
 
+def store_extract(extract: DataFrame) -> Sized:
+    """:func:`materialize` the few bytes a row that a scan of whole texts leaves.
+
+    Written where they arise, they would make one tiny file per split of the corpus, each to be
+    committed, listed and opened again. A shuffle gathers them into files of the usual size.
+    """
+    return materialize(extract.hint("rebalance"))
+
+
 def content_hash() -> Column:
     """A hash of the whole packed row, for breaking ties in a repeatable way."""
     return F.xxhash64(F.col("row").cast("string"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from desklens.llm.gray_index import near_links
-from desklens.llm.rows import IDENTITY, column, identify, unpack
+from desklens.llm.rows import IDENTITY, column, identify, store_extract, unpack
 from desklens.llm.text import each_text, keep_batches_small, pieces_between_words
 from desklens.operators.graphs import connected_components
 from desklens.operators.joins import join_null_safe, lookup
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     """
     keep_batches_small(docs.sparkSession)
     signature = fingerprint(column(text), shingle_words).alias("fingerprint")
-    signed = materialize(docs.select(column(id_column).alias("id"), signature))
+    signed = store_extract(docs.select(column(id_column).alias("id"), signature))
     grouped = _with_least_of_group(signed, F.col("id"), max_distance, max_group)
     return grouped.select("id", "fingerprint", "least").toDF(
         id_column, "fingerprint", "component_id"
@@ -70,7 +70,7 @@ def drop_near_duplicates(
     keep_batches_small(docs.sparkSession)
     rows = identify(docs, id_column)
     signature = fingerprint(F.col("row")[text], shingle_words).alias("fingerprint")
-    signed = materialize(rows.select(*IDENTITY, signature))
+    signed = store_extract(rows.select(*IDENTITY, signature))
     rank = F.struct(F.col("id").isNull().alias("nameless"), *IDENTITY)
     grouped = _with_least_of_group(signed, rank, max_distance, max_group)
     surplus = materialize(grouped.where(F.col("least") != rank).select(*IDENTITY))

@@ -129,8 +129,8 @@ def test_items_of_every_length_are_found_in_one_generated_loop(spark, tmp_path,
     windows = BenchmarkWindows(table(spark, items, ITEMS))
     table(spark, [(length, f"before {text}") for length, text in items]).write.save(f"{tmp_path}/d")
 
-    plans, store = [], decontamination.materialize
-    monkeypatch.setattr(decontamination, "materialize", lambda f: plans.append(f) or store(f))
+    plans, store = [], decontamination.store_extract
+    monkeypatch.setattr(decontamination, "store_extract", lambda f: plans.append(f) or store(f))
     marked = windows.mark(spark.read.load(f"{tmp_path}/d")).collect()
     assert all(row.hit_words == list(range(1, row.doc_id + 1)) for row in marked)
 

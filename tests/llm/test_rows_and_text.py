@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklens.llm import text
-from desklens.llm.rows import bounded_sample, identify, pack, unpack
+from desklens.llm.rows import bounded_sample, identify, pack, store_extract, unpack
 from tests.llm.corpus import assert_extras_kept, bag, table, with_extras
 
 
@@ -33,6 +33,13 @@ def test_a_sample_is_bounded_and_repeatable(spark, rows, expected):
     assert samples[0] == samples[1] and len(samples[0]) == expected
 
 
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_an_extract_of_many_splits_is_stored_whole_in_one_file(spark, rows):
+    stored = store_extract(spark.range(0, rows, 1, 50))
+    assert stored.rows == rows and bag(stored.frame) == bag(spark.range(rows))
+    assert len(stored.frame.inputFiles()) == 1
+
+
 def test_words_have_their_offsets_and_equal_words_equal_hashes():
     texts = ["Größe, GRÖSSE; größe!", "", "“größe” x1 __ İ", "..."]
     words = text.Words(texts)
