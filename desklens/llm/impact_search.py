@@ -7,16 +7,18 @@ impacts first. From time to time it bounds what the postings not yet read could
 stops once those bounds prove that only a few vectors can be among its best, and these are scored
 exactly. No result is approximate.
 
-Queries travel in blocks. Every block meets every shard once, and only the best ``k`` of each
-meeting are merged.
+Queries travel in blocks, and shards in lanes. Every block meets every lane once. What a query has
+found so far in a lane is the score to beat in its next shard, so proofs come ever sooner, and only
+the best ``k`` of a whole lane are merged.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ _ACCUMULATORS = 1 << 21
 _COMPONENTS_PER_BLOCK = 1 << 20
 _SHARDS_PER_LANE = 16
 _RESCORING_COST = 8  # of one component, in units of adding one posting to one accumulator
+_NOTHING_FOUND = np.empty((0, 2), np.int64)
 
 
 def quantize(
@@ -95,10 +98,12 @@ def search(
     )
 
     def search_cell(shards: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((0, 4), np.int64)]
-        for shard in shards["shard"]:
-            found.extend(_search_shard(IndexShard.from_bytes(shard.as_py()), block, k, exclude_own))
-        return pa.table(list(np.concatenate(found).T), names=["query_id", "key", "vec_id", "score"])
+        lane = (IndexShard.from_bytes(shard.as_py()) for shard in shards["shard"])
+        best = best_of_lane(lane, block, k, exclude_own)
+        asked = np.repeat(np.arange(len(block)), [len(own) for own in best])
+        found = np.concatenate([_NOTHING_FOUND, *best])
+        columns = [block["id"].take(asked), block["key"].take(asked), *found.T]
+        return pa.table(columns, names=["query_id", "key", "vec_id", "score"])
 
     keyed = queries.frame.withColumn("key", F.xxhash64("id", "vector"))
     # Cells are small but costly, so they get partitions of their own, which Spark must not merge.
@@ -123,15 +128,24 @@ def _cells(rows: DataFrame, lane: Column, block: Column, tasks: int) -> GroupedD
     return placed.repartition(tasks, "lane", "block").groupBy("lane", "block")
 
 
-def _search_shard(
-    shard: IndexShard, block: pa.Table, k: int, exclude_own: bool
-) -> Iterator[np.ndarray]:
-    """Rows of query id, query key, vector id and score, for batches of bounded accumulators."""
-    for batch in block.to_batches(max(1, _ACCUMULATORS // max(shard.vectors.shape))):
-        ids, keys = batch["id"].to_numpy(), batch["key"].to_numpy()
-        vectors = _padded(batch["vector"], shard.vectors.shape[1])
-        for query, found, scores in shard.top_k(vectors, k, ids if exclude_own else None):
-            yield np.column_stack(np.broadcast_arrays(ids[query], keys[query], found, scores))
+def best_of_lane(
+    lane: Iterable[IndexShard], block: pa.Table, k: int, exclude_own: bool
+) -> list[np.ndarray]:
+    """For each query of a block, its best ``k`` in some shards, as rows of vector id and score."""
+    best, to_beat = [_NOTHING_FOUND] * len(block), np.full(len(block), -np.inf)
+    for shard in lane:
+        at_once = max(1, _ACCUMULATORS // max(shard.vectors.shape))
+        for first in range(0, len(block), at_once):
+            batch = slice(first, first + at_once)
+            vectors = _padded(block["vector"][batch].combine_chunks(), shard.vectors.shape[1])
+            barred = block["id"][batch].to_numpy() if exclude_own else None
+            for number, ids, scores in shard.top_k(vectors, k, barred, to_beat[batch]):
+                query = first + number
+                rivals = np.concatenate([best[query], np.column_stack([ids, scores])])
+                best[query] = rivals[np.lexsort((rivals[:, 0], -rivals[:, 1]))[:k]]
+                if len(rivals) >= k:
+                    to_beat[query] = best[query][-1, 1]
+    return best
 
 
 @dataclass(frozen=True)
@@ -179,77 +193,107 @@ class IndexShard:
     def to_bytes(self) -> bytes:
         """The shard as a NumPy archive."""
         stored = io.BytesIO()
-        np.savez(stored, **vars(self))
+        np.savez(stored, **{part.name: getattr(self, part.name) for part in fields(self)})
         return stored.getvalue()
 
     def top_k(
-        self, queries: np.ndarray, k: int, barred_ids: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        barred_ids: np.ndarray | None = None,
+        to_beat: np.ndarray | float = -np.inf,
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The number of each query, with the ids and exact scores of its best vectors."""
-        for query, members, _ in self.possible_members(queries, k, barred_ids):
+        """The number of each query, with the ids and exact scores of its best vectors.
+
+        Vectors that are proven to score less than the query's ``to_beat`` are left out.
+        """
+        for query, members, _ in self.possible_members(queries, k, barred_ids, to_beat):
             scores = self.vectors[members].astype(np.int64) @ queries[query]
             best = np.argsort(-scores, kind="stable")[:k]
             yield query, self.ids[members[best]], scores[best]
 
     def possible_members(
-        self, queries: np.ndarray, k: int, barred_ids: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        barred_ids: np.ndarray | None = None,
+        to_beat: np.ndarray | float = -np.inf,
     ) -> Iterator[tuple[int, np.ndarray, int]]:
         """Each query's number, the vectors not proven to miss its top k, and the postings read."""
-        lengths = np.linalg.norm(queries, axis=1)
-        unread = self.vectors.astype(np.int64)
-        reach = (lengths.max() + 1) * (np.linalg.norm(unread, axis=1).max() + 1)
-        exact_type = np.min_scalar_type(-math.ceil(reach) - 1)
+        lengths, to_beat = np.linalg.norm(queries, axis=1), np.full(len(queries), to_beat)
+        exact_type = np.min_scalar_type(-math.ceil((lengths.max() + 1) * (self._longest + 1)) - 1)
 
         active, done = np.arange(len(queries)), 0
         sums = np.zeros((len(self.ids), len(queries)), exact_type)
-        for pause in self._pauses():
+        for pause, unread in self._pauses.items():
             weights = np.ascontiguousarray(queries[active].T, exact_type)
-            for segment in range(done, pause):
-                term, impact = self.terms[segment], int(self.impacts[segment])
-                rows = self.postings[slice(*self.borders[segment : segment + 2])].astype(np.intp)
+            for term, impact, rows in self._segments[done:pause]:
                 sums[rows] += impact * weights[term]
-                unread[rows, term] -= impact
             done, read = pause, self.borders[pause]
 
             allowed = None if barred_ids is None else self.ids[:, None] != barred_ids[active]
-            unread_lengths = np.linalg.norm(unread, axis=1)
-            possible = _may_reach_top(sums, unread_lengths, lengths[active], k, allowed)
-            rescoring = np.count_nonzero(possible, axis=0) * unread.shape[1] * _RESCORING_COST
+            possible = _may_reach_top(sums, unread, lengths[active], k, allowed, to_beat[active])
+            rescoring = np.count_nonzero(possible, axis=0) * self.vectors.shape[1] * _RESCORING_COST
             stops = (rescoring <= len(self.postings) - read) | (read == len(self.postings))
             for query, members in zip(active[stops], possible.T[stops]):
                 yield query, np.flatnonzero(members), read
-            active, sums = active[~stops], np.ascontiguousarray(sums[:, ~stops])
+            active, sums = active[~stops], sums.compress(~stops, axis=1)
             if not len(active):
                 return
 
-    def _pauses(self) -> list[int]:
-        """The segments before which a proof is tried: whenever the unread postings have halved."""
-        unread = len(self.postings) >> np.arange(1, 4)
-        return sorted({*self.borders.searchsorted(len(self.postings) - unread), len(self.terms)})
+    @cached_property
+    def _longest(self) -> float:
+        return np.linalg.norm(self.vectors, axis=1).max()
+
+    @cached_property
+    def _segments(self) -> list[tuple[int, int, np.ndarray]]:
+        """The term, the impact and the postings of each segment."""
+        postings = np.split(self.postings.astype(np.intp), self.borders[1:-1])
+        return list(zip(self.terms.tolist(), self.impacts.tolist(), postings))
+
+    @cached_property
+    def _pauses(self) -> dict[int, np.ndarray]:
+        """The segments before which a proof is tried: whenever the unread postings have halved.
+
+        Each comes with the length of what is then still unread of every vector.
+        """
+        read = len(self.postings) - (len(self.postings) >> np.arange(1, 4))
+        unread, done, pauses = self.vectors.astype(np.int64), 0, {}
+        for pause in sorted({*self.borders.searchsorted(read), len(self.terms)}):
+            for term, impact, rows in self._segments[done:pause]:
+                unread[rows, term] -= impact
+            done, pauses[pause] = pause, np.linalg.norm(unread, axis=1)
+        return pauses
 
 
 def _may_reach_top(
-    sums: np.ndarray, unread: np.ndarray, lengths: np.ndarray, k: int, allowed: np.ndarray | None
+    sums: np.ndarray,
+    unread: np.ndarray,
+    lengths: np.ndarray,
+    k: int,
+    allowed: np.ndarray | None,
+    to_beat: np.ndarray,
 ) -> np.ndarray:
     """Which vectors (rows) can still be among the best ``k`` of which queries (columns).
 
     By the Cauchy-Schwarz inequality, a score differs from its sum so far by at most the length of
     the vector's ``unread`` part times the query's. A vector is out if its upper bound is below the
-    lower bounds of ``k`` others; those are taken from ``k`` disjoint groups, which spares a sort.
+    score ``to_beat``, or below the lower bounds of ``k`` others; those are taken from ``k``
+    disjoint groups, which spares a sort.
     """
     precision = np.float32 if sums.itemsize <= 2 else np.float64
     rounding = 4 * np.finfo(precision).eps * np.iinfo(sums.dtype).max
     margin = np.outer(unread.astype(precision), (lengths * (1 + 1e-6)).astype(precision))
-    lower = sums - margin
-    if allowed is not None:
-        lower[~allowed] = -np.inf
-    groups = min(len(sums), 8 * k)
-    if groups < k:
-        return lower > -np.inf
-    grouped = lower[: len(sums) // groups * groups].reshape(-1, groups, len(lengths))
-    bar = np.sort(grouped.max(axis=0), axis=0)[-k] - precision(rounding)
+    bar, groups = to_beat.astype(precision), min(len(sums), 8 * k)
+    if groups >= k:
+        lower = sums - margin
+        if allowed is not None:
+            lower[~allowed] = -np.inf
+        grouped = lower[: len(sums) // groups * groups].reshape(-1, groups, len(lengths))
+        bar = np.maximum(bar, np.sort(grouped.max(axis=0), axis=0)[-k])
     margin += sums
-    return (margin >= bar) if allowed is None else (margin >= bar) & allowed
+    reaches = margin >= bar - precision(rounding)
+    return reaches if allowed is None else reaches & allowed
 
 
 def _matrices(batch: pa.RecordBatch, components: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from desklens.llm.impact_search import IndexShard, build_index, quantize, search
+from desklens.llm.impact_search import IndexShard, best_of_lane, build_index, quantize, search
 from tests.llm.corpus import bag, table, with_extras
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -45,6 +46,33 @@ def test_segments_descend_by_impact_and_the_search_stops_before_the_last():
     assert max(map(len, members)) < 0.1 * len(vectors)
 
 
+@pytest.mark.parametrize("kind", ["dense", "sparse", "tied", "negative", "huge"])
+@pytest.mark.parametrize("exclude_own", [False, True])
+def test_a_lane_of_unlike_shards_gives_what_scoring_every_vector_gives(kind, exclude_own):
+    random = np.random.default_rng(3)
+    ids, vectors = random.permutation(1500), matrix(kind, 1500, random)
+    vectors[600:900] = np.sign(vectors[600:900])
+    parts = np.split(np.arange(1500), [3, 12, 600, 900, 901])
+    lane = [IndexShard.of(ids[part], vectors[part]) for part in parts]
+    block = pa.table({"id": ids[::50], "vector": vectors[::50].tolist()})
+
+    found = best_of_lane(lane, block, 10, exclude_own)
+    for own, query, best in zip(ids[::50], vectors[::50], found, strict=True):
+        others = (ids != own) | (not exclude_own)
+        expected = sorted(zip(-(vectors[others] @ query), ids[others]))[:10]
+        assert [(-score, vec_id) for vec_id, score in best] == expected
+
+
+def test_a_score_to_beat_ends_the_search_sooner():
+    queries, earlier, later = np.split(matrix("dense", 9000, np.random.default_rng(4)), [50, 8000])
+    shard = IndexShard.of(np.arange(len(later)), later)
+
+    def postings_read(to_beat):
+        return sum(read for _, _, read in shard.possible_members(queries, 20, to_beat=to_beat))
+
+    assert postings_read(np.sort(earlier @ queries.T, axis=0)[-20]) < 0.85 * postings_read(-np.inf)
+
+
 def plain_search(rows, k):
     usable = [
         (vec_id, tuple(math.floor(64 * x) for x in vector))
