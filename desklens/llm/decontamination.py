@@ -7,7 +7,7 @@ document word is *hit* if it lies inside any occurrence of a window, and a docum
 
 The hashes of all windows are broadcast, and every position of every document is looked up where
 the document lies. The few positions that pass are verified word for word, so a hash collision
-cannot cause a hit. The search shuffles no document.
+cannot cause a hit. The search shuffles no document, and the copies of a text are verified once.
 
 Null and blank texts have no words, whether documents or items. Items that share an id count as one.
 An item without an id hits words like any other, but is not listed.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklens import settings
-from desklens.llm.rows import column, pack, store_extract, text_column, unpack
+from desklens.llm.rows import column, pack, text_column, unpack
 from desklens.llm.text import lower_ascii
 from desklens.operators.joins import lookup
 from desklens.sources.sized import Sized, materialize
@@ -61,8 +61,9 @@ class BenchmarkWindows:
         are sorted, and empty for a document without hits.
         """
         n_words = F.zeroifnull(F.regexp_count(text_column(text), F.lit(_WORD))).cast("long")
+        overlaps = self._overlaps(docs, text, with_items=True).drop("n_words")
         return unpack(
-            _attach(docs, self._overlaps(docs, text).drop("n_words"), text, n_words=n_words),
+            _attach(docs, overlaps, text, n_words=n_words),
             "n_words",
             hit_words=F.coalesce("hit_words", F.array()),
             item_ids=F.coalesce("item_ids", F.array()),
@@ -84,29 +85,31 @@ class BenchmarkWindows:
         """
         whole = F.col("row")[text].cast("string")
         words = F.regexp_extract_all(whole, F.lit(_WORD + _GAP), 0)
-        marked = _attach(docs, self._overlaps(docs, text).drop("n_words", "item_ids"), text)
+        marked = _attach(docs, self._overlaps(docs, text).drop("n_words"), text)
         marked = marked.withColumn("words", F.when(F.col("hit_words").isNotNull(), words))
         spared = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), "hit_words")
         rest = F.array_join(F.transform(spared, lambda position: F.get("words", position)), "")
         cut = F.concat(F.regexp_extract(whole, f"^{_GAP}", 0), rest)
         return unpack(marked, **{text: F.coalesce(cut, whole)}).select(*map(column, docs.columns))
 
-    def _overlaps(self, docs: DataFrame, text: str) -> DataFrame:
-        """Per distinct text with hits: ``digest``, ``n_words``, ``hit_words`` and ``item_ids``.
+    def _overlaps(self, docs: DataFrame, text: str, with_items: bool = False) -> DataFrame:
+        """Per distinct text with hits: its ``digest``, ``n_words``, ``copies`` and ``hit_words``.
 
-        ``copies`` is roughly the number of its rows, which is enough to balance a join.
+        Only ``with_items``, which adds ``item_ids``, does a hit meet every item with its window.
         """
-        verified = lookup(self._candidates(docs, text), self._windows, ["window", "length"])
+        keys, windows = ["window", "length"], self._windows
         spans = F.collect_set(F.struct("start", "length"))
         covered = F.transform(spans, lambda s: F.sequence(s.start, s.start + s.length - 1))
-        return verified.groupBy("digest", "n_words").agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item")).alias("item_ids"),
-            (F.count("*") / F.size(spans)).alias("copies"),
-        )
+        findings = [F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words")]
+        if with_items:
+            findings.append(F.sort_array(F.collect_set("item")).alias("item_ids"))
+        else:
+            windows = windows.select(*keys).view(DataFrame.distinct)
+        verified = lookup(self._candidates(docs, text), windows, keys)
+        return verified.groupBy("digest", "n_words", "copies").agg(*findings)
 
     def _candidates(self, docs: DataFrame, text: str) -> DataFrame:
-        """The places in the documents whose hash is that of a window.
+        """The places in the distinct texts whose hash is that of a window, with their ``copies``.
 
         A set of hashes that is too large for one broadcast is cut into parts, with one scan each.
         """
@@ -124,7 +127,8 @@ class BenchmarkWindows:
             passed = _runs(texts, lengths).join(known, "hash", "left_semi")
             window = _window(F.col("length")).alias("window")
             n_words = F.size("words").cast("long").alias("n_words")
-            return store_extract(passed.select("digest", n_words, "start", "length", window))
+            places = passed.groupBy("digest", n_words, "start", "length", window)
+            return materialize(places.agg(F.count("*").alias("copies")))
 
         return reduce(DataFrame.union, (scan(part).frame for part in range(parts)))
 

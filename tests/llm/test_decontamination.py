@@ -70,6 +70,19 @@ def windows(spark):
     return BenchmarkWindows(table(spark, BENCHMARK, ITEMS))
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The frames that a search stores from now on."""
+    frames, store = [], decontamination.materialize
+
+    def noting(frame, **metrics):
+        frames.append(frame)
+        return store(frame, **metrics)
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    return frames
+
+
 def test_hits_equal_those_of_a_plain_search(spark, windows, either_size):
     assert verdicts(windows.mark(table(spark, DOCUMENTS))) == EXPECTED
 
@@ -118,24 +131,38 @@ def test_a_very_long_text_is_searched_to_its_end(spark, windows):
     assert marked.hit_words == list(range(150_000, 210_000))
 
 
+def test_the_copies_of_a_text_are_verified_once(spark, windows, stored):
+    copies = [(number, QUESTION) for number in range(3000)]
+    assert windows.drop_contaminated(table(spark, [*copies, DOCUMENTS[0]])).count() == 1
+    assert [row.copies for row in stored[0].collect()] == [3000] * (30 - 12)
+
+
+def test_a_window_that_many_items_share(spark, either_size):
+    windows = BenchmarkWindows(table(spark, [(n, f"{OTHER} q{n}") for n in range(2000)], ITEMS))
+    docs = table(spark, [(1, f"{OTHER} q7 end"), (2, "clean")])
+    assert verdicts(windows.mark(docs)) == bag(
+        [(1, 15, tuple(range(14)), tuple(range(2000)), True), (2, 1, (), (), False)]
+    )
+    assert dict(windows.cut_spans(docs).collect()) == {1: "end", 2: "clean"}
+
+
 def test_empty_tables(spark, windows):
     assert windows.mark(table(spark, [])).collect() == []
     nothing = BenchmarkWindows(table(spark, [], ITEMS))
     assert bag(nothing.drop_contaminated(table(spark, DOCUMENTS))) == bag(DOCUMENTS)
 
 
-def test_items_of_every_length_are_found_in_one_generated_loop(spark, tmp_path, monkeypatch):
+def test_items_of_every_length_are_found_in_one_generated_loop(spark, tmp_path, stored):
     items = [(length, " ".join(f"w{length}x{n}" for n in range(length))) for length in range(1, 15)]
     windows = BenchmarkWindows(table(spark, items, ITEMS))
     table(spark, [(length, f"before {text}") for length, text in items]).write.save(f"{tmp_path}/d")
 
-    plans, store = [], decontamination.store_extract
-    monkeypatch.setattr(decontamination, "store_extract", lambda f: plans.append(f) or store(f))
+    stored.clear()
     marked = windows.mark(spark.read.load(f"{tmp_path}/d")).collect()
     assert all(row.hit_words == list(range(1, row.doc_id + 1)) for row in marked)
 
-    plans[0].collect()
-    scan = plan_of(plans[0]).partition("BroadcastQueryStage")[0]
+    stored[0].collect()
+    scan = plan_of(stored[0]).partition("partial_count")[2].partition("BroadcastQueryStage")[0]
     assert scan.count("regexp_extract_all") == 1 and "Exchange" not in scan
     stages = re.findall(r"\*\((\d+)\) (?:Generate|BroadcastHashJoin)", scan)
     assert len(stages) == 3 and len(set(stages)) == 1
