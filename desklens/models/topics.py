@@ -37,7 +37,7 @@ def description_topics(enriched: DataFrame, words_per_topic: int = 8) -> DataFra
     assigned = _assign_topics(tickets.frame, vocabulary)
 
     # One pass counts each theme's words and phrases and, under a null word, the theme's tickets.
-    terms = F.array_append(F.array_union(_content_words(), _phrases_with(F.col("topic"))), None)
+    terms = F.array_append(F.array_union(text.words("description"), _phrases_with("topic")), None)
     category = F.when(F.col("word").isNull(), F.col("issue_category")).alias("issue_category")
     counts = materialize(
         assigned.select("topic", "issue_category", "breached", F.explode(terms).alias("word"))
@@ -51,6 +51,7 @@ def description_topics(enriched: DataFrame, words_per_topic: int = 8) -> DataFra
     is_phrase = F.col("word").contains(" ")
     typical = _typical_words(lookup(used.where(~is_phrase), vocabulary, ["word"]), words_per_topic)
     usual = used.where(is_phrase & (2 * F.col("uses") > F.col("tickets")))
+    usual = usual.where(~F.arrays_overlap(F.split("word", " "), text.string_array(_stop_words())))
     names = usual.groupBy("topic").agg(F.max_by("word", F.struct("uses", "word")).alias("name"))
     named = join_null_safe(themes.frame, names, ["topic"], "left")
     return join_null_safe(named, typical, ["topic"], "left").select(
@@ -58,35 +59,28 @@ def description_topics(enriched: DataFrame, words_per_topic: int = 8) -> DataFra
     )
 
 
-def _content_words() -> Column:
-    """The distinct words of the description, other than English stop words."""
-    stop_words = text.string_array(StopWordsRemover.loadDefaultStopWords("english"))
-    return F.array_except(text.words("description"), stop_words)
+def _stop_words() -> list[str]:
+    return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def _phrases_with(word: Column) -> Column:
-    """The pairs of the word and a neighbour from which nothing but a space parts it."""
+def _phrases_with(word: str) -> Column:
+    """The pairs of a column's word and a neighbour from which nothing but a space parts it."""
     overlapping_pairs = rf"(?<!\p{{L}})(?=({text.WORD} {text.WORD}))"
     pairs = F.regexp_extract_all(F.lower("description"), F.lit(overlapping_pairs), 1)
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-
-    def wanted(pair: Column) -> Column:
-        first, second = F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1)
-        neighbour = F.when(first == word, second).when(second == word, first)
-        return ~neighbour.isin(stop_words)
-
-    return F.filter(pairs, wanted)
+    first, last = F.concat(word, F.lit(" ")), F.concat(F.lit(" "), word)
+    return F.filter(pairs, lambda pair: pair.startswith(first) | pair.endswith(last))
 
 
 def _vocabulary(tickets: Sized) -> Sized:
     """Each ``word`` with ``all_uses``, its number of tickets, and a ``weight`` if it is telling.
 
     That is when its tickets spread over the categories unlike all tickets do, by Kullback-Leibler
-    divergence. With a single category, all recurring words qualify.
+    divergence. With a single category, all recurring words qualify. Stop words are left out.
     """
     share = (F.count("*") / tickets.rows).alias("share")
     shares = materialize(tickets.frame.groupBy("issue_category").agg(share))
-    words = tickets.frame.select("issue_category", F.explode(_content_words()).alias("word"))
+    word = F.explode(F.array_distinct(text.words("description"))).alias("word")
+    words = tickets.frame.select("issue_category", word).where(~F.col("word").isin(_stop_words()))
 
     own, total = F.col("count"), F.sum("count")
     # A rare word diverges by chance alone, so what chance can explain is taken off.
