@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The length of the file at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and in normal form."""
     file_system, location = _resolve(spark, path)

@@ -31,6 +31,9 @@ _STAND_INS = {
     "array<string>": ("array('\U0010fffe')", "array('\U0010ffff')"),
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+_WORTH_A_TASK_BYTES = 512 << 10
+
 
 class TableError(ValueError):
     """A table cannot be used as asked: it is missing, incomplete, misshapen or in the way."""
@@ -41,6 +44,19 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
     return spark.read.schema(declared).parquet(path)
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a table for work that costs far more than reading it, so that all cores get a share.
+
+    A single file of no more than the usual row group would go to one task, so its rows are dealt
+    out first. Any other table is worked on where it lies, without a shuffle.
+    """
+    rows = spark.read.parquet(path)
+    if not files.is_file(spark, path) or (size := files.file_bytes(spark, path)) > _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(size // _WORTH_A_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
     return spark.range(0).select(F.lit(None).cast(declared).alias("row")).select("row.*").limit(0)

@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from desklens.plans import etl
@@ -106,3 +109,20 @@ def test_a_backfill_commit_reads_only_its_range_of_days(
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_dir)))
+
+
+def test_only_a_lone_file_of_middling_size_is_spread(spark, tmp_path, plan_of, monkeypatch):
+    numbers = pa.table({"number": np.random.default_rng(0).random(200_000)})
+    pq.write_table(numbers, tmp_path / "middling.parquet")
+    pq.write_table(numbers[:10], tmp_path / "tiny.parquet")
+
+    def is_shuffled(path) -> bool:
+        return "Exchange" in plan_of(parquet.read_spread(spark, str(path)))
+
+    spread = parquet.read_spread(spark, f"{tmp_path}/middling.parquet")
+    assert spread.toArrow().sort_by("number").equals(numbers.sort_by("number"))
+    assert ("Exchange" in plan_of(spread)) == (spark.sparkContext.defaultParallelism > 1)
+    assert not is_shuffled(tmp_path / "tiny.parquet")
+    assert not is_shuffled(tmp_path)
+    monkeypatch.setattr(parquet, "_ROW_GROUP_BYTES", 1 << 20)
+    assert not is_shuffled(tmp_path / "middling.parquet")
