@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from desklens.llm.decontamination import BenchmarkWindows
-from desklens.llm.queries import SHARDS, read, standard_mix, toxicity_chain
+from desklens.llm.queries import SHARDS, read, read_documents, standard_mix, toxicity_chain
 from desklens.llm.sharding import ShardTree, assign_shards, write_shards
 from desklens.llm.simhash import drop_near_duplicates
 from desklens.llm.toxicity import drop_toxic
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     goes on after the last stage that was finished there.
     """
     work_dir = work_dir or scratch_folder(spark, "corpus")
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{work_dir}/{number}-{name}"
         if not files.exists(spark, f"{path}/{files.SUCCESS_MARKER}"):

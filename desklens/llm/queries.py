@@ -21,6 +21,7 @@ from desklens.llm.mixing import SourceMix, cycled_weights
 from desklens.llm.rows import text_column
 from desklens.llm.sharding import ShardTree, assign_shards
 from desklens.llm.url_filter import ALLOW, BLOCK, Rule
+from desklens.sources.parquet import read_spread
 from desklens.sources.scratch import scratch_folder
 from desklens.sources.sized import materialize
 
@@ -43,6 +44,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work on every word of their texts."""
+    return read_spread(spark, f"{data_dir}/documents.parquet")
+
+
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain:
     """The chain that the two labels allow: first ``junk``, which is low quality, then ``toxic``."""
     categories = labels.select("doc_id", (F.col("quality") == 0).alias("junk"), "toxic")
@@ -57,15 +63,15 @@ def standard_mix(docs: DataFrame) -> SourceMix:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and the least id that 3-bit links lead to."""
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence, all its confirmed families, and how many findings stay in doubt."""
-    docs = read(spark, data_dir, "documents")
-    scanned = licenses.scan_licenses(docs, licenses.train_scanner(docs))
+    scanner = licenses.train_scanner(read(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir), scanner)
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
     return scanned.select(
         "doc_id",
@@ -84,7 +90,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     A document without an id is neither held out nor learned from.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = language.load_model(language.count_contexts(docs.where(~held_out)))
     return language.identify_languages(docs, model).select(
         "doc_id",
@@ -99,7 +105,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of which benchmark items."""
     windows = BenchmarkWindows(read(spark, data_dir, "benchmark"), window_words=13)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return windows.mark(read(spark, data_dir, "documents"), min_percent=5).select(
+    return windows.mark(read_documents(spark, data_dir), min_percent=5).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -166,7 +172,7 @@ qualify rank <= 20
 
 def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's target."""
-    plan = standard_mix(read(spark, data_dir, "documents")).plan()
+    plan = standard_mix(read_documents(spark, data_dir)).plan()
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -199,9 +205,8 @@ from payloads
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probabilities of the chain's categories."""
-    docs = read(spark, data_dir, "documents")
-    chain = toxicity_chain(docs, read(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, chain, reject=["toxic"])
+    chain = toxicity_chain(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), chain, reject=["toxic"])
     return scored.select("doc_id", "toxic", "p_toxic", "p_junk")
 
 
