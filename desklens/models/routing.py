@@ -6,6 +6,7 @@ and categories. Weights are whole numbers, which add up to the same score in any
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from desklens.functions import text
 from desklens.models.holdout import held_out
-from desklens.operators.filters import once_each, present
-from desklens.operators.joins import lookup
+from desklens.operators.filters import present
+from desklens.operators.joins import is_skewed, lookup, spread
+from desklens.operators.ranking import sort_prefix
 from desklens.sources.parquet import write_table
 from desklens.sources.sized import Sized, materialize, measure
 
@@ -45,11 +47,12 @@ class Router:
 def fit_router(tickets: DataFrame) -> Router:
     """Learn from the tickets that have a category and are not held out."""
     labelled = present(tickets, "issue_category", "description").where(~held_out())
+    examples = labelled.select("ticket_id", "issue_category", "description")
     # One pass counts each category's words and, under a null word, the category's tickets.
     word = F.explode(F.array_append(_distinct_words(), None)).alias("word")
     counts = materialize(
-        once_each(labelled, F.col("issue_category").alias("category"), "description")
-        .select("category", word)
+        _by_ticket(examples, DataFrame.distinct, examples.count())
+        .select(F.col("issue_category").alias("category"), word)
         .groupBy("category", "word")
         .count(),
         tickets=F.sum(F.when(F.col("word").isNull(), F.col("count"))),
@@ -79,19 +82,25 @@ def route(tickets: DataFrame, router: Router) -> DataFrame:
     """
     keys = ["ticket_id", "issue_category"]
     described = present(tickets, "description").select(*keys, "description")
+    # A task holds a score per ticket and category, and one word speaks for only so many of those.
+    scores = described.count() * (1 + min(router.priors.rows, round(1 / _MIN_SHARE)))
 
     def words_of(rows: DataFrame) -> DataFrame:
         return rows.select(*keys, F.explode_outer(_distinct_words()).alias("word"))
 
+    def joined(rows: DataFrame, table: Sized, key: str, sampled: DataFrame) -> DataFrame:
+        found = lookup(rows, table, [key], "left", sampled=sampled)
+        return found if table.fits_broadcast else spread(found, ["ticket_id"], scores)
+
     # The shuffle that removes copies also serves both aggregates, unless the model is large.
-    words = words_of(described.dropDuplicates(["ticket_id"]))
-    weighed = lookup(words, router.evidence, ["word"], "left", sampled=words_of(described))
+    once = _by_ticket(described, lambda rows: rows.dropDuplicates(["ticket_id"]), scores)
+    weighed = joined(words_of(once), router.evidence, "word", sampled=words_of(described))
     sums = weighed.groupBy(*keys, "category").agg(F.sum("weight").alias("weight"))
     best = F.max_by("category", F.struct(F.col("weight") + F.col("prior"), "category"))
     most_frequent = router.priors.frame.agg(F.max_by("category", F.struct("prior", "category")))
     return (
-        lookup(sums, router.priors, ["category"], "left")
-        .groupBy(*keys)
+        joined(sums, router.priors, "category", sampled=sums)
+        .groupBy(sort_prefix(["ticket_id"]), *keys)
         .agg(best.alias("best"))
         .select(
             "ticket_id",
@@ -102,6 +111,18 @@ def route(tickets: DataFrame, router: Router) -> DataFrame:
     )
 
 
+def _by_ticket(
+    rows: DataFrame, drop_copies: Callable[[DataFrame], DataFrame], held_rows: int
+) -> DataFrame:
+    """The rows without copies, :func:`~desklens.operators.joins.spread` by ticket.
+
+    If a ticket has very many copies, they are merged before they are brought together.
+    """
+    if is_skewed(rows, ["ticket_id"]):
+        return spread(drop_copies(rows), ["ticket_id"], held_rows)
+    return drop_copies(spread(rows, ["ticket_id"], held_rows))
+
+
 def _distinct_words() -> Column:
     return F.array_distinct(text.words("description"))
 

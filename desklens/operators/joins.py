@@ -3,6 +3,7 @@
 Such a key is *salted*: its rows are dealt out over as many sub-keys as its share calls for.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,6 +81,20 @@ def condense_wanted(
     return condense(rows).join(wanted.join_side(), keys)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], held_rows: int) -> DataFrame:
+    """Partition by ``keys`` for steps that will hold ``held_rows`` in all their tasks together.
+
+    Spark never exceeds the session's number of shuffle partitions, and merges them by their
+    compressed size, which says little about memory. Here more rows get more tasks, not larger ones.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(held_rows / settings.task_rows(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = min(spark.sparkContext.defaultParallelism, settings.shuffle_partitions(spark))
+    return rows.repartition(max(tasks, cores), *keys)
+
+
 def salt(salts: Column) -> Column:
     """One of so many salts, from 0.
 

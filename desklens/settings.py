@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 JOIN_TABLE_BYTES = "spark.desklens.joinTableBytes"
 MIN_SLICE_ROWS = "spark.desklens.minSliceRows"
+TASK_ROWS = "spark.desklens.taskRows"
 
 _PIECES_PER_PARTITION = 8
 
@@ -40,6 +41,11 @@ def slice_rows(spark: SparkSession, all_rows: int) -> int:
     return max(min_slice_rows(spark), all_rows // shuffle_pieces(spark))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task should sort or aggregate, on average."""
+    return int(spark.conf.get(TASK_ROWS, "400000"))
+
+
 def join_table_bytes(spark: SparkSession) -> int:
     """The most that one task may hold of a join table."""
     return int(spark.conf.get(JOIN_TABLE_BYTES, str(64 * 1024 * 1024)))
