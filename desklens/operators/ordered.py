@@ -5,8 +5,8 @@ a third of the table. Here a large group is cut into *slices*: ranges of its sor
 borders taken from a sample. The window runs per slice, and each slice is handed a one-row
 summary of the other slices of its group. The sample only balances the work; results are exact.
 
-Borders and summaries are broadcast. Their number follows from the number of shuffle partitions,
-not from the size of the data.
+Slices and tasks stop growing at a set number of rows; more data gets more of them. Borders and
+summaries are broadcast, one of each per slice.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from desklens import settings
-from desklens.operators.joins import join_null_safe
+from desklens.operators.joins import join_null_safe, spread
 from desklens.operators.ranking import sort_prefix
 from desklens.sources.sized import Sized, materialize
 
 _SAMPLES_PER_SLICE = 50
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,20 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame | Sized, keys: Sequence[str], order: Sequence[str]
+        cls,
+        rows: DataFrame | Sized,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count: int | None = None,
     ) -> OrderedGroups:
         """Group ``rows`` and drop repeats. ``order`` must tell a group's distinct rows apart.
 
-        The rows are read more than once, so materialize them first if they are costly.
+        The rows are read more than once, so materialize them first if they are costly. A rough
+        ``count`` of them spares one pass; it only balances the work.
         """
-        frame, count = (rows.frame, rows.rows) if isinstance(rows, Sized) else (rows, rows.count())
+        frame = rows.frame if isinstance(rows, Sized) else rows
+        if count is None:
+            count = rows.rows if isinstance(rows, Sized) else rows.count()
         borders = _sample_borders(frame, count, keys, order)
         partitioning = list(keys)
         if borders:
@@ -120,9 +128,13 @@ class OrderedGroups:
             partitioning.append("_slice")
         # One shuffle serves both the removal of repeats and the window, unless some row has so
         # many copies that they have to be merged before they are brought together.
-        if partitioning and not (borders and borders.metrics["heavy_copies"]):
-            frame = frame.repartition(*partitioning)
-        frame = frame.distinct().withColumn("_prefix", sort_prefix(partitioning))
+        if not partitioning:
+            frame = frame.distinct()
+        elif borders and borders.metrics["heavy_copies"]:
+            frame = spread(frame.distinct(), partitioning, count)
+        else:
+            frame = spread(frame, partitioning, count).distinct()
+        frame = frame.withColumn("_prefix", sort_prefix(partitioning))
         return cls(frame, keys, order, sliced=borders is not None)
 
     @property
@@ -162,11 +174,10 @@ class OrderedGroups:
 def _sample_borders(
     rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]
 ) -> Sized | None:
-    """The sorted slice borders of each large group; ``None`` if no group is large.
-
-    Whatever the size of the data, there are about as many borders as shuffle pieces at most.
-    """
-    slice_rows = settings.slice_rows(rows.sparkSession, count)
+    """The sorted slice borders of each large group; ``None`` if no group is large."""
+    spark = rows.sparkSession
+    largest = max(settings.min_slice_rows(spark), settings.task_rows(spark) // _SLICES_PER_TASK)
+    slice_rows = min(settings.slice_rows(spark, count), largest)
     if count <= 2 * slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -7,15 +7,16 @@ from desklens.operators.ordered import OrderedGroups, running_sum
 from desklens.sources.sized import Sized
 
 
-def page_places(selected: DataFrame | Sized, page_size: int) -> DataFrame:
+def page_places(selected: DataFrame | Sized, page_size: int, count: int | None = None) -> DataFrame:
     """How many ``places`` each ``ticket_id`` takes on which ``page`` of each ``selection_id``.
 
     ``selected`` has one row per selection and ticket, with its ``copies``. Pages count from 1, and
-    the copies of a ticket may run over several. No selection is sorted in one task.
+    the copies of a ticket may run over several. No selection is sorted in one task. A rough
+    ``count`` of the rows spares a pass over them.
     """
     if page_size < 1:
         raise ValueError("a page needs room for at least one row")
-    in_order = OrderedGroups.of(selected, ["selection_id"], ["ticket_id"])
+    in_order = OrderedGroups.of(selected, ["selection_id"], ["ticket_id"], count)
     numbered = in_order.with_columns(end=running_sum(F.col("copies"))).rows
     start, end, page = F.col("end") - F.col("copies"), F.col("end"), F.col("page")
     pages = F.sequence(F.floor(start / page_size) + 1, F.ceil(end / page_size))

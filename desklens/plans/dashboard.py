@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from desklens.functions import measures
 from desklens.operators import paging, reports
 from desklens.operators.filters import Selection, with_priority
-from desklens.operators.joins import lookup
+from desklens.operators.joins import lookup, spread
 from desklens.operators.totals import roll_up
 from desklens.sources.parquet import read_processed
 from desklens.sources.sized import materialize, measure
@@ -95,13 +95,20 @@ class DashboardSession(Dashboard):
         self, selection: Selection = None, page: int = 1, page_size: int = PAGE_SIZE
     ) -> DataFrame:
         """All columns of the tickets on one page, by id. A page beyond the last is empty."""
-        return paging.page_rows(self._tickets, self._places(self._only(selection), page_size), page)
+        places = _places(self._ids, self._only(selection), page_size)
+        return paging.page_rows(self._tickets, places, page)
 
     def page_index(self, selections: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         """Every page of every filter setting. A setting that keeps nothing has one empty page."""
         kept = reports.selected_totals(self._totals, selections).groupBy("selection_id")
-        sizes = materialize(kept.agg(F.zeroifnull(F.sum("tickets")).alias("selected_rows")))
-        bounds = paging.page_bounds(self._places(selections, page_size))
+        sizes = materialize(
+            kept.agg(F.zeroifnull(F.sum("tickets")).alias("selected_rows")),
+            selected=F.zeroifnull(F.sum("selected_rows")),
+        )
+        # An id becomes a row for every selection that keeps it, so the ids are dealt out first.
+        count = sizes.metrics["selected"]
+        ids = spread(self._ids, ["ticket_id"], count)
+        bounds = paging.page_bounds(_places(ids, selections, page_size, count))
         filled = lookup(bounds, sizes, ["selection_id"], row_counts="selected_rows")
         return (
             filled.unionByName(sizes.frame.where("selected_rows = 0"), allowMissingColumns=True)
@@ -115,7 +122,10 @@ class DashboardSession(Dashboard):
         by_ticket = self._tickets.groupBy("ticket_id", "priority")
         return materialize(by_ticket.agg(F.count("*").alias("copies"))).frame
 
-    def _places(self, selections: DataFrame, page_size: int) -> DataFrame:
-        offered, wanted = reports.with_choices(self._ids, selections)
-        selected = lookup(offered, measure(wanted), ["choice"])
-        return paging.page_places(selected.select("selection_id", "ticket_id", "copies"), page_size)
+
+def _places(
+    ids: DataFrame, selections: DataFrame, page_size: int, count: int | None = None
+) -> DataFrame:
+    offered, wanted = reports.with_choices(ids, selections)
+    found = lookup(offered, measure(wanted), ["choice"])
+    return paging.page_places(found.select("selection_id", "ticket_id", "copies"), page_size, count)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from desklens import settings
 from desklens.models import routing
-from tests.builders import frame, rows_of, ticket
+from desklens.operators.ordered import OrderedGroups
+from desklens.queries.dashboard import dashboard_session
+from tests.builders import frame, rows_of, ticket, write_tables
 
 TICKETS = 3_000
 TASK_ROWS = 200
@@ -34,3 +36,31 @@ def test_routing_scores_few_tickets_in_a_task(spark, either_size, small_tasks, c
     routed = routing.route(tickets, routing.fit_router(tickets))
     assert rows_of(routed, "ticket_id", "predicted_category") == labels
     assert most_in_a_task(routed) <= TASK_ROWS
+
+
+@pytest.fixture
+def windowed(small_tasks, monkeypatch):
+    """The rows that window functions have been given so far, as they are dealt to tasks."""
+    seen, with_columns = [], OrderedGroups.with_columns
+
+    def recording(groups, **functions):
+        seen.append(groups.rows)
+        return with_columns(groups, **functions)
+
+    monkeypatch.setattr(OrderedGroups, "with_columns", recording)
+    return seen
+
+
+def test_paging_numbers_few_rows_in_a_task(spark, tmp_path, windowed):
+    data_dir = write_tables(
+        tmp_path,
+        support_tickets=[ticket(name(number)) for number in range(TICKETS)],
+        priority_selections=[{"selection_id": 1}, {"selection_id": 2, "priorities": ["High"]}],
+    )
+    pages = dashboard_session(spark, data_dir)
+    assert rows_of(pages, "selection_id", "page", "first_ticket_id", "last_ticket_id") == [
+        (selection, page + 1, name(page * 1000), name(page * 1000 + 999))
+        for selection in (1, 2)
+        for page in range(TICKETS // 1000)
+    ]
+    assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
