@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from desklens import settings
 from desklens.models import routing
+from desklens.operators import contacts
 from desklens.operators.ordered import OrderedGroups
 from desklens.queries.dashboard import dashboard_session
-from tests.builders import frame, rows_of, ticket, write_tables
+from tests.builders import at, frame, rows_of, ticket, write_tables
 
 TICKETS = 3_000
 TASK_ROWS = 200
@@ -64,3 +65,23 @@ def test_paging_numbers_few_rows_in_a_task(spark, tmp_path, windowed):
         for page in range(TICKETS // 1000)
     ]
     assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
+
+
+def hourly_tickets(open_minutes: int) -> list[dict]:
+    """One customer's tickets, filed an hour apart."""
+    return [
+        ticket(
+            name(hour),
+            creation_date=at(hours=hour),
+            resolution_date=at(hours=hour, minutes=open_minutes),
+        )
+        for hour in range(TICKETS)
+    ]
+
+
+def test_repeat_contacts_sort_few_rows_in_a_task(spark, windowed):
+    found = contacts.repeat_contacts(frame(spark, hourly_tickets(open_minutes=50)))
+    assert rows_of(found, "ticket_id", "previous_ticket_id", "gap_seconds") == [
+        (name(number), name(number - 1), 600) for number in range(1, TICKETS)
+    ]
+    assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
