@@ -64,8 +64,10 @@ class DailyBackfill:
         complete = self.complete_days()
         missing = [day for day in _days_of(enriched) if day.date not in complete][:max_days]
         if missing:
-            metrics = materialize(customer_metrics(enriched))
-            for start in range(0, len(missing), days_per_commit):
+            starts = range(0, len(missing), days_per_commit)
+            # Every commit is a job of its own, which would collect and send a broadcast anew.
+            metrics = materialize(customer_metrics(enriched)).for_joins(len(starts))
+            for start in starts:
                 days = missing[start : start + days_per_commit]
                 rows = attach_customer_metrics(enriched.where(_created_on(days)), metrics)
                 self._write(rows, days)

@@ -25,11 +25,16 @@ class Sized:
     rows: int
     bytes: int
     metrics: Mapping[str, Any]
+    joins: int = 1
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether every executor can hold a copy."""
-        return self.bytes <= settings.broadcast_bytes(self.frame.sparkSession)
+        """Whether every executor can be sent, and hold, a copy for each of the frame's joins."""
+        return self.bytes * self.joins <= settings.broadcast_bytes(self.frame.sparkSession)
+
+    def for_joins(self, joins: int) -> Sized:
+        """The frame as a side of so many joins, which share the allowance of one broadcast."""
+        return replace(self, joins=joins)
 
     def join_side(self) -> DataFrame:
         """The frame, marked for the cheapest join that its size allows.

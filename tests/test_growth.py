@@ -7,8 +7,9 @@ from desklens import settings
 from desklens.models import routing
 from desklens.operators import contacts
 from desklens.operators.ordered import OrderedGroups
+from desklens.plans.backfill import DailyBackfill
 from desklens.queries.dashboard import dashboard_session
-from tests.builders import at, frame, rows_of, ticket, write_tables
+from tests.builders import at, frame, rows_of, ticket, write_file, write_tables
 
 TICKETS = 3_000
 TASK_ROWS = 200
@@ -85,3 +86,36 @@ def test_repeat_contacts_sort_few_rows_in_a_task(spark, windowed):
         (name(number), name(number - 1), 600) for number in range(1, TICKETS)
     ]
     assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
+
+
+@pytest.fixture
+def broadcast_joins(capsys):
+    def counted(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("BroadcastHashJoin")
+
+    return counted
+
+
+@pytest.mark.parametrize(("days_per_commit", "expected"), [(3, [1]), (1, [0, 0, 0])])
+def test_backfill_commits_share_one_broadcast_allowance(
+    spark, tmp_path, configure, broadcast_joins, monkeypatch, days_per_commit, expected
+):
+    rows = [
+        ticket(f"T-{day}-{number}", customer_id=f"CUST-{number}", creation_date=at(days=day))
+        for day in range(3)
+        for number in range(100)
+    ]
+    # Room for the totals of a hundred customers once, but not three times.
+    configure(settings.JOIN_TABLE_BYTES, 8_000)
+    joins, write = [], DailyBackfill._write
+
+    def recording(backfill, processed, days):
+        joins.append(broadcast_joins(processed))
+        write(backfill, processed, days)
+
+    monkeypatch.setattr(DailyBackfill, "_write", recording)
+    backfill = DailyBackfill(spark, f"{tmp_path}/store")
+    backfill.run(write_file(tmp_path / "export.parquet", rows), days_per_commit=days_per_commit)
+    assert rows_of(backfill.read(), "total_tickets") == [(3,)] * len(rows)
+    assert joins == expected
