@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from desklens import settings
 from desklens.models import routing
-from desklens.operators import contacts
+from desklens.operators import contacts, customers
 from desklens.operators.ordered import OrderedGroups
 from desklens.plans.backfill import DailyBackfill
 from desklens.queries.dashboard import dashboard_session
@@ -119,3 +119,11 @@ def test_backfill_commits_share_one_broadcast_allowance(
     backfill.run(write_file(tmp_path / "export.parquet", rows), days_per_commit=days_per_commit)
     assert rows_of(backfill.read(), "total_tickets") == [(3,)] * len(rows)
     assert joins == expected
+
+
+@pytest.mark.parametrize("copies", [0, 500])
+def test_peak_open_tickets_sort_few_rows_in_a_task(spark, windowed, copies):
+    rows = hourly_tickets(open_minutes=150)
+    peaks = customers.peak_open_tickets(frame(spark, rows + [rows[1]] * copies))
+    assert rows_of(peaks) == [("CUST-001", TICKETS, 3, at(hours=2))]
+    assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
