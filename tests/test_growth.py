@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from desklens import settings
+from desklens import schema, settings
 from desklens.models import routing
-from desklens.operators import contacts, customers
+from desklens.operators import changes, contacts, customers
 from desklens.operators.ordered import OrderedGroups
 from desklens.plans.backfill import DailyBackfill
 from desklens.queries.dashboard import dashboard_session
-from tests.builders import at, frame, rows_of, ticket, write_file, write_tables
+from tests.builders import at, change, frame, rows_of, ticket, write_file, write_tables
 
 TICKETS = 3_000
 TASK_ROWS = 200
@@ -127,3 +127,18 @@ def test_peak_open_tickets_sort_few_rows_in_a_task(spark, windowed, copies):
     peaks = customers.peak_open_tickets(frame(spark, rows + [rows[1]] * copies))
     assert rows_of(peaks) == [("CUST-001", TICKETS, 3, at(hours=2))]
     assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
+
+
+def test_daily_status_counts_sort_few_rows_in_a_task(spark, windowed):
+    export = frame(spark, [ticket(name(number)) for number in range(TICKETS)])
+    closings = [
+        change(number, name(number), at(days=number % 2), status="Closed")
+        for number in range(TICKETS)
+    ]
+    counts = changes.daily_status_counts(export, frame(spark, closings, schema.TICKET_UPDATE))
+    assert rows_of(counts) == [
+        (at().date(), "Closed", TICKETS // 2),
+        (at().date(), "New", TICKETS // 2),
+        (at(days=1).date(), "Closed", TICKETS),
+    ]
+    assert most_in_a_task(*windowed) <= 2 * TASK_ROWS
