@@ -18,6 +18,7 @@ from desklens.operators.joins import lookup
 from desklens.sources.sized import Sized, materialize
 
 _BATCHES_PER_CHUNK = 100  # a million edges at Spark's default Arrow batch size
+_BROADCAST_JUMPS = 7
 
 
 def connected_components(edges: DataFrame) -> Sized:
@@ -114,6 +115,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 def _advance(state: Sized) -> DataFrame:
     """Move each unfinished pointer on to where its target points."""
+    state = state.for_joins(_BROADCAST_JUMPS)
     onward = state.select(target="node", next_target="target", more_hops="hops", next_done="done")
     rows = state.frame.where(~F.col("done"))
     for jump in range(_jumps_per_pass(state)):
@@ -174,6 +176,7 @@ def _hand_up(state: Sized, amounts: Sequence[str]) -> DataFrame:
     Once nothing is moving, the nodes that are still reached and have an ancestor are exactly
     those on cycles, and ``cycle`` is the least id on the cycle that a node leads to.
     """
+    state = state.for_joins(_BROADCAST_JUMPS)
     jumps = _jumps_per_pass(state)
     stops = [f"stop_{jump}" for jump in range(jumps)]
     leasts = [f"least_{jump}" for jump in range(jumps)]
@@ -226,4 +229,4 @@ def _ready_for(jump: int, rows: DataFrame, state: Sized) -> DataFrame:
 
 def _jumps_per_pass(state: Sized) -> int:
     """Jumps through a broadcast table are nearly free; otherwise each one is a shuffle."""
-    return 7 if state.fits_broadcast else 2
+    return _BROADCAST_JUMPS if state.fits_broadcast else 2

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from desklens import schema, settings
 from desklens.models import routing
-from desklens.operators import changes, contacts, customers
+from desklens.operators import changes, contacts, customers, graphs
 from desklens.operators.ordered import OrderedGroups
 from desklens.plans.backfill import DailyBackfill
 from desklens.queries.dashboard import dashboard_session
+from desklens.sources import parquet
+from desklens.sources.sized import measure
 from tests.builders import at, change, frame, rows_of, ticket, write_file, write_tables
 
 TICKETS = 3_000
@@ -142,3 +144,25 @@ def test_daily_status_counts_sort_few_rows_in_a_task(spark, windowed):
         (at(days=1).date(), "Closed", TICKETS),
     ]
     assert most_in_a_task(*windowed) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("walk", ["chains", "subtrees"])
+def test_the_jumps_of_a_graph_pass_share_one_broadcast_allowance(
+    spark, configure, broadcast_joins, monkeypatch, walk
+):
+    chain = spark.range(8).select(F.col("id").alias("node"), (F.col("id") + 1).alias("target"))
+    # Room for the state of a pass once, but not once for each jump.
+    configure(settings.JOIN_TABLE_BYTES, 6 * measure(chain).bytes)
+    joins, write_table = [], parquet.write_table
+
+    def recording(rows, path):
+        joins.append(broadcast_joins(rows))
+        write_table(rows, path)
+
+    monkeypatch.setattr(parquet, "write_table", recording)
+    if walk == "chains":
+        assert rows_of(graphs.follow_pointers(chain)) == [(node, 8, 8 - node) for node in range(8)]
+    else:
+        nodes = chain.toDF("node", "parent").withColumn("size", F.lit(1))
+        assert rows_of(graphs.subtree_sums(nodes, ["size"])) == [(n, n + 1) for n in range(8)]
+    assert set(joins) == {0}
