@@ -166,3 +166,11 @@ def test_the_jumps_of_a_graph_pass_share_one_broadcast_allowance(
         nodes = chain.toDF("node", "parent").withColumn("size", F.lit(1))
         assert rows_of(graphs.subtree_sums(nodes, ["size"])) == [(n, n + 1) for n in range(8)]
     assert set(joins) == {0}
+
+
+def test_the_feed_audit_sorts_few_rows_in_a_task(spark, windowed):
+    export = frame(spark, [ticket(name(number)) for number in range(1, TICKETS)])
+    updates = [change(number, name(number), at(days=1)) for number in range(TICKETS)]
+    faults = changes.audit_feed(export, frame(spark, updates, schema.TICKET_UPDATE))
+    assert rows_of(faults) == [(0, "missing_insert", name(0), at(days=1), None)]
+    assert most_in_a_task(*windowed) <= 2 * TASK_ROWS
