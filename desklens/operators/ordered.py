@@ -124,17 +124,14 @@ class OrderedGroups:
         borders = _sample_borders(frame, count, keys, order)
         partitioning = list(keys)
         if borders:
+            if borders.metrics["heavy_copies"]:
+                frame = _merge_copies_on_borders(frame, borders, keys, order)
             frame = _assign_slices(frame, borders, keys, order)
             partitioning.append("_slice")
-        # One shuffle serves both the removal of repeats and the window, unless some row has so
-        # many copies that they have to be merged before they are brought together.
-        if not partitioning:
-            frame = frame.distinct()
-        elif borders and borders.metrics["heavy_copies"]:
-            frame = spread(frame.distinct(), partitioning, count)
-        else:
-            frame = spread(frame, partitioning, count).distinct()
-        frame = frame.withColumn("_prefix", sort_prefix(partitioning))
+        # One shuffle serves both the removal of repeats and the window.
+        if partitioning:
+            frame = spread(frame, partitioning, count)
+        frame = frame.distinct().withColumn("_prefix", sort_prefix(partitioning))
         return cls(frame, keys, order, sliced=borders is not None)
 
     @property
@@ -195,6 +192,19 @@ def _sample_borders(
     return borders if borders.rows else None
 
 
+def _merge_copies_on_borders(
+    rows: DataFrame, borders: Sized, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Merge the copies that would overfill a slice, before they are brought together.
+
+    A row with that many copies is a border, so this merge holds one row per slice at most.
+    """
+    position = [*keys, *order]
+    on_border = F.broadcast(borders.frame.select(*keys, F.inline(F.array_distinct("_borders"))))
+    merged = join_null_safe(rows, on_border, position, "left_semi").distinct()
+    return join_null_safe(rows, on_border, position, "left_anti").union(merged)
+
+
 def _assign_slices(
     rows: DataFrame, borders: Sized, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

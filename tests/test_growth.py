@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from desklens import schema, settings
 from desklens.models import routing
-from desklens.operators import changes, contacts, customers, graphs
+from desklens.operators import changes, contacts, customers, graphs, ordered
 from desklens.operators.ordered import OrderedGroups
 from desklens.plans.backfill import DailyBackfill
 from desklens.queries.dashboard import dashboard_session
@@ -90,6 +90,48 @@ def test_repeat_contacts_sort_few_rows_in_a_task(spark, windowed):
     assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
 
 
+def record_results(monkeypatch, owner: type, method: str) -> list:
+    seen, original = [], getattr(owner, method)
+
+    def recording(*arguments):
+        seen.append(original(*arguments))
+        return seen[-1]
+
+    monkeypatch.setattr(owner, method, recording)
+    return seen
+
+
+@pytest.fixture
+def deduplicated(spark, small_tasks, monkeypatch):
+    """The results of ``distinct`` so far, as tasks hold them."""
+    return record_results(monkeypatch, type(spark.range(0)), "distinct")
+
+
+def test_repeat_contacts_merge_many_copies_in_small_tasks(spark, windowed, deduplicated):
+    rows = hourly_tickets(open_minutes=50)
+    found = contacts.repeat_contacts(frame(spark, rows + [rows[1]] * TICKETS))
+    assert rows_of(found, "ticket_id", "previous_ticket_id", "gap_seconds") == [
+        (name(number), name(number - 1), 600) for number in range(1, TICKETS)
+    ]
+    assert max(map(most_in_a_task, windowed + deduplicated)) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])
+@pytest.mark.parametrize("copied", [None, TICKETS - 1], ids=["first row", "last row"])
+def test_many_copies_are_merged_before_rows_are_dealt_out(
+    spark, monkeypatch, deduplicated, keys, copied
+):
+    dealt = record_results(monkeypatch, ordered, "spread")
+    number = F.col("id")
+    time = F.when(number < TICKETS, F.nullif(number, F.lit(0))).otherwise(copied)
+    rows = spark.range(2 * TICKETS).select(F.when(time > 999, 1).alias("key"), time.alias("time"))
+    numbered = OrderedGroups.of(rows, keys, ["time"]).with_columns(number=ordered.row_number())
+    assert sorted(rows_of(numbered.rows.fillna(0), "time", "number")) == [
+        (time, time - 999 if keys and time > 999 else time + 1) for time in range(TICKETS)
+    ]
+    assert max(map(most_in_a_task, dealt + deduplicated)) <= 3 * TASK_ROWS
+
+
 @pytest.fixture
 def broadcast_joins(capsys):
     def counted(rows) -> int:
