@@ -118,14 +118,13 @@ def peak_open_tickets(tickets: DataFrame) -> DataFrame:
     # At one instant tickets close (-1) before others open (+1), so they do not overlap.
     timeline = OrderedGroups.of(events, ["customer_id"], ["at", "step", "ticket_id"])
     openings = timeline.with_columns(open=running_sum(F.col("step"))).where(F.col("step") > 0)
-    levels = openings.rows.groupBy("customer_id", "open").agg(
-        F.count("*").alias("times_reached"), F.min("at").alias("first_reached")
-    )
-    return levels.groupBy("customer_id").agg(
-        F.sum("times_reached").alias("tickets"),
-        F.max("open").alias("peak_open"),
-        F.max_by("first_reached", "open").alias("peak_at"),
+    level = F.struct(
+        F.col("open").alias("peak_open"),
+        (-F.unix_micros("at")).alias("earliest_last"),
+        F.col("at").alias("peak_at"),
     )
+    peaks = openings.totals(tickets=(F.sum, F.col("step")), peak=(F.max, level))
+    return peaks.select("customer_id", "tickets", "peak.peak_open", "peak.peak_at")
 
 
 def account_tree_rollup(enriched: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -104,6 +104,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool
+    _count: int
 
     @classmethod
     def of(
@@ -132,7 +133,7 @@ class OrderedGroups:
         if partitioning:
             frame = spread(frame, partitioning, count)
         frame = frame.distinct().withColumn("_prefix", sort_prefix(partitioning))
-        return cls(frame, keys, order, sliced=borders is not None)
+        return cls(frame, keys, order, sliced=borders is not None, _count=count)
 
     @property
     def rows(self) -> DataFrame:
@@ -155,6 +156,22 @@ class OrderedGroups:
             rows = rows.withColumns(combined).drop("_carried")
         return replace(self, _rows=rows)
 
+    def totals(self, **totals: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+        """One row per group, with a column for each pair of an aggregate and its value.
+
+        The aggregate must also merge its own results, as ``sum`` and ``max`` do. Each slice is
+        summed up in the task that has sorted it, so only one row per slice is shuffled again.
+        """
+        partitioning = [*self.keys, "_slice"] if self.sliced else self.keys
+        own = (aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
+        parts = self._rows.groupBy("_prefix", *partitioning).agg(*own).drop("_prefix", "_slice")
+        if not self.sliced:
+            return parts
+        if self.keys:
+            parts = spread(parts, self.keys, self._count)
+        merged = (aggregate(F.col(name)).alias(name) for name, (aggregate, _) in totals.items())
+        return parts.groupBy(*self.keys).agg(*merged)
+
     def _carried(self, functions: dict[str, WindowFunction]) -> DataFrame:
         """What each slice needs from the rest of its group: at most two rows per border."""
         position = F.struct(*self.order)

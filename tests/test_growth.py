@@ -1,6 +1,7 @@
 """More rows get more tasks rather than larger ones, and the results stay the same."""
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from desklens import schema, settings
@@ -173,6 +174,18 @@ def test_peak_open_tickets_sort_few_rows_in_a_task(spark, windowed, copies):
     assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
 
 
+def test_peak_open_tickets_sum_up_few_rows_in_a_task(spark, small_tasks, monkeypatch):
+    aggregated = record_results(monkeypatch, GroupedData, "agg")
+    never_resolved = [ticket(name(hour), creation_date=at(hours=hour)) for hour in range(TICKETS)]
+    others = [f"OTHER-{number:04d}" for number in range(TICKETS)]
+    rows = never_resolved + [ticket(f"T-{other}", customer_id=other) for other in others]
+    assert rows_of(customers.peak_open_tickets(frame(spark, rows))) == [
+        ("CUST-001", TICKETS, TICKETS, at(hours=TICKETS - 1)),
+        *((other, 1, 1, at()) for other in others),
+    ]
+    assert max(map(most_in_a_task, aggregated)) <= 3 * TASK_ROWS
+
+
 def test_daily_status_counts_sort_few_rows_in_a_task(spark, windowed):
     export = frame(spark, [ticket(name(number)) for number in range(TICKETS)])
     closings = [
