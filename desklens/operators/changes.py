@@ -14,7 +14,14 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 from desklens import schema
 from desklens.functions import clock, measures, sla
 from desklens.operators.filters import present
-from desklens.operators.ordered import OrderedGroups, group_size, next_row, previous_row, row_number
+from desklens.operators.ordered import (
+    OrderedGroups,
+    group_size,
+    next_row,
+    previous_row,
+    row_number,
+    with_row_before,
+)
 from desklens.operators.ranking import per_id
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -120,7 +127,7 @@ def daily_status_counts(tickets: DataFrame, feed: DataFrame) -> DataFrame:
     An exported ticket has the export's status until its first change. Each change takes one from
     the status before it and adds one to its own, so a long stay costs no more than a short one.
     """
-    steps = _steps(tickets, feed, ["status"])
+    steps = with_row_before(_history(tickets, feed, ["status"]), ["ticket_id"], CHANGE_ORDER)
     leaves = F.struct("before.status", F.when(_existed(), -1).alias("step"))
     enters = F.struct("status", F.when(is_delete(), None).otherwise(1).alias("step"))
     first_day, last_day = (
@@ -246,6 +253,12 @@ def _timelines(feed: DataFrame, columns: Sequence[str]) -> OrderedGroups:
     return OrderedGroups.of(changes, ["ticket_id"], CHANGE_ORDER)
 
 
+def _history(tickets: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The changes, and the exported rows as steps without id, time and type, which sort first."""
+    steps = feed.unionByName(tickets, allowMissingColumns=True)
+    return steps.select("ticket_id", *CHANGE_ORDER, "change_type", *columns)
+
+
 def _steps(tickets: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ticket's exported row, if any, and its changes, each with the step ``before`` it.
 

@@ -113,11 +113,14 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         count: int | None = None,
+        *,
+        drop_repeats: bool = True,
     ) -> OrderedGroups:
         """Group ``rows`` and drop repeats. ``order`` must tell a group's distinct rows apart.
 
         The rows are read more than once, so materialize them first if they are costly. A rough
-        ``count`` of them spares one pass; it only balances the work.
+        ``count`` of them spares one pass; it only balances the work. Without ``drop_repeats``, all
+        repeats that fit in their slice are left for the caller to drop.
         """
         frame = rows.frame if isinstance(rows, Sized) else rows
         if count is None:
@@ -132,7 +135,9 @@ class OrderedGroups:
         # One shuffle serves both the removal of repeats and the window.
         if partitioning:
             frame = spread(frame, partitioning, count)
-        frame = frame.distinct().withColumn("_prefix", sort_prefix(partitioning))
+        if drop_repeats:
+            frame = frame.distinct()
+        frame = frame.withColumn("_prefix", sort_prefix(partitioning))
         return cls(frame, keys, order, sliced=borders is not None, _count=count)
 
     @property
@@ -239,6 +244,18 @@ def _assign_slices(
     return rows.drop("_borders")
 
 
+def with_row_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each distinct row with the one ``before`` it in its group; null on a group's first row.
+
+    Sorting by all columns puts a repeat right behind its original. Dropping it there spares a task
+    the hash tables that would hold all of its rows again.
+    """
+    values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    groups = OrderedGroups.of(rows, keys, values, drop_repeats=False)
+    paired = groups.with_columns(before=previous_row(*values))
+    return paired.rows.where(~F.struct(*values).eqNullSafe(F.col("before")))
+
+
 def least_offer_so_far(
     rows: DataFrame,
     keys: Sequence[str],

@@ -201,6 +201,30 @@ def test_daily_status_counts_sort_few_rows_in_a_task(spark, windowed):
     assert most_in_a_task(*windowed) <= 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("copies", [2, 500])
+def test_daily_status_counts_drop_copies_without_hashing_every_row(
+    spark, windowed, deduplicated, copies
+):
+    export = [ticket(name(number)) for number in range(TICKETS)]
+    feed = [
+        change(number, name(0), at(seconds=number), status=("Open", "Closed")[number % 2])
+        for number in range(300)
+    ]
+    feed.append(change(300, name(1), at(days=1), "delete"))
+    counts = changes.daily_status_counts(
+        frame(spark, export + export[:3] * copies),
+        frame(spark, feed * 2 + feed[-2:] * copies, schema.TICKET_UPDATE),
+    )
+    assert rows_of(counts) == [
+        (at().date(), "Closed", 1),
+        (at().date(), "New", TICKETS - 1),
+        (at(days=1).date(), "Closed", 1),
+        (at(days=1).date(), "New", TICKETS - 2),
+    ]
+    assert sum(rows.count() for rows in deduplicated) <= TASK_ROWS
+    assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
+
+
 @pytest.mark.parametrize("walk", ["chains", "subtrees"])
 def test_the_jumps_of_a_graph_pass_share_one_broadcast_allowance(
     spark, configure, broadcast_joins, monkeypatch, walk
