@@ -159,7 +159,8 @@ def audit_feed(tickets: DataFrame, feed: DataFrame) -> DataFrame:
         "received_early": F.col("received_at") < F.col("updated_at"),
     }
     broken = F.array_compact(F.array(*(F.when(hit, name) for name, hit in rules.items())))
-    return present(_steps(tickets, feed, ["received_at"]), "update_id").select(
+    steps = with_row_before(_history(tickets, feed, ["received_at"]), ["ticket_id"], CHANGE_ORDER)
+    return present(steps, "update_id").select(
         "update_id",
         F.explode(broken).alias("rule"),
         "ticket_id",
@@ -259,16 +260,6 @@ def _history(tickets: DataFrame, feed: DataFrame, columns: Sequence[str]) -> Dat
     return steps.select("ticket_id", *CHANGE_ORDER, "change_type", *columns)
 
 
-def _steps(tickets: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ticket's exported row, if any, and its changes, each with the step ``before`` it.
-
-    The exported row is a step without id, time and type, which puts it first.
-    """
-    carried = ["change_type", *columns]
-    timelines = _timelines(feed.unionByName(tickets, allowMissingColumns=True), carried)
-    return timelines.with_columns(before=previous_row(*CHANGE_ORDER, *carried)).rows
-
-
 def _existed() -> Column:
-    """Whether the ticket existed just before a row of :func:`_steps`."""
+    """Whether the ticket existed just before a step, judged by the step ``before`` it."""
     return F.col("before").isNotNull() & ~F.col("before.change_type").eqNullSafe(DELETE)

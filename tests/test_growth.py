@@ -253,3 +253,23 @@ def test_the_feed_audit_sorts_few_rows_in_a_task(spark, windowed):
     faults = changes.audit_feed(export, frame(spark, updates, schema.TICKET_UPDATE))
     assert rows_of(faults) == [(0, "missing_insert", name(0), at(days=1), None)]
     assert most_in_a_task(*windowed) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_the_feed_audit_drops_copies_without_hashing_every_row(
+    spark, windowed, deduplicated, copies
+):
+    export = [ticket(name(number)) for number in range(1, TICKETS)]
+    feed = [change(number, name(0), at(seconds=number // 2)) for number in range(300)]
+    feed.append(change(300, name(1), at(), "insert"))
+    faults = changes.audit_feed(
+        frame(spark, export + export[:1] * copies),
+        frame(spark, feed * 2 + feed[-2:] * copies, schema.TICKET_UPDATE),
+    )
+    assert rows_of(faults, "update_id", "rule", "previous_update_id") == [
+        (0, "missing_insert", None),
+        *((number, "same_time", number - 1) for number in range(1, 300, 2)),
+        (300, "insert_of_existing", None),
+    ]
+    assert sum(rows.count() for rows in deduplicated) <= TASK_ROWS
+    assert most_in_a_task(*windowed) <= 3 * TASK_ROWS
